@@ -1 +1,4 @@
-"""Models learnt from positions: forecasts, gap filling, clustering and fault scores."""
+"""Models learnt from positions: forecasts, gap filling, clustering and fault scores.
+
+They are trained on all rows, mostly by aggregation, and applied by joins.
+"""

@@ -1 +1,44 @@
-"""The models, each trained and applied on the tables of a data folder."""
+"""The models, each trained and applied on the tables of a data folder. Their scores are logged."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlake.models import arrival_delay, line_inference, speed_imputation, tracker_faults, zone_clusters, zone_forecast
+from fleetlake.service.queries import call_delays
+from fleetlake.sources.inputs import read_bronze, read_silver
+
+# Earlier rows are learnt from and later ones predicted.
+CUT_OFF = datetime(2025, 3, 13, tzinfo=UTC)
+
+
+def zone_speed_forecast(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+    """Each zone's hourly mean speed from ``cut_off`` on, as forecast from the days before and as it was."""
+    return zone_forecast.forecast_zone_speeds(read_silver(spark, data_dir), cut_off).predictions
+
+
+def missing_speed_imputation(spark: SparkSession, data_dir: str, hold_out_every_s: int = 19) -> DataFrame:
+    """Predicted speeds for positions without one, and for those of every nineteenth second as a check."""
+    held_out = F.unix_seconds("timestamp_posicao") % hold_out_every_s == 0
+    return speed_imputation.impute_speeds(read_bronze(spark, data_dir), held_out).predictions
+
+
+def missing_line_inference(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+    """The line served in each vehicle-hour that names none, and in those from ``cut_off`` on as a check."""
+    return line_inference.infer_lines(read_silver(spark, data_dir), cut_off).predictions
+
+
+def arrival_delay_prediction(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+    """The delay at each timing stop from ``cut_off`` on, as predicted at the stop before and as it was."""
+    return arrival_delay.predict_delays(call_delays(spark, data_dir), cut_off).predictions
+
+
+def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones in five kinds, by their speed in the morning, at midday, in the evening and at night."""
+    return zone_clusters.cluster_zones(zone_clusters.zone_profiles(read_silver(spark, data_dir)))
+
+
+def faulty_tracker_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trackers ranked by how abnormal their rejects, gaps, leaps and lag are, with the main symptom."""
+    return tracker_faults.score_trackers(tracker_faults.vehicle_day_symptoms(read_bronze(spark, data_dir)))

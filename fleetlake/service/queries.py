@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.service import deviation, fleet, lines, punctuality, stops
+from fleetlake.service import deviation, discovery, fleet, lines, punctuality, stops
 from fleetlake.sources.inputs import read_bus_stops, read_line_stops, read_silver, read_timetable
 from fleetlake.sources.lake import Lake
 
@@ -74,3 +74,13 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of lines that serve the same zones, as candidates for merging or a shared bus lane."""
     return lines.line_overlap(read_silver(spark, data_dir))
+
+
+def stop_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops, terminals and regular hold-ups, found as dense clusters of halted positions."""
+    return discovery.discover_stops(read_silver(spark, data_dir))
+
+
+def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The path that each line really drives in each direction, reconstructed from its positions."""
+    return discovery.infer_route_shapes(read_silver(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.sources.inputs import read_bronze, read_silver
 from fleetlake.sources.lake import Lake
-from fleetlake.tracks import duty, episodes, reshape, steps
+from fleetlake.tracks import duty, episodes, reshape, shared_ids, steps
 
 
 def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,8 @@ def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that keep each daily track's shape within 25 metres, for maps and archives."""
     return reshape.simplify(read_silver(spark, data_dir))
+
+
+def split_shared_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions with one track per bus, also where several trackers report under one id."""
+    return shared_ids.split_shared_ids(read_silver(spark, data_dir))

@@ -73,10 +73,15 @@ def simplify(silver: DataFrame, tolerance_m: float = 25.0) -> DataFrame:
     """
 
     def thin(track: pa.Table) -> pa.Table:
-        track = track.sort_by("timestamp_posicao")
+        track = track.sort_by("microsecond")
         points = track["longitude"].to_numpy() * PLANE_X + 1j * (track["latitude"].to_numpy() * PLANE_Y)
         return track.append_column("kept", pa.array(douglas_peucker(points, tolerance_m)))
 
-    positions = latest_positions(silver, "latitude", "longitude")
+    # Times cross into Python as numbers, which no time zone applies to.
+    positions = latest_positions(silver, "latitude", "longitude").select(
+        "id_veiculo", position_day(), F.unix_micros("timestamp_posicao").alias("microsecond"), "latitude", "longitude"
+    )
     schema = StructType(list(positions.schema)).add("kept", "boolean")
-    return positions.groupBy("id_veiculo", position_day()).applyInArrow(thin, schema)
+    thinned = positions.groupBy("id_veiculo", "data_posicao").applyInArrow(thin, schema)
+    time = F.timestamp_micros("microsecond").alias("timestamp_posicao")
+    return thinned.select("id_veiculo", time, "latitude", "longitude", "kept")
