@@ -13,19 +13,23 @@ DAY_S = 86400
 _TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def _since_epoch(wall_clock: Column) -> Column:
+    return wall_clock - F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def wall_clock_as_utc(wall_clock: ColumnOrName) -> Column:
     """The instant at which a UTC clock shows a ``timestamp_ntz`` value."""
-    since_epoch = as_column(wall_clock) - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+    return F.timestamp_seconds(_since_epoch(as_column(wall_clock)).cast("decimal(18,6)"))
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """Text in the feed's format as a UTC instant; null for other shapes and impossible dates.
 
-    A shape check and a cast cost a third of what a pattern parser does.
+    A shape check and a cast cost a fraction of what a pattern parser does.
     """
     text = as_column(text)
-    return F.when(text.rlike(_TIME_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    seconds = _since_epoch(text.try_cast("timestamp_ntz")).cast("long")
+    return F.when(text.rlike(_TIME_SHAPE), F.timestamp_seconds(seconds))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

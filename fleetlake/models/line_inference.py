@@ -9,7 +9,7 @@ from fleetlake.config import GRID_SIZE
 from fleetlake.functions.clock import HOUR_S, slot_start
 from fleetlake.functions.geo import grid_cell
 from fleetlake.models.evaluation import Evaluated, evaluate
-from fleetlake.operators.nearby import broadcast_if_small
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.workspace import checkpointed
 from fleetlake.zones import CELL
 

@@ -40,7 +40,8 @@ def cluster_zones(profiles: DataFrame, kinds: int = 5, seed: int = 0) -> DataFra
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PERIODS)))
-    model = KMeans(k=kinds, seed=seed, initSteps=5, maxIter=100).fit(points)
+    # The block solver fails when there are fewer distinct profiles than kinds.
+    model = KMeans(k=kinds, seed=seed, initSteps=5, maxIter=100, solver="row").fit(points)
     centres = model.clusterCenters()
     slowest_first = sorted(range(len(centres)), key=lambda index: centres[index].sum())
     cluster_id = F.array_position(F.lit(slowest_first), F.col("prediction")) - 1

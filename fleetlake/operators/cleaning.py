@@ -25,7 +25,12 @@ def _as_declared(field: StructField, found: DataType | None) -> Column:
 
 def _declared_columns(bronze: DataFrame) -> dict[str, Column]:
     found = {field.name: field.dataType for field in bronze.schema}
-    return {field.name: _as_declared(field, found.get(field.name)) for field in schemas.POSITION}
+    columns = {field.name: _as_declared(field, found.get(field.name)) for field in schemas.POSITION}
+    if found.get("timestamp_posicao") == StringType():
+        # Catalyst copies an expression into every filter on its result, unless a generator yields it.
+        # This one parses the time once, and only for rows that pass the filters on other columns.
+        columns["timestamp_posicao"] = F.explode(F.array(columns["timestamp_posicao"]))
+    return columns
 
 
 def typed_positions(bronze: DataFrame) -> DataFrame:
@@ -66,6 +71,12 @@ def valid_positions(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> D
     return valid
 
 
+def rejected_positions(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """The clean rows that are off the grid or too fast, each with its ``route``."""
+    rejects = clean_positions(bronze).where(outside(rules.box) | too_fast(rules.max_speed))
+    return rejects.withColumn("route", route(rules))
+
+
 def routed_positions(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Every row, typed, with its ``route``."""
     return typed_positions(bronze).withColumn("route", route(rules))

@@ -9,8 +9,6 @@ from fleetlake.functions.geo import METRES_PER_DEGREE, cell_index
 
 BUCKET = ["bucket_lat", "bucket_lon"]
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 # Keeps floating-point error and the curve of the earth from hiding a point at the very edge of a radius.
 _MARGIN = 1.001
 
@@ -38,13 +36,3 @@ def in_buckets_around(points: DataFrame, size: float, radius_m: float) -> DataFr
         reached = F.sequence(cell_index(degrees - reach, size), cell_index(degrees + reach, size))
         points = points.withColumn(bucket, F.explode(reached))
     return points
-
-
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a lookup table, and have it broadcast if it is small; a larger one is joined by shuffle.
-
-    Spark's own estimate for a join of planning tables is far too high, and by the time adaptive execution
-    corrects it the positions have been shuffled for nothing.
-    """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup

@@ -11,6 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import join_groups
+
 # Each band is about 0.4 % wide.
 _BANDS_PER_E_FOLD = 256
 
@@ -37,11 +39,9 @@ def _band_offsets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_rows_below(counts: DataFrame, bands: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``_below``, the rows of the group with a smaller value, to the counts in these ``bands``."""
-    on = [*keys, "_band"]
-    bands = bands.withColumnsRenamed({name: f"_of{name}" for name in on})
-    joined = counts.join(bands, [F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in on])
-    in_band = Window.partitionBy(*on).orderBy(value)
-    return joined.withColumn("_below", F.col("_below_band") + _sum_before("_rows", in_band))
+    band = [*keys, "_band"]
+    below_in_band = _sum_before("_rows", Window.partitionBy(band).orderBy(value))
+    return join_groups(counts, bands, band).withColumn("_below", F.col("_below_band") + below_in_band)
 
 
 def quantile_rank(rows: Column, share: float) -> Column:

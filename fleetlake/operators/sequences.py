@@ -74,26 +74,27 @@ def with_both_neighbours(positions: DataFrame, columns: Sequence[str], max_gap_s
 
 
 def with_neighbour_at_any_gap(
-    rows: DataFrame, side: str, columns: Sequence[str], keys: Sequence[str] = _VEHICLE, time: str = _TIME
+    rows: DataFrame, side: str, columns: Sequence[str], keep: Column, time: str = _TIME
 ) -> DataFrame:
-    """Add the ``previous`` or ``next`` row's time and ``columns`` under that name, however far off it is.
+    """Add the vehicle's ``previous`` or ``next`` row under that name, however far off it is.
 
-    Rows inside a lane find it there. The ends of the lanes, two rows a day, find it among each other.
+    The neighbour is a struct of ``time`` and ``columns``. Rows inside a lane find it there. The ends of the
+    lanes, two rows a day, move to one extra lane per vehicle and find it among each other. Only the rows
+    that satisfy ``keep`` are returned, and few others are shuffled a second time.
     """
     shift, opposite = {"previous": (F.lag, F.lead), "next": (F.lead, F.lag)}[side]
-    row = F.struct(time, *columns)
-    in_lane = Window.partitionBy(*keys, time_slot(time, DAY_S)).orderBy(time)
-    across_lanes = Window.partitionBy(*keys).orderBy(time)
-    laned = rows.withColumns({side: shift(row).over(in_lane), "_far_end": opposite(time).over(in_lane).isNull()})
-
-    found = F.col(side).isNotNull()
-    at_seams = (
-        laned.where(~found | F.col("_far_end"))
-        .withColumn("_across", shift(row).over(across_lanes))
-        .where(~found)
-        .withColumn(side, F.col("_across"))
+    in_order = Window.partitionBy(*_VEHICLE, LANE).orderBy(time)
+    neighbour = shift(F.struct(time, *columns)).over(in_order)
+    at_seam = F.col(side).isNull() | F.col("_far_end")
+    return (
+        rows.withColumn(LANE, time_slot(time, DAY_S))
+        .withColumns({side: neighbour, "_far_end": opposite(time).over(in_order).isNull()})
+        .where(at_seam | keep)
+        .withColumn(LANE, F.when(~at_seam, F.col(LANE)))
+        .withColumn(side, F.coalesce(side, neighbour))
+        .where(keep)
+        .drop(LANE, "_far_end")
     )
-    return laned.where(found).unionByName(at_seams.drop("_across")).drop("_far_end")
 
 
 class Measure(NamedTuple):
@@ -124,12 +125,11 @@ def stretches(
     same: Sequence[str] = (),
     max_gap_s: int | None = None,
     keep: Column | None = None,
-    period: tuple[str, str] = (_TIME, _TIME),
 ) -> DataFrame:
     """One row per maximal sequence of a vehicle's rows that agree in ``same`` and have no longer gap.
 
     Gives the vehicle, ``same``, ``started_at``, ``ended_at`` and the ``measures``. ``keep`` filters these
-    as early as it safely can. Rows that stand for a period name its first and last time in ``period``.
+    as early as it safely can.
     """
     keep = F.lit(True) if keep is None else keep
     at_seam = F.col("_open_start") | F.col("_open_end")
@@ -161,13 +161,12 @@ def stretches(
             )
         )
 
-    first_time, last_time = period
     single_rows = rows.select(
         *_VEHICLE,
-        LANE if LANE in rows.columns else time_slot(first_time, DAY_S).alias(LANE),
+        LANE if LANE in rows.columns else time_slot(_TIME, DAY_S).alias(LANE),
         *same,
-        F.col(first_time).alias("started_at"),
-        F.col(last_time).alias("ended_at"),
+        F.col(_TIME).alias("started_at"),
+        F.col(_TIME).alias("ended_at"),
         F.lit(True).alias("_open_start"),
         F.lit(True).alias("_open_end"),
         *(measure.of_row.alias(name) for name, measure in measures.items()),

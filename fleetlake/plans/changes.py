@@ -48,7 +48,10 @@ def change_feed(silver: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def version_history(positions: DataFrame) -> DataFrame:
-    """Every distinct version of each position, valid from its delivery until the next version's."""
+    """Every distinct version of each position, valid from its delivery until the next version's.
+
+    Copies are removed before the versions are ordered, so a key has at most one row per ingestion batch.
+    """
     deliveries = keep_greatest(positions, [*POSITION_KEY, "data_ingestao"], POSITION_VALUES)
     in_order = Window.partitionBy(*POSITION_KEY).orderBy("data_ingestao")
     values = F.struct(*POSITION_VALUES)

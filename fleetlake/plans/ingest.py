@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake import schemas
 from fleetlake.functions.clock import ingestion_date, parse_time, utc_date
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.pages import FAILED, GOOD, UNREADABLE, attempts_by_offset, parse_pages, typed_records
 from fleetlake.sources.table import Table, partitions_of
 
@@ -61,10 +62,14 @@ def land_pages(pages: DataFrame, bronze: Table) -> IngestReport:
 def read_polls(pages: DataFrame) -> PolledRecords:
     """Each poll's records once, from the latest good page of every offset, with their times parsed.
 
-    The pages are chosen on their ids, so the choice does not shuffle bodies.
+    Only the few offsets that were asked for more than once need a choice. It is made on page ids and joined
+    back, so bodies stay where they are read.
     """
     offsets = attempts_by_offset(pages)
-    taken = pages.join(offsets.select(F.col("good_page_id").alias("page_id")), "page_id", "left_semi")
+    retried = offsets.where(F.col("attempts") > 1).select("poll_id", "page_offset", "good_page_id")
+    taken = pages.join(broadcast_if_small(retried), ["poll_id", "page_offset"], "left").where(
+        F.coalesce("good_page_id", "page_id") == F.col("page_id")
+    )
     records = (
         typed_records(parse_pages(taken), "poll_id", "page_id", "page_offset")
         .withColumn("record_no", F.col("page_offset") + F.col("record_index"))

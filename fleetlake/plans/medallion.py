@@ -20,14 +20,30 @@ POSITION_TABLES = ("bronze", "quarantine", "speed_outliers", "silver")
 GOLD_TABLES = ("speed_by_zone", "speed_by_line_day", "vehicle_daily_stats")
 
 
-def silver_stage(lake: Lake, rules: QualityRules) -> list[Partition]:
-    """Load the Bronze dates that have new files, or all of them if the rules changed; return these dates."""
+def bronze_stage(lake: Lake) -> list[Partition]:
+    """Land the pages that polls have saved in the lake since the last run; return their fetch dates."""
+
+    def land(dates: list[Partition] | None) -> None:
+        land_pages(lake.pages.read(dates), lake.bronze)
+
+    return process_changes(lake.pages, lake.bronze_progress, None, land)
+
+
+def silver_stage(lake: Lake, rules: QualityRules, rebuild: bool = False) -> list[Partition]:
+    """Merge the Bronze dates that have new files, or all of them if the rules changed; return these dates.
+
+    Silver may hold history whose Bronze is gone, so no stored key is removed unless a ``rebuild`` is asked
+    for. That replaces Silver by what Bronze yields, and is the way to apply stricter rules to the past.
+    """
 
     def load(dates: list[Partition] | None) -> None:
-        job = rebuild_silver if dates is None else update_silver
-        job(lake, lake.bronze.read(dates), rules)
+        bronze = lake.bronze.read(dates)
+        if dates is None and (rebuild or not lake.silver.partitions()):
+            rebuild_silver(lake, bronze, rules)
+        else:
+            update_silver(lake, bronze, rules, all_dates=dates is None)
 
-    return process_changes(lake.bronze, lake.silver_progress, rules, load)
+    return process_changes(lake.bronze, lake.silver_progress, rules, load, from_scratch=rebuild)
 
 
 def gold_stage(lake: Lake, grid_size: float) -> list[Partition]:
@@ -42,17 +58,22 @@ def gold_stage(lake: Lake, grid_size: float) -> list[Partition]:
     return process_changes(lake.silver, lake.gold_progress, grid_size, aggregate)
 
 
-def run_medallion(spark: SparkSession, settings: Settings, pages: DataFrame) -> Lake:
-    """Carry ``pages`` through all three layers of an environment, and return its tables.
+def run_medallion(
+    spark: SparkSession, settings: Settings, pages: DataFrame | None = None, rebuild: bool = False
+) -> Lake:
+    """Carry ``pages``, or else those saved in the lake, through an environment's layers; return its tables.
 
     Each stage reads what the one before has stored and works out for itself what is new. A failure stops
     the later stages, the next run catches up, and the work of a run follows the new data, not the history.
     """
     lake = Lake(spark, settings.storage)
-    landed = land_pages(pages, lake.bronze)
-    dates = silver_stage(lake, settings.rules)
+    if pages is None:
+        bronze_stage(lake)
+    else:
+        land_pages(pages, lake.bronze)
+    dates = silver_stage(lake, settings.rules, rebuild)
     days = gold_stage(lake, settings.grid_size)
-    log.info("landed %d records, loaded %d dates, published %d days", landed.records, len(dates), len(days))
+    log.info("loaded %d ingestion dates and published %d position days", len(dates), len(days))
     return lake
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake.config import DEFAULT_RULES, QualityRules
 from fleetlake.functions.clock import ingestion_date, position_day
 from fleetlake.functions.rules import OFF_GRID, SPEED_OUTLIER, VALID, route_counts
-from fleetlake.operators.cleaning import routed_positions, valid_positions
+from fleetlake.operators.cleaning import rejected_positions, routed_positions, valid_positions
 from fleetlake.operators.dedup import keep_latest
 from fleetlake.schemas import POSITION_COLUMNS
 from fleetlake.session import side_by_side
@@ -85,12 +85,13 @@ def merge_into_silver(silver: Table, positions: DataFrame) -> list[Partition]:
 def rebuild_silver(lake: Lake, bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> SilverReport:
     """Replace Silver and both reject tables by what ``bronze`` yields. The counts ride on the write."""
     routed = routed_positions(bronze, rules)
+    rejects = rejected_positions(bronze, rules).withColumn("load_id", date_load_id())
     routes = Observation()
     valid = routed.observe(routes, *route_counts()).where(F.col("route") == VALID)
     silver_rows, _ = side_by_side(
         lake.spark,
         partial(overwrite_silver, lake.silver, valid),
-        partial(write_reject_tables, lake, routed.withColumn("load_id", date_load_id()), whole_table=True),
+        partial(write_reject_tables, lake, rejects, whole_table=True),
     )
     # Adaptive execution discards a stage that turns out empty, and its observed metrics with it.
     counts = routes.get if silver_rows else routed.agg(*route_counts()).first().asDict()
@@ -100,18 +101,23 @@ def rebuild_silver(lake: Lake, bronze: DataFrame, rules: QualityRules = DEFAULT_
 
 
 def update_silver(
-    lake: Lake, bronze: DataFrame, rules: QualityRules = DEFAULT_RULES, load_id: str | None = None
+    lake: Lake,
+    bronze: DataFrame,
+    rules: QualityRules = DEFAULT_RULES,
+    load_id: str | None = None,
+    all_dates: bool = False,
 ) -> list[Partition]:
     """Merge some Bronze rows into Silver and the reject tables; return the position days touched.
 
     ``bronze`` holds either whole ingestion dates or, with a ``load_id``, any batch that is always presented
-    under that id. Either way, presenting it again changes nothing.
+    under that id. Either way, presenting it again changes nothing. If it holds ``all_dates``, the reject
+    tables keep nothing from earlier loads.
     """
-    routed = routed_positions(bronze, rules).withColumn("load_id", F.lit(load_id) if load_id else date_load_id())
+    rejects = rejected_positions(bronze, rules).withColumn("load_id", F.lit(load_id) if load_id else date_load_id())
     days, _ = side_by_side(
         lake.spark,
         partial(merge_into_silver, lake.silver, valid_positions(bronze, rules)),
-        partial(write_reject_tables, lake, routed, whole_table=False),
+        partial(write_reject_tables, lake, rejects, whole_table=all_dates),
     )
     log.info("merged into %d days of %s", len(days), lake.silver.path)
     return days

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import day_label, ingestion_date, position_day, seconds_between
 from fleetlake.operators.cleaning import clean_positions, labelled_deliveries, typed_positions
+from fleetlake.operators.joins import join_groups
 from fleetlake.operators.ranking import exact_quantiles
 from fleetlake.schemas import POSITION_KEY, POSITION_VALUES
 
@@ -45,7 +46,7 @@ def ingestion_lag(bronze: DataFrame, late_after_s: int = 600) -> DataFrame:
         )
     )
     quantiles = exact_quantiles(lags, ["data_particao"], "lag_s", shares)
-    return quantiles.withColumnRenamed("group_rows", "reports").join(extremes, "data_particao")
+    return join_groups(quantiles.withColumnRenamed("group_rows", "reports"), extremes, ["data_particao"])
 
 
 def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
@@ -87,10 +88,8 @@ def heavy_reporters(bronze: DataFrame, one_in: int = 1000) -> DataFrame:
     Counting per id shuffles one row per id and task, no more than a frequent-items sketch would, so the
     estimate is simply the exact count.
     """
-    reports = bronze.select("id_veiculo").where(F.col("id_veiculo").isNotNull())
-    return (
-        reports.groupBy("id_veiculo")
-        .agg(F.count("*").alias("approx_reports"))
-        .withColumn("total_reports", reports.agg(F.count("*")).scalar())
-        .where(F.col("approx_reports") * one_in >= F.col("total_reports"))
+    reports = F.col("approx_reports")
+    vehicles = bronze.where(F.col("id_veiculo").isNotNull()).groupBy("id_veiculo").agg(F.count("*").alias("approx_reports"))
+    return vehicles.withColumn("total_reports", vehicles.agg(F.sum(reports)).scalar()).where(
+        reports * one_in >= F.col("total_reports")
     )

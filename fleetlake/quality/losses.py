@@ -61,7 +61,7 @@ def vehicle_scorecard(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
 def cleaning_impact(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Each line's rows and mean speed as delivered, beside the same after cleaning and deduplication."""
     speed = F.col("velocidade")
-    raw = typed_positions(bronze).select("id_linha", F.nanvl(speed, F.lit(None)).alias("raw"))
+    raw = typed_positions(bronze.drop("timestamp_posicao")).select("id_linha", F.nanvl(speed, F.lit(None)).alias("raw"))
     trusted = latest_positions(valid_positions(bronze, rules), "velocidade", "id_linha")
     both = raw.unionByName(trusted.select("id_linha", speed.alias("trusted")), allowMissingColumns=True)
     return both.groupBy("id_linha").agg(

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from fleetlake.config import DEFAULT_RULES, QualityRules
 from fleetlake.functions.clock import ingestion_date
 from fleetlake.operators.cleaning import labelled_deliveries
+from fleetlake.operators.joins import broadcast_if_small, join_groups
 from fleetlake.schemas import POSITION_COLUMNS
+from fleetlake.sources.workspace import checkpointed
+
+_STRATUM = ["route", "data_particao"]
 
 
 def audit_sample(
@@ -14,17 +18,25 @@ def audit_sample(
 ) -> DataFrame:
     """Draw ``per_stratum`` rows, without replacement, from each route and ingestion date of a file table.
 
-    A row's lot is a hash of its place in its file. Full copies therefore draw separate lots, the same files
-    give the same sample, and each task passes on only its ``per_stratum`` lowest lots.
+    A row's lot is a hash of its place in its file, so full copies draw separate lots and the same files give
+    the same sample. A first scan counts the lots of each order of magnitude. That shows which few hold a
+    stratum's lowest lots, and the second scan sorts only their rows.
     """
-    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index").alias("lot")
-    rows = labelled_deliveries(bronze_files.select(*POSITION_COLUMNS, lot), rules).select("*", ingestion_date())
-    stratum = F.struct("route", "data_particao").alias("stratum")
-    by_lot = Window.partitionBy("route", "data_particao").orderBy("lot")
-    draws = rows.withColumn("draw_no", F.row_number().over(by_lot)).where(F.col("draw_no") <= per_stratum)
-    sizes = rows.groupBy("route", "data_particao").count().select(stratum, F.col("count").alias("stratum_rows"))
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), 1)
+    rows = labelled_deliveries(bronze_files.select(*POSITION_COLUMNS, lot.alias("lot")), rules).select(
+        "*", ingestion_date(), F.floor(F.log1p("lot")).alias("magnitude")
+    )
+    stratum = Window.partitionBy(_STRATUM)
+    lower_lots = F.sum("count").over(stratum.orderBy("magnitude")) - F.col("count")
+    lowest = checkpointed(
+        rows.groupBy(*_STRATUM, "magnitude")
+        .count()
+        .withColumns({"stratum_rows": F.sum("count").over(stratum), "lower_lots": lower_lots})
+        .where(F.col("lower_lots") < per_stratum)
+    )
     return (
-        draws.select("*", stratum)
-        .join(sizes, "stratum")
-        .select("route", "data_particao", "draw_no", "stratum_rows", *POSITION_COLUMNS)
+        join_groups(rows, broadcast_if_small(lowest), [*_STRATUM, "magnitude"])
+        .withColumn("draw_no", F.row_number().over(stratum.orderBy("lot")))
+        .where(F.col("draw_no") <= per_stratum)
+        .select(*_STRATUM, "draw_no", "stratum_rows", *POSITION_COLUMNS)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.clock import day_label, position_day
 from fleetlake.functions.geo import plane_point
 from fleetlake.operators.dedup import latest_positions
-from fleetlake.operators.nearby import broadcast_if_small
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.schemas import POSITION_KEY
 from fleetlake.service.stops import located_stops
 

@@ -7,6 +7,7 @@ from fleetlake.functions.clock import DAY_S, MINUTE_S, day_label, position_day,
 from fleetlake.functions.geo import heading_difference, metres_to
 from fleetlake.operators.dedup import keep_greatest
 from fleetlake.operators.nearby import BUCKET, bucket_around, bucket_within, in_buckets_around, in_own_bucket
+from fleetlake.sources.workspace import checkpointed
 
 # Buses whose headings differ by less than this many degrees travel the same way.
 _SAME_WAY = 90
@@ -82,7 +83,7 @@ def bus_bunching(silver: DataFrame, within_m: float = 300.0) -> DataFrame:
     """Per line and day, the vehicle-minutes spent right behind or ahead of another bus of the line."""
     last_first = ["timestamp_posicao", "data_ingestao", "latitude", "longitude", "velocidade", "direcao", "id_linha"]
     by_minute = silver.select("id_veiculo", slot_start("timestamp_posicao", MINUTE_S).alias("minute"), *last_first)
-    buses = (
+    buses = checkpointed(
         keep_greatest(by_minute, ["id_veiculo", "minute"], last_first)
         .where(F.col("id_linha").isNotNull())
         .select("id_linha", "minute", "id_veiculo", "latitude", "longitude", "direcao")

@@ -7,6 +7,7 @@ from fleetlake.config import GRID_SIZE
 from fleetlake.functions.clock import day_label, position_day, utc_hour
 from fleetlake.functions.geo import grid_cell
 from fleetlake.functions.speed import mean_of_total, speed_total
+from fleetlake.sources.workspace import checkpointed
 
 _GRAINS = {
     "line_day_hour": ("id_linha", "data_posicao", "hour_of_day"),
@@ -106,7 +107,7 @@ def line_overlap(silver: DataFrame, min_reports: int = 5, grid_size: float = GRI
     side = 2**_BLOCK_BITS
     block = [F.shiftright(f"cell_{axis}", _BLOCK_BITS).alias(f"block_{axis}") for axis in ("lat", "lon")]
     place = F.col("cell_lat").bitwiseAND(side - 1) * side + F.col("cell_lon").bitwiseAND(side - 1)
-    bitmaps = (
+    bitmaps = checkpointed(
         silver.where(F.col("id_linha").isNotNull())
         .groupBy(F.col("id_linha").alias("line"), *grid_cell(grid_size))
         .count()

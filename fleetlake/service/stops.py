@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from fleetlake.functions.clock import seconds_between, utc_date
 from fleetlake.functions.geo import metres_to
 from fleetlake.operators.dedup import latest_positions
-from fleetlake.operators.nearby import (
-    BUCKET,
-    broadcast_if_small,
-    bucket_around,
-    in_buckets_around,
-    in_own_bucket,
-)
+from fleetlake.operators.joins import broadcast_if_small
+from fleetlake.operators.nearby import BUCKET, bucket_around, in_buckets_around, in_own_bucket
 from fleetlake.operators.ranking import exact_quantiles
 from fleetlake.operators.sequences import with_previous
 from fleetlake.schemas import POSITION_KEY

@@ -19,6 +19,14 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# For streams that run for long: state lives on disk instead of the heap, and commits upload only changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(app_name: str = "fleetlake", options: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and parallelism come from ``options`` or spark-submit."""

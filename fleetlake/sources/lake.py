@@ -14,6 +14,7 @@ from fleetlake.sources.workspace import scratch_path
 # Rejects keep their repeats, so they cannot be merged by key. ``load_id`` names the unit of work that
 # produced them, an ingestion date or a micro-batch, and repeating that unit replaces them.
 _REJECT = StructType(list(schemas.POSITION)).add("load_id", "string")
+_REPORT = StructType([field for field in schemas.SILVER if field.name != "data_ingestao"])
 
 
 def _table(
@@ -45,6 +46,7 @@ class Lake:
     # Bronze: what was received. It is only ever appended to.
     pages = _table("bronze", "api_pages", schemas.SAVED_PAGE, "fetch_date")
     bronze = _table("bronze", "positions", schemas.BRONZE, "data_particao")
+    bronze_progress = _table("bronze", "progress", PROGRESS_SCHEMA)
 
     # Silver: one trusted row per vehicle and time, and what was kept out of it.
     silver = _table("silver", "positions", schemas.SILVER, "data_posicao", compact=True)
@@ -111,9 +113,7 @@ class Lake:
     gold_progress = _table("gold", "progress", PROGRESS_SCHEMA)
 
     # Gold tables that streaming jobs keep current.
-    distinct_reports = _table(
-        "gold", "distinct_reports", StructType([f for f in schemas.POSITION if f.name != "data_ingestao"])
-    )
+    distinct_reports = _table("gold", "distinct_reports", _REPORT, "data_posicao", compact=True)
     last_positions = _table("gold", "last_positions", StructType(list(schemas.POSITION)).add("valid_reports", "long"))
     zone_speed_windows = _table(
         "gold",
@@ -123,13 +123,10 @@ class Lake:
         "day",
         compact=True,
     )
-    duty_slots = _table(
+    duty_sessions = _table(
         "gold",
-        "duty_slots",
-        "id_veiculo string, window_start timestamp, first_at timestamp, last_at timestamp, reports bigint,"
-        " top_speed double, day date",
-        "day",
-        compact=True,
+        "duty_sessions",
+        "id_veiculo string, started_at timestamp, ended_at timestamp, reports bigint, top_speed double",
     )
     reject_alerts = _table(
         "gold",

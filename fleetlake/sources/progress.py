@@ -20,16 +20,20 @@ def _fingerprints(table: Table) -> dict[Partition, int]:
 
 
 def process_changes(
-    source: Table, progress: Table, settings: object, stage: Callable[[list[Partition] | None], object]
+    source: Table,
+    progress: Table,
+    settings: object,
+    stage: Callable[[list[Partition] | None], object],
+    from_scratch: bool = False,
 ) -> list[Partition]:
     """Run ``stage`` on the partitions of ``source`` written since it last succeeded, and return them.
 
-    ``stage`` gets None, for "rebuild from everything", on the first run and whenever ``settings`` differ
-    from the last run's. Progress is saved only after it succeeds, so it must be safe to repeat.
+    ``stage`` gets None, for "all partitions", on the first run, whenever ``settings`` differ from the last
+    run's, and ``from_scratch``. Progress is saved only after it succeeds, so it must be safe to repeat.
     """
     current = _fingerprints(source)
     saved = progress.read().collect() if progress.folder.exists() else []
-    done = {row.partition: row.fingerprint for row in saved if row.settings == repr(settings)}
+    done = {row.partition: row.fingerprint for row in saved if row.settings == repr(settings) and not from_scratch}
     if done == current and len(done) == len(saved):
         return []
 

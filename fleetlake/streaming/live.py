@@ -5,27 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake.config import DEFAULT_RULES, GRID_SIZE, QualityRules
+from fleetlake.functions.clock import position_day
 from fleetlake.functions.geo import grid_cell
 from fleetlake.operators.cleaning import valid_positions
-from fleetlake.operators.sequences import highest, stretches, total
 from fleetlake.schemas import POSITION_VALUES
 from fleetlake.sources.lake import Lake
-from fleetlake.streaming.state import accepting_lateness, upsert_windows
+from fleetlake.sources.table import partitions_of
+from fleetlake.streaming.state import accepting_lateness, publish_whole, upsert_windows
 from fleetlake.zones import CELL
 
-# A vehicle that is silent for longer than this has ended its duty.
-SESSION_GAP_S = 600
+# Without this, Spark sends every row of a vehicle to one task before it merges any into sessions.
+_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def drop_redeliveries(
-    bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_RULES, lateness: str | None = None
-) -> DataStreamWriter:
-    """Append each distinct valid report to ``distinct_reports`` once. A correction is a new report."""
-    # State keys are compared as bytes, so equal numbers must be spelled alike: one zero and one NaN.
-    one_spelling = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in ("velocidade", "direcao")}
-    reports = valid_positions(bronze, rules).drop("data_ingestao").withColumns(one_spelling)
-    distinct = accepting_lateness(reports, "timestamp_posicao", lateness).dropDuplicates()
-    return distinct.writeStream.format("parquet").option("path", lake.distinct_reports.path)
+def drop_redeliveries(bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_RULES) -> DataStreamWriter:
+    """Append each distinct valid report to ``distinct_reports`` once. A correction is a new report.
+
+    A report may come again at any time, so a state store would have to hold all history. The output table
+    already does, and a batch is compared with just the days that it falls on.
+    """
+    forwarded = lake.distinct_reports
+
+    def forward(batch: DataFrame, _batch_id: int) -> None:
+        reports = valid_positions(batch, rules).drop("data_ingestao").select("*", position_day())
+        known = forwarded.read(partitions_of(reports, "data_posicao"))
+        both = reports.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
+        forwarded.append(both.groupBy(reports.columns).agg(F.max("known").alias("known")).where(~F.col("known")))
+
+    return bronze.writeStream.foreachBatch(forward)
 
 
 def zone_speed_windows(
@@ -63,37 +70,34 @@ def last_positions(bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_
         .agg(newest.alias("newest"), F.count("*").alias("valid_reports"))
         .select("id_veiculo", "newest.*", "valid_reports")
     )
+    return publish_whole(fleet, lake.last_positions)
 
-    def publish(vehicles: DataFrame, _batch_id: int) -> None:
-        lake.last_positions.overwrite(vehicles)
-
-    return fleet.writeStream.outputMode("complete").foreachBatch(publish)
 
-
-def duty_slots(
-    bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_RULES, lateness: str | None = None
+def duty_sessions(
+    bronze: DataFrame,
+    lake: Lake,
+    rules: QualityRules = DEFAULT_RULES,
+    max_gap: str = "10 minutes",
+    lateness: str | None = None,
 ) -> DataStreamWriter:
-    """Keep a summary of each vehicle's reports per slot of ``SESSION_GAP_S``, for ``duty_sessions``.
+    """Keep in ``duty_sessions`` each vehicle's spells of reporting, which end with a silence above ``max_gap``.
 
-    Spark's session windows either wait for a watermark or emit all sessions in every batch. No session can
-    end inside a slot, though, so slots carry the same information, and a late report changes just one.
+    Without ``lateness``, any late report can still join two sessions, so all of them are kept as state and
+    published after every batch, open ones included. With it, a session is appended once it is final.
     """
+    bronze.sparkSession.conf.set(_MERGE_SESSIONS_EARLY, True)
     time = F.col("timestamp_posicao")
-    slots = (
+    sessions = (
         accepting_lateness(valid_positions(bronze, rules), "timestamp_posicao", lateness)
-        .groupBy("id_veiculo", F.window(time, f"{SESSION_GAP_S} seconds"))
+        .groupBy("id_veiculo", F.session_window(time, max_gap))
         .agg(
-            F.min(time).alias("first_at"),
-            F.max(time).alias("last_at"),
+            F.min(time).alias("started_at"),
+            F.max(time).alias("ended_at"),
             F.count("*").alias("reports"),
             F.max("velocidade").alias("top_speed"),
         )
-        .withColumn("window_start", F.col("window.start"))
+        .drop("session_window")
     )
-    return upsert_windows(slots.drop("window"), lake.duty_slots, ["id_veiculo"])
-
-
-def duty_sessions(lake: Lake) -> DataFrame:
-    """Each vehicle's sessions as the stored slots show them now, open ones included."""
-    measures = {"reports": total("reports"), "top_speed": highest("top_speed")}
-    return stretches(lake.duty_slots.read(), measures, max_gap_s=SESSION_GAP_S, period=("first_at", "last_at"))
+    if lateness:
+        return sessions.writeStream.format("parquet").option("path", lake.duty_sessions.path)
+    return publish_whole(sessions, lake.duty_sessions)

@@ -37,7 +37,8 @@ def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid report once, as forwarded to live consumers."""
-    return _lake_after(read_bronze(spark, data_dir), live.drop_redeliveries).distinct_reports.read()
+    lake = _lake_after(read_bronze(spark, data_dir), live.drop_redeliveries)
+    return lake.distinct_reports.read().drop("data_posicao")
 
 
 def stream_zone_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def stream_vehicle_last_position(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's duty sessions, joined where late reports bridge them."""
-    return live.duty_sessions(_lake_after(read_bronze(spark, data_dir), live.duty_slots))
+    return _lake_after(read_bronze(spark, data_dir), live.duty_sessions).duty_sessions.read()
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the stateful jobs share: a bound on their state, and a sink for windows that keep growing."""
+"""What the stateful jobs share: a bound on their state, and sinks for results that keep changing."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -21,6 +21,15 @@ def accepting_lateness(stream: DataFrame, time: str, lateness: str | None) -> Da
     return stream.withWatermark(time, lateness) if lateness else stream
 
 
+def publish_whole(groups: DataFrame, table: Table) -> DataStreamWriter:
+    """Replace ``table`` by all groups of an aggregation after each batch."""
+
+    def publish(rows: DataFrame, _batch_id: int) -> None:
+        table.overwrite(rows)
+
+    return groups.writeStream.outputMode("complete").foreachBatch(publish)
+
+
 def upsert_windows(windows: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
     """Store each changed group of a windowed aggregation, rewriting only the days of these windows.
 

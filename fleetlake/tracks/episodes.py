@@ -102,8 +102,5 @@ def off_grid_excursions(bronze: DataFrame, box: ServiceBox = DEFAULT_RULES.box)
         {"positions": total(F.lit(1)), "zero_positions": total(at_zero.cast("int"))},
         same=["off_grid"],
     )
-    return (
-        with_neighbour_at_any_gap(spells, "next", [], time="started_at")
-        .where("off_grid")
-        .select(*_SPELL, "positions", "zero_positions", F.col("next.started_at").alias("returned_at"))
-    )
+    excursions = with_neighbour_at_any_gap(spells, "next", [], F.col("off_grid"), time="started_at")
+    return excursions.select(*_SPELL, "positions", "zero_positions", F.col("next.started_at").alias("returned_at"))

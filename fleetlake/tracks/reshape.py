@@ -1,8 +1,10 @@
 """Tracks in other forms: on a regular clock, and thinned to their shape."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,15 +41,15 @@ def resample(silver: DataFrame, max_gap_s: int = MAX_STEP_S) -> DataFrame:
     )
 
 
-def douglas_peucker(points: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which of the ``points``, complex numbers x + iy, the Douglas-Peucker algorithm keeps.
+def douglas_peucker(points: np.ndarray, ends_track: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which ``points``, complex numbers x + iy, the Douglas-Peucker algorithm keeps of several whole tracks.
 
-    All open spans are split in the same pass, so the passes are few and each is vectorised.
+    The open spans of all tracks are split in the same pass, so the passes are few and each is vectorised.
     """
-    kept = np.zeros(len(points), dtype=bool)
-    kept[[0, -1]] = True
-    undecided = np.flatnonzero(~kept)
-    start, end = np.zeros_like(undecided), np.full_like(undecided, len(points) - 1)
+    kept = ends_track | np.roll(ends_track, 1)
+    anchors, undecided = np.flatnonzero(kept), np.flatnonzero(~kept)
+    following = np.searchsorted(anchors, undecided)
+    start, end = anchors[following - 1], anchors[following]
     while len(undecided):
         chord, offset = points[end] - points[start], points[undecided] - points[start]
         along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real.clip(0, 1)
@@ -69,19 +71,27 @@ def douglas_peucker(points: np.ndarray, tolerance: float) -> np.ndarray:
 def simplify(silver: DataFrame, tolerance_m: float = 25.0) -> DataFrame:
     """Every position with ``kept``: whether its day's track needs it to stay within ``tolerance_m``.
 
-    A group is one vehicle and day, at most one position a second.
+    Tracks stream through each task in order. Only the unfinished one is held back from batch to batch, and
+    a track has at most one position for each second of its day.
     """
 
-    def thin(track: pa.Table) -> pa.Table:
-        track = track.sort_by("microsecond")
-        points = track["longitude"].to_numpy() * PLANE_X + 1j * (track["latitude"].to_numpy() * PLANE_Y)
-        return track.append_column("kept", pa.array(douglas_peucker(points, tolerance_m)))
-
-    # Times cross into Python as numbers, which no time zone applies to.
-    positions = latest_positions(silver, "latitude", "longitude").select(
-        "id_veiculo", position_day(), F.unix_micros("timestamp_posicao").alias("microsecond"), "latitude", "longitude"
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*unfinished, batch])
+            ends_track = rows["ends_track"].to_numpy()
+            whole = np.flatnonzero(ends_track).max(initial=-1) + 1
+            tracks, unfinished = rows[:whole], rows[whole:].to_batches()
+            points = tracks["longitude"].to_numpy() * PLANE_X + 1j * (tracks["latitude"].to_numpy() * PLANE_Y)
+            kept = douglas_peucker(points, ends_track[:whole], tolerance_m)
+            yield from tracks.append_column("kept", pa.array(kept)).to_batches()
+
+    track, time = ["id_veiculo", "data_posicao"], "timestamp_posicao"
+    positions = (
+        latest_positions(silver, "latitude", "longitude")
+        .select("*", position_day())
+        .withColumn("ends_track", F.lead(time).over(Window.partitionBy(track).orderBy(time)).isNull())
+        .sortWithinPartitions(*track, time)
+        .drop("data_posicao")
     )
-    schema = StructType(list(positions.schema)).add("kept", "boolean")
-    thinned = positions.groupBy("id_veiculo", "data_posicao").applyInArrow(thin, schema)
-    time = F.timestamp_micros("microsecond").alias("timestamp_posicao")
-    return thinned.select("id_veiculo", time, "latitude", "longitude", "kept")
+    return positions.mapInArrow(thin, StructType(list(positions.schema)).add("kept", "boolean")).drop("ends_track")

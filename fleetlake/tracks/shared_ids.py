@@ -10,7 +10,7 @@ from fleetlake.config import DEFAULT_RULES, GRID_SIZE
 from fleetlake.functions.clock import HOUR_S, time_slot
 from fleetlake.functions.geo import PLANE_X, PLANE_Y, grid_cell
 from fleetlake.operators.dedup import keep_latest, latest_positions
-from fleetlake.operators.nearby import broadcast_if_small
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.schemas import POSITION_KEY
 from fleetlake.sources.workspace import checkpointed
 from fleetlake.tracks.steps import MAX_STEP_S, speed_kmh, with_daily_step

@@ -22,16 +22,15 @@ def speed_kmh(metres: Column, seconds: Column) -> Column:
 def gps_jumps(silver: DataFrame, max_speed: float = DEFAULT_RULES.max_speed) -> DataFrame:
     """The positions that a vehicle could not have reached from its previous one at ``max_speed``."""
     spot = ["latitude", "longitude"]
-    return (
-        with_neighbour_at_any_gap(latest_positions(silver, *spot), "previous", spot)
-        .select(
-            *POSITION_KEY,
-            F.col("previous.timestamp_posicao").alias("previous_at"),
-            seconds_between("previous.timestamp_posicao", "timestamp_posicao").alias("gap_s"),
-            metres_to("previous").alias("distance_m"),
-        )
-        .withColumn("implied_kmh", speed_kmh(F.col("distance_m"), F.col("gap_s")))
-        .where(F.col("implied_kmh") > max_speed)
+    previous_at = F.col("previous.timestamp_posicao")
+    seconds, metres = seconds_between(previous_at, "timestamp_posicao"), metres_to("previous")
+    implied = speed_kmh(metres, seconds)
+    return with_neighbour_at_any_gap(latest_positions(silver, *spot), "previous", spot, implied > max_speed).select(
+        *POSITION_KEY,
+        previous_at.alias("previous_at"),
+        seconds.alias("gap_s"),
+        metres.alias("distance_m"),
+        implied.alias("implied_kmh"),
     )
 
 

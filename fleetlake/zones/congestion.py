@@ -8,6 +8,7 @@ from fleetlake.functions.clock import HOUR_S, day_label, is_weekend, position_da
 from fleetlake.functions.geo import grid_cell
 from fleetlake.functions.speed import mean_of_total, speed_total
 from fleetlake.operators.grid_graph import cell_id, cell_indexes, with_component
+from fleetlake.operators.joins import join_groups
 from fleetlake.operators.ranking import exact_quantiles, quantile_rank
 from fleetlake.sources.workspace import checkpointed
 from fleetlake.zones import CELL
@@ -30,7 +31,8 @@ def congestion_profile(silver: DataFrame, free_flow_share: float = 0.85, grid_si
     )
     zones = exact_quantiles(rows, CELL, "velocidade", {"free_flow_speed": free_flow_share}).drop("group_rows")
     free_flow = F.col("free_flow_speed")
-    return hours.join(zones, CELL).withColumn("speed_ratio", F.when(free_flow > 0, F.col("mean_speed") / free_flow))
+    ratio = F.when(free_flow > 0, F.col("mean_speed") / free_flow)
+    return join_groups(hours, zones, CELL).withColumn("speed_ratio", ratio)
 
 
 def slowest_zones(silver: DataFrame, top: int = 10, min_reports: int = 10, grid_size: float = GRID_SIZE) -> DataFrame:

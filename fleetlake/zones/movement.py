@@ -46,14 +46,11 @@ def zone_travel_times(silver: DataFrame, grid_size: float = GRID_SIZE) -> DataFr
     stays = checkpointed(
         stretches(_zoned_positions(silver, grid_size), {"positions": total(F.lit(1))}, CELL, MAX_STEP_S)
     )
-    moves = (
-        with_neighbour_at_any_gap(stays, "next", CELL, time="started_at")
-        .where(cells_touch("next") & (seconds_between("ended_at", "next.started_at") <= MAX_STEP_S))
-        .select(
-            cell_id().alias("cell"),
-            cell_id("next.cell_lat", "next.cell_lon").alias("other"),
-            seconds_between("started_at", "next.started_at").alias("seconds"),
-        )
+    moves_on = cells_touch("next") & (seconds_between("ended_at", "next.started_at") <= MAX_STEP_S)
+    moves = with_neighbour_at_any_gap(stays, "next", CELL, moves_on, time="started_at").select(
+        cell_id().alias("cell"),
+        cell_id("next.cell_lat", "next.cell_lon").alias("other"),
+        seconds_between("started_at", "next.started_at").alias("seconds"),
     )
     links = exact_quantiles(moves, ["cell", "other"], "seconds", {"cost": 0.5})
     zones = stays.groupBy(cell_id().alias("cell")).agg(F.sum("positions").alias("positions"))

@@ -7,26 +7,42 @@ from fleetlake.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """One local session. Its time zone is far from UTC on purpose: no result may depend on it."""
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("fleetlake-tests", options)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir():
+    """The sample tables at the smallest scale that the models can learn from."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake.at(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a Spark setting for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
