@@ -13,11 +13,14 @@ from fleetlake import schemas
 from fleetlake.catalog import all_queries
 from fleetlake.config import Settings, load_settings
 from fleetlake.plans.backfill import backfill_silver, read_ledger
+from fleetlake.plans.facts import publish_lead_times, publish_punctuality
 from fleetlake.plans.medallion import gold_stage, run_medallion, table_counts
 from fleetlake.plans.repair import compact_silver, replay_rejects
 from fleetlake.session import LARGE_STATE, build_session
 from fleetlake.sources.api import poll
+from fleetlake.sources.inputs import read_bus_stops, read_declared, read_timetable
 from fleetlake.sources.lake import Lake
+from fleetlake.sources.pages import spread_pages
 from fleetlake.streaming.deployment import STREAMS, start_stream
 
 log = logging.getLogger(__name__)
@@ -37,7 +40,7 @@ def run(options: argparse.Namespace) -> None:
     lake, settings = _environment(options)
     pages = None
     if options.pages:
-        pages = lake.spark.read.schema(schemas.API_PAGE).parquet(options.pages).select(schemas.API_PAGE.names)
+        pages = spread_pages(read_declared(lake.spark, options.pages, schemas.API_PAGE))
     elif settings.api:
         poll_id = int(time.time()) if options.poll_id is None else options.poll_id
         poll(lake.pages, settings.api, poll_id)
@@ -46,6 +49,16 @@ def run(options: argparse.Namespace) -> None:
     _show(table_counts(run_medallion(lake.spark, settings, pages, options.rebuild)))
 
 
+def facts(options: argparse.Namespace) -> None:
+    """Publish the lead-time fact from Silver and, given planning data, the punctuality fact."""
+    lake, _ = _environment(options)
+    silver = lake.silver.read()
+    _show(publish_lead_times(lake, silver), 10)
+    if options.planning:
+        timetable, stops = read_timetable(lake.spark, options.planning), read_bus_stops(lake.spark, options.planning)
+        _show(publish_punctuality(lake, silver, timetable, stops), 10)
+
+
 def backfill(options: argparse.Namespace) -> None:
     """Load an archive of Bronze rows into Silver date by date, resuming where an earlier attempt stopped."""
     lake, settings = _environment(options)
@@ -59,7 +72,7 @@ def compact(options: argparse.Namespace) -> None:
     lake, settings = _environment(options)
     if lake.silver.partitions():
         raise SystemExit(f"{lake.silver.path} already holds positions, which compacting would replace")
-    report = compact_silver(lake.spark.read.schema(schemas.POSITION).parquet(options.source), lake.silver)
+    report = compact_silver(read_declared(lake.spark, options.source, schemas.POSITION), lake.silver)
     gold_stage(lake, settings.grid_size)
     _show(report.orderBy("data_posicao"))
 
@@ -74,7 +87,9 @@ def replay(options: argparse.Namespace) -> None:
 
 def stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job on the lake."""
-    start_stream(options.job, *_environment(options), options.every, options.lateness).awaitTermination()
+    lake, settings = _environment(options)
+    timetable = read_timetable(lake.spark, options.planning) if options.planning else None
+    start_stream(options.job, lake, settings, options.every, options.lateness, timetable).awaitTermination()
 
 
 def query(options: argparse.Namespace) -> None:
@@ -101,6 +116,9 @@ def build_parser() -> argparse.ArgumentParser:
     environment.add_argument("--config", help="TOML settings (default: the packaged settings.toml)")
     environment.add_argument("--base", default="data", help="folder or URL under which relative storage roots lie")
 
+    planning = argparse.ArgumentParser(add_help=False)
+    planning.add_argument("--planning", help="folder with timetable.parquet and bus_stops.parquet")
+
     parser = argparse.ArgumentParser(prog="fleetlake", description=__doc__)
     parser.add_argument("--log-level", default="INFO")
     parser.add_argument("--log-file", help="log to this file instead of the console")
@@ -118,6 +136,8 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--pages", help="Parquet table of saved API pages")
     source.add_argument("--poll-id", type=int, help="finish this interrupted poll instead of starting a new one")
 
+    command(facts, environment, planning)
+
     added = command(backfill, environment)
     added.add_argument("source", help="Parquet table of Bronze rows")
     added.add_argument("--max-dates", type=int, help="stop after this many ingestion dates")
@@ -125,14 +145,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(compact, environment).add_argument("source", help="Parquet table of trusted positions with repeated keys")
     command(replay, environment)
 
-    added = command(stream, environment)
+    added = command(stream, environment, planning)
     added.add_argument("job", choices=STREAMS)
     added.add_argument("--every", help='interval between batches, such as "1 minute" (default: catch up and stop)')
     added.add_argument("--lateness", help='drop state and rows older than this, such as "7 days" (default: never)')
 
     added = command(query)
     added.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `queries` lists")
-    added.add_argument("--data", required=True, help="folder with the input tables, each as <name>.parquet")
+    added.add_argument("--data", required=True, help="folder of a lake, or with each input table as <name>.parquet")
     added.add_argument("--output", help="new folder for the result as Parquet")
     added.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 

@@ -1,5 +1,8 @@
 """Times and days in UTC, computed from epoch seconds so that the session's time zone never matters."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ MINUTE_S = 60
 HOUR_S = 3600
 DAY_S = 86400
 
+_EPOCH_DAY = date(1970, 1, 1).toordinal()
+
 # The feed's time format, yyyy-MM-dd HH:mm:ss, and nothing around it. There is no year 0.
 _TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -52,6 +57,20 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(time_slot(time, DAY_S).cast("int"))
 
 
+def on_utc_dates(time: ColumnOrName, dates: Sequence[str | None]) -> Column:
+    """Whether an instant falls on one of these yyyy-MM-dd dates, among which None stands for a null instant.
+
+    It also states the span of the dates, which a Parquet scan can use to skip row groups.
+    """
+    time = as_column(time)
+    days = [date.fromisoformat(text).toordinal() - _EPOCH_DAY for text in dates if text]
+    listed = F.lit(False)
+    if days:
+        start, end = (F.timestamp_seconds(F.lit(day * DAY_S)) for day in (min(days), max(days) + 1))
+        listed = (time >= start) & (time < end) & time_slot(time, DAY_S).isin(days)
+    return listed | time.isNull() if None in dates else listed
+
+
 def utc_hour(time: ColumnOrName) -> Column:
     """The UTC hour of an instant, 0 to 23."""
     return F.pmod(time_slot(time, HOUR_S), F.lit(24)).cast("int")

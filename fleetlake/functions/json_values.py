@@ -1,4 +1,7 @@
-"""Typed reading of JSON values held as variants. A value of the wrong kind is null, never an error."""
+"""Typed reading of JSON values held as variants. A value of the wrong kind is null, never an error.
+
+Asking a variant for its kind costs several times as much as a cast, so the usual values are read without.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Integers beyond 64 bits are parsed as decimals of at least 19 digits without a fraction.
-_WIDE_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)\z"
+_INTEGER_KIND = r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
 
 
 def _is_number(kind: Column) -> Column:
@@ -28,15 +31,15 @@ def json_type(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A string unchanged, or an integer as its digits."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.isin("STRING", "BIGINT") | kind.rlike(_WIDE_INTEGER), value.try_cast("string"))
+    # Of all JSON values, only strings can be cast to bytes.
+    string = value.try_cast("binary").cast("string")
+    return F.coalesce(string, F.when(F.schema_of_variant(value).rlike(_INTEGER_KIND), value.try_cast("string")))
 
 
 def as_double(value: Column) -> Column:
     """A number, or a string that spells a plain decimal number with a point."""
-    kind = F.schema_of_variant(value)
-    spelled = F.regexp_extract(value.try_cast("string"), _PLAIN_DECIMAL, 0).try_cast("double")
-    return F.when(kind == "STRING", spelled).when(_is_number(kind), value.try_cast("double"))
+    plain = F.regexp_substr(value.try_cast("string"), F.lit(_PLAIN_DECIMAL)).cast("double")
+    return F.coalesce(plain, F.when(_is_number(F.schema_of_variant(value)), value.try_cast("double")))
 
 
 def as_integer(value: Column) -> Column:

@@ -43,10 +43,10 @@ def predict_delays(delays: DataFrame, cut_off: datetime) -> Evaluated:
     )
     change = F.col("actual_delay_s") - previous
     learnt = median_correction(examples.where("past"), ["size", "surprise"], change, resolution=1, prior_rows=5)
-    predictions = corrected(examples.where(~F.col("past")), "predicted_delay_s", learnt).drop("size", "surprise", "past")
+    predictions = corrected(examples.where(~F.col("past")), "predicted_delay_s", learnt)
     scores = {
         "error": mean_absolute_error("actual_delay_s", "predicted_delay_s"),
         "error_of_timetable": mean_absolute_error("actual_delay_s", F.lit(0)),
         "error_of_previous_delay": mean_absolute_error("actual_delay_s", previous),
     }
-    return evaluate("arrival delay", predictions, scores)
+    return evaluate("arrival delay", predictions.drop("size", "surprise", "past"), scores)

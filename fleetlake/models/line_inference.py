@@ -25,7 +25,9 @@ def _line_with_most(measure: str) -> Column:
     return F.min(F.when(line.isNotNull(), F.struct(-F.col(measure), line)))["id_linha"]
 
 
-def infer_lines(silver: DataFrame, cut_off: datetime, min_reports: int = 20, grid_size: float = GRID_SIZE / 4) -> Evaluated:
+def infer_lines(
+    silver: DataFrame, cut_off: datetime, min_reports: int = 20, grid_size: float = GRID_SIZE / 4
+) -> Evaluated:
     """Predict the line of each vehicle-hour that names none, or that starts at or after ``cut_off``.
 
     The model is naive Bayes over grid cells, trained on the rows before ``cut_off`` that name a line. A cell

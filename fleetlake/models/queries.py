@@ -5,7 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.models import arrival_delay, line_inference, speed_imputation, tracker_faults, zone_clusters, zone_forecast
+from fleetlake.models import (
+    arrival_delay,
+    line_inference,
+    speed_imputation,
+    tracker_faults,
+    zone_clusters,
+    zone_forecast,
+)
 from fleetlake.service.queries import call_delays
 from fleetlake.sources.inputs import read_bronze, read_silver
 

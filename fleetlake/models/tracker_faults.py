@@ -78,7 +78,9 @@ def score_trackers(days: DataFrame, abnormal_above: float = 4.0) -> DataFrame:
         return F.pow(F.greatest(_steadied_rate(symptom) - normal, F.lit(0.0)), 2) / variance
 
     excesses = {name: F.col(f"{name}_excess") for name in SYMPTOMS}
-    by_weight = [F.struct(F.sum(excess).alias("weight"), F.lit(name).alias("name")) for name, excess in excesses.items()]
+    by_weight = [
+        F.struct(F.sum(excess).alias("weight"), F.lit(name).alias("name")) for name, excess in excesses.items()
+    ]
     score = F.col("day_score")
     trackers = (
         days.withColumns({f"{name}_excess": squared_excess(name) for name in SYMPTOMS})

@@ -29,7 +29,8 @@ def forecast_zone_speeds(silver: DataFrame, cut_off: datetime, grid_size: float
     """
     time = F.col("timestamp_posicao")
     hours = checkpointed(
-        silver.groupBy(*grid_cell(grid_size), slot_start(time, HOUR_S).alias("hour_start"), (time < cut_off).alias("past"))
+        silver.withColumns({"hour_start": slot_start(time, HOUR_S), "past": time < cut_off})
+        .groupBy(*grid_cell(grid_size), "hour_start", "past")
         .agg(F.count("*").alias("reports"), F.avg("velocidade").alias("actual_speed"))
         .withColumns({"weekend": is_weekend("hour_start"), "hour_of_day": utc_hour("hour_start")})
     )

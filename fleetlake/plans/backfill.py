@@ -3,11 +3,11 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT_RULES, QualityRules
-from fleetlake.functions.clock import ingestion_date, position_day
+from fleetlake.functions.clock import ingestion_date, on_utc_dates, position_day
 from fleetlake.functions.rules import VALID
 from fleetlake.operators.cleaning import routed_positions, valid_positions
 from fleetlake.plans.silver import merge_into_silver
@@ -27,9 +27,12 @@ def read_ledger(lake: Lake) -> DataFrame:
     return lake.backfill_ledger.read().where("finished").drop("finished")
 
 
-def _on_dates(dates: Sequence[Partition]) -> Column:
+def _ingested_on(bronze: DataFrame, dates: Sequence[Partition]) -> DataFrame:
+    """The rows of these dates. The scan skips other partitions or, in an archive without any, other row groups."""
+    if "data_particao" not in bronze.columns:
+        return bronze.where(on_utc_dates("data_ingestao", dates))
     listed = F.col("data_particao").isin([F.lit(date).cast("date") for date in dates if date])
-    return listed | F.col("data_particao").isNull() if None in dates else listed
+    return bronze.where(listed | F.col("data_particao").isNull() if None in dates else listed)
 
 
 def _count_step(lake: Lake, bronze: DataFrame, rules: QualityRules, silver_rows: int) -> list[dict]:
@@ -98,11 +101,9 @@ def backfill_silver(
     The figures of a step are written to the ledger before its merge and confirmed after it. A step that
     was interrupted in between is merged again but not counted again: Silver may already hold its keys.
     """
-    if "data_particao" not in bronze.columns:
-        bronze = bronze.select("*", ingestion_date())
 
     def merge_step(dates: list[Partition], entries: list[dict]) -> None:
-        merge_into_silver(lake.silver, valid_positions(bronze.where(_on_dates(dates)), rules))
+        merge_into_silver(lake.silver, valid_positions(_ingested_on(bronze, dates), rules))
         _record(lake, entries, finished=True)
         log.info("loaded ingestion dates %s into %s", dates, lake.silver.path)
 
@@ -114,11 +115,12 @@ def backfill_silver(
         merge_step(list(interrupted), list(interrupted.values()))
 
     started = finished.union(interrupted)
-    pending = [date for date in partitions_of(bronze, "data_particao") if date not in started][:max_dates]
+    present = partitions_of(bronze, "data_particao" if "data_particao" in bronze.columns else ingestion_date())
+    pending = [date for date in present if date not in started][:max_dates]
     silver_rows = max(entry["silver_rows"] for entry in recorded) if recorded else lake.silver.read().count()
     for first in range(0, len(pending), dates_per_step):
         dates = pending[first : first + dates_per_step]
-        entries = _count_step(lake, bronze.where(_on_dates(dates)), rules, silver_rows)
+        entries = _count_step(lake, _ingested_on(bronze, dates), rules, silver_rows)
         _record(lake, entries, finished=False)
         merge_step(dates, entries)
         silver_rows = entries[-1]["silver_rows"]

@@ -89,7 +89,7 @@ def heavy_reporters(bronze: DataFrame, one_in: int = 1000) -> DataFrame:
     estimate is simply the exact count.
     """
     reports = F.col("approx_reports")
-    vehicles = bronze.where(F.col("id_veiculo").isNotNull()).groupBy("id_veiculo").agg(F.count("*").alias("approx_reports"))
+    vehicles = bronze.dropna(subset="id_veiculo").groupBy("id_veiculo").agg(F.count("*").alias("approx_reports"))
     return vehicles.withColumn("total_reports", vehicles.agg(F.sum(reports)).scalar()).where(
         reports * one_in >= F.col("total_reports")
     )

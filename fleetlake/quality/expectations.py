@@ -70,6 +70,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     )
     return (
         layouts.select("page_id", "fetch_date", "records", F.inline(F.concat(present, missing)))
-        .groupBy("fetch_date", "field_name", "json_type", F.col("field_name").isin(API_RECORD.names).alias("is_declared"))
+        .withColumn("is_declared", F.col("field_name").isin(API_RECORD.names))
+        .groupBy("fetch_date", "field_name", "json_type", "is_declared")
         .agg(F.sum("records").alias("records"), F.count_distinct("page_id").alias("page_count"))
     )

@@ -56,10 +56,11 @@ def _unaccompanied(buses: DataFrame, within_m: float) -> DataFrame:
     """
     line_minute = ["id_linha", "minute"]
     quarter = F.floor(F.col("direcao") / _SAME_WAY) % (360 // _SAME_WAY)
+    of_the_only_bus = [F.min(name).alias(name) for name in buses.columns if name not in line_minute]
     alone = (
         in_own_bucket(buses, bucket_within(within_m))
         .groupBy(*line_minute, *BUCKET, quarter)
-        .agg(F.count("*").alias("buses"), *(F.min(name).alias(name) for name in buses.columns if name not in line_minute))
+        .agg(F.count("*").alias("buses"), *of_the_only_bus)
         .where(F.col("buses") == 1)
     )
     size = bucket_around(within_m)
@@ -92,7 +93,8 @@ def bus_bunching(silver: DataFrame, within_m: float = 300.0) -> DataFrame:
 
     # Every minute with a heading counts as bunched, and the unaccompanied ones are taken off again.
     vehicle_day = ["id_linha", utc_date("minute").alias("data_posicao"), "id_veiculo"]
-    counted = buses.select(*vehicle_day, F.lit(1).alias("minutes"), F.when(has_heading, 1).otherwise(0).alias("bunched"))
+    presumed = F.when(has_heading, 1).otherwise(0)
+    counted = buses.select(*vehicle_day, F.lit(1).alias("minutes"), presumed.alias("bunched"))
     taken_off = _unaccompanied(buses.where(has_heading), within_m).select(*vehicle_day, F.lit(-1).alias("bunched"))
     return (
         counted.unionByName(taken_off, allowMissingColumns=True)

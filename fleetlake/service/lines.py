@@ -84,7 +84,8 @@ def speed_rollup(silver: DataFrame) -> DataFrame:
             F.sum("reports").alias("total_registros"),
             F.count_distinct("id_veiculo").alias("total_veiculos"),
         )
-        .select("grain", "id_linha", day_label(), "hour_of_day", "velocidade_media", "total_registros", "total_veiculos")
+        .select("grain", *dimensions, "velocidade_media", "total_registros", "total_veiculos")
+        .withColumn("data_posicao", day_label())
     )
 
 

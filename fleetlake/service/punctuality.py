@@ -21,7 +21,8 @@ def call_delays(timetable: DataFrame, bus_stops: DataFrame, silver: DataFrame, s
     timing_stops = located_stops(bus_stops).join(calls.select("stop_id").distinct(), "stop_id")
     seen = beside_stops(silver, timing_stops).withColumnRenamed("timestamp_posicao", "at")
     observed = nearest_in_time(calls.withColumnRenamed("planned_at", "at"), seen, keys, search_s)
-    delays = observed.select(*keys, F.col("at").alias("planned_at"), seconds_between("at", "nearest_at").alias("delay_s"))
+    delay = seconds_between("at", "nearest_at").alias("delay_s")
+    delays = observed.select(*keys, F.col("at").alias("planned_at"), delay)
     return calls.join(delays, [*keys, "planned_at"], "left")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.plans.facts import publish_punctuality
 from fleetlake.service import deviation, discovery, fleet, lines, punctuality, stops
 from fleetlake.sources.inputs import read_bus_stops, read_line_stops, read_silver, read_timetable
 from fleetlake.sources.lake import Lake
@@ -22,7 +23,8 @@ def call_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def punctuality_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the early, on-time and late calls of each vehicle, line and day."""
-    return Lake.scratch(spark).punctuality.publish(punctuality.punctuality(call_delays(spark, data_dir)))
+    timetable, bus_stops = read_timetable(spark, data_dir), read_bus_stops(spark, data_dir)
+    return publish_punctuality(Lake.scratch(spark), read_silver(spark, data_dir), timetable, bus_stops)
 
 
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:

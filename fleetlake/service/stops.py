@@ -67,10 +67,11 @@ def headways(at_stops: DataFrame, max_gap_s: int = 600) -> DataFrame:
         .groupBy(*approach, time)
         .agg(F.count("*").alias("buses"))
     )
+    bus_before = F.lag(time).over(Window.partitionBy(approach).orderBy(time))
     passages = F.sum("buses")
     together = F.when(F.max("buses") > 1, 0)
     return (
-        seconds.withColumn("headway", seconds_between(F.lag(time).over(Window.partitionBy(approach).orderBy(time)), time))
+        seconds.withColumn("headway", seconds_between(bus_before, time))
         .groupBy(approach)
         .agg(
             passages.alias("passages"),

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the Python line of every column expression takes longer than planning a small query does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # For streams that run for long: state lives on disk instead of the heap, and commits upload only changes.

@@ -1,35 +1,67 @@
-"""Readers for a data folder, which holds each input table as ``<name>.parquet``."""
+"""Readers for a data folder.
+
+A data folder holds each input table as ``<name>.parquet``. The folder of a lake serves as well, so every report
+can run on the tables that the scheduled job maintains.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlake import schemas
+from fleetlake.sources.lake import Lake
+from fleetlake.sources.pages import spread_pages
+from fleetlake.sources.table import Table
+
+
+def _stored_or_exported(stored: Table, exported: str) -> str:
+    return stored.path if stored.folder.exists() else exported
+
+
+def bronze_path(spark: SparkSession, data_dir: str) -> str:
+    """Where a data folder keeps its landed positions."""
+    return _stored_or_exported(Lake.at(spark, data_dir).bronze, f"{data_dir}/bronze_positions.parquet")
+
+
+def silver_path(spark: SparkSession, data_dir: str) -> str:
+    """Where a data folder keeps its trusted positions."""
+    return _stored_or_exported(Lake.at(spark, data_dir).silver, f"{data_dir}/silver_history.parquet")
+
+
+def pages_path(spark: SparkSession, data_dir: str) -> str:
+    """Where a data folder keeps the responses of the position API."""
+    return _stored_or_exported(Lake.at(spark, data_dir).pages, f"{data_dir}/api_pages.parquet")
+
+
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from a Parquet table that must exist."""
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed positions, with the types of their files: the time may be text or a timestamp."""
-    return spark.read.parquet(f"{data_dir}/bronze_positions.parquet")
+    return spark.read.parquet(bronze_path(spark, data_dir))
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted positions as earlier runs left them; keys may repeat."""
-    return spark.read.schema(schemas.POSITION).parquet(f"{data_dir}/silver_history.parquet")
+    return read_declared(spark, silver_path(spark, data_dir), schemas.POSITION)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved responses of the position API, one row per request."""
-    return spark.read.schema(schemas.API_PAGE).parquet(f"{data_dir}/api_pages.parquet")
+    return spread_pages(read_declared(spark, pages_path(spark, data_dir), schemas.API_PAGE))
 
 
 def read_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned calls of trips at their timing stops."""
-    return spark.read.schema(schemas.TIMETABLE).parquet(f"{data_dir}/timetable.parquet")
+    return read_declared(spark, f"{data_dir}/timetable.parquet", schemas.TIMETABLE)
 
 
 def read_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops and their coordinates."""
-    return spark.read.schema(schemas.BUS_STOP).parquet(f"{data_dir}/bus_stops.parquet")
+    return read_declared(spark, f"{data_dir}/bus_stops.parquet", schemas.BUS_STOP)
 
 
 def read_line_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of each line, in order."""
-    return spark.read.schema(schemas.LINE_STOP).parquet(f"{data_dir}/line_stops.parquet")
+    return read_declared(spark, f"{data_dir}/line_stops.parquet", schemas.LINE_STOP)

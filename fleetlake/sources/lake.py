@@ -137,3 +137,8 @@ class Lake:
         compact=True,
     )
     confirmed_trips = _table("gold", "confirmed_trips", "trip_id bigint")
+    silent_trips = _table(
+        "gold",
+        "silent_trips",
+        "trip_id bigint, id_linha string, id_veiculo string, planned_at timestamp, reason string",
+    )

@@ -29,20 +29,26 @@ _STRICT_JSON = {
 _OFFSETS_PER_BLOCK = 10_000
 
 
+def spread_pages(page_files: DataFrame) -> DataFrame:
+    """Share a scan of pages among all cores if it has too few splits; a larger one is not shuffled.
+
+    JSON compresses so well that one small split can hold minutes of parsing.
+    """
+    cores = page_files.sparkSession.sparkContext.defaultParallelism
+    return page_files.repartition(cores, "page_id") if page_files.rdd.getNumPartitions() < cores else page_files
+
+
 def parse_pages(pages: DataFrame, record_type: str = DECLARED_FIELDS) -> DataFrame:
     """Replace ``body`` by the page's ``outcome`` and, for good pages, its ``records`` and ``total``."""
-    # The parser stops after the first value. Reaching a field behind the body proves that nothing trails it.
-    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"ended":true}'))
-    schema = (
-        f"page struct<result: struct<records: array<{record_type}>, total: variant>>,"
-        " ended boolean, malformed string"
-    )
-    parsed = pages.withColumn("body", F.from_json(wrapped, schema, _STRICT_JSON))
+    # The parser stops after the first value. If the value that follows the body is the marker, nothing trails it.
+    wrapped = F.concat(F.lit('{"values":['), "body", F.lit(',{"end_marker":true}]}'))
+    value = f"struct<result: struct<records: array<{record_type}>, total: variant>, end_marker: boolean>"
+    parsed = pages.withColumn("body", F.from_json(wrapped, f"values array<{value}>, malformed string", _STRICT_JSON))
 
-    result = F.col("body.page.result")
+    result, ended = F.get("body.values", 0)["result"], F.get("body.values", 1)["end_marker"]
     only_objects = F.array_size(F.array_compact(result["records"])) == F.array_size(result["records"])
     answered = F.col("http_status") < 400
-    readable = F.col("body.ended") & F.col("body.malformed").isNull() & only_objects
+    readable = ended & F.col("body.malformed").isNull() & only_objects
     outcome = F.when(answered & readable, GOOD).when(answered, UNREADABLE).otherwise(FAILED)
     good = F.col("outcome") == GOOD
     return (

@@ -1,6 +1,5 @@
 """Scratch storage that outlives executors: the shared folder named by ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 
@@ -15,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fleetlake-"))
     return context.getCheckpointDir()

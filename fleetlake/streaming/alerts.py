@@ -9,6 +9,7 @@ from fleetlake.functions.clock import seconds_between, time_slot
 from fleetlake.functions.rules import VALID
 from fleetlake.operators.cleaning import routed_positions
 from fleetlake.sources.lake import Lake
+from fleetlake.sources.workspace import checkpointed
 from fleetlake.streaming.state import accepting_lateness, upsert_windows
 
 
@@ -78,16 +79,22 @@ def confirmed_by(positions: DataFrame, trips: DataFrame, before_s: int = 300, af
     )
 
 
-def confirm_trips(silver: DataFrame, lake: Lake, trips: DataFrame) -> DataStreamWriter:
-    """Note in ``confirmed_trips`` which ``departures`` each batch confirms. Noting one twice is harmless."""
+def silent_trips(silver: DataFrame, lake: Lake, timetable: DataFrame) -> DataStreamWriter:
+    """Keep in ``silent_trips`` the ``departures`` that no report has confirmed, ``unassigned`` or ``silent``.
 
-    def confirm(batch: DataFrame, _batch_id: int) -> None:
-        lake.confirmed_trips.append(confirmed_by(batch, trips))
+    Confirmations are only ever added to ``confirmed_trips``, where a repeat is harmless. The flags are derived
+    from them at the start and after every batch, so a late report withdraws its trip's flag.
+    """
+    trips = checkpointed(departures(timetable))
+    reason = F.when(F.col("id_veiculo").isNull(), "unassigned").otherwise("silent")
 
-    return silver.writeStream.foreachBatch(confirm)
+    def publish_flags() -> None:
+        unconfirmed = trips.join(lake.confirmed_trips.read(), "trip_id", "left_anti")
+        lake.silent_trips.overwrite(unconfirmed.withColumn("reason", reason))
 
+    def confirm(batch: DataFrame, _batch_id: int) -> None:
+        lake.confirmed_trips.append(confirmed_by(batch, lake.silent_trips.read()))
+        publish_flags()
 
-def silent_trips(lake: Lake, trips: DataFrame) -> DataFrame:
-    """The ``departures`` not confirmed so far, each ``silent`` or, without a vehicle, ``unassigned``."""
-    reason = F.when(F.col("id_veiculo").isNull(), "unassigned").otherwise("silent")
-    return trips.join(lake.confirmed_trips.read(), "trip_id", "left_anti").withColumn("reason", reason)
+    publish_flags()
+    return silver.writeStream.foreachBatch(confirm)

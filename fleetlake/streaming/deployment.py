@@ -4,6 +4,7 @@ Spark's file source takes every new file for new rows, so jobs read only tables
 the saved pages, Bronze, and the distinct reports.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -22,15 +23,23 @@ STREAMS = {
     "sessions": ("bronze", live.duty_sessions, ("rules", "lateness")),
     "reject-alerts": ("bronze", alerts.reject_alerts, ("rules", "lateness")),
     "zone-windows": ("distinct_reports", live.zone_speed_windows, ("grid_size", "lateness")),
+    "silent-trips": ("distinct_reports", alerts.silent_trips, ("timetable",)),
 }
 
 
 def start_stream(
-    name: str, lake: Lake, settings: Settings, every: str | None = None, lateness: str | None = None
+    name: str,
+    lake: Lake,
+    settings: Settings,
+    every: str | None = None,
+    lateness: str | None = None,
+    timetable: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start one of the ``STREAMS``, or resume it from its checkpoint in the lake."""
     source_name, job, parameters = STREAMS[name]
-    given = {"rules": settings.rules, "grid_size": settings.grid_size, "lateness": lateness}
+    if "timetable" in parameters and timetable is None:
+        raise ValueError(f"the {name} job needs a timetable")
+    given = {"rules": settings.rules, "grid_size": settings.grid_size, "lateness": lateness, "timetable": timetable}
     source = getattr(lake, source_name)
     in_files = StructType([field for field in source.schema if field.name != source.partition_by])
     rows = arriving_files(lake.spark, source.folder.create().path, in_files)

@@ -12,6 +12,7 @@ from fleetlake.plans.gold import refresh_gold
 from fleetlake.plans.ingest import land_pages
 from fleetlake.plans.silver import update_silver
 from fleetlake.sources.lake import Lake
+from fleetlake.sources.pages import spread_pages
 from fleetlake.sources.table import Partition
 
 
@@ -19,7 +20,7 @@ def pages_to_bronze(pages: DataFrame, lake: Lake) -> DataStreamWriter:
     """Land each arriving page's records once. Bad pages are logged and do not stop the stream."""
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        land_pages(batch, lake.bronze)
+        land_pages(spread_pages(batch), lake.bronze)
 
     return pages.writeStream.foreachBatch(land)
 

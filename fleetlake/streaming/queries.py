@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a table of a data folder in several batches with restarts between them."""
+"""The streaming jobs, each fed a table of a data folder in several batches and run into a new scratch lake."""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,63 +6,70 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetlake import schemas
 from fleetlake.plans.silver import stored_positions
-from fleetlake.sources.inputs import read_bronze, read_pages, read_silver, read_timetable
+from fleetlake.sources.inputs import bronze_path, pages_path, read_bronze, read_timetable, silver_path
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.workspace import checkpointed
 from fleetlake.streaming import alerts, layers, live
 from fleetlake.streaming.runner import replay
 
 
-def _lake_after(rows: DataFrame, job: Callable[..., DataStreamWriter], arrival: str = "data_ingestao") -> Lake:
-    lake = Lake.scratch(rows.sparkSession)
-    replay(rows, arrival, partial(job, lake=lake))
+def _after_bronze(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter]) -> Lake:
+    lake, schema = Lake.scratch(spark), read_bronze(spark, data_dir).schema
+    replay(spark, bronze_path(spark, data_dir), schema, "data_ingestao", partial(job, lake=lake))
+    return lake
+
+
+def _after_silver(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter]) -> Lake:
+    lake = Lake.scratch(spark)
+    replay(spark, silver_path(spark, data_dir), schemas.POSITION, "data_ingestao", partial(job, lake=lake))
     return lake
 
 
 def stream_ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after landing a stream of API pages, each record once and traceable to its page."""
-    return _lake_after(read_pages(spark, data_dir), layers.pages_to_bronze, "fetched_at").bronze.read()
+    lake = Lake.scratch(spark)
+    job = partial(layers.pages_to_bronze, lake=lake)
+    replay(spark, pages_path(spark, data_dir), schemas.API_PAGE, "fetched_at", job)
+    return lake.bronze.read()
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after upserting a stream of Bronze files, late corrections included."""
-    return stored_positions(_lake_after(read_bronze(spark, data_dir), layers.bronze_to_silver).silver)
+    return stored_positions(_after_bronze(spark, data_dir, layers.bronze_to_silver).silver)
 
 
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily vehicle statistics, kept live from a stream of Bronze files."""
-    return _lake_after(read_bronze(spark, data_dir), layers.bronze_to_gold).vehicle_daily_stats.read()
+    return _after_bronze(spark, data_dir, layers.bronze_to_gold).vehicle_daily_stats.read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid report once, as forwarded to live consumers."""
-    lake = _lake_after(read_bronze(spark, data_dir), live.drop_redeliveries)
-    return lake.distinct_reports.read().drop("data_posicao")
+    return _after_bronze(spark, data_dir, live.drop_redeliveries).distinct_reports.read().drop("data_posicao")
 
 
 def stream_zone_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed per zone over fifteen-minute windows that slide by five."""
-    return _lake_after(read_silver(spark, data_dir), live.zone_speed_windows).zone_speed_windows.read().drop("day")
+    return _after_silver(spark, data_dir, live.zone_speed_windows).zone_speed_windows.read().drop("day")
 
 
 def stream_vehicle_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's last known valid position, for a live map."""
-    return _lake_after(read_bronze(spark, data_dir), live.last_positions).last_positions.read()
+    return _after_bronze(spark, data_dir, live.last_positions).last_positions.read()
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's duty sessions, joined where late reports bridge them."""
-    return _lake_after(read_bronze(spark, data_dir), live.duty_sessions).duty_sessions.read()
+    return _after_bronze(spark, data_dir, live.duty_sessions).duty_sessions.read()
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter hours in which more than a tenth of a line's reports were rejected."""
-    return alerts.raised_alerts(_lake_after(read_bronze(spark, data_dir), alerts.reject_alerts))
+    return alerts.raised_alerts(_after_bronze(spark, data_dir, alerts.reject_alerts))
 
 
 def stream_silent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned trips whose vehicle did not report on the line around departure."""
-    trips = checkpointed(alerts.departures(read_timetable(spark, data_dir)))
-    lake = _lake_after(read_silver(spark, data_dir), partial(alerts.confirm_trips, trips=trips))
-    return alerts.silent_trips(lake, trips)
+    job = partial(alerts.silent_trips, timetable=read_timetable(spark, data_dir))
+    return _after_silver(spark, data_dir, job).silent_trips.read()

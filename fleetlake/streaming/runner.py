@@ -1,5 +1,6 @@
 """Starting streaming jobs on arriving files, and replaying a stored table through them."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetlake.sources.folders import Folder
-from fleetlake.sources.table import Table
+from fleetlake.sources.inputs import read_declared
 from fleetlake.sources.workspace import scratch_path
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
+# Small enough for a batch that is cut from one big file to be read by many tasks.
+_ROWS_PER_FILE = 100_000
+
 
 def arriving_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``path``, up to ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default, Spark ignores a file that is a week older than the newest, such as one restored from a backup.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -28,20 +33,39 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def replay(rows: DataFrame, arrival: str, job: StreamingJob, batches: int = 3) -> None:
-    """Feed stored rows to a job as about equal ``batches`` of files, in the order of their ``arrival`` time.
-
-    The job is stopped after each batch and resumed from its checkpoint, as a scheduled run would be.
-    """
-    spark = rows.sparkSession
+def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, target: Folder) -> list[str]:
+    """Write the rows into one subfolder of ``target`` per span of ``arrival`` times; give their names in order."""
     second = F.coalesce(F.unix_seconds(F.col(arrival).cast("timestamp")), F.lit(0))
     shares = [index / batches for index in range(1, batches)]
-    cuts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
+    cuts = rows.select(second.alias("second")).distinct().approxQuantile("second", shares, 0.01)
     batch = sum(((second > cut).cast("int") for cut in cuts), F.lit(0))
-    waiting = Table.scratch(rows.withColumn("batch", batch), "replay", "batch")
+    writer = rows.withColumn("batch", batch).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.partitionBy("batch").parquet(target.path)
+    names = [f"batch={number}" for number in range(batches)]
+    return [name for name in names if (target / name).exists()]
+
+
+def replay(
+    spark: SparkSession, path: str, schema: StructType, arrival: str, job: StreamingJob, batches: int = 3
+) -> None:
+    """Feed a stored table to a job in about so many ``batches``.
 
+    A table of many files is streamed where it lies, oldest files first. A file cannot be split between batches,
+    so a table of too few is cut up by ``arrival`` time. Its pieces are delivered one by one, and the job is resumed
+    from its checkpoint for each, as a scheduled run would be.
+    """
+    rows = read_declared(spark, path, schema)
     work = Folder(spark, scratch_path(spark, "stream"))
-    inbox = (work / "inbox").create()
-    for number in sorted(waiting.partitions(), key=int):
-        (waiting.folder / f"batch={number}").move_to(inbox / number)
-        start(job(arriving_files(spark, inbox.path, rows.schema)), f"{work.path}/checkpoint").awaitTermination()
+
+    def catch_up(source: str, max_files: int | None = None) -> None:
+        start(job(arriving_files(spark, source, schema, max_files)), f"{work.path}/checkpoint").awaitTermination()
+
+    files = len(rows.inputFiles())
+    if files >= batches:
+        catch_up(path, math.ceil(files / batches))
+        return
+
+    waiting, inbox = work / "waiting", (work / "inbox").create()
+    for name in _cut_by_arrival(rows, arrival, batches, waiting):
+        (waiting / name).move_to(inbox / name)
+        catch_up(inbox.path)

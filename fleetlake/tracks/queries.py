@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.plans.facts import publish_lead_times
 from fleetlake.sources.inputs import read_bronze, read_silver
 from fleetlake.sources.lake import Lake
 from fleetlake.tracks import duty, episodes, reshape, shared_ids, steps
@@ -29,7 +30,7 @@ def vehicle_activity_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_time_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how long each vehicle was out on each line each day."""
-    return Lake.scratch(spark).lead_time.publish(duty.lead_times(read_silver(spark, data_dir)))
+    return publish_lead_times(Lake.scratch(spark), read_silver(spark, data_dir))
 
 
 def vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:

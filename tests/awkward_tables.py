@@ -74,9 +74,8 @@ def _with_repeats(chance, rows):
     repeats = []
     for row in chance.choices(rows, k=len(rows) // 4):
         later = {"data_ingestao": row["data_ingestao"] + timedelta(hours=chance.choice([1, 30]))}
-        other = chance.choice(
-            [{"velocidade": chance.choice(SPEEDS)}, {"direcao": NAN}, {"id_linha": None}, {"nome_linha": "z"}, spot(5000)]
-        )
+        speed = {"velocidade": chance.choice(SPEEDS)}
+        other = chance.choice([speed, {"direcao": NAN}, {"id_linha": None}, {"nome_linha": "z"}, spot(5000)])
         repeats.append(row | chance.choice([{}, later, later | other, other, {"data_ingestao": None}]))
     rows = [*rows, *repeats, *[rows[0]] * 30]
     chance.shuffle(rows)
@@ -97,10 +96,10 @@ def _timetable(chance, history):
     for trip_id, row in enumerate(chance.sample(history, 60)):
         vehicle = chance.choice([row["id_veiculo"]] * 4 + [None, "never seen"])
         planned = row["timestamp_posicao"] + timedelta(seconds=chance.choice([-601, -600, 0, 15, 300, 301]))
-        first_stop = chance.randrange(STOPS)
+        line, first_stop = row["id_linha"] or "L1", chance.randrange(STOPS)
         for call_seq in range(0, chance.choice([1, 8, 8]), 2):
             timed = planned + timedelta(seconds=90 * call_seq) if chance.random() < 0.9 else None
-            call = {"call_id": len(calls), "trip_id": trip_id, "call_seq": call_seq, "id_linha": row["id_linha"] or "L1"}
+            call = {"call_id": len(calls), "trip_id": trip_id, "call_seq": call_seq, "id_linha": line}
             calls.append(call | {"id_veiculo": vehicle, "stop_id": first_stop + call_seq // 2, "planned_at": timed})
     return calls
 
@@ -128,7 +127,8 @@ def _pages(chance, bronze):
         text = chance.choice([good, json.dumps(json.loads(good), indent=1, ensure_ascii=False)] * 8 + broken)
         fetched = datetime(2025, 3, 31, 23, 58, tzinfo=UTC) + timedelta(seconds=chance.choice([0, 0, 119.999999, 120]))
         request = {"poll_id": chance.randrange(3), "page_offset": 5 * chance.randrange(8), "page_limit": 5}
-        pages.append(page(page_id, text, fetched_at=fetched, http_status=chance.choice([200] * 6 + [500, None]), **request))
+        status = chance.choice([200] * 6 + [500, None])
+        pages.append(page(page_id, text, fetched_at=fetched, http_status=status, **request))
     return [*pages, page(40, None, poll_id=3, page_offset=50, http_status=None)]
 
 

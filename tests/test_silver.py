@@ -37,8 +37,9 @@ def assert_same_tables(first, second):
 
 
 def test_rules_apply_before_deduplication_and_rejects_keep_repeats(spark, lake):
-    rows = [position(velocidade=10.0), position(velocidade=5.0, ingested=at(1)), position(velocidade=None, ingested=at(2))]
-    rows += [position(velocidade=NAN, ingested=at(3))] * 2 + [position(latitude=0.0)] * 3 + [position(time="soon")]
+    rows = [position(velocidade=10.0), position(velocidade=5.0, ingested=at(1))]
+    rows += [position(velocidade=None, ingested=at(2))] + [position(velocidade=NAN, ingested=at(3))] * 2
+    rows += [position(latitude=0.0)] * 3 + [position(time="soon")]
     for _ in range(2):
         report = silver.rebuild_silver(lake, bronze_of(spark, rows))
         assert report == SilverReport(
