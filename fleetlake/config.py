@@ -26,6 +26,12 @@ class ServiceBox:
         if not (self.lat_min <= self.lat_max and self.lon_min <= self.lon_max):
             raise ValueError(f"{self} encloses nothing")
 
+    def widened(self, margin: float) -> ServiceBox:
+        """The box with each edge moved out by ``margin`` degrees."""
+        edges = (self.lat_min - margin, self.lat_max + margin, self.lon_min - margin, self.lon_max + margin)
+        # Unrounded, -43.85 + 0.05 falls just short of -43.8 and would shut out a position on that edge.
+        return ServiceBox(*(round(edge, 9) for edge in edges))
+
 
 @dataclass(frozen=True)
 class QualityRules:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlake.config import QualityRules, ServiceBox
+from fleetlake.functions import ColumnOrName, as_column
 
 INCOMPLETE = "incomplete"
 OFF_GRID = "off_grid"
@@ -24,11 +25,10 @@ def is_complete(time: str = "timestamp_posicao") -> Column:
     return F.col("id_veiculo").isNotNull() & has_coordinates() & F.col(time).isNotNull()
 
 
-def inside(box: ServiceBox) -> Column:
+def inside(box: ServiceBox, latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
     """Whether a position lies in the box, edges included."""
-    return F.col("latitude").between(box.lat_min, box.lat_max) & F.col("longitude").between(
-        box.lon_min, box.lon_max
-    )
+    latitude, longitude = as_column(latitude), as_column(longitude)
+    return latitude.between(box.lat_min, box.lat_max) & longitude.between(box.lon_min, box.lon_max)
 
 
 def outside(box: ServiceBox) -> Column:

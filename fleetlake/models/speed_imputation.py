@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT_RULES, QualityRules
-from fleetlake.functions.clock import seconds_between
-from fleetlake.functions.geo import metres_to
 from fleetlake.models.corrections import corrected, median_correction
 from fleetlake.models.evaluation import Evaluated, evaluate, mean_absolute_error
 from fleetlake.operators.cleaning import on_grid_positions
 from fleetlake.operators.dedup import latest_positions
 from fleetlake.operators.sequences import with_both_neighbours
 from fleetlake.schemas import POSITION_KEY
-from fleetlake.tracks.steps import MAX_STEP_S, speed_kmh
+from fleetlake.tracks.steps import MAX_STEP_S, speed_to
 
 _SIDES = ("previous", "next")
 _FEATURES = ["travelled_low", "travelled_high", "reported_low", "reported_high"]
@@ -25,9 +23,7 @@ def _clues(positions: DataFrame, max_speed: float) -> DataFrame:
     it reported there. A neighbour that the bus cannot have reached is a bad fix or another bus.
     """
     rows = with_both_neighbours(positions, ["latitude", "longitude", "known_speed"], MAX_STEP_S)
-    for side in _SIDES:
-        seconds = F.abs(seconds_between(f"{side}.timestamp_posicao", "timestamp_posicao"))
-        rows = rows.withColumn(f"{side}_kmh", speed_kmh(metres_to(side), seconds))
+    rows = rows.withColumns({f"{side}_kmh": speed_to(side) for side in _SIDES})
 
     def if_reachable(side: str, clue: str) -> Column:
         return F.when((F.col(f"{side}_kmh") <= max_speed) & (F.col(clue) >= 0), F.col(clue))

@@ -21,7 +21,7 @@ from fleetlake.sources.workspace import scratch_path
 log = logging.getLogger(__name__)
 
 # The service box with a margin of 0.05 degrees, and a motorway speed limit.
-WIDER_RULES = QualityRules(ServiceBox(-20.10, -19.70, -44.10, -43.80), max_speed=120.0)
+WIDER_RULES = QualityRules(DEFAULT_RULES.box.widened(0.05), max_speed=120.0)
 
 
 def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:

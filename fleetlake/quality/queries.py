@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions.clock import ingestion_date
-from fleetlake.quality import deliveries, expectations, losses, sampling
+from fleetlake.quality import deliveries, expectations, losses, rejects, sampling
 from fleetlake.schemas import POSITION_COLUMNS
 from fleetlake.sources.inputs import read_bronze, read_pages
 from fleetlake.sources.table import Table
@@ -29,6 +29,16 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.cleaning_impact(read_bronze(spark, data_dir))
 
 
+def quarantine_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's off-grid rows by likely cause: no fix, swapped or mirrored coordinates, or a real trip."""
+    return rejects.quarantine_causes(read_bronze(spark, data_dir))
+
+
+def speed_outlier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed outliers held against the vehicle's track, to tell sensor glitches from real speeding."""
+    return rejects.speed_outlier_verdicts(read_bronze(spark, data_dir))
+
+
 def bronze_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingestion date checked against each quality rule."""
     return expectations.rule_failures(read_bronze(spark, data_dir))

@@ -1,5 +1,5 @@
 WITH delivered AS (
-    SELECT id_linha, count(*) AS raw_rows, avg(velocidade) FILTER (NOT isnan(velocidade)) AS raw_mean
+    SELECT id_linha, count(*) AS raw_rows, avg(velocidade) FILTER (velocidade::VARCHAR NOT LIKE '%nan') AS raw_mean
     FROM routed GROUP BY id_linha
 ),
 trusted AS (SELECT id_linha, count(*) AS n, avg(velocidade) AS trusted_mean FROM latest_valid GROUP BY id_linha)

@@ -38,3 +38,38 @@ def punctuality(delays: DataFrame, on_time_s: tuple[int, int] = ON_TIME_S) -> Da
         F.count_if(delay > latest).alias("late_calls"),
         F.avg(delay).alias("mean_delay_s"),
     )
+
+
+def trip_outcomes(delays: DataFrame) -> DataFrame:
+    """What became of each trip in ``call_delays``, with its planned and actual time from first call to last.
+
+    A trip is ``completed`` if both of these calls were observed, ``cut_short`` if the first was but not the last,
+    and ``partly_seen`` if only later ones were. With none it is ``not_seen`` or, without a vehicle, ``unassigned``.
+    """
+    call = F.struct("call_seq", "id_linha", "id_veiculo", "planned_at", "delay_s")
+    trips = delays.groupBy("trip_id").agg(
+        F.min(call).alias("start"),
+        F.max(call).alias("end"),
+        F.count("*").alias("planned_calls"),
+        F.count("delay_s").alias("observed_calls"),
+    )
+    planned_run = seconds_between("start.planned_at", "end.planned_at")
+    actual_run = planned_run + F.col("end.delay_s") - F.col("start.delay_s")
+    outcome = (
+        F.when(actual_run.isNotNull(), "completed")
+        .when(F.col("start.delay_s").isNotNull(), "cut_short")
+        .when(F.col("observed_calls") > 0, "partly_seen")
+        .when(F.col("start.id_veiculo").isNull(), "unassigned")
+        .otherwise("not_seen")
+    )
+    return trips.select(
+        "trip_id",
+        "start.id_linha",
+        "start.id_veiculo",
+        F.col("start.planned_at").alias("planned_start"),
+        "planned_calls",
+        "observed_calls",
+        outcome.alias("outcome"),
+        planned_run.alias("planned_run_s"),
+        actual_run.alias("actual_run_s"),
+    )

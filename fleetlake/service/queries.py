@@ -27,6 +27,11 @@ def punctuality_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_punctuality(Lake.scratch(spark), read_silver(spark, data_dir), timetable, bus_stops)
 
 
+def trip_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which planned trips were completed, cut short or never seen, and how long the completed ones took."""
+    return punctuality.trip_outcomes(call_delays(spark, data_dir))
+
+
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed intervals between buses at each stop, per line, direction and day."""
     return stops.headways(_positions_at_stops(spark, data_dir))

@@ -8,26 +8,16 @@ from pyspark.sql.types import StructType
 
 from fleetlake.config import DEFAULT_RULES, GRID_SIZE
 from fleetlake.functions.clock import HOUR_S, time_slot
-from fleetlake.functions.geo import PLANE_X, PLANE_Y, grid_cell
+from fleetlake.functions.geo import grid_cell
 from fleetlake.operators.dedup import keep_latest, latest_positions
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.schemas import POSITION_KEY
 from fleetlake.sources.workspace import checkpointed
+from fleetlake.tracks.linking import predecessors
 from fleetlake.tracks.steps import MAX_STEP_S, speed_kmh, with_daily_step
 
 _VALUES = ("latitude", "longitude", "velocidade", "direcao", "id_linha")
 
-# No tracker reports again sooner than this.
-_MIN_INTERVAL_S = 10
-
-# How far a bus may be from where its speed and heading lead: GPS noise, plus so much per second.
-_NOISE_M = 60.0
-_DRIFT_M_PER_S = 8.0
-
-# In units of that allowance: the cost of changing line, and of a track having been silent for a minute.
-_OTHER_LINE_COST = 0.6
-_COST_PER_MINUTE = 0.1
-
 
 def shared_ids(silver: DataFrame, min_leaps: int = 20, min_share: float = 0.3) -> DataFrame:
     """The vehicle ids that in some hour leap about far more often than bad fixes would explain."""
@@ -42,50 +32,23 @@ def shared_ids(silver: DataFrame, min_leaps: int = 20, min_share: float = 0.3) -
     )
 
 
-def _predecessors(reports: pd.DataFrame) -> np.ndarray:
-    """For reports in time order, the index of the one that each continues, or -1.
+def _chain_slot(reports: pd.DataFrame) -> pd.DataFrame:
+    """Chain one id's reports of a time slot into pieces, each named by its first report.
 
-    Each report extends the open track whose dead reckoning misses it least, if any comes close enough.
+    The last minutes of the slot before come along, to tell which of their reports a piece ``follows``.
     """
-    second = reports["second"].to_numpy()
-    place = (reports["longitude"] * PLANE_X + 1j * reports["latitude"] * PLANE_Y).to_numpy()
-    speed = reports["velocidade"].clip(lower=0).to_numpy() / 3.6
-    heading = np.radians(reports["direcao"].where(reports["direcao"].between(0, 360)).to_numpy())
-    velocity = np.nan_to_num(speed * (np.sin(heading) + 1j * np.cos(heading)))
-    undirected = np.where(np.isnan(heading), speed, 0)
-    line, _ = pd.factorize(reports["id_linha"], use_na_sentinel=False)
-
-    before = np.full(len(reports), -1)
-    ends = np.empty(0, dtype=int)
-    for index, now in enumerate(second):
-        ends = ends[second[ends] >= now - MAX_STEP_S]
-        gap = now - second[ends]
-        miss = np.abs(place[index] - place[ends] - gap * (velocity[ends] + velocity[index]) / 2)
-        allowance = _NOISE_M + gap * (_DRIFT_M_PER_S + (undirected[ends] + undirected[index]) / 2)
-        cost = miss / allowance + _OTHER_LINE_COST * (line[ends] != line[index]) + _COST_PER_MINUTE * gap / 60
-        cost[gap < _MIN_INTERVAL_S] = np.inf
-        if len(ends) and cost.min() <= 1:
-            before[index] = ends[cost.argmin()]
-            ends[cost.argmin()] = index
-        else:
-            ends = np.append(ends, index)
-    return before
-
-
-def _chain_hour(reports: pd.DataFrame) -> pd.DataFrame:
-    """Chain one id's reports of an hour into pieces, each named by its first report.
-
-    The last minutes of the hour before come along, to tell which of their reports a piece ``follows``.
-    """
-    reports = reports.sort_values(["second", "report"], ignore_index=True)
-    before = _predecessors(reports)
-    own = (reports["second"] // HOUR_S == reports["hour"]).to_numpy()
+    versions = reports.sort_values(["second", "ingested", "report"], na_position="first")
+    same_but_for_the_fix = ["second", "cell_lat", "cell_lon", "velocidade", "direcao", "id_linha"]
+    reports = versions.drop_duplicates(same_but_for_the_fix, keep="last", ignore_index=True)
+
+    before = predecessors(reports)
+    own = reports["own"].to_numpy()
     ids = reports["report"].to_numpy()
-    piece = ids.copy()
-    for index in np.flatnonzero((before >= 0) & own[before]):
-        piece[index] = piece[before[index]]
+    first = np.where((before >= 0) & own[before], before, reports.index)
+    while (first[first] != first).any():
+        first = first[first]
     follows = pd.Series(ids[before], dtype="Int64").where((before >= 0) & ~own[before])
-    return reports.assign(piece=piece, follows=follows, is_last=~reports.index.isin(before))[own]
+    return reports.assign(piece=ids[first], follows=follows, is_last=~reports.index.isin(before))[own]
 
 
 def _first_pieces(links: DataFrame) -> DataFrame:
@@ -101,24 +64,32 @@ def _first_pieces(links: DataFrame) -> DataFrame:
     return links.drop("moved")
 
 
-def separate_tracks(reports: DataFrame) -> DataFrame:
+def separate_tracks(reports: DataFrame, slot_s: int = HOUR_S) -> DataFrame:
     """Give the reports of shared ids a ``track_id`` per bus, which lasts until it falls silent.
 
-    Two buses can report in the same second, so rows of one key are versions of each other only if they lie
-    in one zone. A task takes one id and hour, which bounds it by seconds times zones.
+    Two buses can report in the same second. Rows of one key are therefore versions of each other only if they
+    are on one spot, or in one zone with the same speed, heading and line.
+
+    A task takes ``slot_s`` seconds of one id. Shorten them, down to five minutes, if tens of thousands of buses
+    share an id.
     """
-    zoned = reports.select(*POSITION_KEY, *_VALUES, "data_ingestao", *grid_cell(GRID_SIZE))
-    identity = [*POSITION_KEY, "cell_lat", "cell_lon"]
-    hours = F.sequence(time_slot("timestamp_posicao", HOUR_S), time_slot("timestamp_posicao", HOUR_S, MAX_STEP_S))
-    by_hour = keep_latest(zoned, identity).select(
-        "id_veiculo",
-        F.unix_seconds("timestamp_posicao").alias("second"),
-        *_VALUES,
-        F.xxhash64(*identity).alias("report"),
-        F.explode(hours).alias("hour"),
+    identity, time = [*POSITION_KEY, "latitude", "longitude"], "timestamp_posicao"
+    slots = F.sequence(time_slot(time, slot_s), time_slot(time, slot_s, MAX_STEP_S))
+    by_slot = (
+        keep_latest(reports.select(*POSITION_KEY, *_VALUES, "data_ingestao"), identity)
+        .select(
+            "id_veiculo",
+            F.unix_seconds(time).alias("second"),
+            F.unix_micros("data_ingestao").alias("ingested"),
+            *_VALUES,
+            *grid_cell(GRID_SIZE),
+            F.xxhash64(*identity).alias("report"),
+            F.explode(slots).alias("slot"),
+        )
+        .withColumn("own", F.col("slot") == F.floor(F.col("second") / slot_s))
     )
-    schema = StructType([*by_hour.schema, *StructType.fromDDL("piece bigint, follows bigint, is_last boolean")])
-    chained = checkpointed(by_hour.groupBy("id_veiculo", "hour").applyInPandas(_chain_hour, schema))
+    schema = StructType([*by_slot.schema, *StructType.fromDDL("piece bigint, follows bigint, is_last boolean")])
+    chained = checkpointed(by_slot.groupBy("id_veiculo", "slot").applyInPandas(_chain_slot, schema))
 
     ends = chained.where("is_last").select(F.col("report").alias("follows"), F.col("piece").alias("earlier"))
     links = chained.select("piece", "follows").join(ends, "follows").drop("follows")

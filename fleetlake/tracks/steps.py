@@ -19,17 +19,22 @@ def speed_kmh(metres: Column, seconds: Column) -> Column:
     return 3.6 * metres / seconds
 
 
+def speed_to(neighbour: str) -> Column:
+    """The speed that takes a bus between the row's position and the one in the struct ``neighbour``."""
+    seconds = seconds_between(f"{neighbour}.timestamp_posicao", "timestamp_posicao")
+    return speed_kmh(metres_to(neighbour), F.abs(seconds))
+
+
 def gps_jumps(silver: DataFrame, max_speed: float = DEFAULT_RULES.max_speed) -> DataFrame:
     """The positions that a vehicle could not have reached from its previous one at ``max_speed``."""
     spot = ["latitude", "longitude"]
     previous_at = F.col("previous.timestamp_posicao")
-    seconds, metres = seconds_between(previous_at, "timestamp_posicao"), metres_to("previous")
-    implied = speed_kmh(metres, seconds)
+    implied = speed_to("previous")
     return with_neighbour_at_any_gap(latest_positions(silver, *spot), "previous", spot, implied > max_speed).select(
         *POSITION_KEY,
         previous_at.alias("previous_at"),
-        seconds.alias("gap_s"),
-        metres.alias("distance_m"),
+        seconds_between(previous_at, "timestamp_posicao").alias("gap_s"),
+        metres_to("previous").alias("distance_m"),
         implied.alias("implied_kmh"),
     )
 

@@ -47,7 +47,7 @@ def zone_pyramid(silver: DataFrame, finest_size: float = GRID_SIZE / 4, levels:
 
 
 def daily_fleet_sketches(silver: DataFrame, grid_size: float = GRID_SIZE, precision: int = 14) -> DataFrame:
-    """Per zone and day, the reports and a HyperLogLog sketch of the vehicles: at most 8 kB, within about 1 %.
+    """Per zone and day, the reports and a HyperLogLog sketch of the vehicles: at most 16 kB, within about 1 %.
 
     Ids go in as hashes, because the sketch would skip the empty id.
     """

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,6 +30,32 @@ def spot(east_m=0.0, north_m=0.0):
     return {"latitude": -19.9 + north_m / PLANE_Y, "longitude": -43.95 + east_m / PLANE_X}
 
 
+def place_of(row):
+    """The inverse of ``spot``, as the complex number east + north * 1j."""
+    return complex((row["longitude"] + 43.95) * PLANE_X, (row["latitude"] + 19.9) * PLANE_Y)
+
+
+def metres_from_path(place, corners):
+    """The least distance from a place to the straight segments that join ``corners``."""
+    distances = []
+    for start, end in pairwise(corners):
+        along = min(max(((place - start) / (end - start)).real, 0), 1) if end != start else 0
+        distances.append(abs(place - start - along * (end - start)))
+    return min(distances)
+
+
+def cell_of(row):
+    return math.floor(row["latitude"] / 0.01), math.floor(row["longitude"] / 0.01)
+
+
+def grouped(rows, key):
+    """The rows by their key, in their given order."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
 def metres_between(first, second):
     lat1, lon1, lat2, lon2 = (math.radians(row[axis]) for row in (first, second) for axis in ("latitude", "longitude"))
     half_chord = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2

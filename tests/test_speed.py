@@ -20,8 +20,8 @@ def test_means_are_exact_and_halves_round_away_from_zero(spark):
     chance = random.Random(0)
     groups = [[6.55, 12.30], [-6.55, -12.30], [1.005], [0.0049995], [0.0049994], [-0.004], [-9e11, 100.0]]
     groups += [[round(chance.uniform(-5, 100), chance.choice([1, 2, 7])) for _ in range(4)] for _ in range(500)]
-    rows = pa.Table.from_pylist([{"group": n, "velocidade": speed} for n, group in enumerate(groups) for speed in group])
-    speeds = spark.createDataFrame(rows)
+    rows = [{"group": number, "velocidade": speed} for number, group in enumerate(groups) for speed in group]
+    speeds = spark.createDataFrame(pa.Table.from_pylist(rows))
 
     means = speeds.groupBy("group").agg(mean_speed().alias("mean"), two_places(F.max("velocidade")).alias("top"))
     expected = [(number, exact_mean(group), exact_mean([max(group)])) for number, group in enumerate(groups)]
