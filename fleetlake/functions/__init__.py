@@ -1,4 +1,8 @@
-"""Column expressions. All of them run in the JVM, and none depends on the session's time zone."""
+"""Column expressions. All of them run in the JVM, and none depends on the session's time zone.
+
+Each operator in an expression costs several calls into the JVM to build, and a stream builds its plans anew for
+every batch. The larger expressions that depend only on plain values are therefore cached.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -5,11 +5,11 @@ run to run. Published speeds are therefore summed as whole millionths of km/h an
 arithmetic, halves away from zero.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions import ColumnOrName, as_column
-
 # A bus at or below this speed, in km/h, stands still.
 HALT_SPEED = 3.0
 
@@ -31,13 +31,14 @@ def _millionths(speed: Column) -> Column:
     return F.when(clear, nearest.cast("long")).otherwise(through_decimal)
 
 
-def speed_total(speed: ColumnOrName = "velocidade") -> Column:
+@cache
+def speed_total(speed: str = "velocidade") -> Column:
     """Aggregate: the exact sum of speeds in millionths. Totals of groups can be summed again.
 
     High and low bits are summed apart, as two bigints. That cannot overflow on 10^14 rows and is several
     times faster than a wide decimal sum.
     """
-    millionths = _millionths(as_column(speed))
+    millionths = _millionths(F.col(speed))
     high = F.sum(F.shiftright(millionths, _LOW_BITS))
     low = F.sum(millionths.bitwiseAND(2**_LOW_BITS - 1))
     return (high.cast("decimal(20,0)") * 2**_LOW_BITS + low).cast("decimal(26,0)")
@@ -50,7 +51,8 @@ def mean_of_total(total: Column, rows: Column) -> Column:
     return F.when(total < 0, -hundredths).otherwise(hundredths) / 100
 
 
-def mean_speed(speed: ColumnOrName = "velocidade") -> Column:
+@cache
+def mean_speed(speed: str = "velocidade") -> Column:
     """Aggregate: the mean speed to two places, whatever the order of the rows."""
     return mean_of_total(speed_total(speed), F.count(speed))
 

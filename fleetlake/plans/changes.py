@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import on_utc_dates, position_day
+from fleetlake.operators.arrivals import Arrivals
 from fleetlake.operators.dedup import keep_greatest, keep_latest
 from fleetlake.schemas import POSITION_COLUMNS, POSITION_KEY, POSITION_VALUES
-from fleetlake.sources.table import partitions_of
 
 
 def winning_arrivals(silver: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def winning_arrivals(silver: DataFrame, incoming: DataFrame) -> DataFrame:
     Only the days of ``incoming`` are taken from Silver. Both sides are deduplicated by the key that they
     are joined on, so the join needs no shuffle of its own.
     """
-    days = partitions_of(incoming, position_day())
+    arrivals = Arrivals(incoming, position_day(), POSITION_KEY)
     if "data_posicao" in silver.columns:
-        on_these_days = F.col("data_posicao").isin([F.lit(day).cast("date") for day in days])
+        on_these_days = F.col("data_posicao").isin([F.lit(day).cast("date") for day in arrivals.days])
     else:
-        on_these_days = on_utc_dates("timestamp_posicao", days)
+        on_these_days = on_utc_dates("timestamp_posicao", arrivals.days)
     version = F.struct("data_ingestao", *POSITION_VALUES)
-    stored = keep_latest(silver.where(on_these_days).select(*POSITION_COLUMNS))
+    stored = keep_latest(arrivals.contested(silver.where(on_these_days)).select(*POSITION_COLUMNS))
     return (
         keep_latest(incoming)
         .join(stored.select(*POSITION_KEY, version.alias("stored")), list(POSITION_KEY), "left")

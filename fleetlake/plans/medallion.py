@@ -38,7 +38,7 @@ def silver_stage(lake: Lake, rules: QualityRules, rebuild: bool = False) -> list
 
     def load(dates: list[Partition] | None) -> None:
         bronze = lake.bronze.read(dates)
-        if dates is None and (rebuild or not lake.silver.partitions()):
+        if dates is None and (rebuild or not lake.silver.folder.exists()):
             rebuild_silver(lake, bronze, rules)
         else:
             update_silver(lake, bronze, rules, all_dates=dates is None)

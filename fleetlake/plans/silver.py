@@ -16,7 +16,7 @@ from fleetlake.functions.clock import ingestion_date, position_day
 from fleetlake.functions.rules import OFF_GRID, SPEED_OUTLIER, VALID, route_counts
 from fleetlake.operators.cleaning import rejected_positions, routed_positions, valid_positions
 from fleetlake.operators.dedup import keep_latest
-from fleetlake.schemas import POSITION_COLUMNS
+from fleetlake.schemas import POSITION_COLUMNS, POSITION_KEY
 from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.merge import merge
@@ -79,7 +79,7 @@ def overwrite_silver(silver: Table, positions: DataFrame) -> int:
 
 def merge_into_silver(silver: Table, positions: DataFrame) -> list[Partition]:
     """Upsert valid positions, rewriting only the days that they fall on; return these days."""
-    return merge(silver, positions.select(*POSITION_COLUMNS, position_day()), keep_latest)
+    return merge(silver, positions.select(*POSITION_COLUMNS, position_day()), POSITION_KEY, keep_latest)
 
 
 def rebuild_silver(lake: Lake, bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> SilverReport:

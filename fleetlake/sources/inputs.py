@@ -34,7 +34,7 @@ def pages_path(spark: SparkSession, data_dir: str) -> str:
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns of ``schema`` from a Parquet table that must exist."""
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    return spark.read.schema(schema).parquet(path).to(schema)
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

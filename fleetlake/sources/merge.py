@@ -1,18 +1,22 @@
-"""Upserts into a partitioned Parquet table that lose no stored row when they are interrupted."""
+"""Adding rows to a table that is partitioned by day, in ways that can be interrupted and repeated without harm."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetlake.sources.table import Partition, Table, partitions_of
+from fleetlake.operators.arrivals import Arrivals
+from fleetlake.sources.table import Partition, Table
 
 # Readers skip names that start with an underscore.
 _BACKUPS = "_merge_backups"
 _RESTORED = "_restored"
 
 
-def merge(table: Table, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[Partition]:
-    """Merge ``incoming`` into the partitions that it touches, and return these partitions.
+def merge(
+    table: Table, incoming: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> list[Partition]:
+    """Upsert into a table with one row per key, rewriting only the days that rows arrive for; return these.
 
     ``resolve`` picks one row per key from stored and incoming rows together. It must not be swayed by
     seeing a row twice; repeating a merge then changes nothing.
@@ -23,19 +27,30 @@ def merge(table: Table, incoming: DataFrame, resolve: Callable[[DataFrame], Data
     """
     backups = table.folder / _BACKUPS
     left_behind = [backups / name for name in backups.names() if not (backups / name / _RESTORED).exists()]
-    candidates = incoming.select(table.schema.names)
+    incoming = incoming.select(table.schema.names)
     for folder in left_behind:
-        candidates = candidates.unionByName(Table(table.spark, folder.path, table.schema).read())
+        incoming = incoming.unionByName(Table(table.spark, folder.path, table.schema).read())
 
-    touched = partitions_of(candidates, table.partition_by)
-    if set(touched).intersection(table.partitions()):
+    arrivals = Arrivals(incoming, table.partition_by, keys)
+    if set(arrivals.days).intersection(table.partitions()):
         with backups.subfolder_until_success() as folder:
             backup = Table(table.spark, folder.path, table.schema)
-            backup.append(table.read(touched))
-            table.replace_partitions(resolve(candidates.unionByName(backup.read())))
-    elif touched:
-        table.replace_partitions(resolve(candidates))
+            backup.append(table.read(arrivals.days))
+            stored = backup.read()
+            winners = resolve(incoming.unionByName(arrivals.contested(stored)), keys)
+            table.replace_partitions(winners, unchanged=arrivals.uncontested(stored))
+    elif arrivals.days:
+        table.replace_partitions(resolve(incoming, keys))
 
     for folder in left_behind:
         (folder / _RESTORED).create()
-    return touched
+    return arrivals.days
+
+
+def append_unseen(table: Table, incoming: DataFrame, keys: Sequence[str]) -> int:
+    """Append each distinct row that the table does not hold yet; ``keys`` only narrow the search."""
+    incoming = incoming.select(table.schema.names)
+    arrivals = Arrivals(incoming, table.partition_by, keys)
+    stored = arrivals.contested(table.read(arrivals.days))
+    both = incoming.withColumn("seen", F.lit(False)).unionByName(stored.withColumn("seen", F.lit(True)))
+    return table.append(both.groupBy(table.schema.names).agg(F.max("seen").alias("seen")).where(~F.col("seen")))

@@ -4,9 +4,11 @@ A page is *good* if its status is below 400 and its body is complete JSON whose
 array of objects. Bodies are parsed in the JVM, and a bad value costs neither its record nor its page.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructField
 
 from fleetlake import schemas
 from fleetlake.functions.json_values import as_double, as_integer, as_text
@@ -67,13 +69,16 @@ def each_record() -> Column:
     return F.posexplode(F.when(F.col("outcome") == GOOD, F.col("records"))).alias("record_index", "record")
 
 
+@cache
+def _typed_field(field: StructField) -> Column:
+    convert = as_double if field.dataType == DoubleType() else as_text
+    return convert(F.col("record")[field.name]).alias(field.name)
+
+
 def typed_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
     """One row per record of each good page: ``page_columns``, ``record_index`` and the declared fields."""
-    fields = [
-        (as_double if field.dataType == DoubleType() else as_text)(F.col("record")[field.name]).alias(field.name)
-        for field in schemas.API_RECORD
-    ]
-    return parsed.select(*page_columns, each_record()).select(*page_columns, "record_index", *fields)
+    records = parsed.select(*page_columns, each_record())
+    return records.select(*page_columns, "record_index", *map(_typed_field, schemas.API_RECORD))
 
 
 def bad_pages(pages: DataFrame) -> DataFrame:

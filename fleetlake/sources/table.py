@@ -39,7 +39,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition_by = partition_by
         self.compact = compact
 
@@ -71,7 +71,7 @@ class Table:
         if not paths:
             return literal_rows(self.spark, [], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        return reader.parquet(*paths).to(self.schema)
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as new files."""
@@ -81,20 +81,25 @@ class Table:
         """Replace the whole table."""
         return self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions in which ``rows`` fall, and leave the others as they are."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def replace_partitions(self, rows: DataFrame, unchanged: DataFrame | None = None) -> int:
+        """Replace the partitions in which rows fall, and leave the others as they are.
+
+        ``unchanged`` rows were read from these partitions. They are written back without being regrouped.
+        """
+        return self._write(rows, "overwrite", unchanged, partitionOverwriteMode="dynamic")
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
         self.overwrite(rows)
         return self.read()
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, unchanged: DataFrame | None = None, **options: str) -> int:
         partition_by = [self.partition_by] if self.partition_by else []
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.compact:
             rows = rows.hint("rebalance", *partition_by)
+        if unchanged is not None:
+            rows = rows.unionByName(unchanged)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.mode(mode).options(**options).partitionBy(partition_by).parquet(self.path)

@@ -8,9 +8,9 @@ from fleetlake.config import DEFAULT_RULES, GRID_SIZE, QualityRules
 from fleetlake.functions.clock import position_day
 from fleetlake.functions.geo import grid_cell
 from fleetlake.operators.cleaning import valid_positions
-from fleetlake.schemas import POSITION_VALUES
+from fleetlake.schemas import POSITION_KEY, POSITION_VALUES
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.table import partitions_of
+from fleetlake.sources.merge import append_unseen
 from fleetlake.streaming.state import accepting_lateness, publish_whole, upsert_windows
 from fleetlake.zones import CELL
 
@@ -24,13 +24,9 @@ def drop_redeliveries(bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAU
     A report may come again at any time, so a state store would have to hold all history. The output table
     already does, and a batch is compared with just the days that it falls on.
     """
-    forwarded = lake.distinct_reports
 
     def forward(batch: DataFrame, _batch_id: int) -> None:
-        reports = valid_positions(batch, rules).drop("data_ingestao").select("*", position_day())
-        known = forwarded.read(partitions_of(reports, "data_posicao"))
-        both = reports.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
-        forwarded.append(both.groupBy(reports.columns).agg(F.max("known").alias("known")).where(~F.col("known")))
+        append_unseen(lake.distinct_reports, valid_positions(batch, rules).select("*", position_day()), POSITION_KEY)
 
     return bronze.writeStream.foreachBatch(forward)
 

@@ -35,13 +35,13 @@ def upsert_windows(windows: DataFrame, table: Table, keys: Sequence[str]) -> Dat
 
     A group's ``reports`` only ever grows, so the row with the most is the current one.
     """
-    current = partial(keep_greatest, keys=["window_start", *keys], order=["reports"])
+    current = partial(keep_greatest, order=["reports"])
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # The merge reads its input twice, and each read would run the stateful stage again.
+        # The merge reads its input repeatedly, and each read would run the stateful stage again.
         changed = changed.withColumn("day", utc_date("window_start")).persist()
         try:
-            merge(table, changed, current)
+            merge(table, changed, ["window_start", *keys], current)
         finally:
             changed.unpersist()
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from fleetlake.config import QualityRules, ServiceBox
+from fleetlake.operators import arrivals
 from fleetlake.operators.cleaning import valid_positions
 from fleetlake.operators.dedup import keep_latest
 from fleetlake.plans import backfill, changes, repair, silver
@@ -58,7 +59,9 @@ def test_reject_tables_exist_only_once_there_are_rejects(spark, lake):
     assert [table.num_rows for table in snapshot(lake)] == [0, 1, 0]
 
 
-def test_merging_in_pieces_in_any_order_and_twice_equals_a_rebuild(lake, bronze):
+@pytest.mark.parametrize("broadcast_bytes", [0, arrivals.MAX_BROADCAST_KEY_BYTES], ids=["shuffled", "broadcast"])
+def test_merging_in_pieces_in_any_order_and_twice_equals_a_rebuild(lake, bronze, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(arrivals, "MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
     pieces = [bronze.where(f"pmod(hash(data_ingestao, velocidade), 3) = {number}") for number in range(3)]
     for number in (2, 0, 1, 0):
         silver.update_silver(lake, pieces[number], load_id=f"piece-{number}")
@@ -80,7 +83,7 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, lake):
 def test_a_merge_that_dies_while_replacing_a_day_loses_no_row(spark, lake, monkeypatch):
     silver.overwrite_silver(lake.silver, silver_of(spark, [position("stored")]))
 
-    def die_between_delete_and_rename(table, _rows):
+    def die_between_delete_and_rename(table, *_rows, **_options):
         shutil.rmtree(Path(table.path) / "data_posicao=2025-03-17")
         raise Interrupted
 
