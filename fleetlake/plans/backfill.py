@@ -96,7 +96,7 @@ def backfill_silver(
 
     A date is loaded once, so ``bronze`` should hold only dates that are over. ``max_dates`` ends the run
     after that many new dates. Several dates share a merge because late rows make neighbouring dates touch
-    the same position days.
+    the same position days. Rejects are counted but not stored, since they stay in the archive.
 
     The figures of a step are written to the ledger before its merge and confirmed after it. A step that
     was interrupted in between is merged again but not counted again: Silver may already hold its keys.

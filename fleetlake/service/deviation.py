@@ -1,5 +1,7 @@
 """How far vehicles stray from the planned path of their line."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from fleetlake.operators.dedup import latest_positions
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.schemas import POSITION_KEY
 from fleetlake.service.stops import located_stops
+from fleetlake.sources.workspace import checkpointed
+
+_SQUARE_M = 250.0
+_LINE_SQUARE = ["id_linha", "square_x", "square_y"]
 
 
 def planned_segments(line_stops: DataFrame, bus_stops: DataFrame) -> DataFrame:
@@ -29,15 +35,41 @@ def _squared_offset() -> Column:
     return east * east + north * north
 
 
+def _in_squares(positions: DataFrame) -> DataFrame:
+    on_plane = positions.select("*", *plane_point())
+    return on_plane.withColumns({f"square_{axis}": F.floor(F.col(axis) / _SQUARE_M) for axis in "xy"})
+
+
+def _segments_by_square(silver: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each square that a line reports from, the segments that can be the nearest to some point in it.
+
+    No point is more than half a diagonal from the centre. Seen from there, such a segment is therefore at most one
+    diagonal farther off than the nearest.
+    """
+    nearest = F.min("centre_m").over(Window.partitionBy(_LINE_SQUARE))
+    return (
+        _in_squares(silver)
+        .select(_LINE_SQUARE)
+        .distinct()
+        .withColumns({axis: (F.col(f"square_{axis}") + 0.5) * _SQUARE_M for axis in "xy"})
+        .join(segments, "id_linha")
+        .withColumn("centre_m", F.sqrt(_squared_offset()))
+        .withColumn("excess_m", F.col("centre_m") - nearest)
+        .where(F.col("excess_m") <= math.ceil(math.sqrt(2) * _SQUARE_M))
+        .select(*_LINE_SQUARE, "x0", "y0", "dx", "dy")
+    )
+
+
 def route_deviation(silver: DataFrame, segments: DataFrame, off_route_m: float = 150.0) -> DataFrame:
     """Per vehicle, line and day, the positions farther than ``off_route_m`` from the path, and the worst.
 
-    A position meets its line's segments and is reduced to the nearest within one stage, without a shuffle.
+    A position meets only the few segments of its square, however long its line is, and is reduced to the nearest
+    without another shuffle.
     """
+    candidates = checkpointed(_segments_by_square(silver, segments))
     offsets = (
-        latest_positions(silver, "latitude", "longitude", "id_linha")
-        .select(*POSITION_KEY, "id_linha", *plane_point())
-        .join(broadcast_if_small(segments), "id_linha")
+        _in_squares(latest_positions(silver, "latitude", "longitude", "id_linha"))
+        .join(broadcast_if_small(candidates), _LINE_SQUARE)
         .groupBy(*POSITION_KEY, "id_linha")
         .agg(F.sqrt(F.min(_squared_offset())).alias("offset_m"))
     )

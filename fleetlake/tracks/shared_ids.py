@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +10,7 @@ from fleetlake.config import DEFAULT_RULES, GRID_SIZE
 from fleetlake.functions.clock import HOUR_S, time_slot
 from fleetlake.functions.geo import grid_cell
 from fleetlake.operators.dedup import keep_latest, latest_positions
-from fleetlake.operators.joins import broadcast_if_small
+from fleetlake.operators.joins import broadcast_if_small, join_groups
 from fleetlake.schemas import POSITION_KEY
 from fleetlake.sources.workspace import checkpointed
 from fleetlake.tracks.linking import predecessors
@@ -32,17 +32,17 @@ def shared_ids(silver: DataFrame, min_leaps: int = 20, min_share: float = 0.3) -
     )
 
 
-def _chain_slot(reports: pd.DataFrame) -> pd.DataFrame:
-    """Chain one id's reports of a time slot into pieces, each named by its first report.
+def _chain_hour(reports: pd.DataFrame) -> pd.DataFrame:
+    """Chain one id's reports of an hour into pieces, each named by its first report.
 
-    The last minutes of the slot before come along, to tell which of their reports a piece ``follows``.
+    The last minutes of the hour before come along, to tell which of their reports a piece ``follows``.
     """
     versions = reports.sort_values(["second", "ingested", "report"], na_position="first")
     same_but_for_the_fix = ["second", "cell_lat", "cell_lon", "velocidade", "direcao", "id_linha"]
     reports = versions.drop_duplicates(same_but_for_the_fix, keep="last", ignore_index=True)
 
     before = predecessors(reports)
-    own = reports["own"].to_numpy()
+    own = (reports["second"] // HOUR_S == reports["hour"]).to_numpy()
     ids = reports["report"].to_numpy()
     first = np.where((before >= 0) & own[before], before, reports.index)
     while (first[first] != first).any():
@@ -64,32 +64,43 @@ def _first_pieces(links: DataFrame) -> DataFrame:
     return links.drop("moved")
 
 
-def separate_tracks(reports: DataFrame, slot_s: int = HOUR_S) -> DataFrame:
+def _with_part(by_hour: DataFrame, max_reports: int) -> DataFrame:
+    """Add ``part``, which divides an id's hour of over ``max_reports`` by line, and so crowded a line at random."""
+    line_hour = ["id_veiculo", "hour", "id_linha"]
+    crowded = checkpointed(
+        by_hour.groupBy(line_hour)
+        .count()
+        .withColumn("in_hour", F.sum("count").over(Window.partitionBy("id_veiculo", "hour")))
+        .where(F.col("in_hour") > max_reports)
+        .select(*line_hour, F.ceil(F.col("count") / max_reports).alias("salts"))
+    )
+    part = F.when(F.col("salts").isNull(), 0).otherwise(F.xxhash64("id_linha", F.pmod("report", "salts")))
+    return join_groups(by_hour, broadcast_if_small(crowded), line_hour, "left").withColumn("part", part).drop("salts")
+
+
+def separate_tracks(reports: DataFrame, reports_per_task: int = 200_000) -> DataFrame:
     """Give the reports of shared ids a ``track_id`` per bus, which lasts until it falls silent.
 
     Two buses can report in the same second. Rows of one key are therefore versions of each other only if they
     are on one spot, or in one zone with the same speed, heading and line.
 
-    A task takes ``slot_s`` seconds of one id. Shorten them, down to five minutes, if tens of thousands of buses
-    share an id.
+    A task takes one hour of one id, or a part of it if that exceeds ``reports_per_task``. Every report is kept
+    either way, but a track does not continue from one part into another.
     """
     identity, time = [*POSITION_KEY, "latitude", "longitude"], "timestamp_posicao"
-    slots = F.sequence(time_slot(time, slot_s), time_slot(time, slot_s, MAX_STEP_S))
-    by_slot = (
-        keep_latest(reports.select(*POSITION_KEY, *_VALUES, "data_ingestao"), identity)
-        .select(
-            "id_veiculo",
-            F.unix_seconds(time).alias("second"),
-            F.unix_micros("data_ingestao").alias("ingested"),
-            *_VALUES,
-            *grid_cell(GRID_SIZE),
-            F.xxhash64(*identity).alias("report"),
-            F.explode(slots).alias("slot"),
-        )
-        .withColumn("own", F.col("slot") == F.floor(F.col("second") / slot_s))
+    hours = F.sequence(time_slot(time, HOUR_S), time_slot(time, HOUR_S, MAX_STEP_S))
+    by_hour = keep_latest(reports.select(*POSITION_KEY, *_VALUES, "data_ingestao"), identity).select(
+        "id_veiculo",
+        F.unix_seconds(time).alias("second"),
+        F.unix_micros("data_ingestao").alias("ingested"),
+        *_VALUES,
+        *grid_cell(GRID_SIZE),
+        F.xxhash64(*identity).alias("report"),
+        F.explode(hours).alias("hour"),
     )
-    schema = StructType([*by_slot.schema, *StructType.fromDDL("piece bigint, follows bigint, is_last boolean")])
-    chained = checkpointed(by_slot.groupBy("id_veiculo", "slot").applyInPandas(_chain_slot, schema))
+    parts = _with_part(checkpointed(by_hour), reports_per_task)
+    schema = StructType([*parts.schema, *StructType.fromDDL("piece bigint, follows bigint, is_last boolean")])
+    chained = checkpointed(parts.groupBy("id_veiculo", "hour", "part").applyInPandas(_chain_hour, schema))
 
     ends = chained.where("is_last").select(F.col("report").alias("follows"), F.col("piece").alias("earlier"))
     links = chained.select("piece", "follows").join(ends, "follows").drop("follows")

@@ -74,6 +74,17 @@ def test_buses_that_share_an_id_get_one_track_each(spark):
     assert len({track for _, track in pairs}) == 8
 
 
+def test_a_crowded_hour_is_divided_by_line_and_loses_no_report(spark):
+    def on_line(line, number):
+        return shuttle("factory", [2000j * number, 2000j * number + 4000], at(), 240, id_linha=line)
+
+    lines = ["L1", None, "trunk", "trunk", "trunk"]
+    rows = [row for number, line in enumerate(lines) for row in on_line(line, number)]
+    tracks = grouped(rows_of(separate_tracks(silver_of(spark, rows), reports_per_task=200)), itemgetter("id_linha"))
+    assert {line: len(rows) for line, rows in tracks.items()} == {"L1": 240, None: 240, "trunk": 720}
+    assert [len({row["track_id"] for row in tracks[line]}) for line in ("L1", None)] == [1, 1]
+
+
 def test_sample_vehicles_are_told_apart_after_their_ids_are_erased(spark, sample_dir):
     spot_in_time = ["timestamp_posicao", "latitude", "longitude"]
     history = read_silver(spark, sample_dir)
