@@ -1,15 +1,36 @@
-"""Column expressions. All of them run in the JVM, and none depends on the session's time zone.
+"""Column expressions. All of them run in the JVM, and none depends on the session's time zone."""
 
-Each operator in an expression costs several calls into the JVM to build, and a stream builds its plans anew for
-every batch. The larger expressions that depend only on plain values are therefore cached.
-"""
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
 
+P = ParamSpec("P")
+T = TypeVar("T")
+
 
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def built_once(build: Callable[P, T]) -> Callable[P, T]:
+    """Reuse a large expression whose arguments are plain values, for as long as the Spark context lives.
+
+    Each operator costs several calls into the JVM to build, and a stream builds its plans anew for every batch.
+    """
+
+    @lru_cache
+    def in_context(_context: object, *args: P.args, **kwargs: P.kwargs) -> T:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def expression(*args: P.args, **kwargs: P.kwargs) -> T:
+        return in_context(get_active_spark_context(), *args, **kwargs)
+
+    return expression

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions import ColumnOrName, as_column
+from fleetlake.functions import ColumnOrName, as_column, built_once
 
 MINUTE_S = 60
 HOUR_S = 3600
@@ -82,7 +81,7 @@ def is_weekend(time: ColumnOrName) -> Column:
     return F.weekday(utc_date(time)) >= 5
 
 
-@cache
+@built_once
 def position_day(time_zone: str = "UTC") -> Column:
     """``data_posicao``: the calendar day of a position in ``time_zone``, as a date."""
     time = F.col("timestamp_posicao")
@@ -94,7 +93,7 @@ def day_label() -> Column:
     return F.col("data_posicao").cast("string").alias("data_posicao")
 
 
-@cache
+@built_once
 def ingestion_date() -> Column:
     """``data_particao``: the UTC date on which a row was ingested."""
     return utc_date("data_ingestao").alias("data_particao")

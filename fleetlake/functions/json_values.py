@@ -1,47 +1,49 @@
-"""Typed reading of JSON values held as variants. A value of the wrong kind is null, never an error.
+"""Typed reading of JSON values. A value of the wrong kind is null, never an error.
 
-Asking a variant for its kind costs several times as much as a cast, so the usual values are read without.
+Asked for a string, ``from_json`` accepts any value and gives its text, so 1.5 and "1.5" come out alike. A document
+is therefore prepared with ``mark_strings``, and the other functions here read the values parsed from it.
+
+Variants keep the kind too, but Spark 4.1 decodes their strings in the JVM's default charset. That garbles accented
+names on machines without a UTF-8 locale.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+from fleetlake.functions import ColumnOrName
+
+_MARK = "_"
+_PLAIN_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"
 
-# Integers beyond 64 bits are parsed as decimals of at least 19 digits without a fraction.
-_INTEGER_KIND = r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
+# From the end of the last match: everything up to the opening quote of the next string that is not a key, and
+# the rest of that string.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
+def mark_strings(document: ColumnOrName) -> Column:
+    """Start every string value with a character that no other value starts with. Broken JSON stays broken."""
+    return F.regexp_replace(document, _NEXT_STRING_VALUE, f"$1{_MARK}$2")
 
 
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
-    kind = F.schema_of_variant(value)
     return (
-        F.when(kind == "STRING", "string")
-        .when(_is_number(kind), "number")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .otherwise("null")
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("number")
     )
 
 
 def as_text(value: Column) -> Column:
     """A string unchanged, or an integer as its digits."""
-    # Of all JSON values, only strings can be cast to bytes.
-    string = value.try_cast("binary").cast("string")
-    return F.coalesce(string, F.when(F.schema_of_variant(value).rlike(_INTEGER_KIND), value.try_cast("string")))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).when(value.rlike(r"\A-?[0-9]+\z"), value)
 
 
 def as_double(value: Column) -> Column:
     """A number, or a string that spells a plain decimal number with a point."""
-    plain = F.regexp_substr(value.try_cast("string"), F.lit(_PLAIN_DECIMAL)).cast("double")
-    return F.coalesce(plain, F.when(_is_number(F.schema_of_variant(value)), value.try_cast("double")))
-
-
-def as_integer(value: Column) -> Column:
-    """An integer; quoted and fractional numbers are null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    spelled = F.when(value.rlike(rf"\A{_MARK}{_PLAIN_DECIMAL}\z"), F.substr(value, F.lit(2)))
+    return F.when(value.startswith(_MARK), spelled).otherwise(value).try_cast("double")

@@ -1,12 +1,10 @@
 """The quality rules as predicates, and the route that they assign to a row."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlake.config import QualityRules, ServiceBox
-from fleetlake.functions import ColumnOrName, as_column
+from fleetlake.functions import ColumnOrName, as_column, built_once
 
 INCOMPLETE = "incomplete"
 OFF_GRID = "off_grid"
@@ -22,7 +20,7 @@ def has_coordinates() -> Column:
     return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
 
-@cache
+@built_once
 def is_complete(time: str = "timestamp_posicao") -> Column:
     """Whether a row has a vehicle, a parsed ``time`` and both coordinates."""
     return F.col("id_veiculo").isNotNull() & has_coordinates() & F.col(time).isNotNull()
@@ -34,7 +32,7 @@ def inside(box: ServiceBox, latitude: ColumnOrName = "latitude", longitude: Colu
     return latitude.between(box.lat_min, box.lat_max) & longitude.between(box.lon_min, box.lon_max)
 
 
-@cache
+@built_once
 def outside(box: ServiceBox) -> Column:
     """Whether a position lies beyond the box or has a NaN coordinate.
 
@@ -44,13 +42,13 @@ def outside(box: ServiceBox) -> Column:
     return ~inside(box) | F.isnan("latitude") | F.isnan("longitude")
 
 
-@cache
+@built_once
 def too_fast(max_speed: float) -> Column:
     """Whether the speed is above the limit or NaN; see ``outside`` for why NaN is named."""
     return (F.col("velocidade") > max_speed) | F.isnan("velocidade")
 
 
-@cache
+@built_once
 def route(rules: QualityRules, time: str = "timestamp_posicao") -> Column:
     """The fate of a row whose parsed time is in ``time``: the first rule that it fails, or ``valid``."""
     return (
@@ -62,7 +60,7 @@ def route(rules: QualityRules, time: str = "timestamp_posicao") -> Column:
     )
 
 
-@cache
+@built_once
 def route_counts() -> tuple[Column, ...]:
     """Aggregates: ``<route>_rows`` for every route."""
     return tuple(F.count_if(F.col("route") == name).alias(f"{name}_rows") for name in ROUTES)

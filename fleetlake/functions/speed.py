@@ -5,11 +5,11 @@ run to run. Published speeds are therefore summed as whole millionths of km/h an
 arithmetic, halves away from zero.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetlake.functions import built_once
+
 # A bus at or below this speed, in km/h, stands still.
 HALT_SPEED = 3.0
 
@@ -31,7 +31,7 @@ def _millionths(speed: Column) -> Column:
     return F.when(clear, nearest.cast("long")).otherwise(through_decimal)
 
 
-@cache
+@built_once
 def speed_total(speed: str = "velocidade") -> Column:
     """Aggregate: the exact sum of speeds in millionths. Totals of groups can be summed again.
 
@@ -51,7 +51,7 @@ def mean_of_total(total: Column, rows: Column) -> Column:
     return F.when(total < 0, -hundredths).otherwise(hundredths) / 100
 
 
-@cache
+@built_once
 def mean_speed(speed: str = "velocidade") -> Column:
     """Aggregate: the mean speed to two places, whatever the order of the rows."""
     return mean_of_total(speed_total(speed), F.count(speed))

@@ -1,18 +1,17 @@
 """From delivered rows to valid positions: typing, required fields, the service box and the speed limit."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructField, TimestampNTZType, TimestampType
 
 from fleetlake import schemas
 from fleetlake.config import DEFAULT_RULES, QualityRules, ServiceBox
+from fleetlake.functions import built_once
 from fleetlake.functions.clock import parse_time, wall_clock_as_utc
 from fleetlake.functions.rules import inside, is_complete, outside, route, too_fast
 
 
-@cache
+@built_once
 def _as_declared(field: StructField, found: DataType | None) -> Column:
     column = F.col(field.name)
     if found == field.dataType:

@@ -4,19 +4,18 @@ A page is *good* if its status is below 400 and its body is complete JSON whose
 array of objects. Bodies are parsed in the JVM, and a bad value costs neither its record nor its page.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from fleetlake import schemas
-from fleetlake.functions.json_values import as_double, as_integer, as_text
+from fleetlake.functions import built_once
+from fleetlake.functions.json_values import as_double, as_text, mark_strings
 from fleetlake.sources.workspace import checkpointed
 
 # How much of each record to materialise.
-DECLARED_FIELDS = f"struct<{', '.join(f'{name}: variant' for name in schemas.API_RECORD.names)}>"
-ALL_FIELDS = "map<string, variant>"
+DECLARED_FIELDS = f"struct<{', '.join(f'{name}: string' for name in schemas.API_RECORD.names)}>"
+ALL_FIELDS = "map<string, string>"
 NO_FIELDS = "struct<>"
 
 GOOD = "good"
@@ -41,9 +40,10 @@ def spread_pages(page_files: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame, record_type: str = DECLARED_FIELDS) -> DataFrame:
-    """Replace ``body`` by the page's ``outcome`` and, for good pages, its ``records`` and ``total``."""
+    """Replace ``body`` by the page's ``outcome`` and, for good pages, its ``records`` and integer ``total``."""
+    body = F.col("body") if record_type == NO_FIELDS else mark_strings("body")
     # The parser stops after the first value. If the value that follows the body is the marker, nothing trails it.
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit(',{"end_marker":true}]}'))
+    wrapped = F.concat(F.lit('{"values":['), body, F.lit(',{"end_marker":true}]}'))
     value = f"struct<result: struct<records: array<{record_type}>, total: variant>, end_marker: boolean>"
     parsed = pages.withColumn("body", F.from_json(wrapped, f"values array<{value}>, malformed string", _STRICT_JSON))
 
@@ -53,9 +53,10 @@ def parse_pages(pages: DataFrame, record_type: str = DECLARED_FIELDS) -> DataFra
     readable = ended & F.col("body.malformed").isNull() & only_objects
     outcome = F.when(answered & readable, GOOD).when(answered, UNREADABLE).otherwise(FAILED)
     good = F.col("outcome") == GOOD
+    total = F.when(F.schema_of_variant(result["total"]) == "BIGINT", result["total"].cast("long"))
     return (
         parsed.withColumn("outcome", outcome)
-        .withColumns({"records": F.when(good, result["records"]), "total": F.when(good, as_integer(result["total"]))})
+        .withColumns({"records": F.when(good, result["records"]), "total": F.when(good, total)})
         .drop("body")
     )
 
@@ -69,7 +70,7 @@ def each_record() -> Column:
     return F.posexplode(F.when(F.col("outcome") == GOOD, F.col("records"))).alias("record_index", "record")
 
 
-@cache
+@built_once
 def _typed_field(field: StructField) -> Column:
     convert = as_double if field.dataType == DoubleType() else as_text
     return convert(F.col("record")[field.name]).alias(field.name)

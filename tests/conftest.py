@@ -8,12 +8,13 @@ from fleetlake.sources.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One local session. Its time zone is far from UTC on purpose: no result may depend on it."""
+    """One local session. On purpose, its time zone is not UTC nor its charset UTF-8: no result may depend on them."""
+    # Many short queries never repay the optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # Many short queries never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"-Dfile.encoding=US-ASCII {quick_start}",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",

@@ -1,6 +1,8 @@
 """Reading API responses. The bodies, the broken ones included, are made up for the tests."""
 
 import json
+import random
+from operator import itemgetter
 from urllib.parse import parse_qs, urlparse
 
 import pytest
@@ -59,6 +61,22 @@ def test_a_bad_value_costs_only_itself(spark, field, cases):
     assert [(row[field], row["id_veiculo"]) for row in found] == [(value, "kept") for value in cases.values()]
 
 
+def test_any_text_in_any_layout_survives_the_round_trip(spark):
+    chance = random.Random(0)
+
+    def text():
+        return "".join(chance.choices('"\\: ,_$\n{]\u00e7\U0001f68c', k=3))
+
+    records = [{text(): [text(), {text(): text()}], "nome_linha": text(), "id_linha": text()} for _ in range(600)]
+    records += [{"nome_linha": name, "id_linha": ""} for name in ("true", "1.5", ":", '\\"' * 100_000)]
+    layouts = [{}, {"ensure_ascii": False, "indent": "\t"}, {"separators": (" ,", "\n:")}]
+    bodies = [json.dumps({"result": {"records": records}}, **layout) for layout in layouts]
+    parsed = parse_pages(pages_of(spark, [page(number, text) for number, text in enumerate(bodies)]))
+    found = rows_of(typed_records(parsed, "page_id"), "page_id", "record_index")
+    names = itemgetter("nome_linha", "id_linha")
+    assert list(map(names, found)) == list(map(names, records)) * len(layouts)
+
+
 def test_landing_appends_new_pages_once_and_leaves_earlier_files(spark, lake):
     first = [page(1, body([record(), record()])), page(2, "<html>"), page(3, None, http_status=503)]
     report = land_pages(pages_of(spark, first), lake.bronze)
