@@ -17,7 +17,7 @@ from fleetlake.plans.facts import publish_lead_times, publish_punctuality
 from fleetlake.plans.medallion import gold_stage, run_medallion, table_counts
 from fleetlake.plans.repair import compact_silver, replay_rejects
 from fleetlake.session import LARGE_STATE, build_session
-from fleetlake.sources.api import poll
+from fleetlake.sources import api
 from fleetlake.sources.inputs import read_bus_stops, read_declared, read_timetable
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.pages import spread_pages
@@ -35,20 +35,30 @@ def _show(rows: DataFrame, limit: int = 100) -> None:
     rows.show(limit, truncate=40)
 
 
+def _poll(lake: Lake, settings: Settings, poll_id: int | None) -> None:
+    if not settings.api:
+        raise SystemExit("polling needs an [api] section in the settings")
+    api.poll(lake.pages, settings.api, int(time.time()) if poll_id is None else poll_id)
+
+
 def run(options: argparse.Namespace) -> None:
     """Poll the position API or take saved pages, and bring Bronze, Silver and Gold up to date."""
     lake, settings = _environment(options)
     pages = None
     if options.pages:
         pages = spread_pages(read_declared(lake.spark, options.pages, schemas.API_PAGE))
-    elif settings.api:
-        poll_id = int(time.time()) if options.poll_id is None else options.poll_id
-        poll(lake.pages, settings.api, poll_id)
+    elif settings.api or options.poll_id is not None:
+        _poll(lake, settings, options.poll_id)
     else:
         log.warning("no --pages and no [api] in the settings: only catching up on what the lake holds")
     _show(table_counts(run_medallion(lake.spark, settings, pages, options.rebuild)))
 
 
+def poll(options: argparse.Namespace) -> None:
+    """Only save the pages that the position API offers now, for the streams to pick up."""
+    _poll(*_environment(options), options.poll_id)
+
+
 def facts(options: argparse.Namespace) -> None:
     """Publish the lead-time fact from Silver and, given planning data, the punctuality fact."""
     lake, _ = _environment(options)
@@ -89,7 +99,8 @@ def stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job on the lake."""
     lake, settings = _environment(options)
     timetable = read_timetable(lake.spark, options.planning) if options.planning else None
-    start_stream(options.job, lake, settings, options.every, options.lateness, timetable).awaitTermination()
+    running = start_stream(options.job, lake, settings, options.every, options.max_files, options.lateness, timetable)
+    running.awaitTermination()
 
 
 def query(options: argparse.Namespace) -> None:
@@ -134,7 +145,8 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--rebuild", action="store_true", help="replace Silver by what Bronze yields instead of merging")
     source = added.add_mutually_exclusive_group()
     source.add_argument("--pages", help="Parquet table of saved API pages")
-    source.add_argument("--poll-id", type=int, help="finish this interrupted poll instead of starting a new one")
+    for polling in (source, command(poll, environment)):
+        polling.add_argument("--poll-id", type=int, help="finish this interrupted poll instead of starting a new one")
 
     command(facts, environment, planning)
 
@@ -148,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     added = command(stream, environment, planning)
     added.add_argument("job", choices=STREAMS)
     added.add_argument("--every", help='interval between batches, such as "1 minute" (default: catch up and stop)')
+    added.add_argument("--max-files", type=int, help="most input files per batch (default: all that are new)")
     added.add_argument("--lateness", help='drop state and rows older than this, such as "7 days" (default: never)')
 
     added = command(query)

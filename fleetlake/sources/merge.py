@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.arrivals import Arrivals
-from fleetlake.sources.table import Partition, Table
+from fleetlake.sources.table import SHORT_LIVED, Partition, Table
 
 # Readers skip names that start with an underscore.
 _BACKUPS = "_merge_backups"
@@ -35,7 +35,7 @@ def merge(
     if set(arrivals.days).intersection(table.partitions()):
         with backups.subfolder_until_success() as folder:
             backup = Table(table.spark, folder.path, table.schema)
-            backup.append(table.read(arrivals.days))
+            backup.append(table.read(arrivals.days), **SHORT_LIVED)
             stored = backup.read()
             winners = resolve(incoming.unionByName(arrivals.contested(stored)), keys)
             table.replace_partitions(winners, unchanged=arrivals.uncontested(stored))

@@ -18,6 +18,9 @@ Partition = str | None
 
 NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Write options for files that are read once or twice: they come out larger, but take far less time to encode.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 class Table:
     """A Parquet table with at most one partition column and one writer at a time.
@@ -73,9 +76,9 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).to(self.schema)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, **options: str) -> int:
         """Add ``rows`` as new files."""
-        return self._write(rows, "append")
+        return self._write(rows, "append", **options)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table."""

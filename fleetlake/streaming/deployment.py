@@ -32,6 +32,7 @@ def start_stream(
     lake: Lake,
     settings: Settings,
     every: str | None = None,
+    max_files: int | None = None,
     lateness: str | None = None,
     timetable: DataFrame | None = None,
 ) -> StreamingQuery:
@@ -42,6 +43,6 @@ def start_stream(
     given = {"rules": settings.rules, "grid_size": settings.grid_size, "lateness": lateness, "timetable": timetable}
     source = getattr(lake, source_name)
     in_files = StructType([field for field in source.schema if field.name != source.partition_by])
-    rows = arriving_files(lake.spark, source.folder.create().path, in_files)
+    rows = arriving_files(lake.spark, source.folder.create().path, in_files, max_files)
     writer = job(rows, lake, **{parameter: given[parameter] for parameter in parameters})
     return start(writer, f"{lake.roots.bronze}/checkpoints/{name}", every)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake.sources.folders import Folder
 from fleetlake.sources.inputs import read_declared
+from fleetlake.sources.table import SHORT_LIVED
 from fleetlake.sources.workspace import scratch_path
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
@@ -39,7 +40,7 @@ def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, target: Folder)
     shares = [index / batches for index in range(1, batches)]
     cuts = rows.select(second.alias("second")).distinct().approxQuantile("second", shares, 0.01)
     batch = sum(((second > cut).cast("int") for cut in cuts), F.lit(0))
-    writer = rows.withColumn("batch", batch).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer = rows.withColumn("batch", batch).write.options(maxRecordsPerFile=_ROWS_PER_FILE, **SHORT_LIVED)
     writer.partitionBy("batch").parquet(target.path)
     names = [f"batch={number}" for number in range(batches)]
     return [name for name in names if (target / name).exists()]

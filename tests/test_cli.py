@@ -1,9 +1,12 @@
 """The commands from end to end. The API responses are made up for the tests."""
 
+from functools import partial
+
 import pytest
 
 from fleetlake import cli
 from fleetlake.catalog import all_queries
+from fleetlake.sources import api
 from fleetlake.sources.lake import Lake
 from tests.awkward_tables import write_tables
 from tests.samples import at, body, page, position, record, spot, values_of
@@ -42,14 +45,17 @@ def in_staging(spark, tmp_path, monkeypatch, setting):
     return lambda *arguments: cli.main([*arguments, "--base", str(tmp_path)])
 
 
+def staging_config(folder, sections):
+    roots = "\n".join(f'{layer} = "stg/{layer}"' for layer in ("bronze", "silver", "gold"))
+    (folder / "settings.toml").write_text(f"[storage.stg]\n{roots}\n{sections}\n")
+    return str(folder / "settings.toml")
+
+
 def test_load_widen_the_rules_publish_facts_and_report(spark, lake, in_staging, data, tmp_path):
     in_staging("run", "--pages", f"{data}/api_pages.parquet")
     assert values_of(lake.vehicle_daily_stats.read(), "id_veiculo", "total_registros") == [("bus-1", 2)]
 
-    wider = tmp_path / "wider.toml"
-    roots = "\n".join(f'{layer} = "stg/{layer}"' for layer in ("bronze", "silver", "gold"))
-    wider.write_text(f"[storage.stg]\n{roots}\n[silver]\nmax_speed = 120.0\n")
-    in_staging("replay", "--config", str(wider))
+    in_staging("replay", "--config", staging_config(tmp_path, "[silver]\nmax_speed = 120.0"))
     assert values_of(lake.vehicle_daily_stats.read(), "id_veiculo") == ["bus-1", "fast"]
 
     in_staging("facts", "--planning", data)
@@ -73,10 +79,14 @@ def test_compacting_never_replaces_a_silver_table_in_use(lake, in_staging, data)
         in_staging("compact", f"{data}/silver_history.parquet")
 
 
-def test_streams_carry_saved_pages_to_the_live_map(spark, lake, in_staging, data):
-    pages = spark.read.parquet(f"{data}/api_pages.parquet")
-    lake.pages.append(pages.selectExpr("*", "DATE '2025-03-17' AS fetch_date"))
-    in_staging("stream", "bronze")
+def test_streams_carry_polled_pages_to_the_live_map(lake, in_staging, tmp_path, monkeypatch):
+    with pytest.raises(SystemExit, match="needs an .api. section"):
+        in_staging("poll")
+    answer = (200, body([record(), record(time=at(90))]))
+    monkeypatch.setattr(api, "poll", partial(api.poll, get=lambda _url, _timeout_s: answer))
+    config = staging_config(tmp_path, '[api]\nurl = "https://data.example.org/search"\nresource_id = "buses"')
+    in_staging("poll", "--config", config)
+    in_staging("stream", "bronze", "--max-files", "1")
     in_staging("stream", "last-positions")
     assert values_of(lake.last_positions.read(), "timestamp_posicao", "valid_reports") == [(at(90), 2)]
 
