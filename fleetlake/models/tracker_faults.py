@@ -18,8 +18,8 @@ SYMPTOMS = (*REJECT_ROUTES, "late", "wrong_clock", "gaps", "leaps", "frozen")
 _LATE_S = 600
 _WRONG_CLOCK_S = 30 * DAY_S
 
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
+# The 90th percentile of a normal distribution, in standard deviations above its median.
+_NORMAL_P90 = 1.2816
 
 
 def vehicle_day_symptoms(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -62,38 +62,39 @@ def _steadied_rate(symptom: str) -> Column:
 def score_trackers(days: DataFrame, abnormal_above: float = 4.0) -> DataFrame:
     """One row per tracker from its ``vehicle_day_symptoms``, ranked by ``fault_score``.
 
-    The normal level and spread of each symptom are the fleet's median and interquartile range, which the
-    faulty minority does not move. A day's excess is measured in standard deviations that also allow for the
-    chance in few reports. A day's score is the length of its vector of excesses, and a tracker's the root
-    mean square over its days. ``main_symptom`` contributes most to it.
+    The fleet's median and 90th percentile give each symptom's normal level and spread. That allows for the odd late
+    upload or trip beyond the box, and a small faulty minority does not move it. A day's excess is measured in
+    standard deviations that also allow for the chance in few reports, and a day is abnormal if the length of its
+    vector of excesses is above ``abnormal_above``.
+
+    A fault persists. A tracker's score is therefore the same length for its mean excesses, taken as if it had one
+    more, normal day. Healthy trackers mostly score below 2. ``main_symptom`` has the greatest mean excess.
     """
     days = checkpointed(days)
-    quartiles = days.agg(
-        *(F.percentile_approx(_steadied_rate(name), [0.25, 0.5, 0.75]).alias(name) for name in SYMPTOMS)
-    ).first()
-
-    def squared_excess(symptom: str) -> Column:
-        low, normal, high = quartiles[symptom] or (0.0, 0.0, 0.0)
-        variance = ((high - low) / _NORMAL_IQR) ** 2 + 0.25 / F.col("reports")
-        return F.pow(F.greatest(_steadied_rate(symptom) - normal, F.lit(0.0)), 2) / variance
-
-    excesses = {name: F.col(f"{name}_excess") for name in SYMPTOMS}
-    by_weight = [
-        F.struct(F.sum(excess).alias("weight"), F.lit(name).alias("name")) for name, excess in excesses.items()
-    ]
-    score = F.col("day_score")
+    levels = days.agg(*(F.percentile_approx(_steadied_rate(name), [0.5, 0.9]).alias(name) for name in SYMPTOMS)).first()
+
+    def excess(symptom: str) -> Column:
+        normal, high = levels[symptom] or (0.0, 0.0)
+        variance = ((high - normal) / _NORMAL_P90) ** 2 + 0.25 / F.col("reports")
+        return (_steadied_rate(symptom) - normal) / F.sqrt(variance)
+
+    excesses = {name: f"{name}_excess" for name in SYMPTOMS}
+    length = F.sqrt(sum(F.pow(F.greatest(column, F.lit(0.0)), 2) for column in excesses.values()))
+    named = [F.struct(F.col(column).alias("excess"), F.lit(name).alias("name")) for name, column in excesses.items()]
     trackers = (
-        days.withColumns({f"{name}_excess": squared_excess(name) for name in SYMPTOMS})
-        .withColumn("day_score", F.sqrt(sum(excesses.values())))
+        days.withColumns({column: excess(name) for name, column in excesses.items()})
+        .withColumn("day_score", length)
         .groupBy("id_veiculo")
         .agg(
             F.count("*").alias("days"),
             F.sum("reports").alias("reports"),
             *((F.sum(name) / F.sum("reports")).alias(f"{name}_share") for name in SYMPTOMS),
-            F.count_if(score > abnormal_above).alias("abnormal_days"),
-            F.max(F.struct(score, "day"))["day"].alias("worst_day"),
-            F.when(F.max(score) > 0, F.greatest(*by_weight)["name"]).alias("main_symptom"),
-            F.round(F.sqrt(F.avg(score * score)), 3).alias("fault_score"),
+            *((F.sum(column) / (F.count("*") + 1)).alias(column) for column in excesses.values()),
+            F.count_if(F.col("day_score") > abnormal_above).alias("abnormal_days"),
+            F.max(F.struct("day_score", "day"))["day"].alias("worst_day"),
         )
+        .withColumn("main_symptom", F.when(length > 0, F.greatest(*named)["name"]))
+        .withColumn("fault_score", F.round(length, 3))
+        .drop(*excesses.values())
     )
     return with_descending_rank(checkpointed(trackers), "fault_score", "fault_rank")

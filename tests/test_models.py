@@ -12,7 +12,7 @@ from fleetlake.models import queries
 from fleetlake.models.arrival_delay import predict_delays
 from fleetlake.models.line_inference import infer_lines
 from fleetlake.models.speed_imputation import impute_speeds
-from fleetlake.models.tracker_faults import score_trackers, vehicle_day_symptoms
+from fleetlake.models.tracker_faults import SYMPTOMS, score_trackers, vehicle_day_symptoms
 from fleetlake.models.zone_clusters import PERIODS, cluster_zones, zone_profiles
 from fleetlake.models.zone_forecast import forecast_zone_speeds
 from fleetlake.service.queries import call_delays
@@ -199,3 +199,14 @@ def test_faulty_trackers_rank_first_with_their_symptom(spark):
     assert len(trackers) == 7 + 25 + 2
     assert all(row["main_symptom"] == row["id_veiculo"] and row["abnormal_days"] == 2 for row in trackers[:7])
     assert not any(row["abnormal_days"] for row in trackers[7:])
+
+
+def test_a_lasting_fault_outranks_one_very_bad_day(spark):
+    def day_of(vehicle, day, **symptoms):
+        return {"id_veiculo": vehicle, "day": day, "reports": 100, **dict.fromkeys(SYMPTOMS, 1), **symptoms}
+
+    days = [day_of(f"bus-{number}", day) for number in range(20) for day in range(10)]
+    days += [day_of("lasting", day, null_speed=10) for day in range(10)]
+    days += [day_of("once", day, late=100 if day == 3 else 1) for day in range(10)]
+    ranked = values_of(score_trackers(spark.createDataFrame(days)), "fault_rank", "id_veiculo", "worst_day")
+    assert ranked[:2] == [(1, "lasting", 9), (2, "once", 3)]
