@@ -12,6 +12,7 @@ from fleetlake.config import GRID_SIZE
 from fleetlake.functions.clock import day_label, position_day
 from fleetlake.functions.geo import grid_cell
 from fleetlake.functions.speed import mean_of_total, mean_speed, speed_total, two_places
+from fleetlake.schemas import POSITION_COLUMNS
 from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.table import Partition, Table
@@ -40,6 +41,10 @@ def _zone_totals(silver: DataFrame, grid_size: float, *also_by: Column) -> DataF
     )
 
 
+def _zone_corner(grid_size: float) -> list[Column]:
+    return [(F.col(f"cell_{axis}") * float(grid_size)).alias(f"zone_{axis}") for axis in ("lat", "lon")]
+
+
 def _zones_from_totals(totals: DataFrame, grid_size: float) -> DataFrame:
     zones = totals.groupBy("cell_lat", "cell_lon").agg(
         mean_of_total(F.sum("speed_total"), F.sum("speeds")).alias("velocidade_media"),
@@ -47,8 +52,13 @@ def _zones_from_totals(totals: DataFrame, grid_size: float) -> DataFrame:
         two_places(F.min("least_speed")).alias("velocidade_min"),
         F.sum("reports").alias("total_registros"),
     )
-    corner = [(F.col(f"cell_{axis}") * float(grid_size)).alias(f"zone_{axis}") for axis in ("lat", "lon")]
-    return zones.select(*corner, "*").drop("cell_lat", "cell_lon")
+    return zones.select(*_zone_corner(grid_size), "*").drop("cell_lat", "cell_lon")
+
+
+def with_gold_keys(silver: DataFrame, grid_size: float = GRID_SIZE, time_zone: str = "UTC") -> DataFrame:
+    """Add each position's zone and day exactly as Gold spells them, to join a published row to its positions."""
+    keyed = silver.select(*POSITION_COLUMNS, *grid_cell(grid_size), position_day(time_zone))
+    return keyed.select(*POSITION_COLUMNS, *_zone_corner(grid_size), day_label())
 
 
 def speed_by_zone(silver: DataFrame, grid_size: float = GRID_SIZE) -> DataFrame:

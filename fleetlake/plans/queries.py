@@ -160,6 +160,11 @@ def quarantine_replay(spark: SparkSession, data_dir: str, wider_rules: QualityRu
     return repair.replay_rejects(lake, wider_rules)
 
 
+def zoned_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Silver row with the zone and day that it counts towards, for drilling down from Gold."""
+    return gold.with_gold_keys(read_silver(spark, data_dir))
+
+
 def gold_speed_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mean, highest and lowest speed of each zone."""
     return Lake.scratch(spark).speed_by_zone.publish(gold.speed_by_zone(read_silver(spark, data_dir)))

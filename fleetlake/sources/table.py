@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -78,7 +79,9 @@ class Table:
 
     def append(self, rows: DataFrame, **options: str) -> int:
         """Add ``rows`` as new files."""
-        return self._write(rows, "append", **options)
+        # Appends otherwise share one waiting folder, and would also commit what a killed one has left in it.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        return self._write(rows, "append", **own_attempt, **options)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table."""

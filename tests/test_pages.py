@@ -12,6 +12,7 @@ from fleetlake.config import ApiSettings
 from fleetlake.plans.ingest import IngestReport, land_pages, read_polls
 from fleetlake.sources import api
 from fleetlake.sources.pages import bad_pages, missing_pages, parse_pages, typed_records
+from fleetlake.sources.table import Table
 from tests.samples import at, body, data_files, page, pages_of, record, rows_of, values_of
 
 GOOD_BODY = body([record()])
@@ -91,6 +92,16 @@ def test_landing_appends_new_pages_once_and_leaves_earlier_files(spark, lake):
     assert landed == [(1, at()), (1, at()), (4, at()), (5, at(14 * 3600 + 0.000001))]
 
 
+def test_files_that_a_killed_append_left_behind_are_not_landed_with_the_next(spark, lake):
+    pages = pages_of(spark, [page(1, GOOD_BODY)])
+    # Where a finished task's files wait for the end of their job.
+    waiting = f"{lake.bronze.path}/_temporary/0/task_20250317_0001_m_000000"
+    land_pages(pages, Table(spark, waiting, schemas.BRONZE, "data_particao"))
+
+    land_pages(pages, lake.bronze)
+    assert lake.bronze.read().count() == 1
+
+
 @pytest.mark.parametrize("pages", [[], [page(1, body([]))]])
 def test_an_empty_batch_writes_nothing_and_keeps_the_schema(spark, lake, pages):
     assert land_pages(pages_of(spark, pages), lake.bronze).records == 0
