@@ -78,7 +78,8 @@ def replay_rejects(lake: Lake, rules: QualityRules) -> DataFrame:
     """Move the stored rejects that pass the wider ``rules`` into Silver; return those that won their key.
 
     Afterwards Silver and both reject tables are what a rebuild under ``rules`` would give, although Bronze
-    is not read. Silver is merged first, so an admitted row is never in neither place.
+    is not read. Silver is merged first, so an admitted row is never in neither place. If the rewrite of the
+    reject tables is interrupted, they must be rebuilt from Bronze, as the scheduled job does when the rules change.
     """
     stored = (
         lake.quarantine.read()
