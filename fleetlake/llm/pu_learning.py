@@ -14,6 +14,10 @@ import numpy as np
 
 from fleetlake.llm.descent import Adam, sigmoid
 
+_STEPS = 400
+# How hard weights are pulled back to zero, and the bias to the prior, in units of one misjudged positive.
+_WEIGHT_PULL, _BIAS_PULL = 0.05, 3.0
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -27,32 +31,32 @@ class Examples:
         """The log odds of each example. The last weight is the bias."""
         return np.bincount(self.rows, weights[self.columns], self.count) + weights[-1]
 
-    def mean_loss(self, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-        """The logistic loss of giving all examples the ``label`` 1 or -1, and its gradient."""
-        against = -label * self.margins(weights)
-        slopes = -label * sigmoid(against) / self.count
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean probability of being positive, and its gradient.
+
+        This is the sigmoid loss of calling all examples negative, and one less it that of calling them positive.
+        """
+        scores = sigmoid(self.margins(weights))
+        slopes = scores * (1 - scores) / self.count
         gradient = np.bincount(self.columns, slopes[self.rows], len(weights)).astype(float)
         gradient[-1] = slopes.sum()
-        return np.logaddexp(0, against).mean(), gradient
+        return scores.mean(), gradient
 
 
-def fit_non_negative_pu(
-    positives: Examples, unlabelled: Examples, features: int, prior: float, penalty: float, steps: int = 400
-) -> np.ndarray:
+def fit_non_negative_pu(positives: Examples, unlabelled: Examples, features: int, prior: float) -> np.ndarray:
     """Weights for the features, and the bias last. Features can only speak for the positive class.
 
-    Each weight costs ``penalty`` times its size, so most stay at zero. While the estimated loss on negatives is below
-    zero, a step only raises it again.
+    While the estimated loss on negatives is below zero, a step only raises it again.
     """
-    weights = np.append(np.zeros(features), np.log(prior / (1 - prior)))
-    optimizer = Adam(rate=0.1)
-    for _ in range(steps):
-        _, as_positive = positives.mean_loss(weights, 1)
-        mixed_loss, mixed = unlabelled.mean_loss(weights, -1)
-        excess_loss, excess = positives.mean_loss(weights, -1)
-        on_negatives = mixed - prior * excess
-        gradient = prior * as_positive + on_negatives if mixed_loss >= prior * excess_loss else -on_negatives
-        gradient[:-1] += penalty
-        weights -= optimizer.step(gradient)
+    start = np.append(np.zeros(features), np.log(prior / (1 - prior)))
+    stiffness = np.append(np.full(features, _WEIGHT_PULL), _BIAS_PULL) * prior / positives.count
+    weights, optimizer = start.copy(), Adam(rate=0.05)
+    for _ in range(_STEPS):
+        on_positives, positive_slope = positives.mean_score(weights)
+        on_unlabelled, unlabelled_slope = unlabelled.mean_score(weights)
+        negative_slope = unlabelled_slope - prior * positive_slope
+        overfitted = on_unlabelled < prior * on_positives
+        gradient = -negative_slope if overfitted else negative_slope - prior * positive_slope
+        weights -= optimizer.step(gradient + stiffness * (weights - start))
         np.maximum(weights[:-1], 0, out=weights[:-1])
     return weights

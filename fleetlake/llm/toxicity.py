@@ -23,7 +23,7 @@ from fleetlake.llm.words import ALL_BUT_LETTERS_AND_DIGITS, Words
 _STEM_BYTES = (4, 5, 6)
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 # A feature is considered if it is this many standard errors more common in toxic than in unlabelled texts.
-_MIN_ENRICHMENT = 3.0
+_MIN_ENRICHMENT = 2.5
 
 
 def _feature_lists(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -132,7 +132,7 @@ def train_toxicity_model(
         lists = whole(fetched.filter(pc.field("toxic") == is_toxic)["numbers"])
         return Examples(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), len(lists))
 
-    weights = fit_non_negative_pu(examples_of(True), examples_of(False), len(features), prior, 0.1 * prior / sizes[True])
+    weights = fit_non_negative_pu(examples_of(True), examples_of(False), len(features), prior)
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[used], np.append(weights[used], weights[-1]))
 
