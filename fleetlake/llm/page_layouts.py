@@ -7,6 +7,8 @@ class names, or with neither. The model sees structure, lengths and a few stock
 import random
 import string
 
+_STYLES = ("semantic", "named", "bare")
+
 # For each part of a page: its semantic tag, and class names that sites give it.
 _PARTS = {
     "menu": ("nav", ["menu", "navbar", "main-nav", "breadcrumbs"]),
@@ -31,7 +33,9 @@ _PARTS = {
 class _PageWriter:
     def __init__(self, chance: random.Random) -> None:
         self._chance = chance
-        self._style = chance.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._style = chance.choice(_STYLES)
+        # Some sites mark their article and nothing else.
+        self._article_style = chance.choice(_STYLES) if self._style == "bare" else self._style
         self.main_blocks: list[str] = []
 
     def _sometimes(self, probability: float) -> bool:
@@ -43,10 +47,11 @@ class _PageWriter:
 
     def _part(self, part: str, inner: str) -> str:
         tag, names = _PARTS[part]
-        if self._style == "semantic" and tag not in ("div", "section") and self._sometimes(0.7):
+        style = self._article_style if part == "article" else self._style
+        if style == "semantic" and tag not in ("div", "section") and self._sometimes(0.7):
             return f"<{tag}>{inner}</{tag}>"
-        name = f"x{self._chance.randrange(999)}" if self._style == "bare" else self._chance.choice(names)
-        tag = tag if self._style == "semantic" or part == "form" else "div"
+        name = f"x{self._chance.randrange(999)}" if style == "bare" else self._chance.choice(names)
+        tag = tag if style == "semantic" or part == "form" else "div"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _links(self, most_words: int) -> str:
@@ -59,7 +64,7 @@ class _PageWriter:
 
     def _comment(self) -> str:
         author = f'<div><a href="/">{self._filler(1, 2)}</a> says:</div>' * self._sometimes(0.6)
-        return self._part("comment", author + self._remark("", 30 if self._style == "bare" else 120))
+        return self._part("comment", author + self._remark("", 40 if self._article_style == "bare" else 250))
 
     def _boilerplate(self, part: str) -> str:
         heading = f"<h3>{self._filler(1, 3)}</h3>" * self._sometimes(0.5)
@@ -86,7 +91,8 @@ class _PageWriter:
         text = self._filler(fewest, most)
         link = f" {self._filler(1, 4)}" if tag in ("p", "li") and self._sometimes(0.2) else ""
         self.main_blocks.append(text + link)
-        return f"{text}<br>" if tag == "br" else f'<{tag}>{text}<a href="/">{link}</a></{tag}>'
+        special = {"br": f"{text}<br>", "wrapped": f"<div><p>{text}</p></div>"}
+        return special.get(tag, f'<{tag}>{text}<a href="/">{link}</a></{tag}>')
 
     def _blocks(self, tag: str, fewest: int, most: int) -> str:
         return "".join(self._block(tag, fewest, most) for _ in range(self._chance.randint(1, 3)))
@@ -108,8 +114,8 @@ class _PageWriter:
         return passage + self._some(0.04, *intrusions)
 
     def _body(self) -> str:
-        paragraph_tag = self._chance.choice(["p"] * 6 + ["div", "br"])
-        count = self._chance.choice([3, 5, 8] if self._style == "bare" else [1, 2, 4, 8])
+        paragraph_tag = self._chance.choice(["p"] * 6 + ["div", "br", "wrapped"])
+        count = self._chance.choice([3, 5, 8] if self._article_style == "bare" else [1, 2, 4, 8])
         passages = [self._passage(paragraph_tag) for _ in range(count)]
         if self._sometimes(0.2):
             tag = "section" if self._style == "semantic" else 'div class="part"'
@@ -126,7 +132,7 @@ class _PageWriter:
         after = self._some(0.2 * marked, "byline", "related", "comments")
         if self._sometimes(0.1):
             return title + self._part("article", body + after)
-        return title + body + after if self._sometimes(0.1) else self._part("article", title + body + after)
+        return title + body + after if self._sometimes(0.1 * marked) else self._part("article", title + body + after)
 
     def page(self) -> str:
         middle = self._some(0.25, "menu", "advert") + self._article() + self._some(0.3, "related", "comments", "form")
@@ -139,7 +145,7 @@ class _PageWriter:
         return f"<html><body>{above}{middle}{self._some(0.2, 'advert')}{self._some(0.85, 'footer')}</body></html>"
 
 
-def starter_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 500, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text; the same ones for the same ``seed``."""
     chance = random.Random(seed)
     writers = [_PageWriter(chance) for _ in range(count)]
