@@ -1,13 +1,18 @@
-"""Deciding which report continues which, among the interleaved reports of several buses."""
+"""Deciding which report continues which, among the interleaved reports of several buses under one id.
 
-import itertools
-from collections.abc import Iterator
+Candidate links come from an equi-join on id, time slot and map square. All later steps are keyed by single
+reports, so no task holds an id's hour or line, and the result does not depend on how the work is divided.
+"""
 
-import numpy as np
-import pandas as pd
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT_RULES
-from fleetlake.functions.geo import PLANE_X, PLANE_Y
+from fleetlake.functions.geo import plane_point
+from fleetlake.sources.table import Table
 from fleetlake.tracks.steps import MAX_STEP_S
 
 # A tracker that has a signal reports again within these seconds.
@@ -21,68 +26,100 @@ _DRIFT_M_PER_S = 8.0
 # A link between reports that name different lines costs as much as one that misses so many times farther.
 _OTHER_LINE_FACTOR = 10.0
 
-# Squares and seconds are packed into one sort key, in which each gets this much room.
-_KEY_ROOM = 2**16
-_REPORTS_PER_CHUNK = 2048
-
-
-def _pairs_in_reach(
-    second: np.ndarray, place: np.ndarray, ends: np.ndarray, starts: np.ndarray, max_gap_s: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In chunks, each of ``ends`` with the ``starts`` that follow it soon enough in its own or a touching square."""
-    squares = place / (max_gap_s * DEFAULT_RULES.max_speed / 3.6)
-    key = (np.floor(squares.real) * _KEY_ROOM + np.floor(squares.imag)) * _KEY_ROOM + (second - second.min())
-    starts = starts[np.argsort(key[starts], kind="stable")]
-    in_order = key[starts]
-    beside = [(east * _KEY_ROOM + north) * _KEY_ROOM for east, north in itertools.product((-1, 0, 1), repeat=2)]
-    for chunk in np.array_split(ends, len(ends) // _REPORTS_PER_CHUNK + 1):
-        sought = np.add.outer(key[chunk], beside).ravel()
-        low, high = np.searchsorted(in_order, [sought + _MIN_INTERVAL_S, sought + max_gap_s + 1])
-        found = high - low
-        places = np.arange(found.sum()) + np.repeat(high - found.cumsum(), found)
-        yield chunk.repeat(len(beside)).repeat(found), starts[places]
 
+def _stored(rows: DataFrame) -> DataFrame:
+    return Table.scratch(rows, "links").read()
 
-def _link_cheapest_first(before: np.ndarray, earlier: np.ndarray, later: np.ndarray, cost: np.ndarray) -> None:
-    """Enter links into ``before``, at most one into and one out of each report.
 
-    A link that is the cheapest at both of its ends is certain to be taken, so each pass takes all of these.
-    """
-    order = np.argsort(cost, kind="stable")
-    earlier, later = earlier[order], later[order]
-    while len(earlier):
-        taken = np.intersect1d(*(np.unique(end, return_index=True)[1] for end in (earlier, later)))
-        before[later[taken]] = earlier[taken]
-        still_free = ~np.isin(earlier, earlier[taken]) & (before[later] < 0)
-        earlier, later = earlier[still_free], later[still_free]
+def _in_motion(reports: DataFrame) -> DataFrame:
+    """Each report's second, place and velocity on the flat map. Without a usable heading, the velocity is zero."""
+    speed = F.greatest("velocidade", F.lit(0.0)) / 3.6
+    heading = F.when(F.col("direcao").between(0, 360), F.radians("direcao"))
+    return reports.select(
+        "id_veiculo",
+        "report",
+        F.unix_seconds("timestamp_posicao").alias("second"),
+        *plane_point(),
+        speed.alias("speed"),
+        F.coalesce(speed * F.sin(heading), F.lit(0.0)).alias("vx"),
+        F.coalesce(speed * F.cos(heading), F.lit(0.0)).alias("vy"),
+        heading.isNotNull().cast("int").alias("headed"),
+        "id_linha",
+    )
 
 
-def predecessors(reports: pd.DataFrame) -> np.ndarray:
-    """For each report, the index of the one that it continues, or -1.
+def _candidates(ends: DataFrame, starts: DataFrame, max_gap_s: int) -> DataFrame:
+    """The plausible links from an ``earlier`` report of ``ends`` to a ``later`` one of ``starts``, with their ``cost``.
 
-    A link costs the more, the farther dead reckoning misses and the longer its gap is. Regular intervals are
-    linked first, and the loose ends that are left then bridge lost signals.
+    A link costs the more, the farther dead reckoning misses and the longer its gap is.
+    """
+    reach = math.ceil(max_gap_s * DEFAULT_RULES.max_speed / 3.6)
+    sought = {"second": (_MIN_INTERVAL_S, max_gap_s), "x": (-reach, reach), "y": (-reach, reach)}
+    ends = ends.select("id_veiculo", F.struct("*").alias("a"))
+    starts = starts.select("id_veiculo", F.struct("*").alias("b"))
+    a, b = F.col("a"), F.col("b")
+    for axis, (low, size) in sought.items():
+        cells = F.sequence(F.floor((a[axis] + low) / size), F.floor(a[axis] / size) + 1)
+        ends = ends.withColumn(axis, F.explode(cells))
+        starts = starts.withColumn(axis, F.floor(b[axis] / size))
+
+    gap, headings = b["second"] - a["second"], a["headed"] + b["headed"]
+    off = (b[axis] - a[axis] - gap * (a[f"v{axis}"] + b[f"v{axis}"]) / F.greatest(headings, F.lit(1)) for axis in "xy")
+    miss = F.sqrt(sum(metres * metres for metres in off))
+    fits = miss <= _NOISE_M + gap * (_DRIFT_M_PER_S + F.when(headings == 0, a["speed"]).otherwise(0))
+    cost = (miss + _NOISE_M / 2) * gap * F.when(a["id_linha"] != b["id_linha"], _OTHER_LINE_FACTOR).otherwise(1)
+    # Ties are broken by the reports' own values, in an order that is unrelated to time so that many fall per pass.
+    tie = F.xxhash64(*(side[axis] for side in (a, b) for axis in sought))
+    return (
+        ends.join(starts, ["id_veiculo", *sought])
+        .where(gap.between(_MIN_INTERVAL_S, max_gap_s) & fits)
+        .select(a["report"].alias("earlier"), b["report"].alias("later"), cost.alias("cost"), tie.alias("tie"))
+    )
+
+
+def _cheapest_first(candidates: DataFrame) -> DataFrame:
+    """The links that a greedy choice takes, at most one into and one out of each report.
+
+    A link that is the cheapest at both of its ends is certain to be taken, so each pass takes all of these and drops
+    their rivals.
+    """
+    taken = []
+    while not taken or not candidates.isEmpty():
+        judged = candidates.withColumn("taken", F.lit(True))
+        for end in ("earlier", "later"):
+            is_cheapest = F.row_number().over(Window.partitionBy(end).orderBy("cost", "tie")) == 1
+            judged = judged.withColumn("taken", F.col("taken") & is_cheapest)
+        for end in ("later", "earlier"):
+            judged = judged.withColumn("used", F.max("taken").over(Window.partitionBy(end))).where("taken OR NOT used")
+        judged = _stored(judged.drop("used"))
+        taken.append(judged.where("taken").select("earlier", "later"))
+        candidates = judged.where("NOT taken")
+    return reduce(DataFrame.unionByName, taken)
+
+
+def links_between(reports: DataFrame) -> DataFrame:
+    """Pairs of ``report`` numbers of which the ``later`` continues the ``earlier``.
+
+    Regular intervals are linked first, and the loose ends that are left then bridge lost signals.
     """
-    second = reports["second"].to_numpy()
-    place = (reports["longitude"] * PLANE_X + 1j * reports["latitude"] * PLANE_Y).to_numpy()
-    speed = reports["velocidade"].clip(lower=0).to_numpy() / 3.6
-    heading = np.radians(reports["direcao"].where(reports["direcao"].between(0, 360)).to_numpy())
-    velocity = np.nan_to_num(speed * (np.sin(heading) + 1j * np.cos(heading)))
-    has_heading = np.isfinite(heading).astype(int)
-    line, _ = pd.factorize(reports["id_linha"])
-
-    def plausible(earlier: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        gap, headings = second[later] - second[earlier], has_heading[earlier] + has_heading[later]
-        reckoned = gap * (velocity[earlier] + velocity[later]) / np.maximum(headings, 1)
-        miss = np.abs(place[later] - place[earlier] - reckoned)
-        fits = miss <= _NOISE_M + gap * (_DRIFT_M_PER_S + np.where(headings, 0, speed[earlier]))
-        other_line = (line[earlier] != line[later]) & (line[earlier] >= 0) & (line[later] >= 0)
-        cost = (miss + _NOISE_M / 2) * gap * np.where(other_line, _OTHER_LINE_FACTOR, 1)
-        return earlier[fits], later[fits], cost[fits]
-
-    before = np.full(len(reports), -1)
-    for max_gap_s in (_MAX_INTERVAL_S, MAX_STEP_S):
-        ends, starts = np.setdiff1d(np.arange(len(reports)), before), np.flatnonzero(before < 0)
-        chunks = itertools.starmap(plausible, _pairs_in_reach(second, place, ends, starts, max_gap_s))
-        _link_cheapest_first(before, *map(np.concatenate, zip(*chunks)))
-    return before
+    moving = _in_motion(reports)
+    regular = _cheapest_first(_candidates(moving, moving, _MAX_INTERVAL_S))
+    ends, starts = (
+        moving.join(regular.select(F.col(end).alias("report")), "report", "left_anti") for end in ("earlier", "later")
+    )
+    return regular.unionByName(_cheapest_first(_candidates(ends, starts, MAX_STEP_S)))
+
+
+def chain_starts(links: DataFrame) -> DataFrame:
+    """For each ``later`` report, the first of its chain as ``earlier``. Every pass looks four times as far back."""
+
+    def doubled(chains: DataFrame) -> DataFrame:
+        onward = chains.select(F.col("later").alias("earlier"), F.col("earlier").alias("further"))
+        return chains.join(onward, "earlier", "left").select(
+            "later", F.coalesce("further", "earlier").alias("earlier"), F.col("further").isNotNull().alias("moved")
+        )
+
+    chains = _stored(links.withColumn("moved", F.lit(True)))
+    while not chains.where("moved").isEmpty():
+        chains = _stored(doubled(doubled(chains)))
+    return chains.drop("moved")

@@ -1,122 +1,76 @@
 """Separating the buses that report under one vehicle id, such as a tracker's factory setting."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetlake.config import DEFAULT_RULES, GRID_SIZE
-from fleetlake.functions.clock import HOUR_S, time_slot
-from fleetlake.functions.geo import grid_cell
+from fleetlake.functions.geo import grid_cell, metres_to
 from fleetlake.operators.dedup import keep_latest, latest_positions
 from fleetlake.operators.joins import broadcast_if_small, join_groups
 from fleetlake.schemas import POSITION_KEY
+from fleetlake.sources.table import Table
 from fleetlake.sources.workspace import checkpointed
-from fleetlake.tracks.linking import predecessors
+from fleetlake.tracks.linking import chain_starts, links_between
 from fleetlake.tracks.steps import MAX_STEP_S, speed_kmh, with_daily_step
 
-_VALUES = ("latitude", "longitude", "velocidade", "direcao", "id_linha")
+_SPOT = ("latitude", "longitude")
+_MOTION = ("velocidade", "direcao", "id_linha")
+_VALUES = (*_SPOT, *_MOTION)
 
+# Two fixes of one second that are farther apart than this cannot both be right for one bus.
+_SAME_PLACE_M = 200.0
 
-def shared_ids(silver: DataFrame, min_leaps: int = 20, min_share: float = 0.3) -> DataFrame:
-    """The vehicle ids that in some hour leap about far more often than bad fixes would explain."""
-    leap = speed_kmh(F.col("step_m"), F.col("step_s")) > DEFAULT_RULES.max_speed
-    return (
-        with_daily_step(latest_positions(silver, "latitude", "longitude"))
-        .groupBy("id_veiculo", "data_posicao", time_slot("timestamp_posicao", HOUR_S))
-        .agg(F.count_if(leap).alias("leaps"), F.count("*").alias("positions"))
-        .where((F.col("leaps") >= min_leaps) & (F.col("leaps") >= min_share * F.col("positions")))
-        .select("id_veiculo")
-        .distinct()
-    )
 
+def shared_ids(silver: DataFrame, min_share: float = 0.15) -> DataFrame:
+    """The vehicle ids of which at least ``min_share`` of all steps are leaps, far more than bad fixes would explain.
 
-def _chain_hour(reports: pd.DataFrame) -> pd.DataFrame:
-    """Chain one id's reports of an hour into pieces, each named by its first report.
-
-    The last minutes of the hour before come along, to tell which of their reports a piece ``follows``.
+    Being in two places in one second counts as a leap. Steps over a long silence show nothing and are not counted.
     """
-    versions = reports.sort_values(["second", "ingested", "report"], na_position="first")
-    same_but_for_the_fix = ["second", "cell_lat", "cell_lon", "velocidade", "direcao", "id_linha"]
-    reports = versions.drop_duplicates(same_but_for_the_fix, keep="last", ignore_index=True)
-
-    before = predecessors(reports)
-    own = (reports["second"] // HOUR_S == reports["hour"]).to_numpy()
-    ids = reports["report"].to_numpy()
-    first = np.where((before >= 0) & own[before], before, reports.index)
-    while (first[first] != first).any():
-        first = first[first]
-    follows = pd.Series(ids[before], dtype="Int64").where((before >= 0) & ~own[before])
-    return reports.assign(piece=ids[first], follows=follows, is_last=~reports.index.isin(before))[own]
-
+    seconds = silver.groupBy(*POSITION_KEY).agg(
+        F.min(F.struct(*_SPOT)).alias("one"), F.max(F.struct(*_SPOT)).alias("other")
+    )
+    steps = with_daily_step(seconds.select(*POSITION_KEY, "one.*", "other"))
+    too_fast = speed_kmh(F.col("step_m"), F.col("step_s")) > DEFAULT_RULES.max_speed
+    is_leap = F.when(metres_to("other") > _SAME_PLACE_M, True).when(F.col("step_s") <= MAX_STEP_S, too_fast)
+    shares = steps.groupBy("id_veiculo").agg(F.avg(is_leap.cast("int")).alias("share"))
+    return shares.where(F.col("share") >= min_share).select("id_veiculo")
 
-def _first_pieces(links: DataFrame) -> DataFrame:
-    """Follow each ``piece`` back through its ``earlier`` ones to the first, twice as far in every pass."""
-    links = checkpointed(links.withColumn("moved", F.lit(True)))
-    while not links.where("moved").isEmpty():
-        onward = links.select(F.col("piece").alias("earlier"), F.col("earlier").alias("further"))
-        links = checkpointed(
-            links.join(onward, "earlier", "left").select(
-                "piece", F.coalesce("further", "earlier").alias("earlier"), F.col("further").isNotNull().alias("moved")
-            )
-        )
-    return links.drop("moved")
 
+def _with_correction_flag(fixes: DataFrame) -> DataFrame:
+    alike = [*POSITION_KEY, "cell_lat", "cell_lon", *_MOTION]
+    fixes = fixes.select("*", *grid_cell(GRID_SIZE))
+    latest = fixes.groupBy(alike).agg(F.max("data_ingestao").alias("latest"))
+    flagged = join_groups(fixes, latest, alike)
+    return flagged.select(*POSITION_KEY, *_VALUES, (~F.equal_null("data_ingestao", "latest")).alias("maybe_corrected"))
 
-def _with_part(by_hour: DataFrame, max_reports: int) -> DataFrame:
-    """Add ``part``, which divides an id's hour of over ``max_reports`` by line, and so crowded a line at random."""
-    line_hour = ["id_veiculo", "hour", "id_linha"]
-    crowded = checkpointed(
-        by_hour.groupBy(line_hour)
-        .count()
-        .withColumn("in_hour", F.sum("count").over(Window.partitionBy("id_veiculo", "hour")))
-        .where(F.col("in_hour") > max_reports)
-        .select(*line_hour, F.ceil(F.col("count") / max_reports).alias("salts"))
-    )
-    part = F.when(F.col("salts").isNull(), 0).otherwise(F.xxhash64("id_linha", F.pmod("report", "salts")))
-    return join_groups(by_hour, broadcast_if_small(crowded), line_hour, "left").withColumn("part", part).drop("salts")
 
-
-def separate_tracks(reports: DataFrame, reports_per_task: int = 200_000) -> DataFrame:
+def separate_tracks(reports: DataFrame) -> DataFrame:
     """Give the reports of shared ids a ``track_id`` per bus, which lasts until it falls silent.
 
-    Two buses can report in the same second. Rows of one key are therefore versions of each other only if they
-    are on one spot, or in one zone with the same speed, heading and line.
-
-    A task takes one hour of one id, or a part of it if that exceeds ``reports_per_task``. Every report is kept
-    either way, but a track does not continue from one part into another.
+    Two buses can report in the same second, so every distinct fix is kept: rows are versions of each other only if
+    they also agree in their spot. A fix is ``maybe_corrected`` if a later delivery has its second, zone, speed,
+    heading and line, but another spot. A track is named by its first fix.
     """
-    identity, time = [*POSITION_KEY, "latitude", "longitude"], "timestamp_posicao"
-    hours = F.sequence(time_slot(time, HOUR_S), time_slot(time, HOUR_S, MAX_STEP_S))
-    by_hour = keep_latest(reports.select(*POSITION_KEY, *_VALUES, "data_ingestao"), identity).select(
-        "id_veiculo",
-        F.unix_seconds(time).alias("second"),
-        F.unix_micros("data_ingestao").alias("ingested"),
-        *_VALUES,
-        *grid_cell(GRID_SIZE),
-        F.xxhash64(*identity).alias("report"),
-        F.explode(hours).alias("hour"),
-    )
-    parts = _with_part(checkpointed(by_hour), reports_per_task)
-    schema = StructType([*parts.schema, *StructType.fromDDL("piece bigint, follows bigint, is_last boolean")])
-    chained = checkpointed(parts.groupBy("id_veiculo", "hour", "part").applyInPandas(_chain_hour, schema))
+    identity = [*POSITION_KEY, *_SPOT]
+    fixes = _with_correction_flag(keep_latest(reports.select(*POSITION_KEY, *_VALUES, "data_ingestao"), identity))
+    # Storing the numbers is what makes them stay with their rows.
+    fixes = Table.scratch(fixes.withColumn("report", F.monotonically_increasing_id()), "fixes").read()
 
-    ends = chained.where("is_last").select(F.col("report").alias("follows"), F.col("piece").alias("earlier"))
-    links = chained.select("piece", "follows").join(ends, "follows").drop("follows")
-    return chained.join(_first_pieces(links), "piece", "left").select(
-        "id_veiculo",
-        F.timestamp_seconds("second").alias("timestamp_posicao"),
-        *_VALUES,
-        F.concat("id_veiculo", F.lit("#"), F.hex(F.coalesce("earlier", "piece"))).alias("track_id"),
+    name = F.concat_ws("#", "id_veiculo", F.unix_seconds("timestamp_posicao"), *_SPOT)
+    names = fixes.select(F.col("report").alias("first"), name.alias("track_id"))
+    return (
+        fixes.join(chain_starts(links_between(fixes)), F.col("report") == F.col("later"), "left")
+        .withColumn("first", F.coalesce("earlier", "report"))
+        .join(names, "first")
+        .select(*POSITION_KEY, *_VALUES, "track_id", "maybe_corrected")
     )
 
 
 def split_shared_ids(silver: DataFrame) -> DataFrame:
     """Every position with a ``track_id`` that stands for one bus: its vehicle id, unless that ``is_shared``."""
     shared = broadcast_if_small(checkpointed(shared_ids(silver)))
-    own_id = latest_positions(silver.join(shared, "id_veiculo", "left_anti"), *_VALUES)
-    separated = separate_tracks(silver.join(shared, "id_veiculo", "left_semi"))
-    return own_id.withColumns({"track_id": F.col("id_veiculo"), "is_shared": F.lit(False)}).unionByName(
-        separated.withColumn("is_shared", F.lit(True))
+    own_id = latest_positions(silver.join(shared, "id_veiculo", "left_anti"), *_VALUES).withColumns(
+        {"track_id": F.col("id_veiculo"), "is_shared": F.lit(False), "maybe_corrected": F.lit(False)}
     )
+    separated = separate_tracks(silver.join(shared, "id_veiculo", "left_semi"))
+    return own_id.unionByName(separated.withColumn("is_shared", F.lit(True)))

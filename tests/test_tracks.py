@@ -74,15 +74,28 @@ def test_buses_that_share_an_id_get_one_track_each(spark):
     assert len({track for _, track in pairs}) == 8
 
 
-def test_a_crowded_hour_is_divided_by_line_and_loses_no_report(spark):
-    def on_line(line, number):
-        return shuttle("factory", [2000j * number, 2000j * number + 4000], at(), 240, id_linha=line)
-
-    lines = ["L1", None, "trunk", "trunk", "trunk"]
-    rows = [row for number, line in enumerate(lines) for row in on_line(line, number)]
-    tracks = grouped(rows_of(separate_tracks(silver_of(spark, rows), reports_per_task=200)), itemgetter("id_linha"))
-    assert {line: len(rows) for line, rows in tracks.items()} == {"L1": 240, None: 240, "trunk": 720}
-    assert [len({row["track_id"] for row in tracks[line]}) for line in ("L1", None)] == [1, 1]
+def test_many_buses_on_one_line_get_the_same_tracks_however_the_work_is_divided(spark, setting):
+    road = [0, 6000, 6000 + 3000j]
+    rows = [row for bus in range(20) for row in shuttle("factory", road, at(211 * bus), 40, id_linha="trunk")]
+    results = []
+    for partitions in (1, 7):
+        setting("spark.sql.shuffle.partitions", partitions)
+        setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+        results.append(separate_tracks(silver_of(spark, rows).repartition(partitions)).toArrow())
+    assert_same_rows(*results)
+    assert sorted(Counter(results[0]["track_id"].to_pylist()).values()) == [40] * 20
+
+
+def test_halted_buses_in_one_zone_and_a_sparse_shared_id_keep_every_fix(spark):
+    halted = [
+        position("halted", at(30 * step), at(30 * step + east), **spot(east + 10, 500), velocidade=0.0)
+        for east in (0, 700)
+        for step in range(10)
+    ]
+    sparse = [*shuttle("sparse", [0, 3000], at(), 3), *shuttle("sparse", [5000j, 8000j], at(10), 3)]
+    tracks = grouped(rows_of(split_shared_ids(silver_of(spark, halted + sparse))), itemgetter("id_veiculo", "track_id"))
+    summary = [(name, len(rows), sum(row["maybe_corrected"] for row in rows)) for (name, _), rows in tracks.items()]
+    assert sorted(summary) == [("halted", 10, 0), ("halted", 10, 10), ("sparse", 3, 0), ("sparse", 3, 0)]
 
 
 def test_sample_vehicles_are_told_apart_after_their_ids_are_erased(spark, sample_dir):
