@@ -1,10 +1,7 @@
 """The network as it is driven: stops and paths recovered from positions alone."""
 
-import heapq
-import itertools
-from collections.abc import Iterator
+from collections import Counter
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +12,16 @@ from fleetlake.operators.dedup import latest_positions
 from fleetlake.operators.density import SPOT, core_clusters
 from fleetlake.operators.sequences import with_previous
 from fleetlake.schemas import POSITION_KEY
+from fleetlake.service.tracing import SQUARE_M, Flow, directed_ways, distances_along
 from fleetlake.sources.workspace import checkpointed
 from fleetlake.tracks.steps import speed_kmh
 
-# Side of the squares in which a line's traffic is summed, and the spacing of a shape's points.
-_SQUARE_M = 60.0
 _SAMPLES_PER_SQUARE = 2
 
 # A step shows the road if it is this short, and at most this much faster than its ends report.
 _MAX_STEP_S = 120
 _SPEED_SLACK_KMH = 15.0
 
-# A square is on the route with this share of the traffic of a typical one; detours and bad fixes have less.
-_ROUTE_SHARE = 0.2
-_MIN_PART_M = 500.0
-
-_Square = tuple[int, int]
 _SHAPE = {
     "id_linha": "string",
     "direction": "int",
@@ -77,15 +68,15 @@ def _traffic(silver: DataFrame) -> DataFrame:
         .where(F.col("previous.id_linha") == F.col("id_linha"))
         .withColumns({f"d{axis}": F.col(axis) - F.col("previous")[axis] for axis in "xy"})
         .withColumn("metres", F.hypot("dx", "dy"))
-        .where((metres >= _SQUARE_M / 2) & (speed_kmh(metres, F.col("gap_s")) <= top_speed))
-        .withColumn("samples", F.ceil(metres * _SAMPLES_PER_SQUARE / _SQUARE_M))
+        .where((metres >= SQUARE_M / 2) & (speed_kmh(metres, F.col("gap_s")) <= top_speed))
+        .withColumn("samples", F.ceil(metres * _SAMPLES_PER_SQUARE / SQUARE_M))
     )
     back = (F.col("sample") - 0.5) / F.col("samples")
     samples = steps.withColumn("sample", F.explode(F.sequence(F.lit(1), "samples"))).withColumns(
         {axis: F.col(axis) - back * F.col(f"d{axis}") for axis in "xy"}
     )
     weight = metres / F.col("samples")
-    square = [F.floor(F.col(axis) / _SQUARE_M).alias(f"square_{axis}") for axis in "xy"]
+    square = [F.floor(F.col(axis) / SQUARE_M).alias(f"square_{axis}") for axis in "xy"]
     return samples.groupBy("id_linha", *square, F.floor(F.degrees(F.atan2("dy", "dx")) / 45).alias("eighth")).agg(
         F.sum(weight).alias("metres"),
         *((F.sum(F.col(axis) * weight) / F.sum(weight)).alias(axis) for axis in "xy"),
@@ -93,71 +84,28 @@ def _traffic(silver: DataFrame) -> DataFrame:
     )
 
 
-def _farthest_path(metres: dict[_Square, float], start: _Square) -> tuple[list[_Square], set[_Square]]:
-    """The busiest way from ``start`` to the square farthest along the route, and all squares reached."""
-    came_from, length = {}, {}
-    queue = [(0.0, 0.0, start, start)]
-    while queue:
-        cost, so_far, square, origin = heapq.heappop(queue)
-        if square in came_from:
-            continue
-        came_from[square], length[square] = origin, so_far
-        # Hops of up to three squares bridge holes in thin data; squaring them makes short hops cheaper.
-        for east, north in itertools.product(range(-3, 4), repeat=2):
-            near, squared = (square[0] + east, square[1] + north), east**2 + north**2
-            if near in metres and near not in came_from:
-                heapq.heappush(queue, (cost + squared / metres[near], so_far + squared**0.5, near, square))
-    path = [max(length, key=length.get)]
-    while path[-1] != start:
-        path.append(came_from[path[-1]])
-    return path, set(came_from)
-
-
-def _backbones(traffic: pd.DataFrame) -> Iterator[np.ndarray]:
-    """For each connected part of a line's busy squares, the way from end to end as points x + iy."""
-    totals = traffic.groupby(["square_x", "square_y"])["metres"].sum().round(3).sort_values(kind="stable")
-    typical = totals[totals.cumsum() >= totals.sum() / 2].iloc[0]
-    unvisited = totals[totals >= _ROUTE_SHARE * typical].to_dict()
-    while unvisited:
-        to_one_end, _ = _farthest_path(unvisited, next(reversed(unvisited)))
-        path, part = _farthest_path(unvisited, to_one_end[0])
-        for square in part:
-            del unvisited[square]
-        points = np.array([complex(x + 0.5, y + 0.5) for x, y in min(path, path[::-1])]) * _SQUARE_M
-        if np.abs(np.diff(points)).sum() >= _MIN_PART_M:
-            yield points
-
-
 def _trace_line(traffic: pd.DataFrame) -> pd.DataFrame:
-    """Walk each backbone both ways, moving its points onto the traffic that goes that way."""
-    places = (traffic["x"] + 1j * traffic["y"]).to_numpy()
-    headings = (traffic["dx"] + 1j * traffic["dy"]).to_numpy()
-    metres = traffic["metres"].to_numpy()
-    line, rows = traffic["id_linha"].iloc[0], []
-    for part_no, backbone in enumerate(_backbones(traffic), start=1):
-        for direction, way in enumerate((backbone, backbone[::-1])):
-            ahead = np.pad(way, 2, mode="edge")
-            numbers, distance, last = itertools.count(1), 0.0, None
-            for point, tangent in zip(way, ahead[4:] - ahead[:-4]):
-                near = (np.abs(places - point) <= _SQUARE_M) & ((headings * tangent.conjugate()).real > 0)
-                if not near.any():
-                    continue
-                centre = np.average(places[near], weights=metres[near])
-                distance, last = distance + (0.0 if last is None else abs(centre - last)), centre
-                passes = metres[near].sum() / (2 * _SQUARE_M)
-                spot = (centre.imag / PLANE_Y, centre.real / PLANE_X)
-                rows.append((line, direction, part_no, next(numbers), *spot, distance, passes))
+    """The points of one line's ways. Sums are ordered and rounded so that ties fall alike in every run."""
+    sums = traffic.sort_values(["square_x", "square_y", "eighth"]).round(3).itertuples()
+    flows = [Flow(complex(s.x, s.y), complex(s.dx, s.dy) / abs(complex(s.dx, s.dy)), s.metres) for s in sums]
+    line, parts, rows = traffic["id_linha"].iloc[0], Counter(), []
+    for direction, way in directed_ways(flows):
+        parts[direction] += 1
+        for point_no, (point, distance) in enumerate(zip(way, distances_along(way)), start=1):
+            spot = (point.place.imag / PLANE_Y, point.place.real / PLANE_X)
+            rows.append((line, direction, parts[direction], point_no, *spot, distance, point.metres / (2 * SQUARE_M)))
     return pd.DataFrame(rows, columns=list(_SHAPE))
 
 
 def infer_route_shapes(silver: DataFrame) -> DataFrame:
     """The path that each line drives, as ordered points about 60 metres apart.
 
-    ``direction`` 0 starts at the western end and 1 runs back. A line that is not seen all the way, as when
-    it leaves the service box, has several parts. ``distance_m`` runs along the part, and ``passes`` estimates
-    how many buses drove past the point that way.
+    Each direction is traced along its own traffic, so one-way streets and rings come out whole. ``direction`` 0 runs
+    from west to east, or anticlockwise on a ring, and 1 runs back. Branches, and stretches beyond a gap as when a line
+    leaves the service box, are further parts. ``distance_m`` runs along the part, and ``passes`` estimates how many
+    buses drove past the point that way.
 
-    All steps are first summed per square of the map. The task that traces a line gets only these sums,
+    All steps are first summed per square of the map and heading. The task that traces a line gets only these sums,
     whose number is bounded by the area of the box and not by the traffic.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in _SHAPE.items())

@@ -11,13 +11,14 @@ from itertools import cycle, pairwise
 from tests.samples import position, spot
 
 
-def shuttle(vehicle, corners, start, reports, cruise_kmh=25.0, every_s=30, noise_m=5.0, **changes):
+def shuttle(vehicle, corners, start, reports, cruise_kmh=25.0, every_s=30, noise_m=5.0, one_way=False, **changes):
     """Reports of a bus that drives back and forth along ``corners``, given as metres east + north * 1j.
 
+    With ``one_way`` it drives on from the last corner to the first instead of turning back.
     Its speed swings about ``cruise_kmh`` and its fixes are noisy. Equal arguments give equal reports.
     """
     chance = random.Random(f"{vehicle} {corners} {start}")
-    legs = cycle(pairwise([*corners, *corners[-2::-1]]))
+    legs = cycle(pairwise([*corners, *(corners[:1] if one_way else corners[-2::-1])]))
     (origin, target), driven, phase = next(legs), 0.0, chance.uniform(0, math.tau)
     rows = []
     for number in range(reports):

@@ -1,9 +1,12 @@
 """Stops against clustering by brute force, and route shapes against the paths that were really driven."""
 
+import cmath
 import random
+from itertools import pairwise
 from operator import itemgetter
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from fleetlake.service.discovery import discover_stops, infer_route_shapes
@@ -70,3 +73,37 @@ def test_route_shapes_follow_the_road_and_ignore_detours_and_bad_fixes(spark):
         assert abs(places[0] - road[0]) < 150 and abs(places[-1] - road[-1]) < 150
         length = sum(abs(end - start) for start, end in zip(road, road[1:]))
         assert shape[-1]["distance_m"] == pytest.approx(length, rel=0.07)
+
+
+def test_rings_one_way_pairs_and_branches_are_recovered_in_each_direction(spark):
+    ring = [cmath.rect(1500, cmath.tau * step / 36) for step in range(36)]
+    block, trunk, branch = [0, 4000, 4000 + 400j, 400j], [0, 5000], [0, 2000, 3500 + 2500j]
+    routes = {"ring": [ring], "both ways": [ring, ring[::-1]], "pair": [block], "fork": [trunk, branch]}
+    rows = [
+        row
+        for line, ways in routes.items()
+        for number, way in enumerate(ways * 8)
+        for row in shuttle(f"{line}-{number}", way, at(), 240, 20.0 + number / 2, one_way=line != "fork", id_linha=line)
+    ]
+    points = rows_of(infer_route_shapes(silver_of(spark, rows)), "point_no")
+    shapes = grouped(points, itemgetter("id_linha", "direction"))
+
+    around, fork = [[*ring, ring[0]]], [trunk, branch[1:]]
+    driven = {("ring", 0): around, ("both ways", 0): around, ("both ways", 1): [around[0][::-1]]}
+    driven |= {
+        ("pair", 0): [block[:2]], ("pair", 1): [block[2:]], ("fork", 0): fork, ("fork", 1): [way[::-1] for way in fork]
+    }
+    assert shapes.keys() == driven.keys()
+    for key, roads in driven.items():
+        parts = [[place_of(point) for point in part] for part in grouped(shapes[key], itemgetter("part_no")).values()]
+        hops = [hop for part in parts for hop in pairwise(part)]
+        recovered = [
+            any(metres_from_path(place, hop) < 30 and ((hop[1] - hop[0]) / (end - start)).real > 0 for hop in hops)
+            for road in roads
+            for start, end in pairwise(road)
+            for place in np.linspace(start, end, round(abs(end - start) / 50))
+        ]
+        assert fmean(recovered) >= 0.9, key
+    lengths = grouped(points, itemgetter("id_linha", "direction", "part_no"))
+    total = {line: sum(part[-1]["distance_m"] for key, part in lengths.items() if key[0] == line) for line in routes}
+    assert total == pytest.approx({"ring": 9413, "both ways": 18826, "pair": 8800, "fork": 15831}, rel=0.1)
