@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT_RULES, QualityRules, ServiceBox
-from fleetlake.functions.clock import ingestion_date
+from fleetlake.functions.clock import ingestion_date, seconds_between
+from fleetlake.functions.geo import haversine_m
 from fleetlake.functions.rules import inside, too_fast
 from fleetlake.operators.cleaning import clean_positions, on_grid_positions, split_by_box
-from fleetlake.operators.dedup import latest_positions
+from fleetlake.operators.dedup import keep_greatest
 from fleetlake.operators.sequences import with_both_neighbours
 from fleetlake.schemas import POSITION_KEY
-from fleetlake.tracks.steps import MAX_STEP_S, speed_to
+from fleetlake.tracks.steps import MAX_STEP_S, speed_kmh, speed_to
 
 
 def _off_grid_cause(box: ServiceBox, margin: float) -> Column:
@@ -38,19 +39,36 @@ def quarantine_causes(bronze: DataFrame, box: ServiceBox = DEFAULT_RULES.box, ma
     )
 
 
-def speed_outlier_verdicts(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """Each on-grid position whose latest version is too fast, held against the fixes before and after it.
+def speed_outlier_verdicts(
+    bronze: DataFrame, rules: QualityRules = DEFAULT_RULES, tolerance: float = 0.25
+) -> DataFrame:
+    """Each position that was ever delivered as too fast, in its latest such version, held against the fixes around it.
 
-    ``track_kmh`` is the lower of the speeds that these two steps imply, so one bad fix does not sway it. The
-    ``verdict`` is ``sensor_glitch`` if that is within the limit, ``track_agrees`` if not, and ``unknown`` if no
-    other fix is close in time.
+    ``track_kmh`` is the lower of the speeds that the steps from and to its neighbours imply, so one bad fix does not
+    sway it. The ``verdict`` is ``sensor_glitch`` if that is within the limit and clearly below the reported speed.
+
+    It is ``track_agrees`` only if the neighbours fit each other as well as the position: both steps, and the straight
+    way from one neighbour to the other, are within ``tolerance`` of the reported speed, and both neighbours report
+    half of it or more. The leaps between buses that share an id do not look like that. Anything else is ``unknown``.
     """
-    positions = latest_positions(on_grid_positions(bronze, rules.box), "latitude", "longitude", "velocidade")
-    track = F.col("track_kmh")
-    verdict = F.when(track.isNull(), "unknown").when(track > rules.max_speed, "track_agrees").otherwise("sensor_glitch")
+    fix = ["latitude", "longitude", "velocidade"]
+    deliveries = on_grid_positions(bronze, rules.box).select(
+        *POSITION_KEY, *fix, "data_ingestao", F.coalesce(too_fast(rules.max_speed), F.lit(False)).alias("is_outlier")
+    )
+    positions = keep_greatest(deliveries, POSITION_KEY, ["is_outlier", "data_ingestao", *fix])
+
+    reported, track = F.col("velocidade"), F.least(speed_to("previous"), speed_to("next"))
+    straight_past = speed_kmh(
+        haversine_m("previous.latitude", "previous.longitude", "next.latitude", "next.longitude"),
+        seconds_between("previous.timestamp_posicao", "next.timestamp_posicao"),
+    )
+    slowest, fastest = (1 - tolerance) * reported, (1 + tolerance) * reported
+    agrees = straight_past.between(slowest, fastest)
+    for side in ("previous", "next"):
+        agrees &= speed_to(side).between(slowest, fastest) & (F.col(side)["velocidade"] >= reported / 2)
+    verdict = F.when(agrees, "track_agrees").when((track <= rules.max_speed) & (track < slowest), "sensor_glitch")
     return (
-        with_both_neighbours(positions, ["latitude", "longitude"], MAX_STEP_S)
-        .where(too_fast(rules.max_speed))
-        .select(*POSITION_KEY, "velocidade", F.least(speed_to("previous"), speed_to("next")).alias("track_kmh"))
-        .withColumn("verdict", verdict)
+        with_both_neighbours(positions, fix, MAX_STEP_S)
+        .where("is_outlier")
+        .select(*POSITION_KEY, "velocidade", track.alias("track_kmh"), verdict.otherwise("unknown").alias("verdict"))
     )

@@ -1,20 +1,31 @@
-WITH latest_on_grid AS (
-    SELECT DISTINCT ON (id_veiculo, timestamp_posicao) * FROM routed WHERE route NOT IN ('incomplete', 'off_grid')
-    ORDER BY data_ingestao DESC NULLS LAST, latitude DESC, longitude DESC, velocidade DESC NULLS LAST
+WITH fixes AS (
+    SELECT DISTINCT ON (id_veiculo, timestamp_posicao) *,
+        {'second': epoch(timestamp_posicao), 'lat': latitude, 'lon': longitude, 'kmh': velocidade} AS fix
+    FROM routed WHERE route NOT IN ('incomplete', 'off_grid')
+    ORDER BY route = 'speed_outlier' DESC, data_ingestao DESC NULLS LAST, latitude DESC, longitude DESC,
+        velocidade DESC NULLS LAST
 ),
-steps AS (
-    SELECT *, 3.6 * 2 * 6371000 * asin(sqrt(
-        pow(sin(radians(latitude - lag(latitude) OVER w) / 2), 2)
-        + cos(radians(lag(latitude) OVER w)) * cos(radians(latitude))
-            * pow(sin(radians(longitude - lag(longitude) OVER w) / 2), 2)
-    )) AS kmh_seconds, date_diff('second', lag(timestamp_posicao) OVER w, timestamp_posicao) AS gap_s
-    FROM latest_on_grid WINDOW w AS (PARTITION BY id_veiculo ORDER BY timestamp_posicao)
+neighbours AS (
+    SELECT *, CASE WHEN fix.second - lag(fix.second) OVER w <= 300 THEN lag(fix) OVER w END AS earlier,
+        CASE WHEN lead(fix.second) OVER w - fix.second <= 300 THEN lead(fix) OVER w END AS later
+    FROM fixes WINDOW w AS (PARTITION BY id_veiculo ORDER BY timestamp_posicao)
 ),
+-- The speeds into the fix, out of it, and straight past it.
 speeds AS (
-    SELECT *, least(step_kmh, lead(step_kmh) OVER (PARTITION BY id_veiculo ORDER BY timestamp_posicao)) AS track_kmh
-    FROM (SELECT *, CASE WHEN gap_s <= 300 THEN kmh_seconds / gap_s END AS step_kmh FROM steps)
+    SELECT *, [
+        3.6 * 2 * 6371000 * asin(sqrt(
+            pow(sin(radians(ends[2].lat - ends[1].lat) / 2), 2)
+            + cos(radians(ends[1].lat)) * cos(radians(ends[2].lat)) * pow(sin(radians(ends[2].lon - ends[1].lon) / 2), 2)
+        )) / (ends[2].second - ends[1].second)
+        FOR ends IN [[earlier, fix], [fix, later], [earlier, later]]
+    ] AS kmh
+    FROM neighbours WHERE route = 'speed_outlier'
 )
-SELECT id_veiculo, timestamp_posicao, velocidade, track_kmh,
-    CASE WHEN track_kmh IS NULL THEN 'unknown' WHEN track_kmh > 100 THEN 'track_agrees' ELSE 'sensor_glitch' END
-        AS verdict
-FROM speeds WHERE route = 'speed_outlier'
+SELECT id_veiculo, timestamp_posicao, velocidade, least(kmh[1], kmh[2]) AS track_kmh,
+    CASE
+        WHEN len([v FOR v IN kmh IF v BETWEEN 0.75 * velocidade AND 1.25 * velocidade]) = 3
+            AND earlier.kmh >= velocidade / 2 AND later.kmh >= velocidade / 2 THEN 'track_agrees'
+        WHEN track_kmh <= 100 AND track_kmh < 0.75 * velocidade THEN 'sensor_glitch'
+        ELSE 'unknown'
+    END AS verdict
+FROM speeds
