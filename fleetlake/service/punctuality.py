@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.config import DEFAULT_RULES, ServiceBox
 from fleetlake.functions.clock import seconds_between, utc_date
 from fleetlake.operators.sequences import nearest_in_time
-from fleetlake.service.stops import beside_stops, located_stops
+from fleetlake.service.stops import beside_stops, located_stops, observable_stops
+from fleetlake.sources.workspace import checkpointed
 
 # A call is on time from one minute early to five minutes late.
 ON_TIME_S = (-60, 300)
@@ -18,7 +20,7 @@ def call_delays(timetable: DataFrame, bus_stops: DataFrame, silver: DataFrame, s
     """
     keys = ["id_veiculo", "stop_id"]
     calls = timetable.where(F.col("planned_at").isNotNull())
-    timing_stops = located_stops(bus_stops).join(calls.select("stop_id").distinct(), "stop_id")
+    timing_stops = checkpointed(located_stops(bus_stops).join(calls.select("stop_id").distinct(), "stop_id"))
     seen = beside_stops(silver, timing_stops).withColumnRenamed("timestamp_posicao", "at")
     observed = nearest_in_time(calls.withColumnRenamed("planned_at", "at"), seen, keys, search_s)
     delay = seconds_between("at", "nearest_at").alias("delay_s")
@@ -40,34 +42,41 @@ def punctuality(delays: DataFrame, on_time_s: tuple[int, int] = ON_TIME_S) -> Da
     )
 
 
-def trip_outcomes(delays: DataFrame) -> DataFrame:
-    """What became of each trip in ``call_delays``, with its planned and actual time from first call to last.
+def trip_outcomes(delays: DataFrame, bus_stops: DataFrame, box: ServiceBox = DEFAULT_RULES.box) -> DataFrame:
+    """What became of each trip in ``call_delays``, judged by the calls that can be observed at all.
 
-    A trip is ``completed`` if both of these calls were observed, ``cut_short`` if the first was but not the last,
-    and ``partly_seen`` if only later ones were. With none it is ``not_seen`` or, without a vehicle, ``unassigned``.
+    Calls at stops that are unknown, lack coordinates or lie outside the ``box`` are only counted. Of the others, the
+    first and the last decide, and the run times are taken between them. A trip is ``completed`` if both were observed,
+    ``cut_short`` if the first was but not the last, and otherwise ``partly_seen`` if any call was. With none it is
+    ``unassigned`` if it has no vehicle, ``unobservable`` if it has no such call, and else ``not_seen``.
     """
-    call = F.struct("call_seq", "id_linha", "id_veiculo", "planned_at", "delay_s")
-    trips = delays.groupBy("trip_id").agg(
-        F.min(call).alias("start"),
-        F.max(call).alias("end"),
+    stops = observable_stops(bus_stops, box).select("stop_id", F.lit(True).alias("observable"))
+    judged = F.when(F.col("observable"), F.struct("call_seq", "planned_at", "delay_s"))
+    trips = delays.join(stops, "stop_id", "left").groupBy("trip_id").agg(
+        F.min(F.struct("call_seq", "id_linha", "id_veiculo", "planned_at")).alias("origin"),
+        F.min(judged).alias("start"),
+        F.max(judged).alias("end"),
         F.count("*").alias("planned_calls"),
-        F.count("delay_s").alias("observed_calls"),
+        F.count_if(F.isnull("observable")).alias("unobservable_calls"),
+        F.count(judged["delay_s"]).alias("observed_calls"),
     )
     planned_run = seconds_between("start.planned_at", "end.planned_at")
-    actual_run = planned_run + F.col("end.delay_s") - F.col("start.delay_s")
+    actual_run = F.when(F.col("observed_calls") > 1, planned_run + F.col("end.delay_s") - F.col("start.delay_s"))
     outcome = (
         F.when(actual_run.isNotNull(), "completed")
-        .when(F.col("start.delay_s").isNotNull(), "cut_short")
+        .when(F.isnotnull("start.delay_s") & F.isnull("end.delay_s"), "cut_short")
         .when(F.col("observed_calls") > 0, "partly_seen")
-        .when(F.col("start.id_veiculo").isNull(), "unassigned")
+        .when(F.isnull("origin.id_veiculo"), "unassigned")
+        .when(F.isnull("start"), "unobservable")
         .otherwise("not_seen")
     )
     return trips.select(
         "trip_id",
-        "start.id_linha",
-        "start.id_veiculo",
-        F.col("start.planned_at").alias("planned_start"),
+        "origin.id_linha",
+        "origin.id_veiculo",
+        F.col("origin.planned_at").alias("planned_start"),
         "planned_calls",
+        "unobservable_calls",
         "observed_calls",
         outcome.alias("outcome"),
         planned_run.alias("planned_run_s"),

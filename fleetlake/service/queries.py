@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans.facts import publish_punctuality
-from fleetlake.service import deviation, discovery, fleet, lines, punctuality, stops
+from fleetlake.service import deviation, discovery, fleet, lines, matching, punctuality, stops, transfers
 from fleetlake.sources.inputs import read_bus_stops, read_line_stops, read_silver, read_timetable
 from fleetlake.sources.lake import Lake
 
@@ -14,11 +14,13 @@ def _positions_at_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _plan_and_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return read_timetable(spark, data_dir), read_bus_stops(spark, data_dir), read_silver(spark, data_dir)
+
+
 def call_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed call of the timetable with the delay at which it was observed."""
-    return punctuality.call_delays(
-        read_timetable(spark, data_dir), read_bus_stops(spark, data_dir), read_silver(spark, data_dir)
-    )
+    return punctuality.call_delays(*_plan_and_positions(spark, data_dir))
 
 
 def punctuality_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,17 @@ def punctuality_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which planned trips were completed, cut short or never seen, and how long the completed ones took."""
-    return punctuality.trip_outcomes(call_delays(spark, data_dir))
+    return punctuality.trip_outcomes(call_delays(spark, data_dir), read_bus_stops(spark, data_dir))
+
+
+def trip_vehicle_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vehicle really ran each planned trip: the rostered one, a substitute, or none that can be found."""
+    return matching.match_trips(*_plan_and_positions(spark, data_dir))
+
+
+def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often planned connections between two lines at a stop are missed because buses run late or early."""
+    return transfers.transfer_reliability(*_plan_and_positions(spark, data_dir))
 
 
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:

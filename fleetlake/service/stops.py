@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.config import DEFAULT_RULES, ServiceBox
 from fleetlake.functions.clock import seconds_between, utc_date
 from fleetlake.functions.geo import metres_to
+from fleetlake.functions.rules import inside
 from fleetlake.operators.dedup import latest_positions
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.operators.nearby import BUCKET, bucket_around, in_buckets_around, in_own_bucket
@@ -23,6 +25,11 @@ def located_stops(bus_stops: DataFrame) -> DataFrame:
     return bus_stops.select("stop_id", "latitude", "longitude").dropna()
 
 
+def observable_stops(bus_stops: DataFrame, box: ServiceBox = DEFAULT_RULES.box) -> DataFrame:
+    """The stops at which Silver can show a bus: those with coordinates inside the service box."""
+    return located_stops(bus_stops).where(inside(box))
+
+
 def beside_stops(positions: DataFrame, stops: DataFrame, *also_equal: str) -> DataFrame:
     """Each position once for every stop within ``STOP_RADIUS_M``, with ``stop_id`` and ``stop_distance_m``."""
     size = bucket_around(STOP_RADIUS_M)
