@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at the smallest scale that the models can learn from."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
