@@ -6,16 +6,19 @@ import logging
 import os
 import time
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from fleetlake import schemas
 from fleetlake.catalog import all_queries
 from fleetlake.config import Settings, load_settings
+from fleetlake.plans.audit import audit_loads
 from fleetlake.plans.backfill import backfill_silver, read_ledger
-from fleetlake.plans.facts import publish_lead_times, publish_punctuality
-from fleetlake.plans.medallion import gold_stage, run_medallion, table_counts
+from fleetlake.plans.facts import Planning, facts_stage
+from fleetlake.plans.medallion import publish_stages, run_medallion, table_counts
 from fleetlake.plans.repair import compact_silver, replay_rejects
+from fleetlake.plans.rollback import withdraw_date
 from fleetlake.session import LARGE_STATE, build_session
 from fleetlake.sources import api
 from fleetlake.sources.inputs import read_bus_stops, read_declared, read_timetable
@@ -28,7 +31,16 @@ log = logging.getLogger(__name__)
 
 def _environment(options: argparse.Namespace) -> tuple[Lake, Settings]:
     settings = load_settings(options.env, options.config, options.base)
-    return Lake(build_session(options=LARGE_STATE), settings.storage), settings
+    spark = build_session(options=LARGE_STATE)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{settings.storage.silver}/_scratch")
+    return Lake(spark, settings.storage), settings
+
+
+def _planning(lake: Lake, options: argparse.Namespace) -> Planning | None:
+    if not options.planning:
+        return None
+    return Planning(read_timetable(lake.spark, options.planning), read_bus_stops(lake.spark, options.planning))
 
 
 def _show(rows: DataFrame, limit: int = 100) -> None:
@@ -38,7 +50,8 @@ def _show(rows: DataFrame, limit: int = 100) -> None:
 def _poll(lake: Lake, settings: Settings, poll_id: int | None) -> None:
     if not settings.api:
         raise SystemExit("polling needs an [api] section in the settings")
-    api.poll(lake.pages, settings.api, int(time.time()) if poll_id is None else poll_id)
+    resume = poll_id is not None
+    api.poll(lake.pages, settings.api, poll_id if resume else int(time.time()), resume=resume)
 
 
 def run(options: argparse.Namespace) -> None:
@@ -51,7 +64,7 @@ def run(options: argparse.Namespace) -> None:
         _poll(lake, settings, options.poll_id)
     else:
         log.warning("no --pages and no [api] in the settings: only catching up on what the lake holds")
-    _show(table_counts(run_medallion(lake.spark, settings, pages, options.rebuild)))
+    _show(table_counts(run_medallion(lake.spark, settings, pages, options.rebuild, _planning(lake, options))))
 
 
 def poll(options: argparse.Namespace) -> None:
@@ -60,20 +73,22 @@ def poll(options: argparse.Namespace) -> None:
 
 
 def facts(options: argparse.Namespace) -> None:
-    """Publish the lead-time fact from Silver and, given planning data, the punctuality fact."""
+    """Bring lead time, distance, activity hours and, given planning data, punctuality up to date with Silver."""
+    lake, _ = _environment(options)
+    facts_stage(lake, _planning(lake, options))
+
+
+def audit(options: argparse.Namespace) -> None:
+    """Show, per ingestion date, what the loads counted and what Silver and the reject tables hold."""
     lake, _ = _environment(options)
-    silver = lake.silver.read()
-    _show(publish_lead_times(lake, silver), 10)
-    if options.planning:
-        timetable, stops = read_timetable(lake.spark, options.planning), read_bus_stops(lake.spark, options.planning)
-        _show(publish_punctuality(lake, silver, timetable, stops), 10)
+    _show(audit_loads(lake).orderBy("data_particao", ascending=False))
 
 
 def backfill(options: argparse.Namespace) -> None:
     """Load an archive of Bronze rows into Silver date by date, resuming where an earlier attempt stopped."""
     lake, settings = _environment(options)
     backfill_silver(lake, lake.spark.read.parquet(options.source), settings.rules, max_dates=options.max_dates)
-    gold_stage(lake, settings.grid_size)
+    publish_stages(lake, settings.grid_size)
     _show(read_ledger(lake).orderBy("data_particao"))
 
 
@@ -83,24 +98,31 @@ def compact(options: argparse.Namespace) -> None:
     if lake.silver.partitions():
         raise SystemExit(f"{lake.silver.path} already holds positions, which compacting would replace")
     report = compact_silver(read_declared(lake.spark, options.source, schemas.POSITION), lake.silver)
-    gold_stage(lake, settings.grid_size)
+    publish_stages(lake, settings.grid_size)
     _show(report.orderBy("data_posicao"))
 
 
 def replay(options: argparse.Namespace) -> None:
     """Move the stored rejects that pass the rules now in the settings into Silver and Gold."""
     lake, settings = _environment(options)
-    admitted = replay_rejects(lake, settings.rules)
-    gold_stage(lake, settings.grid_size)
+    admitted = replay_rejects(lake, settings.rules).winners
+    publish_stages(lake, settings.grid_size)
     _show(admitted.groupBy("came_from", "change_type").count())
 
 
+def rollback(options: argparse.Namespace) -> None:
+    """Withdraw the rows of one ingestion date from Silver, the reject tables and Gold, for good."""
+    lake, settings = _environment(options)
+    changes = withdraw_date(lake, lake.bronze.read(), str(options.date), settings.rules, settings.grid_size)
+    facts_stage(lake)
+    _show(changes.groupBy("change_type").count())
+
+
 def stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job on the lake."""
     lake, settings = _environment(options)
     timetable = read_timetable(lake.spark, options.planning) if options.planning else None
-    running = start_stream(options.job, lake, settings, options.every, options.max_files, options.lateness, timetable)
-    running.awaitTermination()
+    start_stream(options.job, lake, settings, options.every, options.max_files, timetable).awaitTermination()
 
 
 def query(options: argparse.Namespace) -> None:
@@ -141,7 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    added = command(run, environment)
+    added = command(run, environment, planning)
     added.add_argument("--rebuild", action="store_true", help="replace Silver by what Bronze yields instead of merging")
     source = added.add_mutually_exclusive_group()
     source.add_argument("--pages", help="Parquet table of saved API pages")
@@ -149,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
         polling.add_argument("--poll-id", type=int, help="finish this interrupted poll instead of starting a new one")
 
     command(facts, environment, planning)
+    command(audit, environment)
 
     added = command(backfill, environment)
     added.add_argument("source", help="Parquet table of Bronze rows")
@@ -156,12 +179,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(compact, environment).add_argument("source", help="Parquet table of trusted positions with repeated keys")
     command(replay, environment)
+    command(rollback, environment).add_argument("date", type=date.fromisoformat, help="ingestion date, yyyy-mm-dd")
 
     added = command(stream, environment, planning)
     added.add_argument("job", choices=STREAMS)
     added.add_argument("--every", help='interval between batches, such as "1 minute" (default: catch up and stop)')
     added.add_argument("--max-files", type=int, help="most input files per batch (default: all that are new)")
-    added.add_argument("--lateness", help='drop state and rows older than this, such as "7 days" (default: never)')
 
     added = command(query)
     added.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `queries` lists")

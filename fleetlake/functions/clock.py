@@ -37,6 +37,12 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_TIME_SHAPE), F.timestamp_seconds(seconds))
 
 
+def format_time(time: ColumnOrName) -> Column:
+    """An instant as UTC text in the feed's format."""
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(time).cast("decimal(18,6)"))
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).cast("string")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from ``start`` to ``end``, each cut down to the whole second."""
     return F.unix_seconds(end) - F.unix_seconds(start)

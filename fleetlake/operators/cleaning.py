@@ -35,13 +35,13 @@ def _declared_columns(bronze: DataFrame) -> dict[str, Column]:
     return columns
 
 
-def typed_positions(bronze: DataFrame) -> DataFrame:
+def typed_positions(bronze: DataFrame, *also: str) -> DataFrame:
     """Every row under the declared position schema.
 
     The time may come as text or as a timestamp. Missing columns and values that do not convert become
-    null, and undeclared columns are left out.
+    null, and undeclared columns are left out unless they are named in ``also``.
     """
-    return bronze.select([column.alias(name) for name, column in _declared_columns(bronze).items()])
+    return bronze.select(*(column.alias(name) for name, column in _declared_columns(bronze).items()), *also)
 
 
 def clean_positions(bronze: DataFrame) -> DataFrame:
@@ -79,9 +79,9 @@ def rejected_positions(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -
     return rejects.withColumn("route", route(rules))
 
 
-def routed_positions(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """Every row, typed, with its ``route``."""
-    return typed_positions(bronze).withColumn("route", route(rules))
+def routed_positions(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES, *also: str) -> DataFrame:
+    """Every row, typed, with its ``route`` and the other columns named in ``also``."""
+    return typed_positions(bronze, *also).withColumn("route", route(rules))
 
 
 def labelled_deliveries(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loading a long Bronze history into Silver in steps, with a ledger from which a stopped load resumes."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from fleetlake.config import DEFAULT_RULES, QualityRules
 from fleetlake.functions.clock import ingestion_date, on_utc_dates, position_day
 from fleetlake.functions.rules import VALID
-from fleetlake.operators.cleaning import routed_positions, valid_positions
-from fleetlake.plans.silver import merge_into_silver
+from fleetlake.operators.cleaning import routed_positions
+from fleetlake.plans.silver import merge_into_silver, withdrawn_dates
 from fleetlake.schemas import POSITION_KEY
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.table import Partition, literal_rows, partitions_of
@@ -27,6 +27,11 @@ def read_ledger(lake: Lake) -> DataFrame:
     return lake.backfill_ledger.read().where("finished").drop("finished")
 
 
+def ingestion_dates(bronze: DataFrame) -> list[Partition]:
+    """The ingestion dates in ``bronze``, in the order of loading. In a partitioned archive this reads no column."""
+    return partitions_of(bronze, "data_particao" if "data_particao" in bronze.columns else ingestion_date())
+
+
 def _ingested_on(bronze: DataFrame, dates: Sequence[Partition]) -> DataFrame:
     """The rows of these dates. The scan skips other partitions or, in an archive without any, other row groups."""
     if "data_particao" not in bronze.columns:
@@ -35,13 +40,12 @@ def _ingested_on(bronze: DataFrame, dates: Sequence[Partition]) -> DataFrame:
     return bronze.where(listed | F.col("data_particao").isNull() if None in dates else listed)
 
 
-def _count_step(lake: Lake, bronze: DataFrame, rules: QualityRules, silver_rows: int) -> list[dict]:
-    """Ledger entries for the few dates in ``bronze``, as if they were merged one after another."""
+def _count_step(lake: Lake, routed: DataFrame, silver_rows: int) -> list[dict]:
+    """Ledger entries for the few dates in ``routed``, as if they were merged one after another."""
     turn = F.coalesce(F.unix_date(ingestion_date()), F.lit(_UNDATED)).alias("turn")
     is_valid = F.col("route") == VALID
     dates = (
-        routed_positions(bronze, rules)
-        .groupBy(turn, ingestion_date())
+        routed.groupBy(turn, ingestion_date())
         .agg(
             F.count("*").alias("rows_read"),
             F.count_if(is_valid).alias("rows_valid"),
@@ -52,7 +56,7 @@ def _count_step(lake: Lake, bronze: DataFrame, rules: QualityRules, silver_rows:
 
     stored = lake.silver.read({day for date in dates for day in date.days})
     appearances = (
-        valid_positions(bronze, rules)
+        routed.where(is_valid)
         .select(*POSITION_KEY, turn)
         .unionByName(stored.select(*POSITION_KEY, F.lit(_STORED).alias("turn")))
         .groupBy(*POSITION_KEY)
@@ -91,37 +95,47 @@ def backfill_silver(
     rules: QualityRules = DEFAULT_RULES,
     dates_per_step: int = 10,
     max_dates: int | None = None,
+    present: Sequence[Partition] | None = None,
 ) -> list[Partition]:
     """Load the ingestion dates that the ledger does not list as finished, oldest first; return them.
 
     A date is loaded once, so ``bronze`` should hold only dates that are over. ``max_dates`` ends the run
     after that many new dates. Several dates share a merge because late rows make neighbouring dates touch
-    the same position days. Rejects are counted but not stored, since they stay in the archive.
+    the same position days. Rejects are counted but not stored, since they stay in the archive. A caller that has
+    listed the ``ingestion_dates`` already passes them as ``present``. Each step reads and parses its rows once.
 
     The figures of a step are written to the ledger before its merge and confirmed after it. A step that
     was interrupted in between is merged again but not counted again: Silver may already hold its keys.
     """
 
-    def merge_step(dates: list[Partition], entries: list[dict]) -> None:
-        merge_into_silver(lake.silver, valid_positions(_ingested_on(bronze, dates), rules))
+    def load_step(dates: list[Partition], count: Callable[[DataFrame], list[dict]]) -> list[dict]:
+        routed = routed_positions(_ingested_on(bronze, dates), rules).persist()
+        try:
+            entries = count(routed)
+            merge_into_silver(lake.silver, routed.where(F.col("route") == VALID))
+        finally:
+            routed.unpersist()
         _record(lake, entries, finished=True)
         log.info("loaded ingestion dates %s into %s", dates, lake.silver.path)
+        return entries
 
+    def count_and_announce(routed: DataFrame) -> list[dict]:
+        entries = _count_step(lake, routed, silver_rows)
+        _record(lake, entries, finished=False)
+        return entries
+
+    for table in (lake.silver, lake.backfill_ledger):
+        table.recover()
     ledger = lake.backfill_ledger.read().withColumn("data_particao", F.col("data_particao").cast("string"))
     recorded = [row.asDict() for row in ledger.collect()]
     finished = {entry["data_particao"] for entry in recorded if entry["finished"]}
     interrupted = {entry["data_particao"]: entry for entry in recorded if entry["data_particao"] not in finished}
     if interrupted:
-        merge_step(list(interrupted), list(interrupted.values()))
+        load_step(list(interrupted), lambda _routed: list(interrupted.values()))
 
-    started = finished.union(interrupted)
-    present = partitions_of(bronze, "data_particao" if "data_particao" in bronze.columns else ingestion_date())
-    pending = [date for date in present if date not in started][:max_dates]
+    skipped = finished.union(interrupted, withdrawn_dates(lake))
+    pending = [date for date in present or ingestion_dates(bronze) if date not in skipped][:max_dates]
     silver_rows = max(entry["silver_rows"] for entry in recorded) if recorded else lake.silver.read().count()
     for first in range(0, len(pending), dates_per_step):
-        dates = pending[first : first + dates_per_step]
-        entries = _count_step(lake, _ingested_on(bronze, dates), rules, silver_rows)
-        _record(lake, entries, finished=False)
-        merge_step(dates, entries)
-        silver_rows = entries[-1]["silver_rows"]
+        silver_rows = load_step(pending[first : first + dates_per_step], count_and_announce)[-1]["silver_rows"]
     return [*interrupted, *pending]

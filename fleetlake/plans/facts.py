@@ -1,10 +1,28 @@
-"""Silver to the Gold facts about service: lead time and punctuality per vehicle, line and day."""
+"""Silver to the Gold facts about service: lead time, distance, activity hours and punctuality, each kept by day."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetlake.functions.clock import on_utc_dates, utc_date
 from fleetlake.service.punctuality import call_delays, punctuality
+from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
-from fleetlake.tracks.duty import lead_times
+from fleetlake.sources.progress import process_changes
+from fleetlake.sources.table import Partition
+from fleetlake.tracks.duty import activity_hours, lead_times
+from fleetlake.tracks.steps import daily_distance
+
+
+class Planning(NamedTuple):
+    """What punctuality is measured against."""
+
+    timetable: DataFrame
+    bus_stops: DataFrame
 
 
 def publish_lead_times(lake: Lake, silver: DataFrame) -> DataFrame:
@@ -15,3 +33,50 @@ def publish_lead_times(lake: Lake, silver: DataFrame) -> DataFrame:
 def publish_punctuality(lake: Lake, silver: DataFrame, timetable: DataFrame, bus_stops: DataFrame) -> DataFrame:
     """Replace the ``punctuality`` table, and return it as stored."""
     return lake.punctuality.publish(punctuality(call_delays(timetable, bus_stops, silver)))
+
+
+def _refresh_vehicle_facts(lake: Lake, days: Sequence[Partition] | None) -> None:
+    silver = lake.silver.read(days)
+    facts = [
+        (lake.lead_time, lead_times(silver, deduplicated=True)),
+        (lake.daily_distance, daily_distance(silver, deduplicated=True)),
+        (lake.activity_hours, activity_hours(silver)),
+    ]
+    side_by_side(lake.spark, *(partial(table.replace_partitions, days, rows) for table, rows in facts))
+
+
+def _with_neighbours(day: str) -> list[str]:
+    """A call near midnight can be observed on the day before or after."""
+    return [str(date.fromisoformat(day) + timedelta(days=shift)) for shift in (-1, 0, 1)]
+
+
+def _punctuality_inputs(lake: Lake, planning: Planning) -> dict[Partition, str]:
+    """For each planned day, a text that changes with its calls, with the stops, and with Silver around it."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+    calls = planning.timetable.where(F.col("planned_at").isNotNull())
+    days = calls.groupBy(utc_date("planned_at").cast("string")).agg(checksum).collect()
+    stops, positions = planning.bus_stops.agg(checksum).first()[0], lake.silver.versions()
+    return {day: f"{plan} {stops} {[positions.get(near) for near in _with_neighbours(day)]}" for day, plan in days}
+
+
+def _refresh_punctuality(lake: Lake, planning: Planning, days: Sequence[Partition] | None) -> None:
+    if days is None:
+        publish_punctuality(lake, lake.silver.read(), *planning)
+        return
+    calls = planning.timetable.where(on_utc_dates("planned_at", days))
+    silver = lake.silver.read(near for day in days for near in _with_neighbours(day))
+    lake.punctuality.replace_changed(punctuality(call_delays(calls, planning.bus_stops, silver)), days)
+
+
+def facts_stage(lake: Lake, planning: Planning | None = None) -> None:
+    """Redo the facts of the days on which Silver has changed and, given ``planning``, punctuality too."""
+
+    def vehicle_facts() -> None:
+        process_changes(lake.silver.versions(), lake.facts_progress, None, partial(_refresh_vehicle_facts, lake))
+
+    def planned_facts() -> None:
+        if planning:
+            refresh = partial(_refresh_punctuality, lake, planning)
+            process_changes(_punctuality_inputs(lake, planning), lake.punctuality_progress, None, refresh)
+
+    side_by_side(lake.spark, vehicle_facts, planned_facts)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from fleetlake.config import GRID_SIZE
 from fleetlake.functions.clock import day_label, position_day
 from fleetlake.functions.geo import grid_cell
-from fleetlake.functions.speed import mean_of_total, mean_speed, speed_total, two_places
+from fleetlake.functions.speed import mean_of_total, speed_total, two_places
 from fleetlake.schemas import POSITION_COLUMNS
 from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.table import Partition, Table
+from fleetlake.sources.table import Partition
 
 log = logging.getLogger(__name__)
 
@@ -66,31 +66,42 @@ def speed_by_zone(silver: DataFrame, grid_size: float = GRID_SIZE) -> DataFrame:
     return _zones_from_totals(_zone_totals(silver, grid_size), grid_size)
 
 
+def _shifts(silver: DataFrame, time_zone: str = "UTC", line: Sequence[str] = ("id_linha", "nome_linha")) -> DataFrame:
+    """Totals per vehicle, ``line`` and day, from which both daily tables follow."""
+    return silver.groupBy("id_veiculo", *line, position_day(time_zone)).agg(
+        speed_total().alias("speed_total"),
+        F.count("velocidade").alias("speeds"),
+        F.max("velocidade").alias("top_speed"),
+        F.count("*").alias("reports"),
+    )
+
+
+def _mean_and_reports() -> list[Column]:
+    mean = mean_of_total(F.sum("speed_total"), F.sum("speeds"))
+    return [mean.alias("velocidade_media"), F.sum("reports").alias("total_registros")]
+
+
+def _line_days(shifts: DataFrame) -> DataFrame:
+    days = shifts.groupBy("id_linha", "nome_linha", "data_posicao")
+    vehicles = F.count("id_veiculo").alias("total_veiculos")
+    return days.agg(*_mean_and_reports(), vehicles).withColumn("data_posicao", day_label())
+
+
+def _vehicle_days(shifts: DataFrame, lines: Column) -> DataFrame:
+    days = shifts.groupBy("id_veiculo", "data_posicao")
+    top_speed = two_places(F.max("top_speed")).alias("velocidade_max")
+    figures = (*_mean_and_reports(), lines.alias("total_linhas"), top_speed)
+    return days.agg(*figures).withColumn("data_posicao", day_label())
+
+
 def speed_by_line_day(silver: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Mean speed, reports and distinct vehicles per line, line name and calendar day in ``time_zone``."""
-    return (
-        silver.groupBy("id_linha", "nome_linha", position_day(time_zone))
-        .agg(
-            mean_speed().alias("velocidade_media"),
-            F.count("*").alias("total_registros"),
-            F.count_distinct("id_veiculo").alias("total_veiculos"),
-        )
-        .withColumn("data_posicao", day_label())
-    )
+    return _line_days(_shifts(silver, time_zone))
 
 
 def vehicle_daily_stats(silver: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Mean and top speed, reports and distinct lines per vehicle and calendar day in ``time_zone``."""
-    return (
-        silver.groupBy("id_veiculo", position_day(time_zone))
-        .agg(
-            mean_speed().alias("velocidade_media"),
-            F.count("*").alias("total_registros"),
-            F.count_distinct("id_linha").alias("total_linhas"),
-            two_places(F.max("velocidade")).alias("velocidade_max"),
-        )
-        .withColumn("data_posicao", day_label())
-    )
+    return _vehicle_days(_shifts(silver, time_zone, ["id_linha"]), F.count("id_linha"))
 
 
 def _publish_zones(lake: Lake, grid_size: float) -> int:
@@ -111,27 +122,32 @@ def refresh_zone_table(lake: Lake, days: Sequence[Partition], grid_size: float =
     A minimum or maximum cannot be taken back when a row is corrected. The changed days are therefore
     totalled anew, and the other days contribute their stored totals, one row per zone.
     """
-    lake.zone_day_totals.replace_partitions(_zone_totals(lake.silver.read(days), grid_size, position_day()))
+    lake.zone_day_totals.replace_partitions(days, _zone_totals(lake.silver.read(days), grid_size, position_day()))
     _publish_zones(lake, grid_size)
 
 
-def _daily_tables(lake: Lake, silver: DataFrame) -> list[tuple[Table, DataFrame]]:
-    return [
-        (lake.speed_by_line_day, speed_by_line_day(silver)),
-        (lake.vehicle_daily_stats, vehicle_daily_stats(silver)),
-    ]
+def _write_daily_tables(lake: Lake, silver: DataFrame, days: Sequence[Partition] | None) -> list[int]:
+    """Fill both daily tables from one scan of ``silver``."""
+    shifts = _shifts(silver).persist()
+    try:
+        by_line, by_vehicle = _line_days(shifts), _vehicle_days(shifts, F.count_distinct("id_linha"))
+        return side_by_side(
+            lake.spark,
+            partial(lake.speed_by_line_day.replace_partitions, days, by_line),
+            partial(lake.vehicle_daily_stats.replace_partitions, days, by_vehicle),
+        )
+    finally:
+        shifts.unpersist()
 
 
 def rebuild_daily_tables(lake: Lake, silver: DataFrame) -> list[int]:
     """Replace ``speed_by_line_day`` and ``vehicle_daily_stats``; return their sizes."""
-    writes = [partial(table.overwrite, rows) for table, rows in _daily_tables(lake, silver)]
-    return side_by_side(lake.spark, *writes)
+    return _write_daily_tables(lake, silver, None)
 
 
 def refresh_daily_tables(lake: Lake, days: Sequence[Partition]) -> None:
     """Recompute these ``days`` of both daily tables from Silver, and touch no other day."""
-    writes = [partial(table.replace_partitions, rows) for table, rows in _daily_tables(lake, lake.silver.read(days))]
-    side_by_side(lake.spark, *writes)
+    _write_daily_tables(lake, lake.silver.read(days), days)
 
 
 def rebuild_gold(lake: Lake, silver: DataFrame, grid_size: float = GRID_SIZE) -> GoldReport:

@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from fleetlake import schemas
-from fleetlake.functions.clock import ingestion_date, parse_time, utc_date
+from fleetlake.functions.clock import format_time, ingestion_date, parse_time, utc_date
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.pages import FAILED, GOOD, UNREADABLE, attempts_by_offset, parse_pages, typed_records
 from fleetlake.sources.table import Table, partitions_of
@@ -35,6 +36,7 @@ class PolledRecords(NamedTuple):
 
 def _not_yet_landed(pages: DataFrame, bronze: Table) -> DataFrame:
     """Look for the pages' ids in the Bronze partitions of their own dates, and nowhere else."""
+    bronze.recover()
     if not bronze.partitions():
         return pages
     landed = bronze.read(partitions_of(pages, utc_date("fetched_at"))).where(F.col("record_index") == 0)
@@ -59,6 +61,15 @@ def land_pages(pages: DataFrame, bronze: Table) -> IngestReport:
     return report
 
 
+def land_positions(positions: DataFrame, bronze: Table) -> int:
+    """Append deliveries that came as a table and not as pages, such as an export, to Bronze."""
+    time = F.col("timestamp_posicao")
+    if positions.schema["timestamp_posicao"].dataType == TimestampType():
+        time = format_time(time)
+    origin = {"page_id": F.lit(None), "record_index": F.lit(None), "data_particao": ingestion_date()}
+    return bronze.append(positions.withColumns({**origin, "timestamp_posicao": time.cast("string")}))
+
+
 def read_polls(pages: DataFrame) -> PolledRecords:
     """Each poll's records once, from the latest good page of every offset, with their times parsed.
 

@@ -1,15 +1,17 @@
 """The scheduled job: pages to Bronze, Bronze to Silver, Silver to Gold."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.config import QualityRules, Settings
+from fleetlake.plans.facts import Planning, facts_stage
 from fleetlake.plans.gold import rebuild_gold, refresh_gold
 from fleetlake.plans.ingest import land_pages
 from fleetlake.plans.silver import rebuild_silver, update_silver
+from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.progress import process_changes
 from fleetlake.sources.table import Partition
@@ -26,11 +28,11 @@ def bronze_stage(lake: Lake) -> list[Partition]:
     def land(dates: list[Partition] | None) -> None:
         land_pages(lake.pages.read(dates), lake.bronze)
 
-    return process_changes(lake.pages, lake.bronze_progress, None, land)
+    return process_changes(lake.pages.versions(), lake.bronze_progress, None, land)
 
 
 def silver_stage(lake: Lake, rules: QualityRules, rebuild: bool = False) -> list[Partition]:
-    """Merge the Bronze dates that have new files, or all of them if the rules changed; return these dates.
+    """Merge the Bronze files that are new, or all of them if the rules changed; return their ingestion dates.
 
     Silver may hold history whose Bronze is gone, so no stored key is removed unless a ``rebuild`` is asked
     for. That replaces Silver by what Bronze yields, and is the way to apply stricter rules to the past.
@@ -43,7 +45,8 @@ def silver_stage(lake: Lake, rules: QualityRules, rebuild: bool = False) -> list
         else:
             update_silver(lake, bronze, rules, all_dates=dates is None)
 
-    return process_changes(lake.bronze, lake.silver_progress, rules, load, from_scratch=rebuild)
+    lake.silver.recover()
+    return process_changes(lake.bronze.versions(), lake.silver_progress, rules, load, from_scratch=rebuild)
 
 
 def gold_stage(lake: Lake, grid_size: float) -> list[Partition]:
@@ -55,16 +58,27 @@ def gold_stage(lake: Lake, grid_size: float) -> list[Partition]:
         else:
             refresh_gold(lake, days, grid_size)
 
-    return process_changes(lake.silver, lake.gold_progress, grid_size, aggregate)
+    return process_changes(lake.silver.versions(), lake.gold_progress, grid_size, aggregate)
+
+
+def publish_stages(lake: Lake, grid_size: float, planning: Planning | None = None) -> list[Partition]:
+    """Bring the Gold tables and the facts up to date with Silver; return the days that had changed."""
+    days, _ = side_by_side(lake.spark, partial(gold_stage, lake, grid_size), partial(facts_stage, lake, planning))
+    return days
 
 
 def run_medallion(
-    spark: SparkSession, settings: Settings, pages: DataFrame | None = None, rebuild: bool = False
+    spark: SparkSession,
+    settings: Settings,
+    pages: DataFrame | None = None,
+    rebuild: bool = False,
+    planning: Planning | None = None,
 ) -> Lake:
     """Carry ``pages``, or else those saved in the lake, through an environment's layers; return its tables.
 
     Each stage reads what the one before has stored and works out for itself what is new. A failure stops
     the later stages, the next run catches up, and the work of a run follows the new data, not the history.
+    Punctuality is kept current only if ``planning`` is given.
     """
     lake = Lake(spark, settings.storage)
     if pages is None:
@@ -72,7 +86,7 @@ def run_medallion(
     else:
         land_pages(pages, lake.bronze)
     dates = silver_stage(lake, settings.rules, rebuild)
-    days = gold_stage(lake, settings.grid_size)
+    days = publish_stages(lake, settings.grid_size, planning)
     log.info("loaded %d ingestion dates and published %d position days", len(dates), len(days))
     return lake
 

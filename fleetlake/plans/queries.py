@@ -6,16 +6,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.config import DEFAULT_RULES, QualityRules, ServiceBox, load_settings
+from fleetlake.config import DEFAULT_RULES, GRID_SIZE, QualityRules, ServiceBox, load_settings
 from fleetlake.functions.clock import ingestion_date
 from fleetlake.operators import cleaning
 from fleetlake.operators.dedup import keep_latest
-from fleetlake.plans import backfill, changes, gold, ingest, medallion, repair, silver
+from fleetlake.plans import backfill, changes, facts, gold, ingest, medallion, repair, rollback, silver
 from fleetlake.schemas import POSITION_COLUMNS
 from fleetlake.sources import pages
-from fleetlake.sources.inputs import read_bronze, read_pages, read_silver
+from fleetlake.sources.inputs import read_bronze, read_bus_stops, read_pages, read_silver, read_timetable
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.table import Partition, Table, partitions_of
+from fleetlake.sources.table import Partition, Table
 from fleetlake.sources.workspace import scratch_path
 
 log = logging.getLogger(__name__)
@@ -34,8 +34,13 @@ def _merge_bronze(lake: Lake, data_dir: str) -> list[Partition]:
     return silver.merge_into_silver(lake.silver, valid_positions(lake.spark, data_dir))
 
 
+def _stacked(label: str, **tables: DataFrame) -> DataFrame:
+    labelled = [rows.withColumn(label, F.lit(name)) for name, rows in tables.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
 def _store_rejects(table: Table, rejects: DataFrame) -> DataFrame:
-    silver.write_rejects(table, rejects.withColumn("load_id", silver.date_load_id()))
+    table.overwrite(silver.with_load_id(rejects, "export").select("*", ingestion_date()))
     return silver.stored_positions(table)
 
 
@@ -133,8 +138,9 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load half of Bronze's ingestion dates, stop, and resume from the ledger; gives the ledger."""
     lake, bronze = Lake.scratch(spark), read_bronze(spark, data_dir)
-    backfill.backfill_silver(lake, bronze, max_dates=len(partitions_of(bronze, ingestion_date())) // 2)
-    backfill.backfill_silver(lake, bronze)
+    dates = backfill.ingestion_dates(bronze)
+    backfill.backfill_silver(lake, bronze, max_dates=len(dates) // 2, present=dates)
+    backfill.backfill_silver(lake, bronze, present=dates)
     return backfill.read_ledger(lake)
 
 
@@ -157,7 +163,15 @@ def quarantine_replay(spark: SparkSession, data_dir: str, wider_rules: QualityRu
     """Build Silver, widen the rules, and admit the rejects that now pass; gives those that won their key."""
     lake = Lake.scratch(spark)
     silver.rebuild_silver(lake, read_bronze(spark, data_dir))
-    return repair.replay_rejects(lake, wider_rules)
+    return repair.replay_rejects(lake, wider_rules).winners
+
+
+def load_rollback(spark: SparkSession, data_dir: str, date: str = "2025-03-20") -> DataFrame:
+    """Build Silver and Gold, then withdraw one ingestion date; gives the keys that were restored or deleted."""
+    lake, bronze = Lake.scratch(spark), read_bronze(spark, data_dir)
+    silver.rebuild_silver(lake, bronze)
+    medallion.gold_stage(lake, GRID_SIZE)
+    return rollback.withdraw_date(lake, bronze, date)
 
 
 def zoned_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,11 +203,11 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all three Gold tables; gives them stacked, told apart by ``gold_table``."""
     lake = Lake.scratch(spark)
     gold.rebuild_gold(lake, read_silver(spark, data_dir))
-    tables = [getattr(lake, name).read().withColumn("gold_table", F.lit(name)) for name in medallion.GOLD_TABLES]
+    tables = _stacked("gold_table", **{name: getattr(lake, name).read() for name in medallion.GOLD_TABLES})
     keys = ["gold_table", "zone_lat", "zone_lon", "id_linha", "nome_linha", "id_veiculo", "data_posicao"]
     speeds = ["velocidade_media", "velocidade_max", "velocidade_min"]
     counts = ["total_registros", "total_veiculos", "total_linhas"]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(*keys, *speeds, *counts)
+    return tables.select(*keys, *speeds, *counts)
 
 
 def gold_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +226,26 @@ def gold_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.speed_by_zone.read()
 
 
+def gold_facts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history's four facts, merge Bronze, and redo the days affected; gives them stacked."""
+    lake = _lake_with_history(spark, data_dir)
+    planning = facts.Planning(read_timetable(spark, data_dir), read_bus_stops(spark, data_dir))
+    facts.facts_stage(lake, planning)
+    _merge_bronze(lake, data_dir)
+    facts.facts_stage(lake, planning)
+
+    punctuality = lake.punctuality.read().withColumn("data_posicao", F.col("service_day").cast("string"))
+    stacked = _stacked(
+        "fact_name",
+        lead_time_fact=lake.lead_time.read(),
+        punctuality_fact=punctuality.drop("service_day"),
+        vehicle_daily_distance=lake.daily_distance.read(),
+        vehicle_activity_hours=lake.activity_hours.read(),
+    )
+    first = ["fact_name", "id_veiculo", "id_linha", "data_posicao", "positions"]
+    return stacked.select(*first, *(name for name in stacked.columns if name not in first))
+
+
 def medallion_run(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
     """Run all three stages on the saved pages, twice to show that nothing doubles; gives rows per table."""
     settings = load_settings(environment, base=scratch_path(spark, "lake"))

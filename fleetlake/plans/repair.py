@@ -1,17 +1,27 @@
 """Repairs of Silver: removing duplicates that appends left, and admitting rejects under wider rules."""
 
 import logging
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.config import QualityRules
 from fleetlake.functions.clock import day_label, position_day
-from fleetlake.functions.rules import VALID, route
+from fleetlake.functions.rules import OFF_GRID, VALID, route
 from fleetlake.functions.speed import mean_speed
 from fleetlake.plans.changes import winning_arrivals
-from fleetlake.plans.silver import merge_into_silver, overwrite_silver, write_reject_tables
+from fleetlake.plans.silver import (
+    LOAD,
+    RouteCounts,
+    merge_into_silver,
+    overwrite_silver,
+    reject_tables,
+    totals_by_route,
+)
 from fleetlake.schemas import POSITION_COLUMNS, POSITION_KEY
+from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.table import Table
 from fleetlake.sources.workspace import checkpointed
@@ -74,24 +84,38 @@ def compact_silver(appended: DataFrame, repaired: Table) -> DataFrame:
     return audit_compaction(appended, repaired.read())
 
 
-def replay_rejects(lake: Lake, rules: QualityRules) -> DataFrame:
-    """Move the stored rejects that pass the wider ``rules`` into Silver; return those that won their key.
+class Replay(NamedTuple):
+    """The admitted rejects that won their key, and the routes that all stored rejects take under the new rules."""
 
-    Afterwards Silver and both reject tables are what a rebuild under ``rules`` would give, although Bronze
-    is not read. Silver is merged first, so an admitted row is never in neither place. If the rewrite of the
-    reject tables is interrupted, they must be rebuilt from Bronze, as the scheduled job does when the rules change.
+    winners: DataFrame
+    counts: RouteCounts
+
+
+def replay_rejects(lake: Lake, rules: QualityRules) -> Replay:
+    """Move the stored rejects that pass the wider ``rules`` into Silver.
+
+    Afterwards Silver, both reject tables and the load counts are what a rebuild under ``rules`` would give, although
+    Bronze is not read. A quarantined row that is now on the grid but has no speed leaves the quarantine for no table,
+    and is counted among the ``null_speed_rows``. All four tables change in one swap.
     """
-    stored = (
-        lake.quarantine.read()
-        .withColumn("came_from", F.lit("quarantine"))
-        .unionByName(lake.speed_outliers.read().withColumn("came_from", F.lit("speed_outliers")))
-    )
-    # Both results are read from tables that are rewritten below.
-    rejects = checkpointed(stored.withColumn("route", route(rules)))
-    admitted = rejects.where(F.col("route") == VALID).select(*POSITION_COLUMNS, "came_from")
+    lake.silver.recover()
+    tables = reject_tables(lake)
+    off_grid, outliers = (table.read().withColumn("old_route", F.lit(name)) for name, table in tables.items())
+    rejects = off_grid.unionByName(outliers).withColumn("route", route(rules))
+    came_from = F.when(F.col("old_route") == OFF_GRID, "quarantine").otherwise("speed_outliers")
+    admitted = rejects.where(F.col("route") == VALID).select(*POSITION_COLUMNS, came_from.alias("came_from"))
+    # The result outlives the files that it is read from.
     winners = checkpointed(winning_arrivals(lake.silver.read(), admitted).drop("stored"))
-
-    days = merge_into_silver(lake.silver, winners)
-    write_reject_tables(lake, rejects, whole_table=True)
-    log.info("replayed rejects into %d days of %s", len(days), lake.silver.path)
-    return winners
+    moves = rejects.where("route != old_route").selectExpr(*LOAD, "stack(2, route, 1, old_route, -1) AS (route, rows)")
+
+    with lake.silver.swap() as swap:
+        days, totals, *_ = side_by_side(
+            lake.spark,
+            partial(merge_into_silver, lake.silver, winners, swap),
+            rejects.withColumn("rows", F.lit(1)).agg(*totals_by_route()).first,
+            partial(lake.load_counts.append, moves.groupBy(*LOAD).agg(*totals_by_route()), swap),
+            *(partial(table.overwrite, rejects.where(F.col("route") == name), swap) for name, table in tables.items()),
+        )
+    counts = RouteCounts(**totals.asDict())
+    log.info("replayed rejects into %d days of %s: %s", len(days), lake.silver.path, counts)
+    return Replay(winners, counts)

@@ -1,40 +1,67 @@
-"""Bronze to Silver: the latest valid version of every position, with the rejects set aside.
+"""Bronze to Silver: the latest valid version of every position, with the rejects set aside and every row counted.
 
 The rules apply before deduplication. An older valid version therefore outlives a newer invalid one, and
 the reject tables keep every delivery.
+
+Rejects and counts cannot be merged by key, so they go by *loads*: the rows of one Bronze file and ingestion date.
+``load_counts`` has a row per load, stored in one swap with its rejects, and a load that it lists is skipped. So
+scheduled runs and streams can take over from each other, or be repeated, without doubling anything.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT_RULES, QualityRules
 from fleetlake.functions.clock import ingestion_date, position_day
-from fleetlake.functions.rules import OFF_GRID, SPEED_OUTLIER, VALID, route_counts
-from fleetlake.operators.cleaning import rejected_positions, routed_positions, valid_positions
+from fleetlake.functions.rules import OFF_GRID, ROUTES, SPEED_OUTLIER
+from fleetlake.operators.cleaning import routed_positions, valid_positions
 from fleetlake.operators.dedup import keep_latest
+from fleetlake.operators.joins import join_groups
 from fleetlake.schemas import POSITION_COLUMNS, POSITION_KEY
 from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.merge import merge
-from fleetlake.sources.table import Partition, Table
+from fleetlake.sources.swap import Swap, read_notes
+from fleetlake.sources.table import Partition, Table, in_partitions, partitions_of
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
+LOAD = ("load_id", "data_particao")
+ROUTE_COUNTS = tuple(f"{name}_rows" for name in ROUTES)
+
+
+@dataclass(frozen=True)
+class RouteCounts:
+    """Where some Bronze rows went."""
+
+    incomplete_rows: int = 0
+    off_grid_rows: int = 0
+    null_speed_rows: int = 0
+    speed_outlier_rows: int = 0
+    valid_rows: int = 0
+
 
 @dataclass(frozen=True)
-class SilverReport:
-    """Where the Bronze rows of a rebuild went."""
+class SilverReport(RouteCounts):
+    """Where the Bronze rows of a rebuild went, and how many rows Silver has."""
+
+    silver_rows: int = 0
 
-    incomplete_rows: int
-    off_grid_rows: int
-    null_speed_rows: int
-    speed_outlier_rows: int
-    valid_rows: int
-    silver_rows: int
+
+class SilverUpdate(NamedTuple):
+    """The position days that an update touched, and where the rows went that had not been loaded before."""
+
+    days: list[Partition]
+    counts: RouteCounts
 
 
 def stored_positions(table: Table) -> DataFrame:
@@ -42,59 +69,93 @@ def stored_positions(table: Table) -> DataFrame:
     return table.read().select(*POSITION_COLUMNS)
 
 
-def date_load_id() -> Column:
-    """The ``load_id`` of rejects that are loaded in whole ingestion dates."""
-    return F.coalesce(ingestion_date().cast("string"), F.lit("undated"))
+def with_load_id(bronze: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Add the ``load_id``: the one given, else the one that the rows have, else one that names each row's file."""
+    if load_id:
+        return bronze.withColumn("load_id", F.lit(load_id))
+    if "load_id" in bronze.columns:
+        return bronze
+    try:
+        file = bronze.metadataColumn("_metadata")
+    except AnalysisException as error:
+        if bronze.isEmpty():
+            return with_load_id(bronze, "nothing")
+        raise ValueError("rows that are not read straight from files need a load_id") from error
+    folder_and_name = F.substring_index(file["file_path"], "/", -2)
+    return bronze.withColumn("load_id", F.concat_ws(":", folder_and_name, file["file_size"]))
 
 
-def write_rejects(table: Table, rejects: DataFrame, whole_table: bool = True) -> None:
-    """Store ``rejects`` as the whole table, or as its loads of the same ``load_id``.
+def reject_tables(lake: Lake) -> dict[str, Table]:
+    """The table of each route that has one."""
+    return {OFF_GRID: lake.quarantine, SPEED_OUTLIER: lake.speed_outliers}
 
-    A reject table comes into being only once there is something to put in it.
-    """
-    if whole_table and table.folder.exists():
-        table.overwrite(rejects)
-    elif not rejects.isEmpty():
-        table.replace_partitions(rejects)
-
-
-def write_reject_tables(lake: Lake, routed: DataFrame, whole_table: bool) -> None:
-    """Fill both reject tables in one pass over rows that have a ``route`` and a ``load_id``."""
-    tables = {OFF_GRID: lake.quarantine, SPEED_OUTLIER: lake.speed_outliers}
-    rejects = routed.where(F.col("route").isin(*tables)).persist()
-    writes = [
-        partial(write_rejects, table, rejects.where(F.col("route") == name), whole_table)
-        for name, table in tables.items()
-    ]
-    try:
-        side_by_side(lake.spark, *writes)
-    finally:
-        rejects.unpersist()
+
+def withdrawn_dates(lake: Lake) -> list[Partition]:
+    """The ingestion dates that were rolled back, and that no load takes up again."""
+    return read_notes(lake.load_counts.folder).get("withdrawn", [])
 
 
-def overwrite_silver(silver: Table, positions: DataFrame) -> int:
+def without_withdrawn(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """The rows of ``bronze`` outside the ``withdrawn_dates``."""
+    dates = withdrawn_dates(lake)
+    return bronze.where(~in_partitions(ingestion_date(), dates)) if dates else bronze
+
+
+def totals_by_route() -> list[Column]:
+    """Aggregates: the sum of ``rows`` for every ``route``."""
+    by_route = (F.sum(F.when(F.col("route") == name, F.col("rows"))) for name in ROUTES)
+    return [F.coalesce(total, F.lit(0)).alias(name) for total, name in zip(by_route, ROUTE_COUNTS)]
+
+
+def overwrite_silver(silver: Table, positions: DataFrame, swap: Swap | None = None) -> int:
     """Replace Silver by the latest version of each of these valid positions; return its size."""
-    return silver.overwrite(keep_latest(positions.select(*POSITION_COLUMNS)).select("*", position_day()))
+    return silver.overwrite(keep_latest(positions.select(*POSITION_COLUMNS)).select("*", position_day()), swap)
 
 
-def merge_into_silver(silver: Table, positions: DataFrame) -> list[Partition]:
-    """Upsert valid positions, rewriting only the days that they fall on; return these days."""
-    return merge(silver, positions.select(*POSITION_COLUMNS, position_day()), POSITION_KEY, keep_latest)
+def merge_into_silver(silver: Table, positions: DataFrame, swap: Swap | None = None) -> list[Partition]:
+    """Upsert valid positions, rewriting only the files that hold their keys; return the days that they fall on."""
+    return merge(silver, positions.select(*POSITION_COLUMNS, position_day()), POSITION_KEY, keep_latest, swap)
 
 
-def rebuild_silver(lake: Lake, bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> SilverReport:
-    """Replace Silver and both reject tables by what ``bronze`` yields. The counts ride on the write."""
-    routed = routed_positions(bronze, rules)
-    rejects = rejected_positions(bronze, rules).withColumn("load_id", date_load_id())
-    routes = Observation()
-    valid = routed.observe(routes, *route_counts()).where(F.col("route") == VALID)
-    silver_rows, _ = side_by_side(
-        lake.spark,
-        partial(overwrite_silver, lake.silver, valid),
-        partial(write_reject_tables, lake, rejects, whole_table=True),
+def _load(
+    lake: Lake,
+    bronze: DataFrame,
+    rules: QualityRules,
+    into_silver: Callable[[Table, DataFrame, Swap], T],
+    write: Callable[[Table, DataFrame, Swap], int],
+) -> tuple[T, dict[str, int]]:
+    """Store valid rows, rejects and counts in one swap. One scan yields the valid rows and one all the rest."""
+    tables = reject_tables(lake)
+    reject = F.when(F.col("route").isin(*tables), F.struct(*POSITION_COLUMNS)).alias("reject")
+    # Copies of a reject travel as one row per input task, however many there are.
+    groups = routed_positions(bronze, rules, "load_id").groupBy(
+        "load_id", ingestion_date(), "route", reject, F.spark_partition_id()
     )
-    # Adaptive execution discards a stage that turns out empty, and its observed metrics with it.
-    counts = routes.get if silver_rows else routed.agg(*route_counts()).first().asDict()
+    tally = groups.agg(F.count("*").alias("rows")).persist()
+
+    def rejects(route: str) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(1), "rows"))
+        return tally.where(F.col("route") == route).select("reject.*", *LOAD, copies)
+
+    try:
+        with lake.silver.swap() as swap:
+            result, counts, *_ = side_by_side(
+                lake.spark,
+                partial(into_silver, lake.silver, valid_positions(bronze, rules), swap),
+                tally.agg(*totals_by_route()).first,
+                partial(write, lake.load_counts, tally.groupBy(*LOAD).agg(*totals_by_route()), swap),
+                *(partial(write, table, rejects(route), swap) for route, table in tables.items()),
+            )
+    finally:
+        tally.unpersist()
+    return result, counts.asDict()
+
+
+def rebuild_silver(lake: Lake, bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> SilverReport:
+    """Replace Silver, both reject tables and the load counts by what ``bronze`` yields."""
+    lake.silver.recover()
+    bronze = with_load_id(bronze, None if bronze.inputFiles() else "rebuild")
+    silver_rows, counts = _load(lake, without_withdrawn(lake, bronze), rules, overwrite_silver, Table.overwrite)
     report = SilverReport(silver_rows=silver_rows, **counts)
     log.info("rebuilt %s from %d rows: %s", lake.silver.path, sum(counts.values()), report)
     return report
@@ -106,18 +167,18 @@ def update_silver(
     rules: QualityRules = DEFAULT_RULES,
     load_id: str | None = None,
     all_dates: bool = False,
-) -> list[Partition]:
-    """Merge some Bronze rows into Silver and the reject tables; return the position days touched.
+) -> SilverUpdate:
+    """Merge the loads in ``bronze`` that are new into Silver, and add their rejects and counts.
 
-    ``bronze`` holds either whole ingestion dates or, with a ``load_id``, any batch that is always presented
-    under that id. Either way, presenting it again changes nothing. If it holds ``all_dates``, the reject
-    tables keep nothing from earlier loads.
+    ``bronze`` holds whole files or whole ingestion dates or, with a ``load_id``, any batch that is always presented
+    under that id. If it holds ``all_dates``, every load is taken, and no earlier reject or count is kept.
     """
-    rejects = rejected_positions(bronze, rules).withColumn("load_id", F.lit(load_id) if load_id else date_load_id())
-    days, _ = side_by_side(
-        lake.spark,
-        partial(merge_into_silver, lake.silver, valid_positions(bronze, rules)),
-        partial(write_reject_tables, lake, rejects, whole_table=all_dates),
-    )
-    log.info("merged into %d days of %s", len(days), lake.silver.path)
-    return days
+    lake.load_counts.recover()
+    bronze = without_withdrawn(lake, with_load_id(bronze, load_id))
+    if not all_dates and lake.load_counts.partitions():
+        known = lake.load_counts.read(partitions_of(bronze, ingestion_date())).select(*LOAD)
+        bronze = join_groups(bronze.withColumn("data_particao", ingestion_date()), known, LOAD, "left_anti")
+    days, counts = _load(lake, bronze, rules, merge_into_silver, Table.overwrite if all_dates else Table.append)
+    update = SilverUpdate(days, RouteCounts(**counts))
+    log.info("merged %d rows into %d days of %s: %s", sum(counts.values()), len(days), lake.silver.path, update.counts)
+    return update

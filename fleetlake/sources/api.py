@@ -16,7 +16,7 @@ from fleetlake import schemas
 from fleetlake.config import ApiSettings
 from fleetlake.functions.clock import utc_date
 from fleetlake.sources.pages import missing_pages
-from fleetlake.sources.table import Table
+from fleetlake.sources.table import Table, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -69,15 +69,20 @@ def fetch_pages(wanted: DataFrame, api: ApiSettings, get: HttpGet = http_get) ->
     return requests.repartition(api.connections, "page_offset").mapInPandas(fetch, schemas.API_PAGE)
 
 
-def poll(saved: Table, api: ApiSettings, poll_id: int, get: HttpGet = http_get) -> DataFrame:
+def poll(saved: Table, api: ApiSettings, poll_id: int, get: HttpGet = http_get, resume: bool = True) -> DataFrame:
     """Read all that the API offers into ``saved``, and return this poll's pages.
 
     The first page announces the total; each further pass asks for whatever is still missing. Every answer
-    is saved before the next pass, so an interrupted poll resumes where it stopped.
+    is saved before the next pass, so an interrupted poll resumes where it stopped. Earlier pages are searched for
+    once, and not at all without ``resume``, which suits a new id. The passes read only the poll's own dates.
     """
+    saved.recover()
+    is_own, before = F.col("poll_id") == poll_id, saved.versions()
+    begun_on = partitions_of(saved.read().where(is_own), "fetch_date") if resume else []
 
     def own_pages() -> DataFrame:
-        return saved.read().where(F.col("poll_id") == poll_id).select(schemas.API_PAGE.names)
+        written = [date for date, version in saved.versions().items() if before.get(date) != version]
+        return saved.read([*begun_on, *written]).where(is_own).select(schemas.API_PAGE.names)
 
     zero = F.lit(0).cast("long")
     first_page = saved.spark.range(1).select(

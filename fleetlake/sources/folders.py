@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the Hadoop file system that its path names. It need not exist."""
+    """A folder, or a small file, on the Hadoop file system that its path names. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def _at(self, path: str) -> Folder:
+        other = copy.copy(self)
+        other.path, other._location = path, self._hadoop_path(path)
+        return other
+
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return self._at(self.address().rpartition("/")[0])
 
     def address(self) -> str:
         """The path in full, with its file system, so that it means the same on every machine."""
@@ -45,6 +62,16 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Set the content of a small file."""
+        with closing(self._files.create(self._location)) as stream:
+            stream.write(text.encode())
+
     @contextmanager
     def subfolder_until_success(self) -> Iterator[Folder]:
         """Make a new subfolder for a block of work; remove it if the block succeeds, else leave it."""

@@ -7,13 +7,12 @@ from pyspark.sql.types import StructType
 
 from fleetlake import schemas
 from fleetlake.config import StorageRoots
-from fleetlake.sources.progress import PROGRESS_SCHEMA
+from fleetlake.sources.folders import Folder
 from fleetlake.sources.table import Table
 from fleetlake.sources.workspace import scratch_path
 
-# Rejects keep their repeats, so they cannot be merged by key. ``load_id`` names the unit of work that
-# produced them, an ingestion date or a micro-batch, and repeating that unit replaces them.
-_REJECT = StructType(list(schemas.POSITION)).add("load_id", "string")
+# Rejects keep their repeats, so they cannot be merged by key. ``load_id`` names the Bronze file that each came from.
+_REJECT = StructType(list(schemas.POSITION)).add("load_id", "string").add("data_particao", "date")
 _REPORT = StructType([field for field in schemas.SILVER if field.name != "data_ingestao"])
 
 
@@ -26,6 +25,10 @@ def _table(
     return property(locate)
 
 
+def _progress(layer: str, name: str) -> property:
+    return property(lambda lake: Folder(lake.spark, f"{getattr(lake.roots, layer)}/{name}"))
+
+
 class Lake:
     """The Bronze, Silver and Gold tables under a set of storage roots."""
 
@@ -46,13 +49,21 @@ class Lake:
     # Bronze: what was received. It is only ever appended to.
     pages = _table("bronze", "api_pages", schemas.SAVED_PAGE, "fetch_date")
     bronze = _table("bronze", "positions", schemas.BRONZE, "data_particao")
-    bronze_progress = _table("bronze", "progress", PROGRESS_SCHEMA)
+    bronze_progress = _progress("bronze", "progress")
 
     # Silver: one trusted row per vehicle and time, and what was kept out of it.
     silver = _table("silver", "positions", schemas.SILVER, "data_posicao", compact=True)
-    quarantine = _table("silver", "quarantine", _REJECT, "load_id", compact=True)
-    speed_outliers = _table("silver", "speed_outliers", _REJECT, "load_id", compact=True)
-    silver_progress = _table("silver", "progress", PROGRESS_SCHEMA)
+    quarantine = _table("silver", "quarantine", _REJECT, "data_particao", compact=True)
+    speed_outliers = _table("silver", "speed_outliers", _REJECT, "data_particao", compact=True)
+    load_counts = _table(
+        "silver",
+        "load_counts",
+        "load_id string, incomplete_rows bigint, off_grid_rows bigint, null_speed_rows bigint,"
+        " speed_outlier_rows bigint, valid_rows bigint, data_particao date",
+        "data_particao",
+        compact=True,
+    )
+    silver_progress = _progress("silver", "progress")
     backfill_ledger = _table(
         "silver",
         "backfill_ledger",
@@ -96,12 +107,31 @@ class Lake:
         "lead_time",
         "id_veiculo string, id_linha string, data_posicao string, first_at timestamp, last_at timestamp,"
         " lead_time_s bigint, positions bigint",
+        "data_posicao",
+        compact=True,
+    )
+    daily_distance = _table(
+        "gold",
+        "daily_distance",
+        "id_veiculo string, data_posicao string, positions bigint, distance_km double, plausible_km double",
+        "data_posicao",
+        compact=True,
+    )
+    activity_hours = _table(
+        "gold",
+        "activity_hours",
+        "id_veiculo string, data_posicao string, active_hours bigint, moving_hours bigint,"
+        " longest_streak_hours bigint",
+        "data_posicao",
+        compact=True,
     )
     punctuality = _table(
         "gold",
         "punctuality",
         "id_veiculo string, id_linha string, service_day date, planned_calls bigint, observed_calls bigint,"
         " early_calls bigint, on_time_calls bigint, late_calls bigint, mean_delay_s double",
+        "service_day",
+        compact=True,
     )
     fleet_sketches = _table(
         "gold",
@@ -110,7 +140,9 @@ class Lake:
         "data_posicao",
         compact=True,
     )
-    gold_progress = _table("gold", "progress", PROGRESS_SCHEMA)
+    gold_progress = _progress("gold", "progress")
+    facts_progress = _progress("gold", "facts_progress")
+    punctuality_progress = _progress("gold", "punctuality_progress")
 
     # Gold tables that streaming jobs keep current.
     distinct_reports = _table("gold", "distinct_reports", _REPORT, "data_posicao", compact=True)
@@ -123,10 +155,12 @@ class Lake:
         "day",
         compact=True,
     )
-    duty_sessions = _table(
+    daily_spells = _table(
         "gold",
-        "duty_sessions",
-        "id_veiculo string, started_at timestamp, ended_at timestamp, reports bigint, top_speed double",
+        "daily_spells",
+        "id_veiculo string, started_at timestamp, ended_at timestamp, reports bigint, top_speed double, day date",
+        "day",
+        compact=True,
     )
     reject_alerts = _table(
         "gold",
@@ -136,9 +170,11 @@ class Lake:
         "day",
         compact=True,
     )
-    confirmed_trips = _table("gold", "confirmed_trips", "trip_id bigint")
+    confirmed_trips = _table("gold", "confirmed_trips", "trip_id bigint, day date", "day", compact=True)
     silent_trips = _table(
         "gold",
         "silent_trips",
-        "trip_id bigint, id_linha string, id_veiculo string, planned_at timestamp, reason string",
+        "trip_id bigint, id_linha string, id_veiculo string, planned_at timestamp, reason string, day date",
+        "day",
+        compact=True,
     )

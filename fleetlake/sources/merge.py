@@ -6,49 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.arrivals import Arrivals
-from fleetlake.sources.table import SHORT_LIVED, Partition, Table
+from fleetlake.sources.swap import Swap
+from fleetlake.sources.table import Partition, Table
 
-# Readers skip names that start with an underscore.
-_BACKUPS = "_merge_backups"
-_RESTORED = "_restored"
+Resolve = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def merge(
-    table: Table, incoming: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame, Sequence[str]], DataFrame]
+    table: Table, incoming: DataFrame, keys: Sequence[str], resolve: Resolve, swap: Swap | None = None
 ) -> list[Partition]:
-    """Upsert into a table with one row per key, rewriting only the days that rows arrive for; return these.
+    """Upsert into a table, and return the days that rows arrived for.
 
-    ``resolve`` picks one row per key from stored and incoming rows together. It must not be swayed by
-    seeing a row twice; repeating a merge then changes nothing.
+    ``resolve`` gets the stored and incoming rows of each arriving key together, and gives what is to be stored.
 
-    Spark replaces a partition by deleting the old folder and then moving the new one in. The stored rows
-    at risk are therefore copied to a backup first, which is removed once the merge has succeeded. A backup
-    that an interrupted merge left behind is merged in by the next one and marked as restored.
+    Only the files that hold an arriving key are rewritten, once, so a late row costs one file and not its day,
+    and new keys cost no rewrite at all. The files are swapped in together.
     """
-    backups = table.folder / _BACKUPS
-    left_behind = [backups / name for name in backups.names() if not (backups / name / _RESTORED).exists()]
+    table.recover()
     incoming = incoming.select(table.schema.names)
-    for folder in left_behind:
-        incoming = incoming.unionByName(Table(table.spark, folder.path, table.schema).read())
-
     arrivals = Arrivals(incoming, table.partition_by, keys)
+    files = []
     if set(arrivals.days).intersection(table.partitions()):
-        with backups.subfolder_until_success() as folder:
-            backup = Table(table.spark, folder.path, table.schema)
-            backup.append(table.read(arrivals.days), **SHORT_LIVED)
-            stored = backup.read()
-            winners = resolve(incoming.unionByName(arrivals.contested(stored)), keys)
-            table.replace_partitions(winners, unchanged=arrivals.uncontested(stored))
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+        stored = table.read(arrivals.days).select(*keys, file)
+        files = [name for (name,) in arrivals.contested(stored).select("_file").distinct().collect()]
+
+    if files:
+        stored = table.read_files(files)
+        winners = resolve(incoming.unionByName(arrivals.contested(stored)), keys)
+        table.replace_files(files, winners, arrivals.uncontested(stored), swap)
     elif arrivals.days:
-        table.replace_partitions(resolve(incoming, keys))
-
-    for folder in left_behind:
-        (folder / _RESTORED).create()
+        table.append(resolve(incoming, keys), swap)
     return arrivals.days
 
 
 def append_unseen(table: Table, incoming: DataFrame, keys: Sequence[str]) -> int:
     """Append each distinct row that the table does not hold yet; ``keys`` only narrow the search."""
+    table.recover()
     incoming = incoming.select(table.schema.names)
     arrivals = Arrivals(incoming, table.partition_by, keys)
     stored = arrivals.contested(table.read(arrivals.days))

@@ -1,52 +1,44 @@
 """Remembers which partitions of its input a stage has processed, so that the next run does only the rest."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import functions as F
+from fleetlake.sources.folders import Folder
+from fleetlake.sources.swap import Swap, finish_pending, read_notes
+from fleetlake.sources.table import Partition
 
-from fleetlake.sources.table import Partition, Table, literal_rows
 
-PROGRESS_SCHEMA = "partition string, fingerprint bigint, settings string"
-
-
-def _fingerprints(table: Table) -> dict[Partition, int]:
-    """A number per partition that changes with every write, since each write names its files anew."""
-    if not table.partitions():
-        return {}
-    files = table.spark.read.format("binaryFile").load(table.path)
-    file_name = F.substring_index("path", "/", -1)
-    by_partition = files.groupBy(F.col(table.partition_by).cast("string")).agg(F.bit_xor(F.xxhash64(file_name)))
-    return dict(by_partition.collect())
+def _save(progress: Folder, settings: str | None, versions: Mapping[Partition, str]) -> None:
+    with Swap(progress.parent) as swap:
+        swap.note(progress, settings=settings, done=list(versions.items()))
 
 
 def process_changes(
-    source: Table,
-    progress: Table,
+    versions: Mapping[Partition, str],
+    progress: Folder,
     settings: object,
     stage: Callable[[list[Partition] | None], object],
     from_scratch: bool = False,
 ) -> list[Partition]:
-    """Run ``stage`` on the partitions of ``source`` written since it last succeeded, and return them.
+    """Run ``stage`` on the partitions that are new, gone or in other ``versions`` since it last succeeded; return them.
 
     ``stage`` gets None, for "all partitions", on the first run, whenever ``settings`` differ from the last
     run's, and ``from_scratch``. Progress is saved only after it succeeds, so it must be safe to repeat.
     """
-    current = _fingerprints(source)
-    saved = progress.read().collect() if progress.folder.exists() else []
-    done = {row.partition: row.fingerprint for row in saved if row.settings == repr(settings) and not from_scratch}
-    if done == current and len(done) == len(saved):
-        return []
-
-    if done and done.keys() <= current.keys():
-        changed = [name for name, fingerprint in current.items() if done.get(name) != fingerprint]
+    finish_pending(progress)
+    saved = read_notes(progress)
+    done = dict(saved.get("done", []))
+    if saved.get("settings") == repr(settings) and not from_scratch:
+        changed = [name for name in {**done, **versions} if done.get(name) != versions.get(name)]
+        if not changed:
+            return []
         stage(changed)
-    else:
-        changed = list(current)
+    elif saved or versions:
+        changed = list(versions)
         if saved:
             # An interrupted rebuild must not be mistaken for the finished work of the old settings.
-            progress.overwrite(literal_rows(source.spark, [], progress.schema))
+            _save(progress, None, {})
         stage(None)
-
-    rows = [dict(partition=name, fingerprint=value, settings=repr(settings)) for name, value in current.items()]
-    progress.overwrite(literal_rows(source.spark, rows, progress.schema))
+    else:
+        return []
+    _save(progress, repr(settings), versions)
     return changed

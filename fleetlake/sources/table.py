@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
-import secrets
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fleetlake.functions import ColumnOrName, as_column
 from fleetlake.sources.folders import Folder
+from fleetlake.sources.swap import Swap, finish_pending, read_notes
 from fleetlake.sources.workspace import scratch_path
 
 # A partition is named by its value as text, such as "2025-03-17"; None is the partition of nulls.
@@ -19,14 +22,13 @@ Partition = str | None
 
 NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# Write options for files that are read once or twice: they come out larger, but take far less time to encode.
-SHORT_LIVED = {"parquet.enable.dictionary": "false"}
-
 
 class Table:
     """A Parquet table with at most one partition column and one writer at a time.
 
-    A table that was never written reads as empty. Every write returns the number of rows written.
+    A table that was never written reads as empty. Every write returns the number of rows written, and is staged
+    and then swapped in: it may read the table that it replaces, and a failure leaves the table as it was. Writes
+    that are given the same ``swap`` take effect together.
 
     ``compact`` regroups rows by partition before they are written, splitting big partitions and merging
     small ones. It suits rows that come out of a shuffle, where every task would otherwise write a small
@@ -51,67 +53,146 @@ class Table:
     def scratch(cls, rows: DataFrame, label: str, partition_by: str | None = None) -> Table:
         """Store ``rows`` as a new table in the shared scratch folder."""
         table = cls(rows.sparkSession, scratch_path(rows.sparkSession, label), rows.schema, partition_by)
-        table.append(rows)
+        rows.write.partitionBy([partition_by] if partition_by else []).parquet(table.path)
         return table
 
-    @property
+    @cached_property
     def folder(self) -> Folder:
         """The table's root folder."""
         return Folder(self.spark, self.path)
 
     def partitions(self) -> list[Partition]:
         """The stored partitions, found by listing the root alone."""
-        prefix = f"{self.partition_by}="
-        values = [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
-        return [None if value == NULL_PARTITION_FOLDER else value for value in values]
+        return [self._partition_of(name) for name in self.folder.names() if name.startswith(f"{self.partition_by}=")]
+
+    def versions(self) -> dict[Partition, str]:
+        """For each partition, a text that changes whenever it is written.
+
+        Writes note these as they go. Only the files of partitions that another program has made are listed.
+        """
+        noted = read_notes(self.folder).get("versions", {})
+        folders = {name: self._folder_of(name) for name in self.partitions()}
+        return {
+            name: noted.get(folder) or uuid.uuid5(uuid.NAMESPACE_URL, "/".join((self.folder / folder).names())).hex
+            for name, folder in folders.items()
+        }
+
+    def _folder_of(self, partition: Partition) -> str:
+        return f"{self.partition_by}={partition or NULL_PARTITION_FOLDER}"
+
+    def _partition_of(self, folder: str) -> Partition:
+        value = folder.partition("=")[2]
+        return None if value == NULL_PARTITION_FOLDER else value
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some ``partitions``; the files of other partitions are not even listed."""
         if partitions is None:
-            paths = [self.path] if self.folder.exists() else []
-        else:
-            stored = set(partitions).intersection(self.partitions())
-            paths = sorted(f"{self.path}/{self.partition_by}={name or NULL_PARTITION_FOLDER}" for name in stored)
+            return self.read_files([""] if self.folder.exists() else [])
+        return self.read_files(map(self._folder_of, set(partitions).intersection(self.partitions())))
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The rows in these files or folders, named relative to the table."""
+        paths = sorted(f"{self.path}/{name}" for name in names)
         if not paths:
             return literal_rows(self.spark, [], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).to(self.schema)
 
-    def append(self, rows: DataFrame, **options: str) -> int:
+    def swap(self) -> Swap:
+        """A new change, which the tables beside this one can join."""
+        return Swap(self.folder.parent)
+
+    def recover(self) -> None:
+        """Finish a write that was interrupted during its swap. A writer that reads the table does this first."""
+        finish_pending(self.folder)
+
+    def append(self, rows: DataFrame, swap: Swap | None = None) -> int:
         """Add ``rows`` as new files."""
-        # Appends otherwise share one waiting folder, and would also commit what a killed one has left in it.
-        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        return self._write(rows, "append", **own_attempt, **options)
+        return self.replace_files([], rows, swap=swap)
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, swap: Swap | None = None) -> int:
         """Replace the whole table."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
+        return self._write(rows, lambda stored, _staged: stored, swap)
 
-    def replace_partitions(self, rows: DataFrame, unchanged: DataFrame | None = None) -> int:
-        """Replace the partitions in which rows fall, and leave the others as they are.
-
-        ``unchanged`` rows were read from these partitions. They are written back without being regrouped.
+    def replace_partitions(
+        self, partitions: Iterable[Partition] | None, rows: DataFrame, swap: Swap | None = None
+    ) -> int:
+        """Replace ``partitions``, even if they end up empty, and any others in which ``rows`` fall. None means all."""
+        if partitions is None:
+            return self.overwrite(rows, swap)
+        named = set(map(self._folder_of, partitions))
+        return self._write(rows, lambda stored, staged: stored & (staged | named), swap)
+
+    def replace_changed(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> list[Partition]:
+        """Make ``partitions``, by default all, hold ``rows``. Rewrite only those that differ, and return them."""
+        self.recover()
+        rows = self._conformed(rows).persist()
+        try:
+            both = rows.withColumn("_sign", F.lit(1)).unionByName(self.read(partitions).withColumn("_sign", F.lit(-1)))
+            differing = both.groupBy(self.schema.names).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+            changed = partitions_of(differing, self.partition_by)
+            if changed:
+                self.replace_partitions(changed, rows.where(in_partitions(self.partition_by, changed)))
+            return changed
+        finally:
+            rows.unpersist()
+
+    def replace_files(
+        self, files: Iterable[str], rows: DataFrame, unchanged: DataFrame | None = None, swap: Swap | None = None
+    ) -> int:
+        """Replace ``files``, named relative to the table, and leave all others as they are.
+
+        ``unchanged`` rows were read from these files. They are written back without being regrouped.
         """
-        return self._write(rows, "overwrite", unchanged, partitionOverwriteMode="dynamic")
+        return self._write(rows, lambda _stored, _staged: set(files), swap, unchanged)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
         self.overwrite(rows)
         return self.read()
 
-    def _write(self, rows: DataFrame, mode: str, unchanged: DataFrame | None = None, **options: str) -> int:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).to(self.schema)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        replaced: Callable[[set[str], set[str]], set[str]],
+        swap: Swap | None,
+        unchanged: DataFrame | None = None,
+    ) -> int:
+        """``replaced`` names what leaves the table, given the entries of its folder and of the staged one."""
         partition_by = [self.partition_by] if self.partition_by else []
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        rows = self._conformed(rows)
         if self.compact:
             rows = rows.hint("rebalance", *partition_by)
         if unchanged is not None:
             rows = rows.unionByName(unchanged)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.mode(mode).options(**options).partitionBy(partition_by).parquet(self.path)
+
+        with nullcontext(swap) if swap else self.swap() as change:
+            staging, written = change.staging(self.folder), Observation()
+            rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partition_by).parquet(staging.path)
+            stored, staged = _data_in(self.folder), _data_in(staging)
+            old = replaced(stored, staged)
+            extended = staged & stored - old
+            into_extended = {f"{folder}/{name}" for folder in extended for name in _data_in(staging / folder)}
+            change.exchange(self.folder, sorted(old), sorted(staged - extended | into_extended))
+            if partition_by and (touched := staged | {path.partition("/")[0] for path in old}):
+                versions = read_notes(self.folder).get("versions", {})
+                change.note(self.folder, versions=versions | dict.fromkeys(touched, uuid.uuid4().hex[:12]))
         return written.get["rows"]
 
 
+def _data_in(folder: Folder) -> set[str]:
+    return {name for name in folder.names() if not name.startswith(("_", "."))}
+
+
+def in_partitions(column: ColumnOrName, partitions: Sequence[Partition]) -> Column:
+    """Whether a day-like column has one of these values; never null."""
+    value = F.coalesce(as_column(column).cast("string"), F.lit(NULL_PARTITION_FOLDER))
+    return value.isin([name or NULL_PARTITION_FOLDER for name in partitions])
+
+
 def partitions_of(rows: DataFrame, column: ColumnOrName) -> list[Partition]:
     """The distinct values of a day-like column, in order, null first."""
     values = rows.select(as_column(column).alias("value")).distinct().select(F.col("value").cast("string"))

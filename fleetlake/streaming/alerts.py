@@ -1,46 +1,49 @@
 """Alerts on the live feed: lines whose reports are being rejected, and trips that do not show up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake.config import DEFAULT_RULES, QualityRules
-from fleetlake.functions.clock import seconds_between, time_slot
+from fleetlake.functions.clock import MINUTE_S, seconds_between, slot_start, time_slot, utc_date
 from fleetlake.functions.rules import VALID
 from fleetlake.operators.cleaning import routed_positions
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.workspace import checkpointed
-from fleetlake.streaming.state import accepting_lateness, upsert_windows
+from fleetlake.sources.table import partitions_of
+from fleetlake.streaming.state import fold_into
+
+# A report confirms a departure from this many seconds before it until this many after.
+_BEFORE_S, _AFTER_S = 300, 600
 
 
 def reject_alerts(
-    bronze: DataFrame,
-    lake: Lake,
-    rules: QualityRules = DEFAULT_RULES,
-    min_reports: int = 20,
-    one_in: int = 10,
-    lateness: str | None = None,
+    bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_RULES, min_reports: int = 20, one_in: int = 10
 ) -> DataStreamWriter:
-    """Keep ``reject_alerts``: ``raised`` while over one in ``one_in`` of a line's quarter hour is rejected.
+    """Keep ``reject_alerts``: each line's quarter hours, ``raised`` while over one in ``one_in`` is rejected."""
+    key = ["window_start", "id_linha"]
+
+    def combine(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        reports, rejected = F.sum("reports"), F.sum("rejected")
+        return parts.groupBy(*keys, "day").agg(
+            reports.alias("reports"),
+            rejected.alias("rejected"),
+            (rejected / reports).alias("reject_share"),
+            ((reports >= min_reports) & (rejected * one_in > reports)).alias("raised"),
+        )
 
-    Groups with too few rejects ever to have been raised are not stored.
-    """
-    reports, rejected = F.col("reports"), F.col("rejected")
-    groups = (
-        accepting_lateness(routed_positions(bronze, rules), "data_ingestao", lateness)
-        .groupBy(F.window("data_ingestao", "15 minutes"), "id_linha")
-        .agg(F.count("*").alias("reports"), F.count_if(F.col("route") != VALID).alias("rejected"))
-        .where((reports >= min_reports) & (rejected * one_in > min_reports))
-        .select(
-            F.col("window.start").alias("window_start"),
+    def reduce(batch: DataFrame) -> DataFrame:
+        single_reports = routed_positions(batch, rules).where(F.col("data_ingestao").isNotNull()).select(
+            slot_start("data_ingestao", 15 * MINUTE_S).alias("window_start"),
             "id_linha",
-            reports,
-            rejected,
-            (rejected / reports).alias("reject_share"),
-            (rejected * one_in > reports).alias("raised"),
+            utc_date("data_ingestao").alias("day"),
+            F.lit(1).alias("reports"),
+            (F.col("route") != VALID).cast("int").alias("rejected"),
         )
-    )
-    return upsert_windows(groups, lake.reject_alerts, ["id_linha"])
+        return combine(single_reports, key)
+
+    return fold_into(bronze, lake.reject_alerts, key, reduce, combine)
 
 
 def raised_alerts(lake: Lake) -> DataFrame:
@@ -55,8 +58,10 @@ def departures(timetable: DataFrame) -> DataFrame:
     return trips.select("trip_id", "call.id_linha", "call.id_veiculo", "call.planned_at")
 
 
-def confirmed_by(positions: DataFrame, trips: DataFrame, before_s: int = 300, after_s: int = 600) -> DataFrame:
-    """The ``trip_id`` of each departure around which its vehicle reported on its line.
+def confirmed_by(
+    positions: DataFrame, trips: DataFrame, before_s: int = _BEFORE_S, after_s: int = _AFTER_S
+) -> DataFrame:
+    """The departures around which their vehicle reported on their line, some of them twice.
 
     Time is cut into slots as long as that window, which then covers the end of one slot and the start of
     the next. The first and last report of each slot therefore decide, and a trip meets at most two rows
@@ -75,26 +80,35 @@ def confirmed_by(positions: DataFrame, trips: DataFrame, before_s: int = 300, af
         trips.withColumn("slot", F.explode(covered))
         .join(slots, ["id_veiculo", "id_linha", "slot"])
         .where(first_fits | last_fits)
-        .select("trip_id")
+        .select(trips.columns)
     )
 
 
 def silent_trips(silver: DataFrame, lake: Lake, timetable: DataFrame) -> DataStreamWriter:
     """Keep in ``silent_trips`` the ``departures`` that no report has confirmed, ``unassigned`` or ``silent``.
 
-    Confirmations are only ever added to ``confirmed_trips``, where a repeat is harmless. The flags are derived
-    from them at the start and after every batch, so a late report withdraws its trip's flag.
+    Flags and confirmations are stored by day of departure. A batch moves the trips that it confirms from one table
+    to the other, so a late report withdraws its trip's flag and touches no other day. At the start, the days on
+    which the timetable has changed are flagged anew.
     """
-    trips = checkpointed(departures(timetable))
-    reason = F.when(F.col("id_veiculo").isNull(), "unassigned").otherwise("silent")
-
-    def publish_flags() -> None:
-        unconfirmed = trips.join(lake.confirmed_trips.read(), "trip_id", "left_anti")
-        lake.silent_trips.overwrite(unconfirmed.withColumn("reason", reason))
+    flags, confirmations = lake.silent_trips, lake.confirmed_trips
 
     def confirm(batch: DataFrame, _batch_id: int) -> None:
-        lake.confirmed_trips.append(confirmed_by(batch, lake.silent_trips.read()))
-        publish_flags()
-
-    publish_flags()
+        second = F.unix_seconds("timestamp_posicao")
+        in_reach = F.array(*(utc_date(F.timestamp_seconds(second + shift)) for shift in (-_AFTER_S, _BEFORE_S)))
+        flags.recover()
+        waiting = flags.read(partitions_of(batch, F.explode(in_reach)))
+        confirmed = confirmed_by(batch, waiting).select("trip_id", "day").distinct().persist()
+        try:
+            if days := partitions_of(confirmed, "day"):
+                with flags.swap() as swap:
+                    confirmations.append(confirmed, swap)
+                    flags.replace_partitions(days, flags.read(days).join(confirmed, "trip_id", "left_anti"), swap)
+        finally:
+            confirmed.unpersist()
+
+    flags.recover()
+    reason = F.when(F.col("id_veiculo").isNull(), "unassigned").otherwise("silent")
+    trips = departures(timetable).withColumns({"reason": reason, "day": utc_date("planned_at")})
+    flags.replace_changed(trips.join(confirmations.read(), "trip_id", "left_anti"))
     return silver.writeStream.foreachBatch(confirm)

@@ -20,9 +20,9 @@ STREAMS = {
     "gold": ("bronze", layers.bronze_to_gold, ("rules", "grid_size")),
     "distinct-reports": ("bronze", live.drop_redeliveries, ("rules",)),
     "last-positions": ("bronze", live.last_positions, ("rules",)),
-    "sessions": ("bronze", live.duty_sessions, ("rules", "lateness")),
-    "reject-alerts": ("bronze", alerts.reject_alerts, ("rules", "lateness")),
-    "zone-windows": ("distinct_reports", live.zone_speed_windows, ("grid_size", "lateness")),
+    "sessions": ("bronze", live.duty_sessions, ("rules",)),
+    "reject-alerts": ("bronze", alerts.reject_alerts, ("rules",)),
+    "zone-windows": ("distinct_reports", live.zone_speed_windows, ("grid_size",)),
     "silent-trips": ("distinct_reports", alerts.silent_trips, ("timetable",)),
 }
 
@@ -33,14 +33,13 @@ def start_stream(
     settings: Settings,
     every: str | None = None,
     max_files: int | None = None,
-    lateness: str | None = None,
     timetable: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start one of the ``STREAMS``, or resume it from its checkpoint in the lake."""
     source_name, job, parameters = STREAMS[name]
     if "timetable" in parameters and timetable is None:
         raise ValueError(f"the {name} job needs a timetable")
-    given = {"rules": settings.rules, "grid_size": settings.grid_size, "lateness": lateness, "timetable": timetable}
+    given = {"rules": settings.rules, "grid_size": settings.grid_size, "timetable": timetable}
     source = getattr(lake, source_name)
     in_files = StructType([field for field in source.schema if field.name != source.partition_by])
     rows = arriving_files(lake.spark, source.folder.create().path, in_files, max_files)

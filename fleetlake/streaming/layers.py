@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake.config import DEFAULT_RULES, GRID_SIZE, QualityRules
-from fleetlake.plans.gold import refresh_gold
 from fleetlake.plans.ingest import land_pages
-from fleetlake.plans.silver import update_silver
+from fleetlake.plans.medallion import gold_stage
+from fleetlake.plans.silver import update_silver, with_load_id
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.pages import spread_pages
-from fleetlake.sources.table import Partition
 
 
 def pages_to_bronze(pages: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -25,17 +24,13 @@ def pages_to_bronze(pages: DataFrame, lake: Lake) -> DataStreamWriter:
     return pages.writeStream.foreachBatch(land)
 
 
-def _load_batch(lake: Lake, batch: DataFrame, batch_id: int, rules: QualityRules) -> list[Partition]:
-    return update_silver(lake, batch, rules, load_id=f"batch-{batch_id}")
-
-
 def bronze_to_silver(bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_RULES) -> DataStreamWriter:
-    """Upsert each batch's valid rows into Silver and add its rejects to their tables."""
+    """Upsert each batch's valid rows into Silver, and store its rejects and counts. Files loaded before are skipped."""
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        _load_batch(lake, batch, batch_id, rules)
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        update_silver(lake, batch, rules)
 
-    return bronze.writeStream.foreachBatch(load)
+    return with_load_id(bronze).writeStream.foreachBatch(load)
 
 
 def bronze_to_gold(
@@ -43,8 +38,8 @@ def bronze_to_gold(
 ) -> DataStreamWriter:
     """Like ``bronze_to_silver``, then redo the Gold days that the batch touched, so replaced rows vanish."""
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        if days := _load_batch(lake, batch, batch_id, rules):
-            refresh_gold(lake, days, grid_size)
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        update_silver(lake, batch, rules)
+        gold_stage(lake, grid_size)
 
-    return bronze.writeStream.foreachBatch(load)
+    return with_load_id(bronze).writeStream.foreachBatch(load)

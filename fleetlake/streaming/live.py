@@ -1,21 +1,24 @@
 """Live views of the fleet."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake.config import DEFAULT_RULES, GRID_SIZE, QualityRules
-from fleetlake.functions.clock import position_day
+from fleetlake.functions.clock import DAY_S, position_day, seconds_between, time_slot, utc_date
 from fleetlake.functions.geo import grid_cell
 from fleetlake.operators.cleaning import valid_positions
 from fleetlake.schemas import POSITION_KEY, POSITION_VALUES
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.merge import append_unseen
-from fleetlake.streaming.state import accepting_lateness, publish_whole, upsert_windows
+from fleetlake.streaming.state import fold_into, publish_whole
 from fleetlake.zones import CELL
 
-# Without this, Spark sends every row of a vehicle to one task before it merges any into sessions.
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# A silence of more than this many seconds ends a duty session.
+SESSION_GAP_S = 600
 
 
 def drop_redeliveries(bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_RULES) -> DataStreamWriter:
@@ -32,26 +35,27 @@ def drop_redeliveries(bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAU
 
 
 def zone_speed_windows(
-    silver: DataFrame,
-    lake: Lake,
-    length: str = "15 minutes",
-    slide: str = "5 minutes",
-    grid_size: float = GRID_SIZE,
-    lateness: str | None = None,
+    silver: DataFrame, lake: Lake, length: str = "15 minutes", slide: str = "5 minutes", grid_size: float = GRID_SIZE
 ) -> DataStreamWriter:
     """Keep the speed of each zone over sliding windows in ``zone_speed_windows``."""
-    windows = (
-        accepting_lateness(silver, "timestamp_posicao", lateness)
-        .groupBy(F.window("timestamp_posicao", length, slide), *grid_cell(grid_size))
-        .agg(
-            F.count("*").alias("reports"),
-            F.avg("velocidade").alias("mean_speed"),
-            F.min("velocidade").alias("min_speed"),
-            F.max("velocidade").alias("max_speed"),
+    key = ["window_start", *CELL]
+
+    def combine(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return parts.groupBy(*keys, "window_end", "day").agg(
+            F.sum("reports").alias("reports"),
+            (F.sum(F.col("mean_speed") * F.col("reports")) / F.sum("reports")).alias("mean_speed"),
+            F.min("min_speed").alias("min_speed"),
+            F.max("max_speed").alias("max_speed"),
         )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
-    return upsert_windows(windows.drop("window"), lake.zone_speed_windows, CELL)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        speeds = (F.col("velocidade").alias(f"{figure}_speed") for figure in ("mean", "min", "max"))
+        single_reports = batch.select(F.window("timestamp_posicao", length, slide), *grid_cell(grid_size), *speeds)
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        day = utc_date("window.start")
+        return combine(single_reports.withColumns({**bounds, "day": day, "reports": F.lit(1)}), key)
+
+    return fold_into(silver, lake.zone_speed_windows, key, reduce, combine)
 
 
 def last_positions(bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_RULES) -> DataStreamWriter:
@@ -69,31 +73,50 @@ def last_positions(bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_
     return publish_whole(fleet, lake.last_positions)
 
 
+def _spell_figures() -> list[Column]:
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("reports").alias("reports"),
+        F.max("top_speed").alias("top_speed"),
+    ]
+
+
+def _join_spells(spells: DataFrame, keys: Sequence[str], max_gap_s: int) -> DataFrame:
+    """Join those spells of the same ``keys`` that overlap or are at most ``max_gap_s`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("opens", F.when(seconds_between(reached, "started_at") <= max_gap_s, 0).otherwise(1))
+        .withColumn("number", F.sum("opens").over(in_order))
+        .groupBy(*keys, "number")
+        .agg(*_spell_figures())
+        .drop("number")
+    )
+
+
 def duty_sessions(
-    bronze: DataFrame,
-    lake: Lake,
-    rules: QualityRules = DEFAULT_RULES,
-    max_gap: str = "10 minutes",
-    lateness: str | None = None,
+    bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_RULES, max_gap_s: int = SESSION_GAP_S
 ) -> DataStreamWriter:
-    """Keep in ``duty_sessions`` each vehicle's spells of reporting, which end with a silence above ``max_gap``.
+    """Keep in ``daily_spells`` each vehicle's spells of reporting within a day; ``stored_sessions`` reads them.
 
-    Without ``lateness``, any late report can still join two sessions, so all of them are kept as state and
-    published after every batch, open ones included. With it, a session is appended once it is final.
+    A late report can join two spells at any time, and then changes its own vehicle and day only. Reports are first
+    totalled per slot of ``max_gap_s``, so even the busiest id brings few rows to its task.
     """
-    bronze.sparkSession.conf.set(_MERGE_SESSIONS_EARLY, True)
-    time = F.col("timestamp_posicao")
-    sessions = (
-        accepting_lateness(valid_positions(bronze, rules), "timestamp_posicao", lateness)
-        .groupBy("id_veiculo", F.session_window(time, max_gap))
-        .agg(
-            F.min(time).alias("started_at"),
-            F.max(time).alias("ended_at"),
-            F.count("*").alias("reports"),
-            F.max("velocidade").alias("top_speed"),
-        )
-        .drop("session_window")
-    )
-    if lateness:
-        return sessions.writeStream.format("parquet").option("path", lake.duty_sessions.path)
-    return publish_whole(sessions, lake.duty_sessions)
+    key = ["id_veiculo", "day"]
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        time = F.col("timestamp_posicao")
+        figures = {"started_at": time, "ended_at": time, "reports": F.lit(1), "top_speed": F.col("velocidade")}
+        single_reports = valid_positions(batch, rules).withColumns({**figures, "day": utc_date(time)})
+        return single_reports.groupBy(*key, time_slot(time, max_gap_s)).agg(*_spell_figures())
+
+    return fold_into(bronze, lake.daily_spells, key, reduce, partial(_join_spells, max_gap_s=max_gap_s))
+
+
+def stored_sessions(lake: Lake, max_gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """The duty sessions so far, open ones included: the daily spells, of which those near midnight are joined."""
+    spells = lake.daily_spells.read().drop("day")
+    near_midnight = time_slot("started_at", DAY_S, -max_gap_s) != time_slot("ended_at", DAY_S, max_gap_s)
+    joined = _join_spells(spells.where(near_midnight), ["id_veiculo"], max_gap_s)
+    return spells.where(~near_midnight).unionByName(joined)

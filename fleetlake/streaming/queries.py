@@ -4,13 +4,19 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake import schemas
+from fleetlake.config import Settings
+from fleetlake.plans.audit import audit_loads
+from fleetlake.plans.ingest import land_positions
+from fleetlake.plans.medallion import silver_stage
 from fleetlake.plans.silver import stored_positions
 from fleetlake.sources.inputs import bronze_path, pages_path, read_bronze, read_timetable, silver_path
 from fleetlake.sources.lake import Lake
 from fleetlake.streaming import alerts, layers, live
+from fleetlake.streaming.deployment import start_stream
 from fleetlake.streaming.runner import replay
 
 
@@ -39,6 +45,18 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_positions(_after_bronze(spark, data_dir, layers.bronze_to_silver).silver)
 
 
+def incremental_load_audit(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Every Bronze row accounted for, after scheduled runs have loaded part of it and a stream has taken over."""
+    lake, bronze = Lake.scratch(spark), read_bronze(spark, data_dir)
+    settings, delivery = Settings(lake.roots), F.pmod(F.hash("data_ingestao"), F.lit(runs + 1))
+    for run in range(runs):
+        land_positions(bronze.where(delivery == run), lake.bronze)
+        silver_stage(lake, settings.rules)
+    land_positions(bronze.where(delivery == runs), lake.bronze)
+    start_stream("silver", lake, settings).awaitTermination()
+    return audit_loads(lake)
+
+
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily vehicle statistics, kept live from a stream of Bronze files."""
     return _after_bronze(spark, data_dir, layers.bronze_to_gold).vehicle_daily_stats.read()
@@ -61,7 +79,7 @@ def stream_vehicle_last_position(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's duty sessions, joined where late reports bridge them."""
-    return _after_bronze(spark, data_dir, live.duty_sessions).duty_sessions.read()
+    return live.stored_sessions(_after_bronze(spark, data_dir, live.duty_sessions))
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +90,4 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned trips whose vehicle did not report on the line around departure."""
     job = partial(alerts.silent_trips, timetable=read_timetable(spark, data_dir))
-    return _after_silver(spark, data_dir, job).silent_trips.read()
+    return _after_silver(spark, data_dir, job).silent_trips.read().drop("day")

@@ -1,7 +1,9 @@
 """Starting streaming jobs on arriving files, and replaying a stored table through them."""
 
-import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator, Sequence
+from os.path import commonprefix
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +12,26 @@ from pyspark.sql.types import StructType
 
 from fleetlake.sources.folders import Folder
 from fleetlake.sources.inputs import read_declared
-from fleetlake.sources.table import SHORT_LIVED
 from fleetlake.sources.workspace import scratch_path
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
-# Small enough for a batch that is cut from one big file to be read by many tasks.
-_ROWS_PER_FILE = 100_000
+# For the pieces of a table that is cut up: small enough to be read by many tasks, and quick to encode.
+_PIECE_OPTIONS = {"maxRecordsPerFile": "100000", "parquet.enable.dictionary": "false"}
 
 
-def arriving_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under ``path``, up to ``max_files`` per batch."""
+def arriving_files(
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None, names: str = "*"
+) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere under ``path``, up to ``max_files`` per batch.
+
+    ``names`` is a glob pattern for the files to take.
+    """
     # By default, Spark ignores a file that is a week older than the newest, such as one restored from a backup.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(path, pathGlobFilter=names)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -34,39 +40,42 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, target: Folder) -> list[str]:
-    """Write the rows into one subfolder of ``target`` per span of ``arrival`` times; give their names in order."""
+def _names_before(names: Sequence[str], end: int) -> str:
+    """A glob pattern for the first ``end`` of some sorted names. Its length does not grow with their number."""
+    if end == len(names):
+        return "*"
+    beginnings = {name[: len(commonprefix([name, names[end]])) + 1] for name in names[:end]}
+    return "{" + ",".join(re.sub(r"\W", r"\\\g<0>", beginning) + "*" for beginning in sorted(beginnings)) + "}"
+
+
+def _delivered_pieces(rows: DataFrame, arrival: str, batches: int, work: Folder) -> Iterator[tuple[str, str]]:
+    """Cut the rows into spans of ``arrival`` times, and put one after another into a folder, which is yielded."""
     second = F.coalesce(F.unix_seconds(F.col(arrival).cast("timestamp")), F.lit(0))
     shares = [index / batches for index in range(1, batches)]
     cuts = rows.select(second.alias("second")).distinct().approxQuantile("second", shares, 0.01)
     batch = sum(((second > cut).cast("int") for cut in cuts), F.lit(0))
-    writer = rows.withColumn("batch", batch).write.options(maxRecordsPerFile=_ROWS_PER_FILE, **SHORT_LIVED)
-    writer.partitionBy("batch").parquet(target.path)
-    names = [f"batch={number}" for number in range(batches)]
-    return [name for name in names if (target / name).exists()]
+    waiting, inbox = work / "waiting", (work / "inbox").create()
+    rows.withColumn("batch", batch).write.options(**_PIECE_OPTIONS).partitionBy("batch").parquet(waiting.path)
+    for name in waiting.names():
+        if name.startswith("batch="):
+            (waiting / name).move_to(inbox / name)
+            yield inbox.path, "*"
 
 
 def replay(
     spark: SparkSession, path: str, schema: StructType, arrival: str, job: StreamingJob, batches: int = 3
 ) -> None:
-    """Feed a stored table to a job in about so many ``batches``.
+    """Feed a stored table to a job in so many ``batches``. The job stops after each, and resumes from its checkpoint.
 
-    A table of many files is streamed where it lies, oldest files first. A file cannot be split between batches,
-    so a table of too few is cut up by ``arrival`` time. Its pieces are delivered one by one, and the job is resumed
-    from its checkpoint for each, as a scheduled run would be.
+    The files are streamed where they lie, and each run is shown some more of them. A file cannot be split between
+    batches, so only a table with fewer files than batches is first cut up, by ``arrival`` time.
     """
     rows = read_declared(spark, path, schema)
     work = Folder(spark, scratch_path(spark, "stream"))
-
-    def catch_up(source: str, max_files: int | None = None) -> None:
-        start(job(arriving_files(spark, source, schema, max_files)), f"{work.path}/checkpoint").awaitTermination()
-
-    files = len(rows.inputFiles())
-    if files >= batches:
-        catch_up(path, math.ceil(files / batches))
-        return
-
-    waiting, inbox = work / "waiting", (work / "inbox").create()
-    for name in _cut_by_arrival(rows, arrival, batches, waiting):
-        (waiting / name).move_to(inbox / name)
-        catch_up(inbox.path)
+    names = sorted({unquote(file.rpartition("/")[2]) for file in rows.inputFiles()})
+    if len(names) >= batches:
+        deliveries = ((path, _names_before(names, len(names) * (done + 1) // batches)) for done in range(batches))
+    else:
+        deliveries = _delivered_pieces(rows, arrival, batches, work)
+    for source, shown in deliveries:
+        start(job(arriving_files(spark, source, schema, names=shown)), f"{work.path}/checkpoint").awaitTermination()

@@ -1,28 +1,21 @@
-"""What the stateful jobs share: a bound on their state, and sinks for results that keep changing."""
+"""Sinks for results that keep changing.
 
-from collections.abc import Sequence
-from functools import partial
+No row is ever too late, so a state store of windows or sessions could never forget one. Their tables hold all that
+such a store would, by day. Each batch is reduced by itself and folded into the stored rows that it touches.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetlake.functions.clock import utc_date
-from fleetlake.operators.dedup import keep_greatest
-from fleetlake.sources.merge import merge
+from fleetlake.sources.merge import Resolve, merge
+from fleetlake.sources.swap import read_notes
 from fleetlake.sources.table import Table
 
 
-def accepting_lateness(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    """Without ``lateness`` no row is too late and state is kept for good.
-
-    With one, such as ``"7 days"``, state and rows older than that are dropped. It counts from the greatest
-    ``time`` seen, so it must also cover clocks that run ahead.
-    """
-    return stream.withWatermark(time, lateness) if lateness else stream
-
-
 def publish_whole(groups: DataFrame, table: Table) -> DataStreamWriter:
-    """Replace ``table`` by all groups of an aggregation after each batch."""
+    """Replace ``table`` by all groups of an aggregation after each batch. Their number must not grow with time."""
 
     def publish(rows: DataFrame, _batch_id: int) -> None:
         table.overwrite(rows)
@@ -30,19 +23,27 @@ def publish_whole(groups: DataFrame, table: Table) -> DataStreamWriter:
     return groups.writeStream.outputMode("complete").foreachBatch(publish)
 
 
-def upsert_windows(windows: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
-    """Store each changed group of a windowed aggregation, rewriting only the days of these windows.
+def fold_into(
+    stream: DataFrame, table: Table, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], combine: Resolve
+) -> DataStreamWriter:
+    """``reduce`` each batch to rows of ``table``, and ``combine`` them with the stored rows of the same ``keys``.
 
-    A group's ``reports`` only ever grows, so the row with the most is the current one.
+    The batch's number is stored in the same swap as its rows, so a batch that Spark repeats is not counted twice.
     """
-    current = partial(keep_greatest, order=["reports"])
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # The merge reads its input repeatedly, and each read would run the stateful stage again.
-        changed = changed.withColumn("day", utc_date("window_start")).persist()
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        table.recover()
+        last_batch = read_notes(table.folder).get("last_batch", -1)
+        if batch_id < last_batch:
+            raise RuntimeError(f"{table.path} is ahead of the checkpoint; to start over, start with an empty table too")
+        if batch_id == last_batch:
+            return
+        reduced = reduce(batch).persist()
         try:
-            merge(table, changed, ["window_start", *keys], current)
+            with table.swap() as swap:
+                merge(table, reduced, keys, combine, swap)
+                swap.note(table.folder, last_batch=batch_id)
         finally:
-            changed.unpersist()
+            reduced.unpersist()
 
-    return windows.writeStream.outputMode("update").foreachBatch(upsert)
+    return stream.writeStream.foreachBatch(fold)

@@ -27,12 +27,15 @@ def activity_hours(silver: DataFrame) -> DataFrame:
     )
 
 
-def lead_times(silver: DataFrame) -> DataFrame:
-    """Per vehicle, line and day, the time from its first position on the line to its last."""
+def lead_times(silver: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Per vehicle, line and day, the time from its first position on the line to its last.
+
+    Rows that are known to be ``deduplicated``, as a lake's Silver is, are not shuffled.
+    """
+    positions = silver if deduplicated else latest_positions(silver, "id_linha")
     first, last = F.min("timestamp_posicao"), F.max("timestamp_posicao")
     return (
-        latest_positions(silver, "id_linha")
-        .groupBy("id_veiculo", "id_linha", position_day())
+        positions.groupBy("id_veiculo", "id_linha", position_day())
         .agg(
             first.alias("first_at"),
             last.alias("last_at"),

@@ -67,12 +67,19 @@ def with_daily_step(positions: DataFrame) -> DataFrame:
     )
 
 
-def daily_distance(silver: DataFrame, max_speed: float = DEFAULT_RULES.max_speed) -> DataFrame:
-    """Kilometres per vehicle and day: over all steps, and over those that a bus could have driven."""
+def daily_distance(
+    silver: DataFrame, max_speed: float = DEFAULT_RULES.max_speed, deduplicated: bool = False
+) -> DataFrame:
+    """Kilometres per vehicle and day: over all steps, and over those that a bus could have driven.
+
+    Rows that are known to be ``deduplicated``, as a lake's Silver is, are shuffled once instead of twice.
+    """
+    spot = ["latitude", "longitude"]
+    positions = silver.select(*POSITION_KEY, *spot) if deduplicated else latest_positions(silver, *spot)
     metres, seconds = F.col("step_m"), F.col("step_s")
     plausible = (seconds <= MAX_STEP_S) & (speed_kmh(metres, seconds) <= max_speed)
     return (
-        with_daily_step(latest_positions(silver, "latitude", "longitude"))
+        with_daily_step(positions)
         .groupBy("id_veiculo", "data_posicao")
         .agg(
             F.count("*").alias("positions"),

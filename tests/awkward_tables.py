@@ -142,6 +142,9 @@ def awkward_tables(seed=0):
         row | chance.choice(FAULTS) if chance.random() < 0.2 else row
         for row in _with_repeats(chance, arrivals + corrections + history[::13])
     ]
+    # One day's deliveries that replace some positions and bring others that no other day has.
+    bad_day = {"data_ingestao": datetime(2025, 3, 20, tzinfo=UTC), "velocidade": 50.0}
+    bronze += [row | bad_day for row in arrivals[:30:3] + history[1:40:9]]
     bus_stops = [{"stop_id": number, "stop_name": "Stop", **spot(number * STOP_SPACING_M)} for number in range(STOPS)]
     bus_stops += [bus_stops[3] | {"stop_id": STOPS}, {"stop_id": STOPS + 1, "latitude": -19.9}]
     served = {"L1": [*range(STOPS + 3), 0], "L2": [3, STOPS, 9], "l2": [2], "no buses": [1, 2]}

@@ -66,6 +66,16 @@ def test_load_widen_the_rules_publish_facts_and_report(spark, lake, in_staging,
     assert values_of(spark.read.parquet(f"{tmp_path}/counts"), "bronze_rows", "silver_rows") == [(3, 2)]
 
 
+def test_a_rollback_empties_the_layers_and_the_audit(lake, in_staging, data, capsys):
+    in_staging("run", "--pages", f"{data}/api_pages.parquet", "--planning", data)
+    in_staging("audit")
+    assert "2025-03-17" in capsys.readouterr().out and lake.punctuality.read().count() == 1
+    in_staging("rollback", "2025-03-17")
+    assert [
+        getattr(lake, name).read().count() for name in ("bronze", "silver", "load_counts", "lead_time")
+    ] == [3, 0, 0, 0]
+
+
 def test_a_backfill_resumes(lake, in_staging, data):
     for vehicles in (["bus-1"], ["bus-1", "bus-2"]):
         in_staging("backfill", f"{data}/bronze_positions.parquet", "--max-dates", "1")

@@ -4,14 +4,16 @@ import pytest
 
 from fleetlake.config import QualityRules, Settings
 from fleetlake.functions.clock import utc_date
-from fleetlake.plans import gold, medallion, silver
+from fleetlake.plans import facts, gold, medallion, silver
 from fleetlake.plans.medallion import GOLD_TABLES, POSITION_TABLES, run_medallion, table_counts
+from fleetlake.schemas import BUS_STOP, TIMETABLE
 from fleetlake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
 from tests.compare import assert_same_rows
-from tests.samples import at, body, data_files, page, pages_of, position, record, silver_of, spot, values_of
+from tests.samples import at, body, data_files, frame, page, pages_of, position, record, silver_of, spot, values_of
 
-ALL_TABLES = (*POSITION_TABLES, *GOLD_TABLES)
+FACTS = ("lead_time", "daily_distance", "activity_hours", "punctuality")
+ALL_TABLES = (*POSITION_TABLES, *GOLD_TABLES, *FACTS)
 
 
 @pytest.fixture
@@ -35,7 +37,7 @@ def files_of(lake, tables=ALL_TABLES):
 
 def assert_same_tables(lake, other, tables=ALL_TABLES):
     for name in tables:
-        assert_same_rows(getattr(lake, name).read(), getattr(other, name).read())
+        assert_same_rows(*(getattr(one, name).read().drop("load_id") for one in (lake, other)))
 
 
 def test_gold_accounts_for_silver_and_a_second_run_writes_nothing(spark, pages, unbroken):
@@ -103,6 +105,34 @@ def test_a_refresh_takes_back_corrected_rows_and_touches_no_other_day(spark, lak
         assert files & before[name] == {file for file in before[name] if "2025-03-17" in file}
 
 
+def test_the_scheduled_run_refreshes_the_facts_of_affected_days_only(spark, lake, settings):
+    midnight = 14 * 3600
+    call = {"call_seq": 1, "id_linha": "L1", "id_veiculo": "bus-1", "stop_id": 1}
+    calls = [call | {"call_id": day, "trip_id": day, "planned_at": at(midnight - 60, day)} for day in range(3)]
+    planning = facts.Planning(frame(spark, calls, TIMETABLE), frame(spark, [{"stop_id": 1, **spot()}], BUS_STOP))
+    run_medallion(
+        spark,
+        settings,
+        pages_of(spark, [page(1, body([record(time=at(days=day)) for day in range(3)]))]),
+        planning=planning,
+    )
+    before = files_of(lake, FACTS)
+
+    # Just after midnight, this report belongs to the 18th but shows how late the call of the 17th was.
+    late = pages_of(spark, [page(2, body([record(time=at(midnight + 400))]))])
+    run_medallion(spark, settings, late, planning=planning)
+    after = files_of(lake, FACTS)
+    for name in FACTS:
+        affected = "2025-03-17" if name == "punctuality" else "2025-03-18"
+        assert after[name] & before[name] == {file for file in before[name] if affected not in file}
+    assert values_of(lake.punctuality.read(), "mean_delay_s") == [None, None, 460.0]
+    assert values_of(lake.lead_time.read(), "lead_time_s") == [0, 0, 10 * 3600 - 400]
+    assert values_of(lake.activity_hours.read(), "active_hours") == [1, 1, 2]
+
+    run_medallion(spark, settings, late, planning=planning)
+    assert files_of(lake, FACTS) == after
+
+
 def test_a_rebuild_leaves_no_stale_rows_even_if_the_session_overwrites_dynamically(spark, lake, setting):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     gold.rebuild_gold(lake, silver_of(spark, [position(time=at(days=1), **spot(3000))]))

@@ -1,16 +1,19 @@
-import shutil
-from pathlib import Path
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.config import QualityRules, ServiceBox
 from fleetlake.operators import arrivals
 from fleetlake.operators.cleaning import valid_positions
 from fleetlake.operators.dedup import keep_latest
-from fleetlake.plans import backfill, changes, repair, silver
-from fleetlake.plans.silver import SilverReport, stored_positions
+from fleetlake.plans import backfill, changes, medallion, repair, rollback, silver
+from fleetlake.plans.audit import audit_loads
+from fleetlake.plans.ingest import land_positions
+from fleetlake.plans.silver import RouteCounts, SilverReport, stored_positions
+from fleetlake.sources.folders import Folder
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.table import Table
 from tests.awkward_tables import awkward_tables
 from tests.compare import assert_same_rows
 from tests.samples import NAN, at, bronze_of, data_files, position, rows_of, silver_of, values_of
@@ -23,6 +26,21 @@ class Interrupted(Exception):
     """Stands for the application being killed."""
 
 
+@contextmanager
+def killed_at_rename(number):
+    """Expects the block to die instead of making its rename of that number. The first, number 0, commits a change."""
+    renames, move_to = count(), Folder.move_to
+
+    def move_or_die(folder, target):
+        if next(renames) == number:
+            raise Interrupted
+        move_to(folder, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Folder, "move_to", move_or_die)
+        yield
+
+
 @pytest.fixture(scope="module")
 def bronze(spark):
     return bronze_of(spark, awkward_tables()["bronze_positions"])
@@ -80,23 +98,91 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, lake):
     assert values_of(lake.silver.read(), "velocidade") == [20.0] * 3
 
 
-def test_a_merge_that_dies_while_replacing_a_day_loses_no_row(spark, lake, monkeypatch):
-    silver.overwrite_silver(lake.silver, silver_of(spark, [position("stored")]))
+def test_a_small_batch_rewrites_only_the_files_that_hold_its_keys(spark, lake):
+    files = []
+    for hour in range(3):
+        silver.merge_into_silver(lake.silver, silver_of(spark, [position(bus, at(3600 * hour)) for bus in "ab"]))
+        files += data_files(lake.silver).difference(files)
+    assert data_files(lake.silver) == set(files) and len(files) == 3
 
-    def die_between_delete_and_rename(table, *_rows, **_options):
-        shutil.rmtree(Path(table.path) / "data_posicao=2025-03-17")
-        raise Interrupted
+    silver.merge_into_silver(lake.silver, silver_of(spark, [position("a", at(3600), at(1), velocidade=1.0)]))
+    assert data_files(lake.silver).intersection(files) == {files[0], files[2]}
+    assert values_of(lake.silver.read(), "velocidade") == [1.0] + [20.0] * 5
 
-    with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(Table, "replace_partitions", die_between_delete_and_rename)
-        silver.merge_into_silver(lake.silver, silver_of(spark, [position("interrupted")]))
 
-    days = silver.merge_into_silver(lake.silver, silver_of(spark, [position("next", at(days=1))]))
-    assert days == ["2025-03-17", "2025-03-18"]
-    assert values_of(lake.silver.read(), "id_veiculo") == ["next", "stored"]
+@pytest.mark.parametrize("rename", range(4))
+def test_a_merge_that_dies_at_any_step_loses_no_row_and_is_all_or_nothing(spark, lake, rename):
+    silver.overwrite_silver(lake.silver, silver_of(spark, [position("stored"), position("untouched")]))
+    with killed_at_rename(rename):
+        silver.merge_into_silver(lake.silver, silver_of(spark, [position("stored"), position("interrupted")]))
+
+    silver.merge_into_silver(lake.silver, silver_of(spark, [position("next", at(days=1))]))
+    assert values_of(
+        lake.silver.read(), "id_veiculo"
+    ) == ["interrupted"] * (rename > 0) + ["next", "stored", "untouched"]
     assert silver.merge_into_silver(lake.silver, silver_of(spark, [])) == []
 
 
+def test_a_rebuild_that_fails_or_is_killed_leaves_a_whole_table(spark, lake):
+    old, new = (silver_of(spark, [position(name), position(name, at(days=1))]) for name in ("old", "new"))
+    silver.overwrite_silver(lake.silver, old)
+    with pytest.raises(Exception, match="disk full"):
+        silver.overwrite_silver(lake.silver, new.where(F.raise_error(F.lit("disk full")).isNull()))
+    assert values_of(lake.silver.read(), "id_veiculo") == ["old", "old"]
+
+    with killed_at_rename(4):
+        silver.overwrite_silver(lake.silver, new)
+    silver.merge_into_silver(lake.silver, silver_of(spark, []))
+    assert values_of(lake.silver.read(), "id_veiculo") == ["new", "new"]
+
+
+def test_an_update_counts_every_row_once(spark, lake):
+    rows = [
+        position(),
+        position(),
+        position(None),
+        position(latitude=0.0),
+        position(velocidade=None),
+        position(velocidade=NAN),
+    ]
+    assert silver.update_silver(lake, bronze_of(spark, rows), load_id="a") == (
+        ["2025-03-17"], RouteCounts(1, 1, 1, 1, 2)
+    )
+    assert silver.update_silver(lake, bronze_of(spark, rows), load_id="a") == ([], RouteCounts())
+    assert list(audit_loads(lake).first())[1:] == [6, 1, 1, 1, 1, 2, 1, 1, 1, 1]
+    with pytest.raises(ValueError, match="need a load_id"):
+        silver.update_silver(lake, bronze_of(spark, rows))
+
+
+def test_a_withdrawn_date_leaves_the_tables_as_if_it_had_never_come(spark, lake):
+    bad = {"ingested": at(days=1), "velocidade": 90.0}
+    good = [
+        position(), position("elsewhen", at(days=-1)), position(latitude=0.0), position("later", ingested=at(days=2))
+    ]
+    withdrawn = [
+        position(**bad), position("later", **bad), position("new", at(days=1), **bad), position(latitude=0.0, **bad)
+    ]
+    land_positions(silver_of(spark, good + withdrawn), lake.bronze)
+    medallion.silver_stage(lake, QualityRules())
+    medallion.gold_stage(lake, 0.01)
+    before = data_files(lake.bronze) | {name for name in data_files(lake.silver) if "2025-03-16" in name}
+
+    changes = rollback.withdraw_date(lake, lake.bronze.read(), "2025-03-18")
+    assert values_of(changes, "id_veiculo", "change_type", "velocidade") == [
+        ("bus-1", "restored", 20.0), ("new", "deleted", None)
+    ]
+    assert rollback.withdraw_date(lake, lake.bronze.read(), "2025-03-18").isEmpty()
+    land_positions(silver_of(spark, withdrawn), lake.bronze)
+    medallion.silver_stage(lake, QualityRules())
+    assert before <= data_files(lake.bronze) | data_files(lake.silver)
+
+    never = Lake.scratch(spark)
+    silver.rebuild_silver(never, bronze_of(spark, good))
+    medallion.gold_stage(never, 0.01)
+    assert_same_tables(snapshot(lake), snapshot(never))
+    assert_same_tables(*([getattr(one, name).read() for name in medallion.GOLD_TABLES] for one in (lake, never)))
+
+
 def test_a_backfill_that_is_stopped_or_killed_ends_like_an_unbroken_one(lake, bronze, monkeypatch):
     unbroken = Lake.scratch(lake.spark)
     dates = backfill.backfill_silver(unbroken, bronze, dates_per_step=100)
@@ -122,14 +208,26 @@ def test_a_backfill_that_is_stopped_or_killed_ends_like_an_unbroken_one(lake, br
 
 def test_replaying_rejects_equals_a_rebuild_under_the_wider_rules(lake, bronze):
     silver.rebuild_silver(lake, bronze)
-    admitted = repair.replay_rejects(lake, WIDER)
+    admitted = repair.replay_rejects(lake, WIDER).winners
     assert set(values_of(admitted, "came_from")) == {"quarantine", "speed_outliers"}
     rebuilt = Lake.scratch(lake.spark)
     silver.rebuild_silver(rebuilt, bronze, WIDER)
     assert_same_tables(snapshot(lake), snapshot(rebuilt))
 
-    assert repair.replay_rejects(lake, WIDER).isEmpty()
+    assert repair.replay_rejects(lake, WIDER).winners.isEmpty()
     assert_same_tables(snapshot(lake), snapshot(rebuilt))
+    assert_same_rows(audit_loads(lake), audit_loads(rebuilt))
+
+
+@pytest.mark.parametrize("rename", [0, 2])
+def test_a_killed_replay_recovers_and_rejects_that_go_nowhere_are_counted(spark, lake, rename):
+    rows = [position(f"bus-{speed}", latitude=-20.07, velocidade=speed) for speed in (20.0, None, 130.0)]
+    silver.rebuild_silver(lake, bronze_of(spark, [*rows, position(latitude=0.0)]))
+    with killed_at_rename(rename):
+        repair.replay_rejects(lake, WIDER)
+    counts = repair.replay_rejects(lake, WIDER).counts
+    assert counts == (RouteCounts(0, 1, 0, 1, 0) if rename else RouteCounts(0, 1, 1, 1, 1))
+    assert list(audit_loads(lake).first())[1:] == [4, 0, 1, 1, 1, 1, 1, 1, 1, 0]
 
 
 def test_compacting_twice_removes_nothing_more(spark, lake):

@@ -13,9 +13,11 @@ from fleetlake import sql
 from fleetlake.catalog import all_queries
 from fleetlake.config import Settings
 from fleetlake.functions.clock import ingestion_date
+from fleetlake.plans.audit import audit_loads
+from fleetlake.plans.medallion import run_medallion
 from fleetlake.schemas import TIMETABLE
 from fleetlake.session import side_by_side
-from fleetlake.streaming import alerts, runner
+from fleetlake.streaming import alerts, live, runner
 from fleetlake.streaming.deployment import start_stream
 from tests.awkward_tables import SCHEMAS, awkward_tables, write_tables
 from tests.compare import assert_same_rows, run_sql
@@ -29,13 +31,7 @@ def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-def run_all(spark, data_dir):
-    results = side_by_side(spark, *(partial(query, spark, data_dir) for query in STREAM_QUERIES.values()))
-    return dict(zip(STREAM_QUERIES, results))
-
-
-@pytest.fixture(scope="module")
-def after_crashes(spark, data_dir):
+def run_all_with_crashes(spark, data_dir):
     """Results of jobs that always died after writing a batch and before noting it in their checkpoint."""
     start, crashed = runner.start, set()
 
@@ -49,9 +45,14 @@ def after_crashes(spark, data_dir):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(runner, "start", start_without_last_commit)
-        results = run_all(spark, data_dir)
-    assert len(crashed) == len(STREAM_QUERIES)
-    return results
+        results = side_by_side(spark, *(partial(query, spark, data_dir) for query in STREAM_QUERIES.values()))
+    assert len(crashed) == len(STREAM_QUERIES), "every job should have been stopped and resumed"
+    return dict(zip(STREAM_QUERIES, results))
+
+
+@pytest.fixture(scope="module")
+def from_one_file(spark, data_dir):
+    return run_all_with_crashes(spark, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -63,11 +64,11 @@ def in_random_order(spark, tmp_path_factory):
         (folder / f"{name}.parquet").mkdir()
         for part in range(5):
             pq.write_table(arrow_table(rows[part::5], SCHEMAS[name]), folder / f"{name}.parquet" / f"{part}.parquet")
-    return run_all(spark, str(folder))
+    return run_all_with_crashes(spark, str(folder))
 
 
 @pytest.mark.parametrize("name", STREAM_QUERIES)
-@pytest.mark.parametrize("delivery", ["after_crashes", "in_random_order"])
+@pytest.mark.parametrize("delivery", ["from_one_file", "in_random_order"])
 def test_delivery_does_not_change_the_result(request, data_dir, delivery, name):
     expected = run_sql(sql.statement(STREAM_QUERIES[name]), data_dir)
     assert_same_rows(request.getfixturevalue(delivery)[name], expected)
@@ -83,16 +84,49 @@ def deliver(lake, rows, *jobs, **options):
 
 def test_a_late_report_joins_two_sessions(lake):
     deliver(lake, [position(time=at(second)) for second in (0, 1200, 1801)], "sessions")
-    assert values_of(lake.duty_sessions.read(), "reports") == [1, 1, 1]
+    assert values_of(live.stored_sessions(lake), "reports") == [1, 1, 1]
     deliver(lake, [position(time=at(600))], "sessions")
-    assert values_of(lake.duty_sessions.read(), "started_at", "ended_at") == [(at(), at(1200)), (at(1801), at(1801))]
-
-
-def test_with_a_lateness_a_session_is_stored_once_it_is_final(lake):
-    deliver(lake, [position(), position(time=at(60))], "sessions", lateness="1 hour")
-    assert lake.duty_sessions.read().isEmpty()
-    deliver(lake, [position(time=at(days=1))], "sessions", lateness="1 hour")
-    assert values_of(lake.duty_sessions.read(), "started_at", "reports") == [(at(), 2)]
+    assert values_of(live.stored_sessions(lake), "started_at", "ended_at") == [(at(), at(1200)), (at(1801), at(1801))]
+
+
+def test_a_late_report_joins_two_sessions_across_midnight(lake):
+    midnight = 14 * 3600
+    deliver(lake, [position(time=at(midnight + second)) for second in (-600, 600)], "sessions")
+    assert live.stored_sessions(lake).count() == 2
+    deliver(lake, [position(time=at(midnight), ingested=at(days=400))], "sessions")
+    assert values_of(live.stored_sessions(lake), "started_at", "reports") == [(at(midnight - 600), 3)]
+
+
+@pytest.mark.parametrize(
+    "jobs, table",
+    [
+        (["sessions"], "daily_spells"),
+        (["reject-alerts"], "reject_alerts"),
+        (["distinct-reports", "zone-windows"], "zone_speed_windows"),
+        (["distinct-reports", "silent-trips"], "silent_trips"),
+    ],
+)
+def test_a_late_batch_of_one_day_leaves_other_days_alone_and_no_state_behind(spark, lake, jobs, table):
+    call = {"call_seq": 1, "id_linha": "L1", "stop_id": 1, "id_veiculo": "late"}
+    trips = [call | {"call_id": day, "trip_id": day, "planned_at": at(days=day)} for day in (0, 900)]
+    timetable = frame(spark, trips, TIMETABLE)
+    deliver(lake, [position(time=at(days=day), ingested=at(days=day)) for day in (0, 900)], *jobs, timetable=timetable)
+    before = data_files(getattr(lake, table))
+
+    deliver(lake, [position(time=at(30)), position("late")], *jobs, timetable=timetable)
+    assert data_files(getattr(lake, table)) & before == {name for name in before if "2025-03-17" not in name} != set()
+    assert not list(Path(lake.roots.bronze).glob("checkpoints/*/state/*"))
+
+
+def test_a_stream_and_scheduled_runs_take_over_from_each_other_without_doubling_anything(spark, lake):
+    rows = [position(), position(latitude=0.0), position(velocidade=101.0)]
+    deliver(lake, rows)
+    run_medallion(spark, Settings(lake.roots))
+    deliver(lake, rows, "silver")
+    deliver(lake, rows)
+    run_medallion(spark, Settings(lake.roots))
+    figures = ("bronze_rows", "off_grid_rows", "stored_quarantine", "stored_outliers", "stored_silver")
+    assert values_of(audit_loads(lake), *figures) == [(9, 3, 3, 3, 1)]
 
 
 def test_later_rows_undo_an_alert(lake):
