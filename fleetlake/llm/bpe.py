@@ -14,7 +14,7 @@ from fleetlake.llm.frames import batch_udf
 from fleetlake.llm.piece_cache import PieceCache, cut_into_pieces, kept_by_worker
 from fleetlake.llm.token_automaton import TokenAutomaton
 
-# Tokenizer files spell a byte as the Latin-1 character with its code, if that is visible, and number the others from 256.
+# Tokenizer files spell a byte as its Latin-1 character, if that is visible, and number the others from 256.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _TO_LATIN_1 = {256 + number: byte for number, byte in enumerate(_INVISIBLE_BYTES)}
 
@@ -91,8 +91,8 @@ def encode(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     return docs.withColumn("token_ids", batch_udf(docs.sparkSession, encoder, "array<int>")("text"))
 
 
-def decode(rows: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
-    """Add ``decoded``: the text that ``token_ids`` spell, special tokens included.
+def decode(rows: DataFrame, tokenizer: ByteLevelBpe, into: str = "decoded") -> DataFrame:
+    """Add the text that ``token_ids`` spell, special tokens included.
 
     A null list gives the empty text. Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
@@ -104,7 +104,7 @@ def decode(rows: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
         texts = binary_array(data, label_bounds[bounds]).to_numpy(zero_copy_only=False)
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    return rows.withColumn("decoded", batch_udf(rows.sparkSession, spell, "string")("token_ids"))
+    return rows.withColumn(into, batch_udf(rows.sparkSession, spell, "string")("token_ids"))
 
 
 def ids_as_bytes(spark: SparkSession, ids: Column | str) -> Column:

@@ -44,7 +44,7 @@ class _WindowSet:
 
 
 class _BenchmarkPart:
-    """Some items, ready to be searched for. Each window length has its own tables, so short items cost no long jumps."""
+    """Some items, ready to be searched for. Each window length has its own tables, so short items shorten no jump."""
 
     def __init__(self, items: Sequence[Row], window_words: int) -> None:
         self._item_ids = pa.array([item.item_id for item in items], pa.string())

@@ -73,7 +73,9 @@ class PageFeatures:
         set_aside = trees.inherited(is_aside & ~holds_body) > 0
         in_same_article = trees.inherited(self._has_tag("article") & holds_body) > 0
         body_twins = self._body_twins(forest, body, holds_body)
-        is_stock = [0 < len(text) < _PHRASE_CHARS and bool(_STOCK_PHRASES.search(text.lower())) for text in forest.texts]
+        is_stock = [
+            0 < len(text) < _PHRASE_CHARS and bool(_STOCK_PHRASES.search(text.lower())) for text in forest.texts
+        ]
 
         shape = np.where(self.is_text, 0, np.where(holds_body, 1, 2))
         kinds = [

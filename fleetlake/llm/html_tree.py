@@ -39,7 +39,8 @@ _ENDED_BY = {
 }
 
 _MARKUP = re.compile(
-    r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?""",
+    r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+    r"""|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?""",
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
@@ -47,7 +48,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 # Python refuses to read very long numbers, and none of over seven digits is a character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{8})0*+([0-9]{0,8})[0-9]*+")
-_UNWANTED_INLINE = re.compile(r"(?<![\w-])(?:ads?|advert\w*|sr-only|screen-reader-text|visually-?hidden|skip-link)(?![\w-])")
+_UNWANTED_INLINE = re.compile(
+    r"(?<![\w-])(?:ads?|advert\w*|sr-only|screen-reader-text|visually-?hidden|skip-link)(?![\w-])"
+)
 
 
 def _read_attributes(source: str) -> tuple[str, bool]:
@@ -90,7 +93,7 @@ class Forest:
     def add_page(self, html: str) -> None:
         """Append the tree of one page."""
         self.roots.append(self.add_node(-1, ROOT))
-        _PageReader(self).read(html.removeprefix("﻿"))
+        _PageReader(self).read(html.removeprefix("\ufeff"))
 
 
 class _PageReader:

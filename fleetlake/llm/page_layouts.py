@@ -1,7 +1,7 @@
 """A starter set of labelled pages, to train the extraction model until a crawl has labelled pages of its own.
 
 The pages are made up: filler text in the layouts that sites commonly use, marked up with semantic tags, with telling
-class names, or with neither. The model sees structure, lengths and a few stock phrases, so filler serves as well as prose.
+class names, or with neither. The model sees structure, lengths and a few stock phrases, so filler will do.
 """
 
 import random

@@ -42,7 +42,9 @@ def is_card(value: Column) -> Column:
     def luhn(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
-    return let(_digits(value), lambda digits: F.length(digits).between(13, 19) & (_weighted_sum(digits, luhn) % 10 == 0))
+    return let(
+        _digits(value), lambda digits: F.length(digits).between(13, 19) & (_weighted_sum(digits, luhn) % 10 == 0)
+    )
 
 
 def is_iban(value: Column) -> Column:
@@ -144,7 +146,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """
 
     def one_by_one(some: Column, start: Column) -> Column:
-        return F.aggregate(some, F.array(start), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+        return F.aggregate(
+            some, F.array(start), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x))
+        )
 
     def chunks_of(array: Column) -> Column:
         width = F.sqrt(F.size(array)).cast("int") + 1
@@ -187,7 +191,9 @@ def _spans_of(text: Column, recognizer: Recognizer) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), spans)
 
 
-def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> Column:
+def personal_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> Column:
     """Structs of ``kind``, ``start``, ``end`` and ``score``, in the order of the recognizers and then by start.
 
     Places count code points from 0, and the end is exclusive. Spans of different kinds may overlap.
@@ -204,7 +210,7 @@ def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans become the first one's kind."""
+    """``text`` with each span replaced by its kind, as in ``[EMAIL]``. Of overlapping spans, the first names all."""
 
     def between(wide: Column, start: Column, end: Column) -> Column:
         # The decoder drops one byte order mark at the beginning, which must not be one of the text's own.
@@ -240,5 +246,5 @@ def find_personal_data(
 def mask_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Mask the personal data in ``text``. All rows and other columns stay, and texts without any, or null, are unchanged."""
+    """Mask the personal data in ``text``. All rows and other columns stay; null and clean texts are unchanged."""
     return docs.withColumn("text", masked(F.col("text"), personal_spans(or_empty("text"), recognizers, min_score)))

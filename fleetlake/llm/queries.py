@@ -45,7 +45,7 @@ def packed_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document. A third is held out; the rest gives the toxic examples, the unlabelled text and the prior."""
+    """Score every document. A third is held out; the rest gives toxic examples, unlabelled text and the prior."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     docs = inputs.read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     labels = inputs.read_labels(spark, data_dir).where(~held_out)

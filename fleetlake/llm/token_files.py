@@ -142,7 +142,7 @@ def write_token_files(
     sequence_length: int = 2048,
     file_tokens: int = 2**26,
 ) -> DataFrame:
-    """Encode every whole ``text``, write the ids into ``folder`` in ascending ``doc_id`` order, and return the manifest.
+    """Encode every whole ``text``, write the ids into ``folder`` by ascending ``doc_id``, and return the manifest.
 
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all written, in the
     order of their texts. Other columns are ignored. An empty table gives an empty manifest. A file is closed after
@@ -205,7 +205,9 @@ def _documents(path: str, start: int, as_bytes: bool) -> Iterator[pa.RecordBatch
 
     def rows(bounds: np.ndarray) -> pa.RecordBatch:
         token_ids = packed_ids(ids, bounds) if as_bytes else list_array(ids, bounds)
-        return pa.record_batch({"doc_id": doc_ids[: len(token_ids)], "start": start + bounds[:-1], "token_ids": token_ids})
+        return pa.record_batch(
+            {"doc_id": doc_ids[: len(token_ids)], "start": start + bounds[:-1], "token_ids": token_ids}
+        )
 
     for batch in _batches(path):
         new_ids, attended, is_start = (column.flatten() for column in batch.columns[:3])

@@ -89,7 +89,8 @@ def _sample(docs: DataFrame, size: int, toxic: bool) -> DataFrame:
 def _enriched_features(sample: DataFrame, positives: int, unlabelled: int, limit: int) -> pd.Index:
     """The features whose share among toxic texts most clearly exceeds that among unlabelled ones."""
     features = batch_udf(sample.sparkSession, _all_features, "array<long>")
-    occurrences = sample.select("toxic", features("text").alias("all")).select("toxic", F.explode("all").alias("feature"))
+    by_text = sample.select("toxic", features("text").alias("features"))
+    occurrences = by_text.select("toxic", F.explode("features").alias("feature"))
     counts = occurrences.groupBy("feature").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
     toxic_share = positives / (positives + unlabelled)
     variance = F.col("texts") * toxic_share * (1 - toxic_share)

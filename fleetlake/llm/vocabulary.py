@@ -15,7 +15,9 @@ from fleetlake.llm.words import Words
 
 # An unknown word is represented by its shape: which of these kinds of characters it has.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", ",;:", string.punctuation)
-_KIND_OF_BYTE = bytes(next((1 << bit for bit, kind in enumerate(_KINDS) if chr(byte) in kind), 0) for byte in range(256))
+_KIND_OF_BYTE = bytes(
+    next((1 << bit for bit, kind in enumerate(_KINDS) if chr(byte) in kind), 0) for byte in range(256)
+)
 
 # Id 0 stands before a text's first word. The shapes follow, and then the words by falling frequency.
 FIRST_WORD = 1 + 2 ** len(_KINDS)
