@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import bpe, inputs
 from fleetlake.llm.decontamination import drop_contaminated
-from fleetlake.llm.frames import interim_tables, stored
+from fleetlake.llm.frames import interim_tables, or_empty, stored, unused_name
 from fleetlake.llm.jaccard_join import drop_near_duplicates
 from fleetlake.llm.pii import mask_personal_data
 from fleetlake.llm.quality import drop_low_quality
@@ -40,9 +40,11 @@ def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, their number ``n_tokens``, and ``round_trip``: whether they decode to the text again."""
     tokenizer = bpe.ByteLevelBpe.from_file(inputs.tokenizer_path(BYTE_TOKENIZER))
-    both_ways = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return both_ways.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop("decoded")
+    decoded = unused_name()
+    both_ways = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, into=decoded)
+    round_trip = F.col(decoded) == or_empty("text")
+    n_tokens = F.size("token_ids").cast("long")
+    return both_ways.withColumns({"n_tokens": n_tokens, "round_trip": round_trip}).drop(decoded)
 
 
 STAGES = [
