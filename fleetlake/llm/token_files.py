@@ -114,6 +114,7 @@ class _SequenceWriter:
     def _write(self, sequences: int) -> None:
         if not sequences:
             return
+        self.n_sequences += sequences
         size = sequences * self._length
         ids = np.pad(self._ids[:size], (0, max(0, size - len(self._ids))))
         attended, is_start = np.zeros((2, size), bool)

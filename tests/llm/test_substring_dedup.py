@@ -21,7 +21,7 @@ def test_result_equals_brute_force_however_the_work_is_divided(spark, division):
 def test_thirteen_shared_words_go_and_twelve_stay(spark):
     docs = [
         (1, numbered("w", 13)),
-        (2, f"a {numbered('w', 12)} b"),
+        (2, f"x {numbered('w', 12)} y"),
         (3, f"a  {numbered('w', 13)}\nb"),
         (4, numbered("W", 13)),
     ]
