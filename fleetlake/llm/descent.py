@@ -9,7 +9,10 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Step sizes by Kingma and Ba, "Adam: a method for stochastic optimization", 2015."""
+    """Step sizes by Kingma and Ba, "Adam: a method for stochastic optimization", 2015.
+
+    Both averages are short. Gradients here cover the whole sample and shrink fast, and a long memory would stall.
+    """
 
     def __init__(self, rate: float, damping: float = 1e-8) -> None:
         self._rate, self._damping = rate, damping
@@ -19,6 +22,6 @@ class Adam:
         """What to subtract from the parameters."""
         self._steps += 1
         self._mean = 0.9 * self._mean + 0.1 * gradient
-        self._square = 0.999 * self._square + 0.001 * gradient**2
-        scale = np.sqrt(self._square / (1 - 0.999**self._steps)) + self._damping
+        self._square = 0.9 * self._square + 0.1 * gradient**2
+        scale = np.sqrt(self._square / (1 - 0.9**self._steps)) + self._damping
         return self._rate * self._mean / (1 - 0.9**self._steps) / scale

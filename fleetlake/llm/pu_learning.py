@@ -14,9 +14,11 @@ import numpy as np
 
 from fleetlake.llm.descent import Adam, sigmoid
 
-_STEPS = 400
+_STEPS = 300
+# Hiding features at random makes each learn to count, also where others that come with it would do.
+_DROPOUT = 0.3
 # How hard weights are pulled back to zero, and the bias to the prior, in units of one misjudged positive.
-_WEIGHT_PULL, _BIAS_PULL = 0.05, 3.0
+_WEIGHT_PULL, _BIAS_PULL = 0.1, 3.0
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,11 @@ class Examples:
         """The log odds of each example. The last weight is the bias."""
         return np.bincount(self.rows, weights[self.columns], self.count) + weights[-1]
 
+    def thinned(self, chance: np.random.Generator) -> "Examples":
+        """The same examples, each without a random part of its features."""
+        kept = chance.random(len(self.rows)) >= _DROPOUT
+        return Examples(self.rows[kept], self.columns[kept], self.count)
+
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean probability of being positive, and its gradient.
 
@@ -50,10 +57,10 @@ def fit_non_negative_pu(positives: Examples, unlabelled: Examples, features: int
     """
     start = np.append(np.zeros(features), np.log(prior / (1 - prior)))
     stiffness = np.append(np.full(features, _WEIGHT_PULL), _BIAS_PULL) * prior / positives.count
-    weights, optimizer = start.copy(), Adam(rate=0.05)
+    weights, optimizer, chance = start.copy(), Adam(rate=0.05), np.random.default_rng(0)
     for _ in range(_STEPS):
-        on_positives, positive_slope = positives.mean_score(weights)
-        on_unlabelled, unlabelled_slope = unlabelled.mean_score(weights)
+        on_positives, positive_slope = positives.thinned(chance).mean_score(weights)
+        on_unlabelled, unlabelled_slope = unlabelled.thinned(chance).mean_score(weights)
         negative_slope = unlabelled_slope - prior * positive_slope
         overfitted = on_unlabelled < prior * on_positives
         gradient = -negative_slope if overfitted else negative_slope - prior * positive_slope
