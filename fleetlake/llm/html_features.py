@@ -8,6 +8,9 @@ from fleetlake.llm.arrays import bounds_of
 from fleetlake.llm.html_tree import BLOCK_TAGS, ROOT, TEXT, Forest
 from fleetlake.llm.tree_model import Trees
 
+# One kind of feature: each node's value, and the number of possible values.
+_Kind = tuple[np.ndarray, int]
+
 _TAG_NUMBERS = {tag: number for number, tag in enumerate([ROOT, TEXT, *BLOCK_TAGS])}
 
 # Words in the names of elements, by what they suggest. The first group that matches counts.
@@ -22,7 +25,7 @@ _NAME_GROUPS = (
     "article|content|entry|post|story|main|body|text|prose|title|headline",
 )
 _NAME_PATTERNS = [re.compile(rf"(?<![a-z])(?:{words})(?![a-z])") for words in _NAME_GROUPS]
-_ASIDE_GROUPS, _CONTENT_GROUP = (1, 2, 3), 5
+_ASIDE_GROUPS, _EDGE_GROUP, _CONTENT_GROUP = (1, 2, 3), 4, 5
 # Names such as "has-sidebar" describe the layout around an element, not the element.
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|is|tag|category)[-_]\S+")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -42,60 +45,78 @@ def _name_group(names: str) -> int:
 
 
 class PageFeatures:
-    """The trees of a ``Forest``, with ``features[kind, node]`` numbered from 0 to ``count`` - 1."""
+    """The trees of a ``Forest``, with ``features[kind, node]`` numbered from 0 to ``count`` - 1.
+
+    Many features relate a node to its page's *body*, a first guess at the element that holds the article's paragraphs.
+    """
 
     def __init__(self, forest: Forest) -> None:
         parents = np.array(forest.parents, np.int64)
-        self.trees = trees = Trees(parents, np.array(forest.depths, np.int64))
+        self.trees = Trees(parents, np.array(forest.depths, np.int64))
         self.roots = np.array(forest.roots, np.int64)
         self.page = np.cumsum(parents < 0) - 1
+        self._forest = forest
         self._nodes = np.arange(len(parents))
         self._parent = np.where(parents < 0, self._nodes, parents)
         self._tags = np.array([_TAG_NUMBERS[tag] for tag in forest.tags], np.int64)
+        groups = {names: _name_group(names) for names in set(forest.names)}
+        self._group = np.array([groups[names] for names in forest.names], np.int64)
+        self._own_links = np.array(forest.link_chars)
+        self._own_prose = np.array(list(map(len, forest.texts))) - self._own_links
         self.is_text = self._has_tag(TEXT)
 
-        groups = {names: _name_group(names) for names in set(forest.names)}
-        group = np.array([groups[names] for names in forest.names], np.int64)
-        own_chars, own_links = np.array(list(map(len, forest.texts))), np.array(forest.link_chars)
-        is_aside = self._has_tag(*_ASIDE_TAGS) | np.isin(group, _ASIDE_GROUPS)
-        own = np.column_stack([own_chars, own_links, forest.controls, self._has_tag("h1"), self.is_text])
-        chars, links, controls, titles, blocks = trees.gathered(own).T
-        prose = chars - links
-        is_main = self._has_tag("article", "main")
-        asides, mains, named_content = trees.inherited(np.column_stack([is_aside, is_main, group == _CONTENT_GROUP])).T
-
-        promise = 0.03**asides * np.where(mains > 0, 30, 1) * np.where(named_content > 0, 3, 1)
-        body = self._likely_body(own_chars - own_links, promise)
-        holds_body = trees.gathered(self._nodes == body) > 0
-        in_body = trees.inherited(self._nodes == body) > 0
-        relation = np.select([self._nodes == body, holds_body, in_body, self._nodes < body], [0, 1, 2, 3], 4)
+        self._marks = np.column_stack([self._has_tag("article", "main"), self._group == _CONTENT_GROUP])
+        is_aside = self._named_asides()
+        self._body = self._likely_body(is_aside)
+        self._holds_body = self.trees.gathered(self._nodes == self._body) > 0
         # What is said about the wrappers around the body says nothing against the body.
-        set_aside = trees.inherited(is_aside & ~holds_body) > 0
-        in_same_article = trees.inherited(self._has_tag("article") & holds_body) > 0
-        body_twins = self._body_twins(forest, body, holds_body)
-        is_stock = [
-            0 < len(text) < _PHRASE_CHARS and bool(_STOCK_PHRASES.search(text.lower())) for text in forest.texts
-        ]
+        self._is_aside = is_aside & ~self._holds_body
+        self._set_aside = self.trees.inherited(self._is_aside) > 0
+        self._role = np.select([self.is_text, self._holds_body], [0, 1], 2)
 
-        shape = np.where(self.is_text, 0, np.where(holds_body, 1, 2))
-        kinds = [
-            (self._tags + len(_TAG_NUMBERS) * holds_body, 2 * len(_TAG_NUMBERS)),
-            (np.where(holds_body, 0, group), len(_NAME_GROUPS) + 1),
-            (relation + 5 * self.is_text, 10),
-            (relation + 5 * (titles > 0) + 10 * in_same_article, 20),
-            (is_aside * ~holds_body + 2 * set_aside, 4),
-            (body_twins, 2),
-            (np.digitize(prose / np.maximum(blocks, 1), [1, 25, 80, 200]) + 5 * shape, 15),
-            (np.digitize(links / np.maximum(chars, 1), [0.01, 0.35, 0.7]) + 4 * shape, 12),
-            (np.digitize(prose / np.maximum(prose[body], 1), [0.1, 0.5, 1, 1.15, 2]) + 6 * shape, 18),
-            ((controls > 0) + 2 * shape, 6),
-            (np.array(is_stock, bool) + 2 * in_body, 4),
-            (self._title_role(body, set_aside) + 3 * holds_body, 6),
-        ]
+        kinds = [*self._markup_kinds(), *self._place_kinds(), *self._text_kinds()]
         firsts = bounds_of(np.array([size for _, size in kinds]))
         self.features = np.stack([first + values for first, (values, _) in zip(firsts, kinds)])
         self.count = int(firsts[-1])
 
+    def _markup_kinds(self) -> list[_Kind]:
+        return [
+            (self._tags + len(_TAG_NUMBERS) * self._holds_body, 2 * len(_TAG_NUMBERS)),
+            (np.where(self._holds_body, 0, self._group), len(_NAME_GROUPS) + 1),
+            (self._is_aside + 2 * self._set_aside, 4),
+        ]
+
+    def _place_kinds(self) -> list[_Kind]:
+        is_body = self._nodes == self._body
+        in_story = (self.trees.inherited(is_body | self._body_twins()) > 0) & ~self._set_aside
+        places = [self._set_aside, is_body, self._holds_body, in_story, self._nodes < self._body]
+        relation = np.select(places, range(5), 5)
+        titled = self.trees.gathered(self._has_tag("h1") & ~self._set_aside) > 0
+        # 0 if nothing around the body is marked as content, 1 within the nearest such mark, and 2 outside it.
+        by_tag, by_name = (
+            np.where(marks[self._body] == 0, 0, 1 + (marks < marks[self._body]))
+            for marks in self.trees.inherited(self._marks & self._holds_body[:, None]).T
+        )
+        return [
+            (relation + 6 * self.is_text, 12),
+            (relation + 6 * titled, 12),
+            (by_tag + 3 * by_name + 9 * titled, 18),
+            (self._title_role() + 3 * self._holds_body, 6),
+        ]
+
+    def _text_kinds(self) -> list[_Kind]:
+        """Lengths, links and controls below a node, leaving out what is set aside anyway."""
+        own = np.column_stack([self._own_prose, self._own_links, self._forest.controls, self.is_text])
+        prose, links, controls, blocks = self.trees.gathered(own * ~self._set_aside[:, None]).T
+        is_stock = [len(text) < _PHRASE_CHARS and _STOCK_PHRASES.search(text.lower()) for text in self._forest.texts]
+        return [
+            (np.digitize(prose / np.maximum(blocks, 1), [1, 25, 80, 200]) + 5 * self._role, 15),
+            (np.digitize(links / np.maximum(prose + links, 1), [0.01, 0.35, 0.7, 0.9]) + 5 * self._role, 15),
+            (np.digitize(prose / np.maximum(prose[self._body], 1), [0.1, 0.5, 1, 1.15, 2]) + 6 * self._role, 18),
+            ((controls > 0) + 2 * self._role, 6),
+            (np.array(is_stock, bool), 2),
+        ]
+
     def _has_tag(self, *tags: str) -> np.ndarray:
         return np.isin(self._tags, [_TAG_NUMBERS[tag] for tag in tags])
 
@@ -103,26 +124,36 @@ class PageFeatures:
         """For each node, the first node of its page with the highest score."""
         return np.lexsort((-scores, self.page))[self.roots][self.page]
 
-    def _likely_body(self, own_prose: np.ndarray, promise: np.ndarray) -> np.ndarray:
+    def _named_asides(self) -> np.ndarray:
+        """Elements whose tag or name says that they are not the article."""
+        prose, tops = self.trees.gathered(np.column_stack([self._own_prose, self._has_tag("h1", "main")])).T
+        # Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it also holds.
+        wraps_page = (tops > 0) & (prose >= 0.4 * prose[self.roots][self.page])
+        return (self._has_tag(*_ASIDE_TAGS) | np.isin(self._group, _ASIDE_GROUPS)) & ~wraps_page
+
+    def _likely_body(self, is_aside: np.ndarray) -> np.ndarray:
         """The container with the most unlinked text in its own paragraphs, weighed by how promising its place is."""
+        unlikely = is_aside | self._has_tag("header") | (self._group == _EDGE_GROUP)
+        asides, mains, named = self.trees.inherited(np.column_stack([unlikely, self._marks])).T
+        promise = 0.03**asides * np.where(mains > 0, 30, 1) * np.where(named > 0, 3, 1)
         container = np.where(self._has_tag(*_CONTAINER_TAGS), self._nodes, -1)
         for nodes in self.trees.levels:
             container[nodes] = np.where(container[nodes] < 0, container[self._parent[nodes]], nodes)
-        direct = np.bincount(container, own_prose * promise, len(container))
+        direct = np.bincount(container, self._own_prose * promise, len(container))
         # A container whose paragraphs are each wrapped once more gets part of their weight.
         wrapped = np.bincount(container[self._parent], direct * (self._parent != self._nodes), len(container))
         titled = np.bincount(container, self._has_tag("h1"), len(container)) > 0
         return self._best(np.where(titled, 3 * direct + 0.6 * wrapped, direct + 0.6 * wrapped))
 
-    def _body_twins(self, forest: Forest, body: np.ndarray, holds_body: np.ndarray) -> np.ndarray:
-        """Whether a node lies in a sibling of the body with the same tag and names: the body in several parts."""
-        numbers: dict[str, int] = {"": 0}
-        names = np.array([numbers.setdefault(names, len(numbers)) for names in forest.names], np.int64)
+    def _body_twins(self) -> np.ndarray:
+        """Siblings of the body with its tag and names: the body in several parts."""
+        numbers, body = {"": 0}, self._body
+        names = np.array([numbers.setdefault(names, len(numbers)) for names in self._forest.names], np.int64)
         alike = (names == names[body]) & (self._tags == self._tags[body]) & ((names > 0) | self._has_tag("section"))
-        return self.trees.inherited(alike & (self._parent == self._parent[body]) & ~holds_body) > 0
+        return alike & (self._parent == self._parent[body]) & ~self._holds_body
 
-    def _title_role(self, body: np.ndarray, set_aside: np.ndarray) -> np.ndarray:
+    def _title_role(self) -> np.ndarray:
         """1 for nodes within the top heading that is nearest to the body, 2 for those around it, else 0."""
-        is_heading = self._has_tag("h1") & ~set_aside
-        is_title = is_heading & (self._nodes == self._best(is_heading / (1 + np.abs(self._nodes - body - 1))))
+        is_heading = self._has_tag("h1") & ~self._set_aside
+        is_title = is_heading & (self._nodes == self._best(is_heading / (1 + np.abs(self._nodes - self._body - 1))))
         return np.where(self.trees.inherited(is_title) > 0, 1, 2 * (self.trees.gathered(is_title) > 0))

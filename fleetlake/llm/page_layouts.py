@@ -111,7 +111,7 @@ class _PageWriter:
         if self._sometimes(0.3):
             passage += self._chance.choice(others)()
         intrusions = ("related", "form") if self._style == "bare" else ("advert", "related", "form", "sidebar")
-        return passage + self._some(0.04, *intrusions)
+        return passage + self._some(0.04, *intrusions) + f"<div>{self._links(3)}</div>" * self._sometimes(0.04)
 
     def _body(self) -> str:
         paragraph_tag = self._chance.choice(["p"] * 6 + ["div", "br", "wrapped"])
@@ -135,6 +135,8 @@ class _PageWriter:
         return title + body + after if self._sometimes(0.1 * marked) else self._part("article", title + body + after)
 
     def page(self) -> str:
+        if self._sometimes(0.06):
+            return self._passage(self._chance.choice(["p", "div", "br"]))
         middle = self._some(0.25, "menu", "advert") + self._article() + self._some(0.3, "related", "comments", "form")
         if self._sometimes(0.5):
             middle = self._part("main", middle)

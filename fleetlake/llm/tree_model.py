@@ -71,7 +71,7 @@ class TreeModel:
 
     @classmethod
     def fit(
-        cls, trees: Trees, features: np.ndarray, states: np.ndarray, shape: tuple[int, int], steps: int = 80
+        cls, trees: Trees, features: np.ndarray, states: np.ndarray, shape: tuple[int, int], steps: int = 100
     ) -> "TreeModel":
         """Maximise the likelihood of the nodes' ``states`` under a unit Gaussian prior on all potentials.
 
@@ -81,12 +81,12 @@ class TreeModel:
         children = np.flatnonzero(trees.parents >= 0)
         seen_pairs = np.zeros_like(model.by_edge)
         np.add.at(seen_pairs, (states[trees.parents[children]], states[children]), 1)
-        optimizer = Adam(rate=0.15)
-        for _ in range(steps):
+        optimizer = Adam(rate=0.25)
+        for pace in np.linspace(1, 0, steps, endpoint=False):
             errors, pairs = model.marginals(trees, features)
             errors[np.arange(len(states)), states] -= 1
             by_state = [sum(np.bincount(kind, error, shape[0]) for kind in features) for error in errors.T.copy()]
             gradient = np.vstack([np.transpose(by_state) + model.by_feature, pairs - seen_pairs + model.by_edge])
-            step = optimizer.step(gradient)
+            step = pace * optimizer.step(gradient)
             model = cls(model.by_feature - step[: shape[0]], model.by_edge - step[shape[0] :])
         return model
