@@ -1,6 +1,6 @@
 """Separating the buses that report under one vehicle id, such as a tracker's factory setting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT_RULES, GRID_SIZE
@@ -21,10 +21,11 @@ _VALUES = (*_SPOT, *_MOTION)
 _SAME_PLACE_M = 200.0
 
 
-def shared_ids(silver: DataFrame, min_share: float = 0.15) -> DataFrame:
-    """The vehicle ids of which at least ``min_share`` of all steps are leaps, far more than bad fixes would explain.
+def shared_ids(silver: DataFrame, min_share: float = 0.02) -> DataFrame:
+    """The vehicle ids that spend at least ``min_share`` of all their steps leaping back and forth.
 
-    Being in two places in one second counts as a leap. Steps over a long silence show nothing and are not counted.
+    A bad fix makes two leaps, out and back, so a leap only counts where five of the nine steps around it are leaps.
+    Being in two places in one second is one too. Steps over a long silence show nothing and are left out.
     """
     seconds = silver.groupBy(*POSITION_KEY).agg(
         F.min(F.struct(*_SPOT)).alias("one"), F.max(F.struct(*_SPOT)).alias("other")
@@ -32,7 +33,9 @@ def shared_ids(silver: DataFrame, min_share: float = 0.15) -> DataFrame:
     steps = with_daily_step(seconds.select(*POSITION_KEY, "one.*", "other"))
     too_fast = speed_kmh(F.col("step_m"), F.col("step_s")) > DEFAULT_RULES.max_speed
     is_leap = F.when(metres_to("other") > _SAME_PLACE_M, True).when(F.col("step_s") <= MAX_STEP_S, too_fast)
-    shares = steps.groupBy("id_veiculo").agg(F.avg(is_leap.cast("int")).alias("share"))
+    around = Window.partitionBy("id_veiculo", "data_posicao").orderBy("timestamp_posicao").rowsBetween(-4, 4)
+    steps = steps.withColumn("leap", is_leap.cast("int")).withColumn("sustained", F.sum("leap").over(around) >= 5)
+    shares = steps.groupBy("id_veiculo").agg(F.avg(F.col("leap") * F.col("sustained").cast("int")).alias("share"))
     return shares.where(F.col("share") >= min_share).select("id_veiculo")
 
 

@@ -101,6 +101,7 @@ def test_halted_buses_in_one_zone_and_a_sparse_shared_id_keep_every_fix(spark):
 def test_sample_vehicles_are_told_apart_after_their_ids_are_erased(spark, sample_dir):
     spot_in_time = ["timestamp_posicao", "latitude", "longitude"]
     history = read_silver(spark, sample_dir)
+    assert [tuple(row) for row in shared_ids(history).collect()] == [("V00000",)]
     known = keep_latest(history.join(shared_ids(history), "id_veiculo", "left_anti"))
     tracks = separate_tracks(known.withColumn("id_veiculo", F.lit("erased"))).select(*spot_in_time, "track_id")
     rows = rows_of(tracks.join(known, spot_in_time), "timestamp_posicao")
