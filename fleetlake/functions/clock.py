@@ -1,6 +1,6 @@
 """Times and days in UTC, computed from epoch seconds so that the session's time zone never matters."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -77,6 +77,21 @@ def on_utc_dates(time: ColumnOrName, dates: Sequence[str | None]) -> Column:
     return listed | time.isNull() if None in dates else listed
 
 
+def hours_of(day: str) -> range:
+    """The hours of a yyyy-MM-dd date, counted from 1970."""
+    first = 24 * (date.fromisoformat(day).toordinal() - _EPOCH_DAY)
+    return range(first, first + 24)
+
+
+def in_hours(time: ColumnOrName, hours: Collection[int]) -> Column:
+    """Whether an instant lies in one of these hours, stated as spans that a Parquet scan can use to skip row groups."""
+    time, listed, found = as_column(time), set(hours), F.lit(False)
+    edges = [F.timestamp_seconds(F.lit(hour * HOUR_S)) for hour in sorted(listed ^ {hour + 1 for hour in listed})]
+    for start, end in zip(edges[::2], edges[1::2]):
+        found |= (time >= start) & (time < end)
+    return found
+
+
 def utc_hour(time: ColumnOrName) -> Column:
     """The UTC hour of an instant, 0 to 23."""
     return F.pmod(time_slot(time, HOUR_S), F.lit(24)).cast("int")

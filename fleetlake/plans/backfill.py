@@ -12,6 +12,7 @@ from fleetlake.functions.rules import VALID
 from fleetlake.operators.cleaning import routed_positions
 from fleetlake.plans.silver import merge_into_silver, withdrawn_dates
 from fleetlake.schemas import POSITION_KEY
+from fleetlake.session import cached
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.table import Partition, literal_rows, partitions_of
 
@@ -109,12 +110,9 @@ def backfill_silver(
     """
 
     def load_step(dates: list[Partition], count: Callable[[DataFrame], list[dict]]) -> list[dict]:
-        routed = routed_positions(_ingested_on(bronze, dates), rules).persist()
-        try:
+        with cached(routed_positions(_ingested_on(bronze, dates), rules)) as routed:
             entries = count(routed)
             merge_into_silver(lake.silver, routed.where(F.col("route") == VALID))
-        finally:
-            routed.unpersist()
         _record(lake, entries, finished=True)
         log.info("loaded ingestion dates %s into %s", dates, lake.silver.path)
         return entries

@@ -1,7 +1,7 @@
 """Silver to Gold: speed by zone, speed by line and day, and daily vehicle statistics."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,7 @@ from fleetlake.functions.clock import day_label, position_day
 from fleetlake.functions.geo import grid_cell
 from fleetlake.functions.speed import mean_of_total, speed_total, two_places
 from fleetlake.schemas import POSITION_COLUMNS
-from fleetlake.session import side_by_side
+from fleetlake.session import cached, side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.table import Partition
 
@@ -30,7 +30,7 @@ class GoldReport:
     vehicle_daily_stats: int
 
 
-def _zone_totals(silver: DataFrame, grid_size: float, *also_by: Column) -> DataFrame:
+def zone_totals(silver: DataFrame, grid_size: float, *also_by: Column) -> DataFrame:
     """Per zone, figures that can be combined with those of other rows of the zone."""
     return silver.groupBy(*grid_cell(grid_size), *also_by).agg(
         speed_total().alias("speed_total"),
@@ -41,6 +41,13 @@ def _zone_totals(silver: DataFrame, grid_size: float, *also_by: Column) -> DataF
     )
 
 
+def by_day(totals: DataFrame) -> DataFrame:
+    """``zone_totals`` of parts of days, combined into one row per zone and day."""
+    sums = (F.sum(name).alias(name) for name in ("speed_total", "speeds", "reports"))
+    extremes = F.max("top_speed").alias("top_speed"), F.min("least_speed").alias("least_speed")
+    return totals.groupBy("cell_lat", "cell_lon", "data_posicao").agg(*sums, *extremes)
+
+
 def _zone_corner(grid_size: float) -> list[Column]:
     return [(F.col(f"cell_{axis}") * float(grid_size)).alias(f"zone_{axis}") for axis in ("lat", "lon")]
 
@@ -63,12 +70,12 @@ def with_gold_keys(silver: DataFrame, grid_size: float = GRID_SIZE, time_zone: s
 
 def speed_by_zone(silver: DataFrame, grid_size: float = GRID_SIZE) -> DataFrame:
     """Mean, highest and lowest speed of each grid zone, which is named by its south-west corner."""
-    return _zones_from_totals(_zone_totals(silver, grid_size), grid_size)
+    return _zones_from_totals(zone_totals(silver, grid_size), grid_size)
 
 
-def _shifts(silver: DataFrame, time_zone: str = "UTC", line: Sequence[str] = ("id_linha", "nome_linha")) -> DataFrame:
-    """Totals per vehicle, ``line`` and day, from which both daily tables follow."""
-    return silver.groupBy("id_veiculo", *line, position_day(time_zone)).agg(
+def shift_totals(silver: DataFrame, *also_by: Column | str, time_zone: str = "UTC") -> DataFrame:
+    """Totals per vehicle, line and day. Kept also by the line's name, they yield both daily tables."""
+    return silver.groupBy("id_veiculo", "id_linha", position_day(time_zone), *also_by).agg(
         speed_total().alias("speed_total"),
         F.count("velocidade").alias("speeds"),
         F.max("velocidade").alias("top_speed"),
@@ -81,27 +88,28 @@ def _mean_and_reports() -> list[Column]:
     return [mean.alias("velocidade_media"), F.sum("reports").alias("total_registros")]
 
 
-def _line_days(shifts: DataFrame) -> DataFrame:
+def _line_days(shifts: DataFrame, count: Callable[[str], Column] = F.count) -> DataFrame:
+    """A plain ``count`` will do if the shifts have each vehicle once per line and day."""
     days = shifts.groupBy("id_linha", "nome_linha", "data_posicao")
-    vehicles = F.count("id_veiculo").alias("total_veiculos")
+    vehicles = count("id_veiculo").alias("total_veiculos")
     return days.agg(*_mean_and_reports(), vehicles).withColumn("data_posicao", day_label())
 
 
-def _vehicle_days(shifts: DataFrame, lines: Column) -> DataFrame:
+def _vehicle_days(shifts: DataFrame, count: Callable[[str], Column] = F.count) -> DataFrame:
     days = shifts.groupBy("id_veiculo", "data_posicao")
     top_speed = two_places(F.max("top_speed")).alias("velocidade_max")
-    figures = (*_mean_and_reports(), lines.alias("total_linhas"), top_speed)
+    figures = (*_mean_and_reports(), count("id_linha").alias("total_linhas"), top_speed)
     return days.agg(*figures).withColumn("data_posicao", day_label())
 
 
 def speed_by_line_day(silver: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Mean speed, reports and distinct vehicles per line, line name and calendar day in ``time_zone``."""
-    return _line_days(_shifts(silver, time_zone))
+    return _line_days(shift_totals(silver, "nome_linha", time_zone=time_zone))
 
 
 def vehicle_daily_stats(silver: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Mean and top speed, reports and distinct lines per vehicle and calendar day in ``time_zone``."""
-    return _vehicle_days(_shifts(silver, time_zone, ["id_linha"]), F.count("id_linha"))
+    return _vehicle_days(shift_totals(silver, time_zone=time_zone))
 
 
 def _publish_zones(lake: Lake, grid_size: float) -> int:
@@ -111,33 +119,40 @@ def _publish_zones(lake: Lake, grid_size: float) -> int:
 def rebuild_zone_table(lake: Lake, silver: DataFrame, grid_size: float = GRID_SIZE) -> tuple[int, int]:
     """Replace ``speed_by_zone`` and the daily totals behind it; return the rows read and written."""
     read = Observation()
-    totals = _zone_totals(silver, grid_size, position_day()).observe(read, F.sum("reports").alias("rows"))
+    totals = zone_totals(silver, grid_size, position_day()).observe(read, F.sum("reports").alias("rows"))
     rows_read = read.get["rows"] if lake.zone_day_totals.overwrite(totals) else 0
     return rows_read, _publish_zones(lake, grid_size)
 
 
+def publish_zone_table(lake: Lake, totals: DataFrame, days: Sequence[Partition] | None, grid_size: float) -> None:
+    """Store the daily ``zone_totals`` of these ``days``, or of all, and combine them with those of the others."""
+    lake.zone_day_totals.replace_partitions(days, totals)
+    _publish_zones(lake, grid_size)
+
+
 def refresh_zone_table(lake: Lake, days: Sequence[Partition], grid_size: float = GRID_SIZE) -> None:
     """Bring the all-time ``speed_by_zone`` up to date after these ``days`` of Silver have changed.
 
     A minimum or maximum cannot be taken back when a row is corrected. The changed days are therefore
     totalled anew, and the other days contribute their stored totals, one row per zone.
     """
-    lake.zone_day_totals.replace_partitions(days, _zone_totals(lake.silver.read(days), grid_size, position_day()))
-    _publish_zones(lake, grid_size)
+    publish_zone_table(lake, zone_totals(lake.silver.read(days), grid_size, position_day()), days, grid_size)
+
+
+def publish_daily_tables(lake: Lake, shifts: DataFrame, days: Sequence[Partition] | None) -> list[int]:
+    """Replace these ``days`` of both daily tables, or all, by what ``shift_totals`` yield; return the rows written."""
+    by_line, by_vehicle = _line_days(shifts, F.count_distinct), _vehicle_days(shifts, F.count_distinct)
+    return side_by_side(
+        lake.spark,
+        partial(lake.speed_by_line_day.replace_partitions, days, by_line),
+        partial(lake.vehicle_daily_stats.replace_partitions, days, by_vehicle),
+    )
 
 
 def _write_daily_tables(lake: Lake, silver: DataFrame, days: Sequence[Partition] | None) -> list[int]:
     """Fill both daily tables from one scan of ``silver``."""
-    shifts = _shifts(silver).persist()
-    try:
-        by_line, by_vehicle = _line_days(shifts), _vehicle_days(shifts, F.count_distinct("id_linha"))
-        return side_by_side(
-            lake.spark,
-            partial(lake.speed_by_line_day.replace_partitions, days, by_line),
-            partial(lake.vehicle_daily_stats.replace_partitions, days, by_vehicle),
-        )
-    finally:
-        shifts.unpersist()
+    with cached(shift_totals(silver, "nome_linha")) as shifts:
+        return publish_daily_tables(lake, shifts, days)
 
 
 def rebuild_daily_tables(lake: Lake, silver: DataFrame) -> list[int]:

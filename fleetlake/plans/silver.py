@@ -25,7 +25,7 @@ from fleetlake.operators.cleaning import routed_positions, valid_positions
 from fleetlake.operators.dedup import keep_latest
 from fleetlake.operators.joins import join_groups
 from fleetlake.schemas import POSITION_COLUMNS, POSITION_KEY
-from fleetlake.session import side_by_side
+from fleetlake.session import cached, side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.merge import merge
 from fleetlake.sources.swap import Swap, read_notes
@@ -69,8 +69,8 @@ def stored_positions(table: Table) -> DataFrame:
     return table.read().select(*POSITION_COLUMNS)
 
 
-def with_load_id(bronze: DataFrame, load_id: str | None = None) -> DataFrame:
-    """Add the ``load_id``: the one given, else the one that the rows have, else one that names each row's file."""
+def with_load_id(bronze: DataFrame, load_id: str | None = None, otherwise: str | None = None) -> DataFrame:
+    """Add the ``load_id``: the one given, else the rows' own, else the name of each row's file, else ``otherwise``."""
     if load_id:
         return bronze.withColumn("load_id", F.lit(load_id))
     if "load_id" in bronze.columns:
@@ -78,8 +78,8 @@ def with_load_id(bronze: DataFrame, load_id: str | None = None) -> DataFrame:
     try:
         file = bronze.metadataColumn("_metadata")
     except AnalysisException as error:
-        if bronze.isEmpty():
-            return with_load_id(bronze, "nothing")
+        if otherwise or bronze.isEmpty():
+            return bronze.withColumn("load_id", F.lit(otherwise).cast("string"))
         raise ValueError("rows that are not read straight from files need a load_id") from error
     folder_and_name = F.substring_index(file["file_path"], "/", -2)
     return bronze.withColumn("load_id", F.concat_ws(":", folder_and_name, file["file_size"]))
@@ -131,30 +131,22 @@ def _load(
     groups = routed_positions(bronze, rules, "load_id").groupBy(
         "load_id", ingestion_date(), "route", reject, F.spark_partition_id()
     )
-    tally = groups.agg(F.count("*").alias("rows")).persist()
-
-    def rejects(route: str) -> DataFrame:
-        copies = F.explode(F.sequence(F.lit(1), "rows"))
-        return tally.where(F.col("route") == route).select("reject.*", *LOAD, copies)
-
-    try:
-        with lake.silver.swap() as swap:
-            result, counts, *_ = side_by_side(
-                lake.spark,
-                partial(into_silver, lake.silver, valid_positions(bronze, rules), swap),
-                tally.agg(*totals_by_route()).first,
-                partial(write, lake.load_counts, tally.groupBy(*LOAD).agg(*totals_by_route()), swap),
-                *(partial(write, table, rejects(route), swap) for route, table in tables.items()),
-            )
-    finally:
-        tally.unpersist()
+    with cached(groups.agg(F.count("*").alias("rows"))) as tally, lake.silver.swap() as swap:
+        rejects = tally.select("route", "reject.*", *LOAD, F.explode(F.sequence(F.lit(1), "rows")))
+        result, counts, *_ = side_by_side(
+            lake.spark,
+            partial(into_silver, lake.silver, valid_positions(bronze, rules), swap),
+            tally.agg(*totals_by_route()).first,
+            partial(write, lake.load_counts, tally.groupBy(*LOAD).agg(*totals_by_route()), swap),
+            *(partial(write, table, rejects.where(F.col("route") == route), swap) for route, table in tables.items()),
+        )
     return result, counts.asDict()
 
 
 def rebuild_silver(lake: Lake, bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> SilverReport:
     """Replace Silver, both reject tables and the load counts by what ``bronze`` yields."""
     lake.silver.recover()
-    bronze = with_load_id(bronze, None if bronze.inputFiles() else "rebuild")
+    bronze = with_load_id(bronze, otherwise="rebuild")
     silver_rows, counts = _load(lake, without_withdrawn(lake, bronze), rules, overwrite_silver, Table.overwrite)
     report = SilverReport(silver_rows=silver_rows, **counts)
     log.info("rebuilt %s from %d rows: %s", lake.silver.path, sum(counts.values()), report)

@@ -14,6 +14,10 @@ from fleetlake.sources.workspace import scratch_path
 # Rejects keep their repeats, so they cannot be merged by key. ``load_id`` names the Bronze file that each came from.
 _REJECT = StructType(list(schemas.POSITION)).add("load_id", "string").add("data_particao", "date")
 _REPORT = StructType([field for field in schemas.SILVER if field.name != "data_ingestao"])
+_ZONE_TOTALS = (
+    "cell_lat bigint, cell_lon bigint, speed_total decimal(26,0), speeds bigint, top_speed double,"
+    " least_speed double, reports bigint, data_posicao date"
+)
 
 
 def _table(
@@ -94,14 +98,7 @@ class Lake:
         "data_posicao",
         compact=True,
     )
-    zone_day_totals = _table(
-        "gold",
-        "zone_day_totals",
-        "cell_lat bigint, cell_lon bigint, speed_total decimal(26,0), speeds bigint, top_speed double,"
-        " least_speed double, reports bigint, data_posicao date",
-        "data_posicao",
-        compact=True,
-    )
+    zone_day_totals = _table("gold", "zone_day_totals", _ZONE_TOTALS, "data_posicao", compact=True)
     lead_time = _table(
         "gold",
         "lead_time",
@@ -145,6 +142,15 @@ class Lake:
     punctuality_progress = _progress("gold", "punctuality_progress")
 
     # Gold tables that streaming jobs keep current.
+    shift_hours = _table(
+        "gold",
+        "shift_hours",
+        "id_veiculo string, id_linha string, nome_linha string, hour bigint, speed_total decimal(26,0), speeds bigint,"
+        " top_speed double, reports bigint, data_posicao date",
+        "data_posicao",
+        compact=True,
+    )
+    zone_hours = _table("gold", "zone_hours", f"hour bigint, {_ZONE_TOTALS}", "data_posicao", compact=True)
     distinct_reports = _table("gold", "distinct_reports", _REPORT, "data_posicao", compact=True)
     last_positions = _table("gold", "last_positions", StructType(list(schemas.POSITION)).add("valid_reports", "long"))
     zone_speed_windows = _table(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fleetlake.functions import ColumnOrName, as_column
+from fleetlake.session import cached
 from fleetlake.sources.folders import Folder
 from fleetlake.sources.swap import Swap, finish_pending, read_notes
 from fleetlake.sources.workspace import scratch_path
@@ -126,16 +127,13 @@ class Table:
     def replace_changed(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> list[Partition]:
         """Make ``partitions``, by default all, hold ``rows``. Rewrite only those that differ, and return them."""
         self.recover()
-        rows = self._conformed(rows).persist()
-        try:
+        with cached(self._conformed(rows)) as rows:
             both = rows.withColumn("_sign", F.lit(1)).unionByName(self.read(partitions).withColumn("_sign", F.lit(-1)))
             differing = both.groupBy(self.schema.names).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
             changed = partitions_of(differing, self.partition_by)
             if changed:
                 self.replace_partitions(changed, rows.where(in_partitions(self.partition_by, changed)))
-            return changed
-        finally:
-            rows.unpersist()
+        return changed
 
     def replace_files(
         self, files: Iterable[str], rows: DataFrame, unchanged: DataFrame | None = None, swap: Swap | None = None

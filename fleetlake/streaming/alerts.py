@@ -10,6 +10,7 @@ from fleetlake.config import DEFAULT_RULES, QualityRules
 from fleetlake.functions.clock import MINUTE_S, seconds_between, slot_start, time_slot, utc_date
 from fleetlake.functions.rules import VALID
 from fleetlake.operators.cleaning import routed_positions
+from fleetlake.session import cached
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.table import partitions_of
 from fleetlake.streaming.state import fold_into
@@ -98,14 +99,11 @@ def silent_trips(silver: DataFrame, lake: Lake, timetable: DataFrame) -> DataStr
         in_reach = F.array(*(utc_date(F.timestamp_seconds(second + shift)) for shift in (-_AFTER_S, _BEFORE_S)))
         flags.recover()
         waiting = flags.read(partitions_of(batch, F.explode(in_reach)))
-        confirmed = confirmed_by(batch, waiting).select("trip_id", "day").distinct().persist()
-        try:
+        with cached(confirmed_by(batch, waiting).select("trip_id", "day").distinct()) as confirmed:
             if days := partitions_of(confirmed, "day"):
                 with flags.swap() as swap:
                     confirmations.append(confirmed, swap)
                     flags.replace_partitions(days, flags.read(days).join(confirmed, "trip_id", "left_anti"), swap)
-        finally:
-            confirmed.unpersist()
 
     flags.recover()
     reason = F.when(F.col("id_veiculo").isNull(), "unassigned").otherwise("silent")

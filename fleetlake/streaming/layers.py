@@ -4,15 +4,20 @@ Each micro-batch goes through the same code as a batch load. The tables are the
 ever too late and nothing piles up in a state store.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake.config import DEFAULT_RULES, GRID_SIZE, QualityRules
+from fleetlake.functions.clock import HOUR_S, time_slot
+from fleetlake.operators.cleaning import valid_positions
+from fleetlake.plans.hourly import refresh_gold_by_hour
 from fleetlake.plans.ingest import land_pages
-from fleetlake.plans.medallion import gold_stage
 from fleetlake.plans.silver import update_silver, with_load_id
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.pages import spread_pages
+from fleetlake.sources.progress import process_changes
 
 
 def pages_to_bronze(pages: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -36,10 +41,14 @@ def bronze_to_silver(bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAUL
 def bronze_to_gold(
     bronze: DataFrame, lake: Lake, rules: QualityRules = DEFAULT_RULES, grid_size: float = GRID_SIZE
 ) -> DataStreamWriter:
-    """Like ``bronze_to_silver``, then redo the Gold days that the batch touched, so replaced rows vanish."""
+    """Like ``bronze_to_silver``, then total anew the hours that the batch touched, so replaced rows vanish."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
+        lake.silver.recover()
+        before = lake.silver.versions()
         update_silver(lake, batch, rules)
-        gold_stage(lake, grid_size)
+        hours = valid_positions(batch, rules).select(time_slot("timestamp_posicao", HOUR_S)).distinct().collect()
+        refresh = partial(refresh_gold_by_hour, lake, [hour for (hour,) in hours], before, grid_size)
+        process_changes(lake.silver.versions(), lake.gold_progress, grid_size, refresh)
 
     return with_load_id(bronze).writeStream.foreachBatch(load)

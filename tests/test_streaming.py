@@ -14,9 +14,11 @@ from fleetlake.catalog import all_queries
 from fleetlake.config import Settings
 from fleetlake.functions.clock import ingestion_date
 from fleetlake.plans.audit import audit_loads
-from fleetlake.plans.medallion import run_medallion
+from fleetlake.plans.gold import rebuild_gold
+from fleetlake.plans.medallion import GOLD_TABLES, run_medallion
 from fleetlake.schemas import TIMETABLE
 from fleetlake.session import side_by_side
+from fleetlake.sources.lake import Lake
 from fleetlake.streaming import alerts, live, runner
 from fleetlake.streaming.deployment import start_stream
 from tests.awkward_tables import SCHEMAS, awkward_tables, write_tables
@@ -129,6 +131,22 @@ def test_a_stream_and_scheduled_runs_take_over_from_each_other_without_doubling_
     assert values_of(audit_loads(lake), *figures) == [(9, 3, 3, 3, 1)]
 
 
+def test_gold_from_hourly_totals_equals_a_rebuild_also_after_a_scheduled_run_in_between(spark, lake):
+    deliver(lake, [position(time=at(3600 * hour), velocidade=90.0 - hour) for hour in range(3)], "gold")
+    deliver(lake, [position(ingested=at(1), id_linha="L2", latitude=-19.8)], "gold")
+    figures = ("total_registros", "total_linhas", "velocidade_max")
+    assert values_of(lake.vehicle_daily_stats.read(), *figures) == [(3, 2, 89)]
+    deliver(lake, [position(time=at(3600), ingested=at(1))])
+    run_medallion(spark, Settings(lake.roots))
+    start_stream("gold", lake, Settings(lake.roots)).awaitTermination()
+    deliver(lake, [position("bus-2", at(5 * 3600))], "gold")
+
+    rebuilt = Lake.scratch(spark)
+    rebuild_gold(rebuilt, lake.silver.read())
+    for name in GOLD_TABLES:
+        assert_same_rows(getattr(lake, name).read(), getattr(rebuilt, name).read())
+
+
 def test_later_rows_undo_an_alert(lake):
     deliver(lake, [position()] * 17 + [position(velocidade=None)] * 3, "reject-alerts")
     assert values_of(alerts.raised_alerts(lake), "reports", "rejected") == [(20, 3)]
