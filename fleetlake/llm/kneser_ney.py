@@ -66,6 +66,10 @@ def _steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=0)
 
 
+def _language_of(trigrams: np.ndarray) -> np.ndarray:
+    return (trigrams >> 48) // 2
+
+
 def _by_route(routes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct route, with the places that have it in ascending order."""
     order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
@@ -196,6 +200,16 @@ def _discounts(counts: DataFrame, order: int, models: int) -> np.ndarray:
     return smoothing.discounts(_totals(counts, tally)[1].reshape(models, 4))
 
 
+def _added_up(replies: Batches) -> Batches:
+    """The shards' replies to a batch of documents, as a row per document instead of one per document and shard."""
+    for batch in replies:
+        unpacked = ((np.cumsum(steps), *rest) for steps, *rest in map(_unpack, batch["data"].to_pylist()))
+        names = ["doc_id", "language", "n_words", "cost"]
+        shares = pa.table(list(map(np.concatenate, zip(*unpacked))), names)
+        totals = shares.group_by(names[:2], use_threads=False).aggregate([(name, "sum") for name in names[2:]])
+        yield from totals.rename_columns(names).to_batches()
+
+
 class TrigramModels:
     """Interpolated modified Kneser-Ney models for the languages of ``trusted`` (``doc_id``, ``text``, ``lang``).
 
@@ -246,32 +260,29 @@ class TrigramModels:
                 parcels = []
                 for shard, at in _by_route(layout.shard_of(keys)):
                     asking, counts = np.unique(text[at], return_counts=True)
-                    parcels.append({"shard": shard, "data": _pack(keys[at], _steps(doc_ids[asking]), counts)})
+                    data = _pack(keys[at], _steps(doc_ids[asking]), counts)
+                    parcels.append({"shard": shard, "data": data, "sender": int(doc_ids[0])})
                 yield from _batch(parcels)
 
-        def costs(parcel: dict, levels: dict[int, Level]) -> pa.RecordBatch:
+        def costs(parcel: dict, levels: dict[int, Level]) -> dict:
             keys, doc_steps, counts = _unpack(parcel["data"])
             trigrams, trigram = np.unique(keys, return_inverse=True)
             ngrams = {3: trigrams, 2: shortened(trigrams), 1: shortened(shortened(trigrams))}
-            probabilities = 1 / layout.vocabulary.sizes[trigrams >> 49]
+            probabilities = 1 / layout.vocabulary.sizes[_language_of(trigrams)]
             for order in sorted(levels):
                 probabilities = levels[order].interpolate(ngrams[order], probabilities)
             probabilities[trigrams & FIELD < FIRST_WORD] /= _WORDS_PER_SHAPE
             units = np.rint(-np.log(probabilities) * _UNITS_PER_NAT).astype(np.int64)
             firsts = bounds_of(counts)[:-1]
-            return pa.record_batch({
-                "doc_id": np.cumsum(doc_steps),
-                "language": (keys[firsts] >> 49).astype(np.int32),
-                "n_words": counts,
-                "cost": np.add.reduceat(units[trigram], firsts),
-            })
+            data = _pack(doc_steps, _language_of(keys[firsts]), counts, np.add.reduceat(units[trigram], firsts))
+            return {"sender": parcel["sender"], "data": data}
 
         def answer(batches: Batches) -> Batches:
             for _, shard in groupby(_rows(batches), itemgetter("shard", "server")):
                 levels = {1: unigrams}
                 for order, parcels in groupby(shard, itemgetter("order")):
                     if order == _QUESTIONS:
-                        yield from (costs(parcel, levels) for parcel in parcels)
+                        yield from (pa.RecordBatch.from_pylist([costs(parcel, levels)]) for parcel in parcels)
                     else:
                         levels[order] = Level(*_merged_counts(parcels), order, discounts[order])
 
@@ -283,16 +294,19 @@ class TrigramModels:
         counts = self._counts.withColumn("copy", every("copies"))
         counts = counts.withColumn("shard", (F.col("shard") + F.col("copy")) % layout.shards).drop("copies", "copy")
         counts = counts.join(servers, "shard").withColumn("server", every("servers"))
-        questions = docs.mapInArrow(ask, _PARCEL).withColumn("order", F.lit(_QUESTIONS))
-        questions = questions.join(servers, "shard").withColumn("server", F.pmod(F.xxhash64("data"), "servers"))
+        questions = docs.mapInArrow(ask, f"{_PARCEL}, sender long").withColumn("order", F.lit(_QUESTIONS))
+        # A task that is run again may batch its rows differently, so servers go by task and not by batch.
+        questions = questions.withColumn("server", F.spark_partition_id()).join(servers, "shard")
+        questions = questions.withColumn("server", F.pmod("server", "servers"))
 
-        joined = counts.unionByName(questions).repartition("shard", "server")
+        joined = counts.unionByName(questions, allowMissingColumns=True).repartition("shard", "server")
         joined = joined.sortWithinPartitions("shard", "server", F.desc("order"))
-        answers = joined.mapInArrow(answer, "doc_id long, language int, n_words long, cost long")
+        replies = _gathered(joined.mapInArrow(answer, "sender long, data binary"), "sender")
+        answers = replies.mapInArrow(_added_up, "doc_id long, language long, n_words long, cost long")
         totals = answers.groupBy("doc_id", "language").agg(F.sum("n_words").alias("n_words"), F.sum("cost").alias("cost"))
         return totals.select(
             "doc_id",
-            F.get(F.lit(self.vocabulary.languages).cast("array<string>"), "language").alias("lang"),
+            F.get(F.lit(self.vocabulary.languages).cast("array<string>"), F.col("language").cast("int")).alias("lang"),
             "n_words",
             F.exp(F.col("cost") / F.col("n_words") / _UNITS_PER_NAT).alias("perplexity"),
         )
