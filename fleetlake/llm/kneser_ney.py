@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm import smoothing
-from fleetlake.llm.arrays import bounds_of, mix, scaled, spread, starts_run
+from fleetlake.llm.arrays import mix, scaled, spread, starts_run
 from fleetlake.llm.frames import Store, limit_batches, text_bytes
 from fleetlake.llm.smoothing import FIELD, Level, shortened
 from fleetlake.llm.vocabulary import FIRST_WORD, Vocabulary
@@ -66,6 +66,18 @@ def _steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=0)
 
 
+def _key_steps(keys: np.ndarray) -> np.ndarray:
+    """Sorted n-grams as small numbers: the step to the next context and its word, or else the step to the next word."""
+    context_steps = _steps(keys >> 16)
+    return np.where(context_steps > 0, context_steps << 16 | keys & FIELD, _steps(keys))
+
+
+def _keys_from(steps: np.ndarray) -> np.ndarray:
+    word_sums = np.cumsum(steps & FIELD)
+    in_earlier_contexts = np.maximum.accumulate(np.where(steps >> 16, word_sums - (steps & FIELD), 0))
+    return np.cumsum(steps >> 16) << 16 | word_sums - in_earlier_contexts
+
+
 def _language_of(trigrams: np.ndarray) -> np.ndarray:
     return (trigrams >> 48) // 2
 
@@ -88,7 +100,7 @@ def _batch(rows: Iterable[dict]) -> Batches:
 
 
 def _count_parcels(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> Batches:
-    return _batch({"shard": shard, "data": _pack(_steps(keys[at]), counts[at])} for shard, at in _by_route(shards))
+    return _batch({"shard": shard, "data": _pack(_key_steps(keys[at]), counts[at])} for shard, at in _by_route(shards))
 
 
 def _merged_counts(parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +108,7 @@ def _merged_counts(parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts, waiting = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
     for parcel in parcels:
         steps, more_counts = _unpack(parcel["data"])
-        keys.append(np.cumsum(steps))
+        keys.append(_keys_from(steps))
         counts.append(more_counts)
         waiting += len(steps)
         if waiting > _MERGE_EVERY:
@@ -152,14 +164,14 @@ def _trigram_counts(docs: DataFrame, layout: _Layout) -> DataFrame:
     def merge(batches: Batches) -> Batches:
         for shard, parcels in groupby(_rows(batches), itemgetter("shard")):
             keys, counts = _merged_counts(parcels)
-            yield from _batch([{"shard": shard, "copies": 1, "data": _pack(_steps(keys), counts)}])
+            yield from _batch([{"shard": shard, "copies": 1, "data": _pack(_key_steps(keys), counts)}])
 
     return _gathered(docs.mapInArrow(count, _PARCEL), "shard").mapInArrow(merge, _COUNTS)
 
 
 def _continuations(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams one shorter than those of a parcel, and how many different words precede each in it."""
-    return np.unique(shortened(np.cumsum(_unpack(parcel["data"])[0])), return_counts=True)
+    return np.unique(shortened(_keys_from(_unpack(parcel["data"])[0])), return_counts=True)
 
 
 def _bigram_counts(trigrams: DataFrame, layout: _Layout) -> DataFrame:
@@ -174,14 +186,16 @@ def _bigram_counts(trigrams: DataFrame, layout: _Layout) -> DataFrame:
             keys, counts = _merged_counts(parcels)
             first, copies = layout.span(keys >> 16)
             yield from _batch(
-                {"shard": int(first[at[0]]), "copies": int(copies[at[0]]), "data": _pack(_steps(keys[at]), counts[at])}
+                {"shard": first[at[0]], "copies": copies[at[0]], "data": _pack(_key_steps(keys[at]), counts[at])}
                 for _, at in _by_route(copies * layout.shards + first)
             )
 
     return _gathered(trigrams.mapInArrow(count, _PARCEL), "shard").mapInArrow(merge, _COUNTS)
 
 
-def _totals(parcels: DataFrame, tally: Callable[[dict], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _totals(
+    parcels: DataFrame, tally: Callable[[dict], tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
     """Fetch the sums of what ``tally`` counts in each parcel. Its keys must be bounded by the vocabulary."""
 
     def tallies(batches: Batches) -> Batches:
@@ -195,7 +209,8 @@ def _totals(parcels: DataFrame, tally: Callable[[dict], tuple[np.ndarray, np.nda
 def _discounts(counts: DataFrame, order: int, models: int) -> np.ndarray:
     def tally(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
         steps, parcel_counts = _unpack(parcel["data"])
-        return np.arange(4 * models), smoothing.counts_of_counts(np.cumsum(steps), parcel_counts, order, models).ravel()
+        rare = smoothing.counts_of_counts(_keys_from(steps), parcel_counts, order, models)
+        return np.arange(rare.size), rare.ravel()
 
     return smoothing.discounts(_totals(counts, tally)[1].reshape(models, 4))
 
@@ -256,25 +271,28 @@ class TrigramModels:
         def ask(batches: Batches) -> Batches:
             for batch in batches:
                 keys, text = layout.trigrams(batch)
-                doc_ids = batch["doc_id"].to_numpy()
+                by_key = np.argsort(keys)
+                keys, text, doc_ids = keys[by_key], text[by_key], batch["doc_id"].to_numpy()
                 parcels = []
                 for shard, at in _by_route(layout.shard_of(keys)):
-                    asking, counts = np.unique(text[at], return_counts=True)
-                    data = _pack(keys[at], _steps(doc_ids[asking]), counts)
+                    asks = np.bincount(text[at], minlength=len(batch)) > 0
+                    data = _pack(_key_steps(keys[at]), np.cumsum(asks)[text[at]] - 1, _steps(doc_ids[asks]))
                     parcels.append({"shard": shard, "data": data, "sender": int(doc_ids[0])})
                 yield from _batch(parcels)
 
         def costs(parcel: dict, levels: dict[int, Level]) -> dict:
-            keys, doc_steps, counts = _unpack(parcel["data"])
-            trigrams, trigram = np.unique(keys, return_inverse=True)
+            key_steps, text, doc_steps = _unpack(parcel["data"])
+            trigrams = _keys_from(key_steps)
             ngrams = {3: trigrams, 2: shortened(trigrams), 1: shortened(shortened(trigrams))}
             probabilities = 1 / layout.vocabulary.sizes[_language_of(trigrams)]
             for order in sorted(levels):
                 probabilities = levels[order].interpolate(ngrams[order], probabilities)
             probabilities[trigrams & FIELD < FIRST_WORD] /= _WORDS_PER_SHAPE
-            units = np.rint(-np.log(probabilities) * _UNITS_PER_NAT).astype(np.int64)
-            firsts = bounds_of(counts)[:-1]
-            data = _pack(doc_steps, _language_of(keys[firsts]), counts, np.add.reduceat(units[trigram], firsts))
+            units = np.rint(-np.log(probabilities) * _UNITS_PER_NAT)
+
+            languages = np.zeros(len(doc_steps), np.int64)
+            languages[text] = _language_of(trigrams)
+            data = _pack(doc_steps, languages, np.bincount(text), np.bincount(text, units))
             return {"sender": parcel["sender"], "data": data}
 
         def answer(batches: Batches) -> Batches:
@@ -303,7 +321,7 @@ class TrigramModels:
         joined = joined.sortWithinPartitions("shard", "server", F.desc("order"))
         replies = _gathered(joined.mapInArrow(answer, "sender long, data binary"), "sender")
         answers = replies.mapInArrow(_added_up, "doc_id long, language long, n_words long, cost long")
-        totals = answers.groupBy("doc_id", "language").agg(F.sum("n_words").alias("n_words"), F.sum("cost").alias("cost"))
+        totals = answers.groupBy("doc_id", "language").agg(*(F.sum(name).alias(name) for name in ("n_words", "cost")))
         return totals.select(
             "doc_id",
             F.get(F.lit(self.vocabulary.languages).cast("array<string>"), F.col("language").cast("int")).alias("lang"),
