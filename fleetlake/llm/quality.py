@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.frames import interim_tables, or_empty, stored, unused_name
 from fleetlake.llm.kneser_ney import TrigramModels
 from fleetlake.operators.joins import broadcast_if_small
 
-# Quantiles are exact on a histogram of all documents, whose bins are a thousandth of their perplexity wide.
-_BINS_PER_NAT = 1000
+# Quantiles are exact on a histogram of all documents, whose bins are half a percent of their perplexity wide.
+_BINS_PER_NAT = 200
 
 
 @dataclass(frozen=True)
@@ -19,33 +19,36 @@ class QualitySettings:
 
     ``corpus_quantile`` is taken over all its documents, so at least that share stays. ``trusted_quantile`` is taken
     over its trusted ones, so a corpus without junk loses next to nothing. A language with fewer than ``min_trusted``
-    trusted documents is not filtered.
+    trusted documents is not filtered. The two sizes are those of ``TrigramModels``.
     """
 
     corpus_quantile: float = 0.75
     trusted_quantile: float = 0.995
     min_trusted: int = 10
     vocabulary_size: int = 60_000
+    shard_bytes: int = 12 * 2**20
 
 
 def _bin() -> Column:
     return F.ceil(F.log("perplexity") * _BINS_PER_NAT)
 
 
-def _top_bins(scores: DataFrame, settings: QualitySettings) -> DataFrame:
-    """For each language that can be filtered, the last bin that stays."""
+def _top_bin(scores: DataFrame, settings: QualitySettings) -> Column:
+    """The last bin that stays in a row's language; null if that is not filtered.
+
+    Only the histogram is fetched. It has some thousand bins for each language in the vocabulary, at any corpus size.
+    """
     histogram = scores.groupBy("lang", _bin().alias("bin")).agg(
         F.count("*").alias("documents"), F.count("trusted").alias("trusted")
     )
-    language = Window.partitionBy("lang")
-
-    def reaches(count: str, level: float) -> Column:
-        return F.sum(count).over(language.orderBy("bin")) >= level * F.sum(count).over(language)
-
-    beyond_both = reaches("documents", settings.corpus_quantile) & reaches("trusted", settings.trusted_quantile)
-    usable = F.sum("trusted").over(language) >= settings.min_trusted
-    candidates = histogram.withColumn("candidate", beyond_both & usable).where("candidate")
-    return candidates.groupBy("lang").agg(F.min("bin").alias("top_bin"))
+    top_bins = []
+    for lang, bins in histogram.toArrow().to_pandas().groupby("lang"):
+        so_far = bins.set_index("bin").sort_index()[["documents", "trusted"]].cumsum()
+        totals = so_far.iloc[-1]
+        if totals["trusted"] >= settings.min_trusted:
+            beyond_both = (so_far >= totals * [settings.corpus_quantile, settings.trusted_quantile]).all(axis=1)
+            top_bins += F.lit(lang), F.lit(int(beyond_both.idxmax()))
+    return F.try_element_at(F.create_map(*top_bins).cast("map<string, long>"), F.col("lang"))
 
 
 def _verdicts(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings) -> DataFrame:
@@ -53,10 +56,10 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings
     docs = docs.select("doc_id", "text", "lang").toDF("doc_id", "text", "lang")
     with interim_tables(docs.sparkSession) as store:
         trusted = broadcast_if_small(store(trusted_ids.select("doc_id").distinct()))
-        models = TrigramModels(docs.join(trusted, "doc_id", "semi"), store, settings.vocabulary_size)
+        training = docs.join(trusted, "doc_id", "semi")
+        models = TrigramModels(training, store, settings.vocabulary_size, settings.shard_bytes)
         scores = store(models.perplexities(docs).join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"))
-        # One row per language with words in the vocabulary.
-        judged = scores.join(F.broadcast(_top_bins(scores, settings)), "lang", "left")
+        judged = scores.withColumn("top_bin", _top_bin(scores, settings))
         threshold = F.exp(F.col("top_bin") / _BINS_PER_NAT).alias("threshold")
         keep = F.coalesce(_bin() <= F.col("top_bin"), F.lit(True)).alias("keep")
         return stored(judged.select("doc_id", "lang", "n_words", "perplexity", threshold, keep))
@@ -86,7 +89,9 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySett
     )
 
 
-def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     doc_id, lang = unused_name(), unused_name()
     rejected = _verdicts(docs, trusted_ids, settings).where("NOT keep").select("doc_id", "lang").toDF(doc_id, lang)
