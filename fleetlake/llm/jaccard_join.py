@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +62,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def _signed_nodes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row per text, without the text: its size and those signatures that another text may have."""
+    """A row per text, with its size and the signatures that another may share. Only a node with some keeps its text."""
     size = text_bytes(texts)
 
     def cells(keys: np.ndarray) -> np.ndarray:
@@ -74,14 +75,18 @@ def _signed_nodes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
         sets = settings.sets_of(block)
         parts = sets.parts()
         text, keys = parts.signatures(parcels.merged_counts(cells(parts.keys), replies))
-        signatures = list_array(keys.view(np.int64), bounds_of(np.bincount(text, minlength=len(block))))
-        nodes = block.select(["node", "first_doc", "digest"])
-        return nodes.append_column("n_shingles", pa.array(sets.sizes)).append_column("signatures", signatures)
+        counts = np.bincount(text, minlength=len(block))
+        return pa.table({
+            **{name: block[name] for name in ("node", "first_doc", "digest")},
+            "n_shingles": sets.sizes,
+            "signatures": list_array(keys.view(np.int64), bounds_of(counts)),
+            "text": pc.if_else(counts > 0, block["text"], None),
+        })
 
     texts = texts.withColumn("digest", _text_digest())
     blocks = parcels.in_blocks(texts, F.xxhash64("node"), size, settings.block_bytes).groupBy("block")
     counts = parcels.merge_counts(blocks.applyInArrow(count_parts, parcels.PARCEL))
-    schema = "node long, first_doc long, digest binary, n_shingles long, signatures array<long>"
+    schema = "node long, first_doc long, digest binary, n_shingles long, signatures array<long>, text string"
     return blocks.cogroup(counts.groupBy("block")).applyInArrow(sign, schema)
 
 
@@ -107,7 +112,7 @@ def _first_tiles(followers: DataFrame) -> DataFrame:
     """One tile for followers that fit into one; else twice as many as they fill, with everybody in two."""
     tiles = F.when(F.col("tiles") > 1, 2 * F.col("tiles")).otherwise(1)
     tile = F.explode(F.array_distinct(F.array(_random_tile(tiles, 1), _random_tile(tiles, 2))))
-    return followers.select("leader", tile.alias("tile"), "node", F.col("node").alias("root"), F.lit(True).alias("asks"))
+    return followers.withColumn("tile", tile).selectExpr("leader", "tile", "node", "node AS root", "true AS asks")
 
 
 def _remaining_tiles(split: DataFrame, components: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
@@ -131,7 +136,7 @@ def _remaining_tiles(split: DataFrame, components: DataFrame, settings: JoinSett
     return asking.unionByName(placed(hosts, every("outsider_tiles"), _random_tile(F.col("tiles")), False))
 
 
-def _verified_links(tiles: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+def _verified_links(tiles: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Links that connect all similar pairs of a tile of which one ``asks``. Nodes with one ``root`` are connected."""
 
     def connect(tile: pa.Table) -> pa.Table:
@@ -152,20 +157,19 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, settings: JoinSettings)
         changed = roots != roots_before
         return pa.table({"node": roots_before[changed], "root": roots[changed]})
 
-    with_texts = tiles.join(texts.select("node", "text"), "node")
+    with_texts = tiles.join(nodes.select("node", "text").dropna(), "node")
     return with_texts.groupBy("leader", "tile").applyInArrow(connect, "node long, root long")
 
 
 def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """A stored row per distinct text: its ``digest``, ``n_shingles``, ``component_id``, and if it ``stands_for`` it."""
     with interim_tables(docs.sparkSession) as store:
-        texts = store(_distinct_texts(docs))
-        nodes = store(_signed_nodes(texts, settings))
+        nodes = store(_signed_nodes(store(_distinct_texts(docs)), settings))
         followers = store(_followers(nodes, settings))
-        components = connected_components(_verified_links(_first_tiles(followers), texts, settings), store)
+        components = connected_components(_verified_links(_first_tiles(followers), nodes, settings), store)
         split = followers.where("tiles > 1")
         if not split.isEmpty():
-            late_links = _verified_links(_remaining_tiles(split, components, settings, store), texts, settings)
+            late_links = _verified_links(_remaining_tiles(split, components, settings, store), nodes, settings)
             components = connected_components(components.unionByName(late_links), store)
 
         rooted = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
