@@ -29,6 +29,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def each_below(count: str) -> Column:
+    """Generator: a row for each number from 0 up to, but without, the row's ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def unused_name() -> str:
     """A name for a helper column that cannot clash with the caller's columns."""
     return f"_{uuid.uuid4().hex}"

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm import parcels
 from fleetlake.llm.arrays import bounds_of, list_array
 from fleetlake.llm.components import connected_components
-from fleetlake.llm.frames import Store, interim_tables, or_empty, stored, text_bytes, unused_name
+from fleetlake.llm.frames import Store, each_below, interim_tables, or_empty, stored, text_bytes, unused_name
 from fleetlake.llm.parity_sketch import ShingleSets
 
 # Some 25 counters per sketch part, so that few unique parts look shared.
@@ -56,6 +56,10 @@ def _text_digest() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
 
 
+def _digests(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_digest().alias("digest"))
+
+
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     texts = docs.groupBy(or_empty("text").alias("text")).agg(F.min(F.col("doc_id").cast("long")).alias("first_doc"))
     return texts.withColumn("node", F.monotonically_increasing_id())
@@ -129,11 +133,8 @@ def _remaining_tiles(split: DataFrame, components: DataFrame, settings: JoinSett
         tile = F.col("row") * F.col("tiles") + F.col("column")
         return rows.select("leader", tile.alias("tile"), "node", "root", F.lit(asks).alias("asks"))
 
-    def every(tiles: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
-
-    asking = placed(outsiders, _random_tile(F.col("outsider_tiles")), every("tiles"), True)
-    return asking.unionByName(placed(hosts, every("outsider_tiles"), _random_tile(F.col("tiles")), False))
+    asking = placed(outsiders, _random_tile(F.col("outsider_tiles")), each_below("tiles"), True)
+    return asking.unionByName(placed(hosts, each_below("outsider_tiles"), _random_tile(F.col("tiles")), False))
 
 
 def _verified_links(tiles: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -150,7 +151,7 @@ def _verified_links(tiles: DataFrame, nodes: DataFrame, settings: JoinSettings)
             candidates = sets.may_be_similar(sketches, one, apart)
             while len(candidates):
                 other, candidates = candidates[0], candidates[1:]
-                if sets.are_similar(one, other):
+                if sets.similarity(one, other):
                     kept, merged = sorted((roots[one], roots[other]))
                     roots[roots == merged] = kept
                     candidates = candidates[roots[candidates] != kept]
@@ -190,10 +191,44 @@ def near_duplicate_components(docs: DataFrame, settings: JoinSettings = JoinSett
     share a ``doc_id`` are judged each by its own text. A null ``doc_id`` links like any other, but names a component
     only if that has no other id. Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_digest().alias("digest"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     classes = _text_classes(docs, settings)
-    return rows.join(classes, "digest").select("doc_id", "n_shingles", component.alias("component_id"))
+    return _digests(docs).join(classes, "digest").select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The links themselves: ``doc_id``, ``other_id``, ``jaccard`` and ``is_copy``.
+
+    Each distinct text is represented by its smallest id. Every two similar representatives have a row, and every
+    further id of a text has one that ties it to its representative as a copy. Texts without words have no rows, and a
+    null id appears only for a text that has no other. A group of near copies has as many links as pairs; where
+    groups are enough, ``near_duplicate_components`` avoids that cost.
+    """
+
+    def pairs_in(tile: pa.Table) -> pa.Table:
+        sets = settings.sets_of(tile)
+        sketches, homes = sets.folded_sketches(), tile["home"].to_numpy()
+        one_home = (homes == homes[0]).all()
+        found = []
+        for one in range(len(tile)):
+            others = one + 1 + np.flatnonzero(one_home | (homes[one + 1 :] != homes[one]))
+            found += [(one, other, sets.similarity(one, other)) for other in sets.may_be_similar(sketches, one, others)]
+        *ends, jaccard = np.array([pair for pair in found if pair[2]]).reshape(-1, 3).T
+        ids = [tile["first_doc"].take(rows.astype(np.int64)) for rows in ends]
+        return pa.table([*ids, jaccard], ["one", "other", "jaccard"])
+
+    with interim_tables(docs.sparkSession) as store:
+        nodes = store(_signed_nodes(store(_distinct_texts(docs)), settings))
+        homed = _followers(nodes, settings).withColumn("home", _random_tile(F.col("tiles")))
+        tiles = homed.withColumn("away", each_below("tiles")).withColumn("tile", F.sort_array(F.array("home", "away")))
+        with_texts = tiles.join(nodes.select("node", "first_doc", "text").where("text IS NOT NULL"), "node")
+        pairs = with_texts.groupBy("leader", "tile").applyInArrow(pairs_in, "one long, other long, jaccard double")
+        ids = F.sort_array(F.array("one", "other"))
+        links = pairs.select(ids[0], ids[1], "jaccard", F.lit(False))
+
+        members = _digests(docs).join(nodes.where("n_shingles > 0"), "digest").where("doc_id != first_doc")
+        copies = members.select("first_doc", "doc_id", F.lit(1.0), F.lit(True))
+        return stored(links.union(copies).toDF("doc_id", "other_id", "jaccard", "is_copy").distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

@@ -22,12 +22,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm import smoothing
 from fleetlake.llm.arrays import mix, scaled, spread, starts_run
-from fleetlake.llm.frames import Store, limit_batches, text_bytes
+from fleetlake.llm.frames import Store, each_below, limit_batches, text_bytes
 from fleetlake.llm.smoothing import FIELD, Level, shortened
 from fleetlake.llm.vocabulary import FIRST_WORD, Vocabulary
 from fleetlake.llm.words import Words
@@ -304,14 +304,11 @@ class TrigramModels:
                     else:
                         levels[order] = Level(*_merged_counts(parcels), order, discounts[order])
 
-        def every(count: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
         docs = layout.with_model(docs, other_half=True)
         servers = self._servers(docs)
-        counts = self._counts.withColumn("copy", every("copies"))
+        counts = self._counts.withColumn("copy", each_below("copies"))
         counts = counts.withColumn("shard", (F.col("shard") + F.col("copy")) % layout.shards).drop("copies", "copy")
-        counts = counts.join(servers, "shard").withColumn("server", every("servers"))
+        counts = counts.join(servers, "shard").withColumn("server", each_below("servers"))
         questions = docs.mapInArrow(ask, f"{_PARCEL}, sender long").withColumn("order", F.lit(_QUESTIONS))
         # A task that is run again may batch its rows differently, so servers go by task and not by batch.
         questions = questions.withColumn("server", F.spark_partition_id()).join(servers, "shard")

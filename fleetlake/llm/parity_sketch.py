@@ -51,11 +51,12 @@ class ShingleSets:
         self.sizes = np.bincount(self._owners, minlength=len(by_text))
         self._bounds = bounds_of(self.sizes)
 
-    def are_similar(self, one: int, other: int) -> bool:
-        """The exact test, on the sets themselves."""
+    def similarity(self, one: int, other: int) -> float:
+        """The exact test, on the sets themselves: their Jaccard similarity if it is high enough, else 0."""
         ours, theirs = (self._hashes[self._bounds[text] : self._bounds[text + 1]] for text in (one, other))
         common = np.count_nonzero(find_sorted(ours, theirs)[0])
-        return common > 0 and 100 * common >= self._min_percent * (len(ours) + len(theirs) - common)
+        union = len(ours) + len(theirs) - common
+        return common / union if common and 100 * common >= self._min_percent * union else 0.0
 
     def folded_sketches(self) -> np.ndarray:
         """Each set's sketch, XOR-folded into one short row of 64-bit words. Folding never raises a distance."""

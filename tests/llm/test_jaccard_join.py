@@ -8,7 +8,7 @@ import pytest
 
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.frames import stored
-from fleetlake.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_components
+from fleetlake.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_components, similar_pairs
 from fleetlake.llm.parity_sketch import ShingleSets
 from tests.llm.brute_force import near_duplicate_groups, shingles
 from tests.llm.corpus import assert_same, edited, numbered, odd_documents, prose, table, tuples, with_clashing
@@ -45,11 +45,21 @@ def test_similar_sets_share_a_signature_and_pass_the_hamming_filter(percent, cou
         signatures[text].add(key)
     for (one, ours), (other, theirs) in combinations(enumerate(shingles(text, 1) for text in texts), 2):
         similar = 100 * len(ours & theirs) >= percent * len(ours | theirs)
-        assert sets.are_similar(one, other) == similar
+        assert sets.similarity(one, other) == similar * len(ours & theirs) / len(ours | theirs)
         if similar:
             assert signatures[one] & signatures[other] and len(sets.may_be_similar(sketches, one, np.array([other])))
 
 
+def test_no_link_between_different_texts_is_lost_and_copies_are_not_expanded(spark):
+    docs = [(doc_id, text) for doc_id, text in crowded_corpus() if doc_id not in (None, 2001) and shingles(text)]
+    first = {text: doc_id for doc_id, text in sorted(docs, reverse=True)}
+    sets = sorted((doc_id, shingles(text)) for text, doc_id in first.items())
+    links = [(i, j, len(a & b) / len(a | b), False) for (i, a), (j, b) in combinations(sets, 2) if not a.isdisjoint(b)]
+    copies = [(first[text], doc_id, 1.0, True) for doc_id, text in docs if first[text] != doc_id]
+    found = similar_pairs(table(spark, [*docs, (5000, ""), (5001, None)]), JoinSettings(tile_shingles=4_000))
+    assert_same(tuples(found), [link for link in links if link[2] >= 0.8] + copies)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     # 80 of 100 shingles are just enough, and 79 are not.
     docs = [(3, numbered("a", 104)), (2, numbered("A", 84)), (5, numbered("b", 104)), (4, numbered("b", 83))]
