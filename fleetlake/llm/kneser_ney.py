@@ -16,6 +16,7 @@ and every document is scored by the model of the half that it, and all its copie
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -42,6 +43,7 @@ _WORDS_PER_SHAPE = 10**5
 # Log probabilities are summed as integers, so that no result depends on how the work was divided.
 _UNITS_PER_NAT = 2**10
 _MERGE_EVERY = 2**21
+# Parcels of counts are labelled with their order, and sort before those with this label.
 _QUESTIONS = 0
 
 
@@ -215,6 +217,48 @@ def _discounts(counts: DataFrame, order: int, models: int) -> np.ndarray:
     return smoothing.discounts(_totals(counts, tally)[1].reshape(models, 4))
 
 
+def _questions(layout: _Layout, batches: Batches) -> Batches:
+    """For each batch of documents and each shard: the trigrams to be rated there, and whose they are."""
+    for batch in batches:
+        keys, text = layout.trigrams(batch)
+        by_key = np.argsort(keys)
+        keys, text, doc_ids = keys[by_key], text[by_key], batch["doc_id"].to_numpy()
+        parcels = []
+        for shard, at in _by_route(layout.shard_of(keys)):
+            asks = np.bincount(text[at], minlength=len(batch)) > 0
+            data = _pack(_key_steps(keys[at]), np.cumsum(asks)[text[at]] - 1, _steps(doc_ids[asks]))
+            parcels.append({"shard": shard, "data": data, "sender": int(doc_ids[0])})
+        yield from _batch(parcels)
+
+
+def _reply(layout: _Layout, levels: dict[int, Level], question: dict) -> dict:
+    """For each document of a question: its language, its words in this shard, and their negative log probability."""
+    key_steps, text, doc_steps = _unpack(question["data"])
+    trigrams = _keys_from(key_steps)
+    ngrams = {3: trigrams, 2: shortened(trigrams), 1: shortened(shortened(trigrams))}
+    probabilities = 1 / layout.vocabulary.sizes[_language_of(trigrams)]
+    for order in sorted(levels):
+        probabilities = levels[order].interpolate(ngrams[order], probabilities)
+    probabilities[trigrams & FIELD < FIRST_WORD] /= _WORDS_PER_SHAPE
+    units = np.rint(-np.log(probabilities) * _UNITS_PER_NAT)
+
+    languages = np.zeros(len(doc_steps), np.int64)
+    languages[text] = _language_of(trigrams)
+    data = _pack(doc_steps, languages, np.bincount(text), np.bincount(text, units))
+    return {"sender": question["sender"], "data": data}
+
+
+def _replies(layout: _Layout, unigrams: Level, discounts: dict[int, np.ndarray], batches: Batches) -> Batches:
+    """The join itself. Each shard's counts come first, and its questions are then answered one by one."""
+    for _, shard in groupby(_rows(batches), itemgetter("shard", "server")):
+        levels = {1: unigrams}
+        for order, parcels in groupby(shard, itemgetter("order")):
+            if order == _QUESTIONS:
+                yield from (pa.RecordBatch.from_pylist([_reply(layout, levels, parcel)]) for parcel in parcels)
+            else:
+                levels[order] = Level(*_merged_counts(parcels), order, discounts[order])
+
+
 def _added_up(replies: Batches) -> Batches:
     """The shards' replies to a batch of documents, as a row per document instead of one per document and shard."""
     for batch in replies:
@@ -266,56 +310,20 @@ class TrigramModels:
 
         These have an id, words, and a language that has models. Rows that share id and language are scored as one.
         """
-        layout, unigrams, discounts = self._layout, self._unigrams, self._discounts
-
-        def ask(batches: Batches) -> Batches:
-            for batch in batches:
-                keys, text = layout.trigrams(batch)
-                by_key = np.argsort(keys)
-                keys, text, doc_ids = keys[by_key], text[by_key], batch["doc_id"].to_numpy()
-                parcels = []
-                for shard, at in _by_route(layout.shard_of(keys)):
-                    asks = np.bincount(text[at], minlength=len(batch)) > 0
-                    data = _pack(_key_steps(keys[at]), np.cumsum(asks)[text[at]] - 1, _steps(doc_ids[asks]))
-                    parcels.append({"shard": shard, "data": data, "sender": int(doc_ids[0])})
-                yield from _batch(parcels)
-
-        def costs(parcel: dict, levels: dict[int, Level]) -> dict:
-            key_steps, text, doc_steps = _unpack(parcel["data"])
-            trigrams = _keys_from(key_steps)
-            ngrams = {3: trigrams, 2: shortened(trigrams), 1: shortened(shortened(trigrams))}
-            probabilities = 1 / layout.vocabulary.sizes[_language_of(trigrams)]
-            for order in sorted(levels):
-                probabilities = levels[order].interpolate(ngrams[order], probabilities)
-            probabilities[trigrams & FIELD < FIRST_WORD] /= _WORDS_PER_SHAPE
-            units = np.rint(-np.log(probabilities) * _UNITS_PER_NAT)
-
-            languages = np.zeros(len(doc_steps), np.int64)
-            languages[text] = _language_of(trigrams)
-            data = _pack(doc_steps, languages, np.bincount(text), np.bincount(text, units))
-            return {"sender": parcel["sender"], "data": data}
-
-        def answer(batches: Batches) -> Batches:
-            for _, shard in groupby(_rows(batches), itemgetter("shard", "server")):
-                levels = {1: unigrams}
-                for order, parcels in groupby(shard, itemgetter("order")):
-                    if order == _QUESTIONS:
-                        yield from (pa.RecordBatch.from_pylist([costs(parcel, levels)]) for parcel in parcels)
-                    else:
-                        levels[order] = Level(*_merged_counts(parcels), order, discounts[order])
-
+        layout = self._layout
         docs = layout.with_model(docs, other_half=True)
         servers = self._servers(docs)
         counts = self._counts.withColumn("copy", each_below("copies"))
         counts = counts.withColumn("shard", (F.col("shard") + F.col("copy")) % layout.shards).drop("copies", "copy")
         counts = counts.join(servers, "shard").withColumn("server", each_below("servers"))
-        questions = docs.mapInArrow(ask, f"{_PARCEL}, sender long").withColumn("order", F.lit(_QUESTIONS))
+        questions = docs.mapInArrow(partial(_questions, layout), f"{_PARCEL}, sender long")
         # A task that is run again may batch its rows differently, so servers go by task and not by batch.
         questions = questions.withColumn("server", F.spark_partition_id()).join(servers, "shard")
-        questions = questions.withColumn("server", F.pmod("server", "servers"))
+        questions = questions.withColumns({"server": F.pmod("server", "servers"), "order": F.lit(_QUESTIONS)})
 
         joined = counts.unionByName(questions, allowMissingColumns=True).repartition("shard", "server")
         joined = joined.sortWithinPartitions("shard", "server", F.desc("order"))
+        answer = partial(_replies, layout, self._unigrams, self._discounts)
         replies = _gathered(joined.mapInArrow(answer, "sender long, data binary"), "sender")
         answers = replies.mapInArrow(_added_up, "doc_id long, language long, n_words long, cost long")
         totals = answers.groupBy("doc_id", "language").agg(*(F.sum(name).alias(name) for name in ("n_words", "cost")))

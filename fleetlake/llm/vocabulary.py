@@ -22,12 +22,15 @@ _KIND_OF_BYTE = bytes(
 # Id 0 stands before a text's first word. The shapes follow, and then the words by falling frequency.
 FIRST_WORD = 1 + 2 ** len(_KINDS)
 _MAX_WORD_CHARS = 64
+_MAX_LANGUAGES = 2**14
 
 
 class Vocabulary:
     """Words as white space separates them, with their case and punctuation, which tell junk from prose."""
 
     def __init__(self, words_by_language: Mapping[str, Sequence[str]]) -> None:
+        if len(words_by_language) > _MAX_LANGUAGES:
+            raise ValueError(f"there are more than {_MAX_LANGUAGES} languages; does lang hold something else?")
         self.languages = sorted(words_by_language)
         word_lists = [words_by_language[language][: 2**16 - FIRST_WORD] for language in self.languages]
         self.sizes = FIRST_WORD + np.array([len(words) for words in word_lists], np.int64)
