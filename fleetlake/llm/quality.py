@@ -11,6 +11,8 @@ from fleetlake.operators.joins import broadcast_if_small
 
 # Quantiles are exact on a histogram of all documents, whose bins are half a percent of their perplexity wide.
 _BINS_PER_NAT = 200
+# Every document is forgiven the surprise of about one unknown word, which would otherwise condemn a very short one.
+_FORGIVEN_NATS = 20
 
 
 @dataclass(frozen=True)
@@ -23,14 +25,14 @@ class QualitySettings:
     """
 
     corpus_quantile: float = 0.75
-    trusted_quantile: float = 0.995
+    trusted_quantile: float = 0.999
     min_trusted: int = 10
     vocabulary_size: int = 60_000
     shard_bytes: int = 12 * 2**20
 
 
 def _bin() -> Column:
-    return F.ceil(F.log("perplexity") * _BINS_PER_NAT)
+    return F.ceil((F.log("perplexity") - _FORGIVEN_NATS / F.col("n_words")) * _BINS_PER_NAT)
 
 
 def _top_bin(scores: DataFrame, settings: QualitySettings) -> Column:
@@ -60,7 +62,7 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings
         models = TrigramModels(training, store, settings.vocabulary_size, settings.shard_bytes)
         scores = store(models.perplexities(docs).join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"))
         judged = scores.withColumn("top_bin", _top_bin(scores, settings))
-        threshold = F.exp(F.col("top_bin") / _BINS_PER_NAT).alias("threshold")
+        threshold = F.exp(F.col("top_bin") / _BINS_PER_NAT + _FORGIVEN_NATS / F.col("n_words")).alias("threshold")
         keep = F.coalesce(_bin() <= F.col("top_bin"), F.lit(True)).alias("keep")
         return stored(judged.select("doc_id", "lang", "n_words", "perplexity", threshold, keep))
 
@@ -70,7 +72,9 @@ def _has_words() -> Column:
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """A row per row of ``docs``: ``doc_id``, ``lang``, ``perplexity``, the language's ``threshold``, and ``keep``.
+    """A row per row of ``docs``: ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``keep``.
+
+    The threshold is that of the language, raised for short texts, whose perplexity varies more.
 
     The models are trained on all documents whose ``doc_id`` is in ``trusted_ids``. No text is scored by a model that
     has seen it. A null ``lang`` is a language of its own, returned as the empty text. Other columns are ignored.

@@ -19,8 +19,10 @@ _KIND_OF_BYTE = bytes(
     next((1 << bit for bit, kind in enumerate(_KINDS) if chr(byte) in kind), 0) for byte in range(256)
 )
 
-# Id 0 stands before a text's first word. The shapes follow, and then the words by falling frequency.
-FIRST_WORD = 1 + 2 ** len(_KINDS)
+# Id 0 stands before a text's first word. The shapes follow, and then the words by falling frequency. The last shape
+# is that of any word which repeats the two before it: spam that stutters a common word would otherwise look likely.
+_STUTTER = 1 + 2 ** len(_KINDS)
+FIRST_WORD = _STUTTER + 1
 _MAX_WORD_CHARS = 64
 _MAX_LANGUAGES = 2**14
 
@@ -60,5 +62,9 @@ class Vocabulary:
         """The id of each word, given the number of each text's language."""
         kinds = np.frombuffer(words.data.translate(_KIND_OF_BYTE), np.uint8)
         shapes = np.bitwise_or.reduceat(kinds, words.starts)
-        places = self._keys.get_indexer(words.hashes() ^ np.repeat(mix(languages), words.counts))
-        return np.where(places >= 0, self._ids[places], 1 + shapes)
+        hashes = words.hashes()
+        places = self._keys.get_indexer(hashes ^ np.repeat(mix(languages), words.counts))
+        ids = np.where(places >= 0, self._ids[places], 1 + shapes)
+        third = 2 + np.flatnonzero((hashes[2:] == hashes[1:-1]) & (hashes[2:] == hashes[:-2]))
+        ids[third[words.text_of(third) == words.text_of(third - 2)]] = _STUTTER
+        return ids

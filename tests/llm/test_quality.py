@@ -98,7 +98,7 @@ def corpus(spark):
     rows += [
         (600, flat_prose(0), "en"), (601, shouted(1), "unknown"), (602, shouted(2), None), (None, shouted(3), "en")
     ]
-    rows += [(*row, "en") for row in odd_documents()]
+    rows += [(550, "ba " * 100, "en"), (700, "Unheard.", "en"), *((*row, "en") for row in odd_documents())]
     trusted = table(spark, [(n,) for n in [*range(0, 500, 2), 0, None, 99_999]], "doc_id long")
     return with_clashing(table(spark, rows, DOCUMENTS), "perplexity", "keep", "model", "trusted"), trusted
 
@@ -111,8 +111,8 @@ def verdicts(corpus):
 def test_junk_goes_and_good_text_stays_by_the_threshold_of_its_own_language(verdicts):
     kept = {row.doc_id for row in verdicts if row.keep}
     assert len(kept.intersection(range(1, 500, 2))) >= 0.97 * 250
-    assert not kept.intersection(range(500, 601))
-    thresholds = {row.lang: row.threshold for row in verdicts if row.threshold}
+    assert not kept.intersection(range(500, 601)) and 700 in kept
+    thresholds = {row.lang: row.threshold for row in verdicts if row.doc_id in (0, 300)}
     assert thresholds["xx"] > 2 * thresholds["en"]
 
 
