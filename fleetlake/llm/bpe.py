@@ -2,15 +2,15 @@
 
 import json
 import re
+from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from fleetlake.llm.arrays import binary_array, bounds_of, packed_ids, raw_bytes
-from fleetlake.llm.frames import batch_udf
+from fleetlake.llm.arrays import binary_array, bounds_of, packed_ids, raw_bytes, struct_array
+from fleetlake.llm.frames import batch_udf, with_fields
 from fleetlake.llm.piece_cache import PieceCache, cut_into_pieces, kept_by_worker
 from fleetlake.llm.token_automaton import TokenAutomaton
 
@@ -78,8 +78,11 @@ class ByteLevelBpe:
         return encoded
 
 
-def _flat_ids(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return ids.flatten().fill_null(-1).to_numpy(), bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+def _spelled(labels: pa.Array, id_lists: pa.ListArray) -> pa.StringArray:
+    ids, bounds = id_lists.flatten().fill_null(-1).to_numpy(), bounds_of(id_lists.value_lengths().fill_null(0))
+    data, label_bounds = raw_bytes(labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels)))))
+    texts = binary_array(data, label_bounds[bounds]).to_numpy(zero_copy_only=False)
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 def encode(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
@@ -96,17 +99,23 @@ def decode(rows: DataFrame, tokenizer: ByteLevelBpe, into: str = "decoded") -> D
 
     A null list gives the empty text. Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    labels = tokenizer.labels
+    spell = batch_udf(rows.sparkSession, partial(_spelled, tokenizer.labels), "string")
+    return rows.withColumn(into, spell("token_ids"))
 
-    def spell(id_lists: pa.ListArray) -> pa.Array:
-        ids, bounds = _flat_ids(id_lists)
-        data, label_bounds = raw_bytes(labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels)))))
-        texts = binary_array(data, label_bounds[bounds]).to_numpy(zero_copy_only=False)
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    return rows.withColumn(into, batch_udf(rows.sparkSession, spell, "string")("token_ids"))
+def encode_and_decode(
+    docs: DataFrame, tokenizer: ByteLevelBpe, into: str = "decoded", as_bytes: bool = False
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two.
 
+    ``as_bytes`` gives the ids as little-endian unsigned 32-bit integers, for checksums.
+    """
+    encoder = kept_by_worker(docs.sparkSession, lambda: PieceCache(tokenizer.encode_each))
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = encoder(texts)
+        token_ids = packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy().astype(int)) if as_bytes else ids
+        return struct_array(token_ids=token_ids, **{into: _spelled(tokenizer.labels, ids)})
 
-def ids_as_bytes(spark: SparkSession, ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, for checksums."""
-    return batch_udf(spark, lambda id_lists: packed_ids(*_flat_ids(id_lists)), "binary")(ids)
+    fields = f"token_ids {'binary' if as_bytes else 'array<int>'}, `{into}` string"
+    return with_fields(docs, batch_udf(docs.sparkSession, both_ways, fields)("text"))

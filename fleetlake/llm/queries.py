@@ -23,6 +23,10 @@ TOXIC_FROM = 0.7
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _n_tokens() -> Column:
+    return (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, by a model trained on the starter pages."""
     pages = extract_main_text(inputs.read_web_pages(spark, data_dir), fit_extraction_model(starter_pages()))
@@ -40,8 +44,7 @@ def packed_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     folder = scratch_path(spark, "tokens")
     write_token_files(inputs.read_documents(spark, data_dir), folder, tokenizer, END_ID)
     stored = read_token_files(spark, folder, as_bytes=True)
-    n_tokens = (F.octet_length("token_ids") / 4).cast("long")
-    return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
+    return stored.select("doc_id", "start", _n_tokens(), F.crc32("token_ids").alias("ids_crc32"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +92,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the text that came back."""
     tokenizer = bpe.ByteLevelBpe.from_file(inputs.tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    both_ways = bpe.decode(bpe.encode(inputs.read_documents(spark, data_dir), tokenizer), tokenizer)
+    both_ways = bpe.encode_and_decode(inputs.read_documents(spark, data_dir), tokenizer, as_bytes=True)
     return both_ways.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.ids_as_bytes(spark, "token_ids"), 256).alias("ids_sha256"),
+        _n_tokens(),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -88,14 +88,14 @@ def test_cutting_into_pieces_does_not_change_the_ids_of_the_word_tokenizer():
 
 
 def test_odd_rows_encode_as_in_the_library_and_decode_to_their_text(spark, tokenizer):
-    docs = odd_documents()
-    result = bpe.decode(bpe.encode(with_clashing(table(spark, docs), "token_ids", "decoded"), tokenizer), tokenizer)
-    expected = zip(docs, library_ids(BYTE_TOKENIZER, [text for _, text in docs]))
-    assert_same(
-        tuples(result, "doc_id", "token_ids", bpe.ids_as_bytes(spark, "token_ids"), "decoded"),
-        [(doc_id, ids, id_bytes(ids), text or "") for (doc_id, text), ids in expected],
-    )
-    assert tuples(bpe.decode(bpe.encode(table(spark, []), tokenizer), tokenizer)) == []
+    texts = [text for _, text in odd_documents()]
+    expected = [(text, ids, text or "") for text, ids in zip(texts, library_ids(BYTE_TOKENIZER, texts))]
+    docs = with_clashing(table(spark, odd_documents()), "token_ids", "decoded")
+    columns = ("text", "token_ids", "decoded")
+    assert_same(tuples(bpe.decode(bpe.encode(docs, tokenizer), tokenizer), *columns), expected)
+    in_one_pass = tuples(bpe.encode_and_decode(docs, tokenizer, as_bytes=True), *columns)
+    assert_same(in_one_pass, [(text, id_bytes(ids), decoded) for text, ids, decoded in expected])
+    assert tuples(bpe.encode_and_decode(table(spark, []), tokenizer)) == []
 
 
 def test_any_ids_decode_as_in_the_library(spark, tokenizer):
