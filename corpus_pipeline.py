@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns of the documents. Every stage's result is stored as Parquet before the next one reads it, so a
 lost executor costs part of one stage at most.
+
+Every stage takes whole texts of any length, passes further columns through, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +20,42 @@ from fleetlake.llm.queries import BYTE_TOKENIZER
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words, and those that models of the documents labelled as good find too surprising."""
+    """Drop documents without words, and those that models of the documents labelled as good find too surprising.
+
+    Rows without an id, or in a language with too few good documents, stay. Rows of one id and language share a fate.
+    """
     return drop_low_quality(docs, inputs.read_trusted_ids(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of repeated rows one stays. A null id loses to any other. Rows without words belong to no group and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more lies in passages of the benchmark."""
+    """Drop documents of which a twentieth or more lies in passages of the benchmark.
+
+    Only the text decides, so repeated rows share a fate. Null and empty texts stay.
+    """
     return drop_contaminated(docs, inputs.read_benchmark(spark, sf_dir))
 
 
 def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count the characters anew. A null text stays null."""
+    """Replace personal data by its kind, and count ``n_chars`` anew. All rows stay, and so does a null text."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, their number ``n_tokens``, and ``round_trip``: whether they decode to the text again."""
+    """Add ``token_ids``, their number ``n_tokens``, and ``round_trip``: whether they decode to the text again.
+
+    All rows stay, a null text has no ids, and columns that have one of these three names are replaced.
+    """
     tokenizer = bpe.ByteLevelBpe.from_file(inputs.tokenizer_path(BYTE_TOKENIZER))
     decoded = unused_name()
-    both_ways = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, into=decoded)
+    both_ways = bpe.encode_and_decode(docs, tokenizer, into=decoded)
     round_trip = F.col(decoded) == or_empty("text")
     n_tokens = F.size("token_ids").cast("long")
     return both_ways.withColumns({"n_tokens": n_tokens, "round_trip": round_trip}).drop(decoded)
