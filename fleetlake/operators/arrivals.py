@@ -1,6 +1,6 @@
 """Narrowing a large stored table down to what a batch of arriving rows can affect."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,13 @@ class Arrivals:
     """The ``days`` that some rows fall on and the size of their ``keys``, measured in one pass.
 
     A stored day is usually far larger than what arrives. If the keys are few, they are broadcast to pick out the
-    stored rows that matter, and the others need never be shuffled.
+    stored rows that matter, and the others need never be shuffled. Keys of days that are not among the ``stored_days``,
+    if these are known, can match nothing and do not count.
     """
 
-    def __init__(self, rows: DataFrame, day: ColumnOrName, keys: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, day: ColumnOrName, keys: Sequence[str], stored_days: Collection[str] | None = None
+    ) -> None:
         texts = [name for name in keys if rows.schema[name].dataType == StringType()]
         key_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(keys)
         per_day = rows.groupBy(as_column(day).alias("day")).agg(F.sum(key_bytes).alias("bytes"))
@@ -27,7 +30,10 @@ class Arrivals:
 
         self.days: list[str] = sorted(sizes)
         self._keys = keys
-        self._few_keys = F.broadcast(rows.select(*keys)) if sum(sizes.values()) <= MAX_BROADCAST_KEY_BYTES else None
+        self.shared_days = [name for name in self.days if stored_days is None or name in stored_days]
+        few = sum(sizes[name] for name in self.shared_days) <= MAX_BROADCAST_KEY_BYTES
+        on_shared_days = rows.where(as_column(day).cast("string").isin(self.shared_days))
+        self._few_keys = F.broadcast(on_shared_days.select(*keys)) if few else None
 
     def contested(self, stored: DataFrame) -> DataFrame:
         """The stored rows that may share a key with an arriving one; all of them, if many keys arrive."""

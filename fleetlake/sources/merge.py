@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.arrivals import Arrivals
+from fleetlake.session import cached
 from fleetlake.sources.swap import Swap
 from fleetlake.sources.table import Partition, Table
 
 Resolve = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def _contested_files(table: Table, arrivals: Arrivals, keys: Sequence[str]) -> list[str]:
+    """The files that may hold an arriving key, found by reading the key columns of the arriving days."""
+    if not arrivals.shared_days:
+        return []
+    file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+    stored = table.read(arrivals.shared_days).select(*keys, file)
+    return [name for (name,) in arrivals.contested(stored).select("_file").distinct().collect()]
+
+
 def merge(
     table: Table, incoming: DataFrame, keys: Sequence[str], resolve: Resolve, swap: Swap | None = None
 ) -> list[Partition]:
@@ -23,20 +33,14 @@ def merge(
     and new keys cost no rewrite at all. The files are swapped in together.
     """
     table.recover()
-    incoming = incoming.select(table.schema.names)
-    arrivals = Arrivals(incoming, table.partition_by, keys)
-    files = []
-    if set(arrivals.days).intersection(table.partitions()):
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        stored = table.read(arrivals.days).select(*keys, file)
-        files = [name for (name,) in arrivals.contested(stored).select("_file").distinct().collect()]
-
-    if files:
-        stored = table.read_files(files)
-        winners = resolve(incoming.unionByName(arrivals.contested(stored)), keys)
-        table.replace_files(files, winners, arrivals.uncontested(stored), swap)
-    elif arrivals.days:
-        table.append(resolve(incoming, keys), swap)
+    with cached(incoming.select(table.schema.names)) as incoming:
+        arrivals = Arrivals(incoming, table.partition_by, keys, table.partitions())
+        if files := _contested_files(table, arrivals, keys):
+            stored = table.read_files(files)
+            winners = resolve(incoming.unionByName(arrivals.contested(stored)), keys)
+            table.replace_files(files, winners, arrivals.uncontested(stored), swap)
+        elif arrivals.days:
+            table.append(resolve(incoming, keys), swap)
     return arrivals.days
 
 
@@ -44,7 +48,7 @@ def append_unseen(table: Table, incoming: DataFrame, keys: Sequence[str]) -> int
     """Append each distinct row that the table does not hold yet; ``keys`` only narrow the search."""
     table.recover()
     incoming = incoming.select(table.schema.names)
-    arrivals = Arrivals(incoming, table.partition_by, keys)
+    arrivals = Arrivals(incoming, table.partition_by, keys, table.partitions())
     stored = arrivals.contested(table.read(arrivals.days))
     both = incoming.withColumn("seen", F.lit(False)).unionByName(stored.withColumn("seen", F.lit(True)))
     return table.append(both.groupBy(table.schema.names).agg(F.max("seen").alias("seen")).where(~F.col("seen")))

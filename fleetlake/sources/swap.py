@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from fleetlake.sources.folders import Folder
@@ -49,7 +49,7 @@ class Swap:
             pending = (self._layer / "_pending").create() / "+".join([self._work.name, *sorted(self._tables)])
             with _carrying_out:
                 self._work.move_to(pending)
-                _carry_out(pending, self._layer, resumed=False)
+                _carry_out(pending, self._layer, self._plan)
 
     def staging(self, table: Folder) -> Folder:
         """Where to write the new files of ``table``."""
@@ -58,10 +58,11 @@ class Swap:
             self._tables.add(table.name)
         return self._work / "new" / table.name
 
-    def exchange(self, table: Folder, old: Iterable[str], new: Iterable[str]) -> None:
+    def exchange(self, table: Folder, old: Sequence[str], new: Sequence[str]) -> None:
         """Have ``old`` files or folders leave ``table``, and staged ``new`` ones enter it. Paths are relative to it."""
         self._plan["out"] += [f"{table.name}/{path}" for path in old]
-        self._plan["in"] += [f"{table.name}/{path}" for path in new]
+        if new:
+            self._plan["in"] += [f"{table.name}/{path}" for path in new] if table.exists() else [table.name]
 
     def note(self, table: Folder, **facts: object) -> None:
         """Have these facts stored with ``table``, beside those that it has."""
@@ -69,19 +70,16 @@ class Swap:
         self._plan["notes"].setdefault(table.name, read_notes(table)).update(facts)
 
 
-def _move_all(paths: Iterable[str], source: Folder, target: Folder) -> None:
-    paths = list(paths)
+def _move_all(paths: Sequence[str], source: Folder, target: Folder) -> None:
     for parent in {path.rpartition("/")[0] for path in paths}:
         (target / parent).create()
     for path in paths:
         (source / path).move_to(target / path)
 
 
-def _carry_out(change: Folder, layer: Folder, resumed: bool) -> None:
-    plan = json.loads((change / _PLAN).read_text())
-    old, new = change / "old", change / "new"
-    _move_all((path for path in plan["out"] if not (resumed and (old / path).exists())), layer, old)
-    _move_all((path for path in plan["in"] if not resumed or (new / path).exists()), new, layer)
+def _carry_out(change: Folder, layer: Folder, plan: dict) -> None:
+    _move_all(plan["out"], layer, change / "old")
+    _move_all(plan["in"], change / "new", layer)
     for table, notes in plan["notes"].items():
         (layer / table / _NOTES).write_text(json.dumps(notes))
     day = change.name.partition("T")[0]
@@ -94,4 +92,8 @@ def finish_pending(table: Folder) -> None:
     with _carrying_out:
         for name in (layer / "_pending").names():
             if table.name in name.split("+"):
-                _carry_out(layer / "_pending" / name, layer, resumed=True)
+                change = layer / "_pending" / name
+                plan = json.loads((change / _PLAN).read_text())
+                plan["out"] = [path for path in plan["out"] if not (change / "old" / path).exists()]
+                plan["in"] = [path for path in plan["in"] if (change / "new" / path).exists()]
+                _carry_out(change, layer, plan)

@@ -169,7 +169,8 @@ class Table:
 
         with nullcontext(swap) if swap else self.swap() as change:
             staging, written = change.staging(self.folder), Observation()
-            rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partition_by).parquet(staging.path)
+            writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partition_by)
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(staging.path)
             stored, staged = _data_in(self.folder), _data_in(staging)
             old = replaced(stored, staged)
             extended = staged & stored - old

@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetlake.session import cached
 from fleetlake.sources.merge import Resolve, merge
 from fleetlake.sources.swap import read_notes
 from fleetlake.sources.table import Table
@@ -39,8 +38,8 @@ def fold_into(
             raise RuntimeError(f"{table.path} is ahead of the checkpoint; to start over, start with an empty table too")
         if batch_id == last_batch:
             return
-        with cached(reduce(batch)) as reduced, table.swap() as swap:
-            merge(table, reduced, keys, combine, swap)
+        with table.swap() as swap:
+            merge(table, reduce(batch), keys, combine, swap)
             swap.note(table.folder, last_batch=batch_id)
 
     return stream.writeStream.foreachBatch(fold)
