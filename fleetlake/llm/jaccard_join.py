@@ -32,6 +32,7 @@ from fleetlake.llm.parity_sketch import ShingleSets
 _COUNTERS_PER_BYTE = 3
 # What a text weighs in a tile besides its shingles; it bounds the number of tiny texts in one.
 _TEXT_WEIGHT = 128
+_LEAST_TILE_WEIGHT = 2**16
 
 
 @dataclass(frozen=True)
@@ -94,18 +95,28 @@ def _signed_nodes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return blocks.cogroup(counts.groupBy("block")).applyInArrow(sign, schema)
 
 
-def _with_tile_count(followers: DataFrame, name: str, tile_weight: int) -> DataFrame:
-    tiles = followers.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_weight).alias(name))
-    return followers.join(tiles, "leader")
+def _with_crowd_weight(followers: DataFrame) -> DataFrame:
+    return followers.drop("crowd").join(followers.groupBy("leader").agg(F.sum("weight").alias("crowd")), "leader")
 
 
-def _followers(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The nodes that follow each leader, itself included, and the number of ``tiles`` that they fill."""
+def _followers(nodes: DataFrame) -> DataFrame:
+    """The nodes that follow each leader, itself included, with their ``weight`` and that of the whole ``crowd``."""
     weight = (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")
     signed = nodes.select("node", weight, F.explode("signatures").alias("signature"))
     leaders = signed.groupBy("signature").agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
     followers = signed.join(leaders.where("holders > 1"), "signature").select("leader", "node", "weight").distinct()
-    return _with_tile_count(followers, "tiles", settings.tile_shingles)
+    return _with_crowd_weight(followers)
+
+
+def _tile_weight(followers: DataFrame, settings: JoinSettings) -> int:
+    """What a tile may hold: no more than fits in memory, nor much more than a task's even share of all the work."""
+    tasks = int(followers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = (followers.agg(F.sum("weight")).first()[0] or 0) // tasks
+    return min(settings.tile_shingles, max(2 * even_share, _LEAST_TILE_WEIGHT))
+
+
+def _tiles_of(tile_weight: int) -> Column:
+    return F.ceil(F.col("crowd") / tile_weight)
 
 
 def _random_tile(tiles: Column, draw: int = 0) -> Column:
@@ -119,13 +130,13 @@ def _first_tiles(followers: DataFrame) -> DataFrame:
     return followers.withColumn("tile", tile).selectExpr("leader", "tile", "node", "node AS root", "true AS asks")
 
 
-def _remaining_tiles(split: DataFrame, components: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+def _remaining_tiles(split: DataFrame, components: DataFrame, tile_weight: int, store: Store) -> DataFrame:
     """Tiles in which each follower outside its leader's largest class meets all other followers."""
     members = store(split.join(components, "node", "left").withColumn("root", F.coalesce("root", "node")))
     classes = members.groupBy("leader", "root").count()
     largest = classes.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     outsiders = members.join(largest, ["leader", "root"], "anti")
-    outsiders = store(_with_tile_count(outsiders, "outsider_tiles", settings.tile_shingles))
+    outsiders = store(_with_crowd_weight(outsiders).withColumn("outsider_tiles", _tiles_of(tile_weight)))
     hosts = members.join(outsiders.select("leader", "outsider_tiles").distinct(), "leader")
 
     def placed(rows: DataFrame, row: Column, column: Column, asks: bool) -> DataFrame:
@@ -166,11 +177,13 @@ def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """A stored row per distinct text: its ``digest``, ``n_shingles``, ``component_id``, and if it ``stands_for`` it."""
     with interim_tables(docs.sparkSession) as store:
         nodes = store(_signed_nodes(store(_distinct_texts(docs)), settings))
-        followers = store(_followers(nodes, settings))
+        followers = store(_followers(nodes))
+        tile_weight = _tile_weight(followers, settings)
+        followers = followers.withColumn("tiles", _tiles_of(tile_weight))
         components = connected_components(_verified_links(_first_tiles(followers), nodes, settings), store)
         split = followers.where("tiles > 1")
         if not split.isEmpty():
-            late_links = _verified_links(_remaining_tiles(split, components, settings, store), nodes, settings)
+            late_links = _verified_links(_remaining_tiles(split, components, tile_weight, store), nodes, settings)
             components = connected_components(components.unionByName(late_links), store)
 
         rooted = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -219,7 +232,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 
     with interim_tables(docs.sparkSession) as store:
         nodes = store(_signed_nodes(store(_distinct_texts(docs)), settings))
-        homed = _followers(nodes, settings).withColumn("home", _random_tile(F.col("tiles")))
+        followers = _followers(nodes).withColumn("tiles", _tiles_of(settings.tile_shingles))
+        homed = followers.withColumn("home", _random_tile(F.col("tiles")))
         tiles = homed.withColumn("away", each_below("tiles")).withColumn("tile", F.sort_array(F.array("home", "away")))
         with_texts = tiles.join(nodes.select("node", "first_doc", "text").where("text IS NOT NULL"), "node")
         pairs = with_texts.groupBy("leader", "tile").applyInArrow(pairs_in, "one long, other long, jaccard double")
