@@ -59,8 +59,14 @@ class PieceCache:
     def __init__(self, encode_pieces: PieceEncoder, max_bytes: int = _CACHE_BYTES) -> None:
         self._encode_pieces = encode_pieces
         self._max_bytes = max_bytes
+        self._pool = pa.default_memory_pool()
         self._forget()
 
+    def __del__(self) -> None:
+        # Arrow would keep the memory for itself, although the worker's next job may need it for numpy.
+        self._pieces = self._ids = None
+        self._pool.release_unused()
+
     def _forget(self) -> None:
         self._pieces, self._ids = pa.array([], pa.large_binary()), id_lists([])
 
