@@ -4,18 +4,23 @@ Buckets are so small that all points in one are neighbours. A full bucket is the
 clusters are components of a graph of buckets, so the points of a crowded place are never paired.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import haversine_m, metres_to
+from fleetlake.functions.geo import cell_index, haversine_m, metres_to
 from fleetlake.operators.grid_graph import cell_id, with_component
 from fleetlake.operators.nearby import BUCKET, bucket_within, in_buckets_around, in_own_bucket
 from fleetlake.sources.workspace import checkpointed
 
 SPOT = ["latitude", "longitude"]
 
-# Covers the difference between the sphere and the plane in a distance to a bounding box.
-_SLACK = 1.001
+_SIDES = ("near", "far")
+_PARTS_PER_SIDE = 4
+# The relative error of a computed distance, and the size at which a square's spots differ by rounding alone.
+_ROUNDING = 1e-8
+_RESOLUTION_DEGREES = 1e-15
 
 
 def _core_spots(spots: DataFrame, size: float, radius_m: float, min_points: int) -> DataFrame:
@@ -57,52 +62,56 @@ def _gap_m(first: Column, second: Column) -> Column:
     return haversine_m(*in_first, *in_second)
 
 
-def _links(core: DataFrame, size: float, radius_m: float) -> DataFrame:
-    """Pairs of buckets that have core spots within ``radius_m`` of each other.
+def _square(size: float) -> Column:
+    """The square of this size that holds a core spot, within its bucket."""
+    return F.struct("cell", *(cell_index(axis, size).alias(axis) for axis in SPOT))
 
-    Outlines settle nearly all pairs: boxes too far apart have no link, and corner spots close enough prove
-    one. In the rest, the few spots that are within reach of the other bucket's box are compared.
-    """
+
+def _judged(pairs: DataFrame, size: float, radius_m: float) -> DataFrame:
+    """The pairs of squares, ``near`` and ``far``, that may be linked, and whether their outlines have ``proven`` it."""
 
     def close(first: Column, second: Column) -> Column:
         return haversine_m(*(spot[axis] for spot in (first, second) for axis in SPOT)) <= radius_m
 
-    buckets = core.groupBy("cell", *BUCKET).agg(_outline().alias("outline"))
-    centres = buckets.withColumns({axis: (F.col(index) + 0.5) * size for axis, index in zip(SPOT, BUCKET)})
-    others = buckets.select(*BUCKET, F.col("cell").alias("other"), F.col("outline").alias("other_outline"))
-    proven = F.exists("outline.corners", lambda own: F.exists("other_outline.corners", lambda far: close(own, far)))
-    pairs = checkpointed(
-        # No spot is farther than half the radius from the centre of its bucket.
-        in_buckets_around(centres, size, 1.5 * radius_m)
-        .where(cell_id(*BUCKET) > F.col("cell"))
-        .join(others, BUCKET)
-        .where(_gap_m(F.col("outline"), F.col("other_outline")) <= radius_m * _SLACK)
-        .select(
-            "cell",
-            "other",
-            proven.alias("proven"),
-            F.col("outline").dropFields("corners").alias("cell_box"),
-            F.col("other_outline").dropFields("corners").alias("other_box"),
-        )
-    )
+    near, far = F.col("near_outline"), F.col("far_outline")
+    proven = F.exists(near["corners"], lambda own: F.exists(far["corners"], lambda other: close(own, other)))
+    single_spots = (near["low"] == near["high"]) & (far["low"] == far["high"])
+    # Meridians converge across a box. Up to latitude 89, that changes a gap by a share below its size in degrees.
+    within_reach = pairs.where(_gap_m(near, far) <= radius_m * (1 + size + _ROUNDING)).withColumn("proven", proven)
+    return checkpointed(within_reach.where(F.col("proven") | ~single_spots).select(*_SIDES, "proven"))
 
-    def fringe(own: str, facing: str) -> DataFrame:
-        spot = F.struct(SPOT)
-        as_box = F.struct(spot.alias("low"), spot.alias("high"))
-        return (
-            pairs.where(~F.col("proven"))
-            .join(core.select(F.col("cell").alias(own), *SPOT), own)
-            .where(_gap_m(as_box, F.col(f"{facing}_box")) <= radius_m * _SLACK)
-            .select("cell", "other", spot.alias(f"{own}_spot"))
-        )
-
-    same_pair = [F.col(f"near.{name}") == F.col(f"far.{name}") for name in ("cell", "other")]
-    compared = fringe("cell", "other").alias("near").join(
-        fringe("other", "cell").alias("far"),
-        [*same_pair, close(F.col("cell_spot"), F.col("other_spot"))],
-        "left_semi",
-    )
-    return pairs.where("proven").select("cell", "other").unionByName(compared.select("cell", "other").distinct())
+
+def _paired_parts(pairs: DataFrame, core: DataFrame, size: float) -> DataFrame:
+    """For pairs of squares of this ``size``: the pairs of their occupied parts, with outlines."""
+    wanted = pairs.select(F.explode(F.array(*_SIDES)).alias("whole")).distinct()
+    spots = core.withColumn("whole", _square(size)).join(wanted, "whole", "left_semi")
+    parts = spots.groupBy("whole", _square(size / _PARTS_PER_SIDE)).agg(_outline())
+    pairs = pairs.select(F.col("near").alias("near_whole"), F.col("far").alias("far_whole"))
+    for side in _SIDES:
+        pairs = pairs.join(parts.toDF(f"{side}_whole", side, f"{side}_outline"), f"{side}_whole")
+    return pairs
+
+
+def _links(core: DataFrame, size: float, radius_m: float) -> DataFrame:
+    """Pairs of buckets that have core spots within ``radius_m`` of each other.
+
+    Outlines settle nearly all pairs: boxes too far apart have no link, and corner spots close enough prove one. The
+    rest are cut into ever smaller squares and judged in the same way. A step makes at most 256 pairs out of one,
+    however many spots these hold.
+    """
+    buckets = core.groupBy(*BUCKET, _square(size)).agg(_outline())
+    near, far = (buckets.toDF(*BUCKET, side, f"{side}_outline") for side in _SIDES)
+    centres = near.withColumns({axis: (F.col(index) + 0.5) * size for axis, index in zip(SPOT, BUCKET)})
+    # No spot is farther than half the radius from the centre of its bucket.
+    around = in_buckets_around(centres, size, 1.5 * radius_m).where(cell_id(*BUCKET) > F.col("near.cell"))
+    pairs, links = around.join(far, BUCKET), []
+    while True:
+        pairs = _judged(pairs, size, radius_m).withColumns({"cell": F.col("near.cell"), "other": F.col("far.cell")})
+        links.append(pairs.where("proven").select("cell", "other").distinct())
+        doubtful = pairs.where("NOT proven").join(links[-1], ["cell", "other"], "left_anti")
+        if size < _RESOLUTION_DEGREES or doubtful.isEmpty():
+            return reduce(DataFrame.unionByName, links)
+        pairs, size = _paired_parts(doubtful, core, size), size / _PARTS_PER_SIDE
 
 
 def core_clusters(points: DataFrame, radius_m: float, min_points: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stops against clustering by brute force, and route shapes against the paths that were really driven."""
 
 import cmath
+import math
 import random
 from itertools import pairwise
 from operator import itemgetter
@@ -8,7 +9,10 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fleetlake.functions.geo import METRES_PER_DEGREE
+from fleetlake.operators.density import core_clusters
 from fleetlake.service.discovery import discover_stops, infer_route_shapes
 from tests.driving import shuttle
 from tests.samples import at, grouped, metres_between, metres_from_path, place_of, position, rows_of, silver_of, spot
@@ -50,6 +54,22 @@ def test_stops_are_the_clusters_that_comparing_all_pairs_gives(spark):
     assert [list(row.values()) for row in rows_of(found, "anchor_lat", "anchor_lon")] == expected
 
 
+@pytest.mark.parametrize("bulge_m, clusters", [(0.049, 2), (0.051, 1)])
+def test_one_spot_decides_whether_two_crowded_kerbs_are_one_cluster(spark, bulge_m, clusters):
+    # Two slanting kerbs, 20.05 m apart, have 25 million pairs of spots. One spot bulges towards the other kerb.
+    per_kerb = 5_000
+    along = F.col("id") % per_kerb * 30 / per_kerb
+    across = F.when(F.col("id") >= per_kerb, 20.05).when(F.col("id") == 2_160, bulge_m).otherwise(0.0)
+    north, east = 0.6 * along + 0.8 * across, 0.8 * along - 0.6 * across
+    spots = spark.range(2 * per_kerb).select(
+        (-19.9 + north / METRES_PER_DEGREE).alias("latitude"),
+        (-43.95 + east / METRES_PER_DEGREE / math.cos(math.radians(19.9))).alias("longitude"),
+        F.lit(1).alias("points"),
+    )
+    sizes = core_clusters(spots, 20.0, 8).groupBy("cluster").count().collect()
+    assert [size for _, size in sizes] == [2 * per_kerb // clusters] * clusters
+
+
 def test_route_shapes_follow_the_road_and_ignore_detours_and_bad_fixes(spark):
     roads = {"bend": [0, 2500, 2500 + 2000j], "hairpin": [-4000, -1500, -1500 + 800j, -3500 + 800j]}
     rows = [
