@@ -17,6 +17,7 @@ from fleetlake.plans.audit import audit_loads
 from fleetlake.plans.backfill import backfill_silver, read_ledger
 from fleetlake.plans.facts import Planning, facts_stage
 from fleetlake.plans.medallion import publish_stages, run_medallion, table_counts
+from fleetlake.plans.packing import FILE_BYTES, pack_silver
 from fleetlake.plans.repair import compact_silver, replay_rejects
 from fleetlake.plans.rollback import withdraw_date
 from fleetlake.session import LARGE_STATE, build_session
@@ -102,6 +103,14 @@ def compact(options: argparse.Namespace) -> None:
     _show(report.orderBy("data_posicao"))
 
 
+def pack(options: argparse.Namespace) -> None:
+    """Pack the small files that frequent loads leave in Silver into large ones, ordered by time."""
+    lake, _ = _environment(options)
+    for name, days in pack_silver(lake, options.file_mb * 2**20, options.since).items():
+        saved = sum(day.files_before - day.files_after for day in days)
+        print(f"{name:16} {len(days)} days packed, {saved} files fewer")
+
+
 def replay(options: argparse.Namespace) -> None:
     """Move the stored rejects that pass the rules now in the settings into Silver and Gold."""
     lake, settings = _environment(options)
@@ -181,6 +190,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(replay, environment)
     command(rollback, environment).add_argument("date", type=date.fromisoformat, help="ingestion date, yyyy-mm-dd")
 
+    added = command(pack, environment)
+    added.add_argument("--since", type=date.fromisoformat, help="first day to look at, yyyy-mm-dd (default: all days)")
+    added.add_argument("--file-mb", type=int, default=FILE_BYTES // 2**20, help="size to aim at (default: %(default)s)")
+
     added = command(stream, environment, planning)
     added.add_argument("job", choices=STREAMS)
     added.add_argument("--every", help='interval between batches, such as "1 minute" (default: catch up and stop)')

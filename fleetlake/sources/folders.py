@@ -52,6 +52,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file directly inside."""
+        entries = self._files.listStatus(self._location)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
     def create(self) -> Folder:
         """Make the folder and its parents."""
         self._files.mkdirs(self._location)

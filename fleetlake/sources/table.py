@@ -23,6 +23,8 @@ Partition = str | None
 
 NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Table:
     """A Parquet table with at most one partition column and one writer at a time.
@@ -78,6 +80,11 @@ class Table:
             for name, folder in folders.items()
         }
 
+    def file_sizes(self, partition: Partition) -> dict[str, int]:
+        """The bytes of each data file of a stored partition, by its name relative to the table."""
+        folder = self._folder_of(partition)
+        return {f"{folder}/{name}": size for name, size in (self.folder / folder).sizes().items() if _is_data(name)}
+
     def _folder_of(self, partition: Partition) -> str:
         return f"{self.partition_by}={partition or NULL_PARTITION_FOLDER}"
 
@@ -144,6 +151,19 @@ class Table:
         """
         return self._write(rows, lambda _stored, _staged: set(files), swap, unchanged)
 
+    def rearrange(self, partition: Partition, files: Sequence[str], into: int, order: Sequence[str]) -> None:
+        """Rewrite some ``files`` of a partition as at most ``into`` new ones, each a sorted range of ``order``.
+
+        The rows stay the same, and so does the partition's noted version.
+        """
+        folder = self._folder_of(partition)
+        rows = self.read_files(files).drop(self.partition_by)
+        with self.swap() as change:
+            staging = change.staging(self.folder) / folder
+            writer = rows.repartitionByRange(into, *order).sortWithinPartitions(*order).write
+            writer.options(**_NO_SUCCESS_FILE).parquet(staging.path)
+            change.exchange(self.folder, files, [f"{folder}/{name}" for name in sorted(_data_in(staging))])
+
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
         self.overwrite(rows)
@@ -170,7 +190,7 @@ class Table:
         with nullcontext(swap) if swap else self.swap() as change:
             staging, written = change.staging(self.folder), Observation()
             writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partition_by)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(staging.path)
+            writer.options(**_NO_SUCCESS_FILE).parquet(staging.path)
             stored, staged = _data_in(self.folder), _data_in(staging)
             old = replaced(stored, staged)
             extended = staged & stored - old
@@ -182,8 +202,12 @@ class Table:
         return written.get["rows"]
 
 
+def _is_data(name: str) -> bool:
+    return not name.startswith(("_", "."))
+
+
 def _data_in(folder: Folder) -> set[str]:
-    return {name for name in folder.names() if not name.startswith(("_", "."))}
+    return set(filter(_is_data, folder.names()))
 
 
 def in_partitions(column: ColumnOrName, partitions: Sequence[Partition]) -> Column:

@@ -82,6 +82,14 @@ def test_a_backfill_resumes(lake, in_staging, data):
         assert values_of(lake.vehicle_daily_stats.read(), "id_veiculo") == vehicles
 
 
+def test_packing_joins_the_files_of_two_loads(lake, in_staging, data, capsys):
+    for _ in range(2):
+        in_staging("backfill", f"{data}/bronze_positions.parquet", "--max-dates", "1")
+    in_staging("pack", "--since", "2025-03-17")
+    assert "1 days packed, 1 files fewer" in capsys.readouterr().out
+    assert (len(lake.silver.read().inputFiles()), lake.silver.read().count()) == (1, 2)
+
+
 def test_compacting_never_replaces_a_silver_table_in_use(lake, in_staging, data):
     in_staging("compact", f"{data}/silver_history.parquet")
     assert lake.silver.read().count() == 1

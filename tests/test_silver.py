@@ -1,6 +1,3 @@
-from contextlib import contextmanager
-from itertools import count
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,35 +9,16 @@ from fleetlake.plans import backfill, changes, medallion, repair, rollback, silv
 from fleetlake.plans.audit import audit_loads
 from fleetlake.plans.ingest import land_positions
 from fleetlake.plans.silver import RouteCounts, SilverReport, stored_positions
-from fleetlake.sources.folders import Folder
 from fleetlake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
 from tests.compare import assert_same_rows
+from tests.kills import Interrupted, killed_at_rename
 from tests.samples import NAN, at, bronze_of, data_files, position, rows_of, silver_of, values_of
 
 SILVER_TABLES = ("silver", "quarantine", "speed_outliers")
 WIDER = QualityRules(ServiceBox(lat_min=-20.1), max_speed=120.0)
 
 
-class Interrupted(Exception):
-    """Stands for the application being killed."""
-
-
-@contextmanager
-def killed_at_rename(number):
-    """Expects the block to die instead of making its rename of that number. The first, number 0, commits a change."""
-    renames, move_to = count(), Folder.move_to
-
-    def move_or_die(folder, target):
-        if next(renames) == number:
-            raise Interrupted
-        move_to(folder, target)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(Folder, "move_to", move_or_die)
-        yield
-
-
 @pytest.fixture(scope="module")
 def bronze(spark):
     return bronze_of(spark, awkward_tables()["bronze_positions"])
