@@ -9,10 +9,11 @@ from fleetlake.plans import backfill, changes, medallion, repair, rollback, silv
 from fleetlake.plans.audit import audit_loads
 from fleetlake.plans.ingest import land_positions
 from fleetlake.plans.silver import RouteCounts, SilverReport, stored_positions
+from fleetlake.sources.inputs import read_bronze
 from fleetlake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
 from tests.compare import assert_same_rows
-from tests.kills import Interrupted, killed_at_rename
+from tests.kills import Interrupted, killed_at_rename, losing_shuffle_files
 from tests.samples import NAN, at, bronze_of, data_files, position, rows_of, silver_of, values_of
 
 SILVER_TABLES = ("silver", "quarantine", "speed_outliers")
@@ -114,6 +115,21 @@ def test_a_rebuild_that_fails_or_is_killed_leaves_a_whole_table(spark, lake):
     assert values_of(lake.silver.read(), "id_veiculo") == ["new", "new"]
 
 
+def test_lost_shuffle_files_change_no_row_and_no_count(spark, lake, sample_dir, setting):
+    def load_twice(into):
+        rows = read_bronze(spark, sample_dir)
+        return silver.rebuild_silver(into, rows), silver.update_silver(into, rows, load_id="again")
+
+    undisturbed = Lake.scratch(spark)
+    reports = load_twice(undisturbed)
+    # With more tasks than cores, some of a stage read their input before a loss and some after it.
+    setting("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism + 3))
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with losing_shuffle_files(spark):
+        assert load_twice(lake) == reports
+    assert_same_tables(snapshot(lake), snapshot(undisturbed))
+
+
 def test_an_update_counts_every_row_once(spark, lake):
     rows = [
         position(),
