@@ -3,14 +3,18 @@
 import zlib
 from itertools import accumulate
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from fleetlake import sql
 from fleetlake.llm import queries
 from fleetlake.llm.inputs import tokenizer_path
+from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import id_bytes, sha256
 from tests.llm.corpus import assert_same, edited, odd_documents, prose, table, tuples, with_clashing
@@ -83,6 +87,18 @@ def test_duplicate_queries_on_the_sample(spark, sample_dir, sample):
     assert_same(tuples(queries.repeated_passages(spark, sample_dir)), kept)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicate_groups, queries.benchmark_contamination, queries.repeated_passages]
+)
+def test_queries_equal_their_statements_on_the_sample_and_odd_rows(spark, tmp_path, sample_dir, sample, query):
+    items = [*(text for (text,) in sample_rows(sample_dir, "benchmark", "text")), "one", prose("shared", 20), "", None]
+    folder = corpus_folder(spark, tmp_path, documents(spark, [*sample, *odd_documents()]), items=items)
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet/*.parquet'")
+        assert_same_rows(query(spark, folder), pa.table(database.sql(sql.statement(query))))
+
+
 def test_search_queries_on_the_sample(spark, sample_dir, sample):
     hits = brute_force.benchmark_hits(sample, sample_rows(sample_dir, "benchmark", "item_id", "text"))
     expected = [(n, words, len(hit), len(items), sha256(",".join(items)), bad) for n, words, hit, items, bad in hits]
