@@ -16,7 +16,7 @@ def _file_of(query: Callable) -> Traversable:
 
 def has_statement(query: Callable) -> bool:
     """Whether SQL can state the query's result; it cannot for models, samples and estimates."""
-    return _file_of(query).is_file()
+    return "." in query.__module__ and _file_of(query).is_file()
 
 
 def statement(query: Callable) -> str:
