@@ -248,16 +248,18 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep exactly one row of each component, one with its smallest ``doc_id``, and all rows without words.
 
-    All columns stay as they are. Among rows with the same id and text, any one may be kept.
+    All columns stay as they are. Among rows with the same id and text, any one may be kept. Such repeats are thinned
+    to one per input task before the shuffle, and rows without words are not shuffled, so neither can crowd a task.
     """
-    key, is_chosen, rank = (unused_name() for _ in range(3))
+    key, rank = unused_name(), unused_name()
 
     def row_key(digest: Column, doc_id: Column) -> Column:
         return F.struct(digest.alias("digest"), doc_id.cast("long").alias("doc_id"))
 
     classes = _text_classes(docs, settings).where("stands_for AND n_shingles > 0")
-    chosen = classes.select(row_key(F.col("digest"), F.col("component_id")).alias(key), F.lit(True).alias(is_chosen))
-    rows = docs.withColumn(key, row_key(_text_digest(), F.col("doc_id"))).join(chosen, key, "left")
-    rows = rows.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    stays = F.col(is_chosen) & (F.col(rank) == 1) | ~or_empty("text").rlike(r"\S")
-    return rows.where(stays).drop(key, is_chosen, rank)
+    chosen = classes.select(row_key(F.col("digest"), F.col("component_id")).alias(key))
+    has_words = or_empty("text").rlike(r"\S")
+    rows = docs.where(has_words).withColumn(key, row_key(_text_digest(), F.col("doc_id")))
+    unrepeated = rows.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(f"{rank} = 1")
+    # Spark would move a semi join below the window, and so shuffle the repeats before they are thinned.
+    return unrepeated.join(chosen, key).drop(key, rank).union(docs.where(~has_words))

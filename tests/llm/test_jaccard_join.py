@@ -69,6 +69,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same(tuples(kept, "doc_id"), [(doc_id,) for doc_id in (2, 4, 5, 6, None, 7, 8, 9)])
 
 
+def test_a_crowd_of_repeated_rows_is_thinned_before_it_is_shuffled(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = drop_near_duplicates(stored(table(spark, [(1, "again"), (None, None)] * 2_000)))
+    kept.explain()
+    _, below_thinning = capsys.readouterr().out.split("row_number(), 1, Partial")
+    assert "Exchange" not in below_thinning.partition("FileScan")[0]
+    assert Counter(tuples(kept)) == {(1, "again"): 1, (None, None): 2_000}
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, docs):
     assert_same(tuples(near_duplicate_components(table(spark, docs))), near_duplicate_groups(docs))
