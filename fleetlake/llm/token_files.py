@@ -180,7 +180,8 @@ def write_token_files(
 
     limit_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Cutting ranges at the beginnings of texts too keeps the order, and divides an id that very many rows share.
+    ordered = docs.repartitionByRange("doc_id", F.substring("text", 1, 32)).sortWithinPartitions("doc_id", "text")
     tokens_so_far = F.sum("n_tokens").over(Window.orderBy("part", "number"))
     with interim_tables(spark) as store:
         files = store(ordered.mapInArrow(write_part, _WRITTEN))

@@ -31,6 +31,14 @@ def test_documents_come_back_whole_and_in_order(spark, tmp_path, setting, by_pie
     assert_same(tuples(read_token_files(spark, str(tmp_path))), expected_documents(docs, end_id))
 
 
+def test_rows_that_share_an_id_are_divided_among_tasks_and_stay_in_order(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = [(7, prose(number, 12)) for number in range(90)]
+    manifest = write_token_files(table(spark, docs), str(tmp_path), word_tokenizer(), 2)
+    assert max(tuples(manifest, "n_documents")) < (45,)
+    assert_same(tuples(read_token_files(spark, str(tmp_path))), expected_documents(docs, 2))
+
+
 def test_any_sequence_is_reached_without_copying(spark, tmp_path):
     docs = [(number, prose(number, 50)) for number in range(20)]
     manifest = write_token_files(table(spark, docs), f"file://{tmp_path}", word_tokenizer(), 2, sequence_length=64)
