@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,22 +10,23 @@ from fleetlake.llm.frames import interim_tables, or_empty, stored, unused_name
 from fleetlake.llm.kneser_ney import TrigramModels
 from fleetlake.operators.joins import broadcast_if_small
 
-# Quantiles are exact on a histogram of all documents, whose bins are half a percent of their perplexity wide.
+# Quantiles are exact on a histogram of all trusted texts, whose bins are half a percent of their perplexity wide.
 _BINS_PER_NAT = 200
 # Every document is forgiven the surprise of about one unknown word, which would otherwise condemn a very short one.
 _FORGIVEN_NATS = 20
+# A trusted text is an outlier if it lies this many times as far above the ninth decile as that lies above the median.
+_OUTLIER_SPREADS = 3
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """A language's threshold is the higher of two quantiles of its perplexities.
+    """A language's threshold is the ``trusted_quantile`` of the held-out perplexities of its distinct trusted texts.
 
-    ``corpus_quantile`` is taken over all its documents, so at least that share stays. ``trusted_quantile`` is taken
-    over its trusted ones, so a corpus without junk loses next to nothing. A language with fewer than ``min_trusted``
-    trusted documents is not filtered. The two sizes are those of ``TrigramModels``.
+    Far outliers are left out of it, so that junk which is trusted by mistake does not set it while it makes up under a
+    tenth of these texts. Other documents have no say, so any share of them can be rejected. A language with fewer than
+    ``min_trusted`` distinct trusted texts is not filtered. The two sizes are those of ``TrigramModels``.
     """
 
-    corpus_quantile: float = 0.75
     trusted_quantile: float = 0.999
     min_trusted: int = 10
     vocabulary_size: int = 60_000
@@ -35,21 +37,25 @@ def _bin() -> Column:
     return F.ceil((F.log("perplexity") - _FORGIVEN_NATS / F.col("n_words")) * _BINS_PER_NAT)
 
 
-def _top_bin(scores: DataFrame, settings: QualitySettings) -> Column:
+def _quantile(texts_by_bin: pd.Series, share: float) -> int:
+    return int((texts_by_bin.cumsum() >= share * texts_by_bin.sum()).idxmax())
+
+
+def _top_bin(scores: DataFrame, training: DataFrame, settings: QualitySettings) -> Column:
     """The last bin that stays in a row's language; null if that is not filtered.
 
     Only the histogram is fetched. It has some thousand bins for each language in the vocabulary, at any corpus size.
     """
-    histogram = scores.groupBy("lang", _bin().alias("bin")).agg(
-        F.count("*").alias("documents"), F.count("trusted").alias("trusted")
-    )
+    digest = F.xxhash64("text").alias("digest")
+    texts = training.where(_has_words()).select("doc_id", or_empty("lang").alias("lang"), digest).distinct()
+    distinct = texts.join(scores, ["doc_id", "lang"]).groupBy("lang", "digest").agg(F.min(_bin()).alias("bin"))
     top_bins = []
-    for lang, bins in histogram.toArrow().to_pandas().groupby("lang"):
-        so_far = bins.set_index("bin").sort_index()[["documents", "trusted"]].cumsum()
-        totals = so_far.iloc[-1]
-        if totals["trusted"] >= settings.min_trusted:
-            beyond_both = (so_far >= totals * [settings.corpus_quantile, settings.trusted_quantile]).all(axis=1)
-            top_bins += F.lit(lang), F.lit(int(beyond_both.idxmax()))
+    for lang, bins in distinct.groupBy("lang", "bin").count().toArrow().to_pandas().groupby("lang"):
+        counts = bins.set_index("bin").sort_index()["count"]
+        if counts.sum() >= settings.min_trusted:
+            median, decile = _quantile(counts, 0.5), _quantile(counts, 0.9)
+            usual = counts.loc[: decile + _OUTLIER_SPREADS * (decile - median + 1)]
+            top_bins += F.lit(lang), F.lit(_quantile(usual, settings.trusted_quantile))
     return F.try_element_at(F.create_map(*top_bins).cast("map<string, long>"), F.col("lang"))
 
 
@@ -60,8 +66,8 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings
         trusted = broadcast_if_small(store(trusted_ids.select("doc_id").distinct()))
         training = docs.join(trusted, "doc_id", "semi")
         models = TrigramModels(training, store, settings.vocabulary_size, settings.shard_bytes)
-        scores = store(models.perplexities(docs).join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"))
-        judged = scores.withColumn("top_bin", _top_bin(scores, settings))
+        scores = store(models.perplexities(docs))
+        judged = scores.withColumn("top_bin", _top_bin(scores, training, settings))
         threshold = F.exp(F.col("top_bin") / _BINS_PER_NAT + _FORGIVEN_NATS / F.col("n_words")).alias("threshold")
         keep = F.coalesce(_bin() <= F.col("top_bin"), F.lit(True)).alias("keep")
         return stored(judged.select("doc_id", "lang", "n_words", "perplexity", threshold, keep))

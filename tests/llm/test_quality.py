@@ -134,3 +134,21 @@ def test_dropping_keeps_just_these_rows_with_all_their_columns(corpus, verdicts)
 def test_without_trusted_text_nothing_is_rejected(spark, rows):
     verdicts = judge_quality(table(spark, rows, DOCUMENTS), table(spark, [], "doc_id long"))
     assert tuples(verdicts) == [(1, "en", None, None, True)] * len(rows)
+
+
+def rejected_ids(spark, texts, trusted):
+    docs = table(spark, [(n, text, "en") for n, text in enumerate(texts)], DOCUMENTS)
+    verdicts = judge_quality(docs, table(spark, [(n,) for n in trusted], "doc_id long"))
+    return {n for n, keep in tuples(verdicts, "doc_id", "keep") if not keep}
+
+
+@pytest.mark.parametrize(
+    "junk_seeds, trusted_junk",
+    [([0] * 100, 0), (range(100), 0), ([0] * 100, 100), (range(100), 3)],
+    ids=["copies", "different texts", "copies trusted by mistake", "a few texts trusted by mistake"],
+)
+def test_junk_that_holds_a_third_of_the_rows_goes(spark, junk_seeds, trusted_junk):
+    texts = [prose(n, 100) for n in range(200)] + [shouted(seed) for seed in junk_seeds]
+    rejected = rejected_ids(spark, texts, [*range(0, 200, 2), *range(200, 200 + trusted_junk)])
+    assert rejected >= set(range(200, 300))
+    assert len(rejected.intersection(range(200))) <= 0.03 * 200
