@@ -1,36 +1,41 @@
 """Trigram language models whose counts are sharded over the cluster, and perplexity by joining text with them.
 
-Every trigram of the training text is counted; nothing is pruned or sampled. Only the vocabulary, the unigrams and
-the discounts reach the submitting machine.
+Every trigram of the training text is counted; nothing is pruned or sampled. Only a few numbers per language, such
+as the discounts, reach the submitting machine.
+
+The vocabulary and the unigram counts are sharded by word hash. A block of documents looks its distinct words up
+there, and passes each word's count on with the trigram that ends in it.
 
 A trigram ``u v w`` is predicted from the counts after ``u v`` and after ``v``, so shards go by ``v``, and one join
 brings a trigram to all it needs. A frequent ``v`` is spread over several shards by ``u``, each with a copy of the
 bigrams of ``v``. A shard that one passage or group of copies still overloads is served by several tasks.
 
-N-grams travel in compressed parcels, one per batch and shard, at three to four bytes each. Tasks stream through
+N-grams travel in compressed parcels, one per block and shard, at a few bytes each. Tasks stream through
 their parcels and hold one shard's distinct counts at most.
 
 A model rates its own training text far too well. So each language gets two models, trained on halves of the text,
 and every document is scored by the model of the half that it, and all its copies, would not belong to.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm import smoothing
-from fleetlake.llm.arrays import mix, scaled, spread, starts_run
-from fleetlake.llm.frames import Store, each_below, limit_batches, text_bytes
-from fleetlake.llm.smoothing import FIELD, Level, shortened
-from fleetlake.llm.vocabulary import FIRST_WORD, Vocabulary
+from fleetlake.llm.arrays import GOLDEN, mix, scaled, spread, starts_run
+from fleetlake.llm.frames import Store, each_below, interim_tables, limit_batches, text_bytes
+from fleetlake.llm.parcels import BLOCK_BYTES, PARCEL, answers, contents, in_blocks, reply, send
+from fleetlake.llm.smoothing import Level, Unigrams, shortened, stacked, summed
+from fleetlake.llm.vocabulary import FIRST_WORD, Vocabulary, language_number, with_shapes, word_keys
 from fleetlake.llm.words import Words
 from fleetlake.operators.joins import broadcast_if_small
 
@@ -45,43 +50,65 @@ _UNITS_PER_NAT = 2**10
 _MERGE_EVERY = 2**21
 # Parcels of counts are labelled with their order, and sort before those with this label.
 _QUESTIONS = 0
+# What a block learns about a word: its id, and its unigram count in the model of each half. All are 0 if it is unknown.
+_ENTRY = np.dtype([("id", "<i8"), ("count0", "<i8"), ("count1", "<i8")])
+# A large corpus is scored in up to this many passes, each of which frees its shuffle files before the next begins.
+_PASSES = 3
+_MIN_SHARDS_PER_PASS = 4
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    """Integer columns, compressed by byte plane. Each plane gets its own entropy code."""
+    """Integer columns, compressed by byte plane. Each plane that is in use gets its own entropy code."""
+    columns = [column.astype("<i8") for column in columns]
+    widths = [(int(column.view("<u8").max(initial=0)).bit_length() + 7) // 8 for column in columns]
     packer = zstandard.ZstdCompressor(level=1).compressobj()
-    pieces = [packer.compress(np.array([len(columns), *map(len, columns)], "<i8").tobytes())]
-    for column in columns:
-        for plane in column.astype("<i8").view(np.uint8).reshape(-1, 8).T:
+    pieces = [packer.compress(np.array([len(columns), *map(len, columns), *widths], "<i8").tobytes())]
+    for column, width in zip(columns, widths):
+        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
             pieces += packer.compress(plane.tobytes()), packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*pieces, packer.flush()])
 
 
 def _unpack(data: bytes) -> list[np.ndarray]:
     raw = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(data), np.uint8)
-    header = 1 + raw.view("<i8")[0]
-    columns = np.split(raw[8 * header :], 8 * np.cumsum(raw.view("<i8")[1 : header - 1]))
-    return [planes.reshape(8, -1).T.copy().view("<i8").ravel() for planes in columns]
+    start, columns = 8 + 16 * int(raw[:8].view("<i8")[0]), []
+    for length, width in raw[8:start].view("<i8").reshape(2, -1).T.tolist():
+        column = np.zeros(length, "<i8")
+        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
+            plane[:] = raw[start : start + length]
+            start += length
+        columns.append(column)
+    return columns
 
 
 def _steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=0)
 
 
-def _key_steps(keys: np.ndarray) -> np.ndarray:
-    """Sorted n-grams as small numbers: the step to the next context and its word, or else the step to the next word."""
-    context_steps = _steps(keys >> 16)
-    return np.where(context_steps > 0, context_steps << 16 | keys & FIELD, _steps(keys))
+def _ngram_steps(ngrams: np.ndarray) -> np.ndarray:
+    """Sorted n-grams as small numbers: steps up to the first field that changes, and the later fields as they are."""
+    steps, unchanged = ngrams.copy(), True
+    for field, step in zip(ngrams, steps):
+        step[1:] -= field[:-1] * unchanged
+        unchanged = unchanged & (field[1:] == field[:-1])
+    return steps
 
 
-def _keys_from(steps: np.ndarray) -> np.ndarray:
-    word_sums = np.cumsum(steps & FIELD)
-    in_earlier_contexts = np.maximum.accumulate(np.where(steps >> 16, word_sums - (steps & FIELD), 0))
-    return np.cumsum(steps >> 16) << 16 | word_sums - in_earlier_contexts
+def _ngrams_from(steps: Sequence[np.ndarray]) -> np.ndarray:
+    fields, changed = [], False
+    for step in steps:
+        sums = np.cumsum(step)
+        fields.append(sums - np.maximum.accumulate((sums - step) * changed))
+        changed = changed | (step > 0)
+    return stacked(*fields)
 
 
-def _language_of(trigrams: np.ndarray) -> np.ndarray:
-    return (trigrams >> 48) // 2
+def _hashed(ngrams: np.ndarray) -> np.ndarray:
+    hashes = np.ones(ngrams.shape[1], np.uint64)
+    for field in ngrams:
+        hashes *= GOLDEN
+        hashes += field.astype(np.uint64)
+    return mix(hashes)
 
 
 def _by_route(routes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -101,166 +128,236 @@ def _batch(rows: Iterable[dict]) -> Batches:
     return [pa.RecordBatch.from_pylist(rows)] if rows else []
 
 
-def _count_parcels(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> Batches:
-    return _batch({"shard": shard, "data": _pack(_key_steps(keys[at]), counts[at])} for shard, at in _by_route(shards))
+def _pack_counts(ngrams: np.ndarray, counts: np.ndarray) -> bytes:
+    return _pack(*_ngram_steps(ngrams), counts)
+
+
+def _unpack_counts(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
+    *steps, counts = _unpack(parcel["data"])
+    return _ngrams_from(steps), counts
+
 
+def _count_parcels(ngrams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> Batches:
+    return _batch(
+        {"shard": shard, "data": _pack_counts(ngrams.take(at, axis=1), counts[at])} for shard, at in _by_route(shards)
+    )
 
-def _merged_counts(parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of parcels of counts, which are folded in as they come."""
-    keys, counts, waiting = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
-    for parcel in parcels:
-        steps, more_counts = _unpack(parcel["data"])
-        keys.append(_keys_from(steps))
-        counts.append(more_counts)
-        waiting += len(steps)
+
+def _merged(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of one or more sorted lists of n-grams and their counts, which are folded in as they come."""
+    held, waiting = [], 0
+
+    def total() -> tuple[np.ndarray, np.ndarray]:
+        if len(held) == 1:
+            return held.pop()
+        ngrams, counts = map(np.hstack, zip(*held))
+        held.clear()
+        return summed(ngrams, counts)
+
+    for tally in tallies:
+        held.append(tally)
+        waiting += len(tally[1])
         if waiting > _MERGE_EVERY:
-            merged_keys, merged_counts = smoothing.summed(np.concatenate(keys), np.concatenate(counts))
-            keys, counts, waiting = [merged_keys], [merged_counts], 0
-    return smoothing.summed(np.concatenate(keys), np.concatenate(counts))
+            held, waiting = [total()], 0
+    return total()
 
 
 def _gathered(parcels: DataFrame, *keys: str) -> DataFrame:
     return parcels.repartition(*keys).sortWithinPartitions(*keys)
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """Turns text into trigrams, and knows their shards."""
+def _encoded(docs: DataFrame, size: int, entries: DataFrame, shard_bytes: int) -> DataFrame:
+    """A row per block of ``docs``, whose texts have ``size`` bytes, with its words looked up in ``entries``."""
+    shards = (size + 4 * _ENTRY.itemsize * entries.count()) // shard_bytes + 1
 
-    vocabulary: Vocabulary
-    shards: int
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.sort(pd.unique(word_keys(Words(block["text"]), block["model"].to_numpy() // 2)))
+        return send(block, scaled(keys, shards), keys)
 
-    @property
-    def models(self) -> int:
-        return 2 * len(self.vocabulary.languages)
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(asked):
+            return asked
+        places = pd.Index(known["key"].to_numpy()).get_indexer(contents(asked, np.int64))
+        records = np.zeros(len(known) + 1, _ENTRY)
+        for name in _ENTRY.names:
+            records[name][:-1] = known[name].to_numpy()
+        return reply(asked, records.take(places))
 
-    def with_model(self, docs: DataFrame, other_half: bool) -> DataFrame:
-        half = F.pmod(F.xxhash64("text"), F.lit(2))
-        model = 2 * self.vocabulary.language_number() + (1 - half if other_half else half)
-        return docs.select(F.col("doc_id").cast("long"), "text", model).toDF("doc_id", "text", "model").dropna()
+    def encode(block: pa.Table, replies: pa.Table) -> pa.Table:
+        words, models = Words(block["text"]), block["model"].to_numpy()
+        keys, found = word_keys(words, models // 2), answers(replies, _ENTRY)
+        places = pd.factorize(keys, sort=True)[0]
+        ids = with_shapes(words, keys, found["id"][places])
+        counts = np.where(np.repeat(models % 2, words.counts), found["count1"][places], found["count0"][places])
+        data = _pack(block["doc_id"].to_numpy(), models, words.counts, ids, counts)
+        return pa.table({"block": block["block"][:1], "data": [data]})
 
-    def trigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The trigram that ends in each word, and the row of its text."""
-        words, models = Words(batch["text"]), batch["model"].to_numpy()
-        ids = self.vocabulary.ids(words, models // 2)
-        text, place = spread(words.counts)
-        u, v = (np.where(place >= back, np.roll(ids, back), 0) for back in (2, 1))
-        return smoothing.trigram_keys(models[text], u, v, ids), text
+    blocks = in_blocks(docs, F.xxhash64("text", "doc_id"), size, min(BLOCK_BYTES, shard_bytes)).groupBy("block")
+    entries = entries.withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 32) * shards, 32).cast("int"))
+    asked = blocks.applyInArrow(ask, PARCEL)
+    replies = asked.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(look_up, PARCEL)
+    return blocks.cogroup(replies.groupBy("block")).applyInArrow(encode, "block int, data binary")
 
-    def span(self, model_and_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _decoded(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's document ids, and for each word the trigram that ends in it, its unigram count and its document."""
+    doc_ids, models, lengths, ids, counts = _unpack(block["data"])
+    text, place = spread(lengths)
+    u, v = (np.where(place >= back, np.roll(ids, back), 0) for back in (2, 1))
+    return doc_ids, stacked(models[text], v, u, ids), counts, text
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Knows the shards of trigrams."""
+
+    shards: int
+
+    def span(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of a middle word, and over how many it is spread: fewer for rarer words, by Zipf's law."""
-        rank = np.maximum((model_and_word & FIELD) - FIRST_WORD + 1, 1)
-        return scaled(mix(model_and_word + 1), self.shards), (self.shards - 1) // rank + 1
+        rank = np.maximum(ngrams[1].astype(np.int64) - FIRST_WORD + 1, 1)
+        return scaled(_hashed(ngrams[:2]), self.shards), (self.shards - 1) // rank + 1
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        first, count = self.span(trigrams >> 32)
-        return (first + scaled(mix(trigrams >> 16), count)) % self.shards
+        first, count = self.span(trigrams)
+        return (first + scaled(_hashed(trigrams[:3]), count)) % self.shards
 
 
-def _trigram_counts(docs: DataFrame, layout: _Layout) -> DataFrame:
+def _trigram_counts(blocks: DataFrame, layout: _Layout) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            keys, counts = np.unique(layout.trigrams(batch)[0], return_counts=True)
-            yield from _count_parcels(keys, counts, layout.shard_of(keys))
+        for block in _rows(batches):
+            trigrams, counts = summed(_decoded(block)[1])
+            yield from _count_parcels(trigrams, counts, layout.shard_of(trigrams))
 
     def merge(batches: Batches) -> Batches:
         for shard, parcels in groupby(_rows(batches), itemgetter("shard")):
-            keys, counts = _merged_counts(parcels)
-            yield from _batch([{"shard": shard, "copies": 1, "data": _pack(_key_steps(keys), counts)}])
+            data = _pack_counts(*_merged(map(_unpack_counts, parcels)))
+            yield from _batch([{"shard": shard, "copies": 1, "data": data}])
 
-    return _gathered(docs.mapInArrow(count, _PARCEL), "shard").mapInArrow(merge, _COUNTS)
+    return _gathered(blocks.mapInArrow(count, _PARCEL), "shard").mapInArrow(merge, _COUNTS)
 
 
 def _continuations(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams one shorter than those of a parcel, and how many different words precede each in it."""
-    return np.unique(shortened(_keys_from(_unpack(parcel["data"])[0])), return_counts=True)
+    return summed(shortened(_unpack_counts(parcel)[0]))
 
 
 def _bigram_counts(trigrams: DataFrame, layout: _Layout) -> DataFrame:
     """Continuation counts, in parcels that are each meant for ``copies`` consecutive shards."""
 
     def count(batches: Batches) -> Batches:
-        for keys, counts in map(_continuations, _rows(batches)):
-            yield from _count_parcels(keys, counts, scaled(mix(keys), layout.shards))
+        for bigrams, counts in map(_continuations, _rows(batches)):
+            yield from _count_parcels(bigrams, counts, scaled(_hashed(bigrams), layout.shards))
 
     def merge(batches: Batches) -> Batches:
         for _, parcels in groupby(_rows(batches), itemgetter("shard")):
-            keys, counts = _merged_counts(parcels)
-            first, copies = layout.span(keys >> 16)
+            bigrams, counts = _merged(map(_unpack_counts, parcels))
+            first, copies = layout.span(bigrams)
             yield from _batch(
-                {"shard": first[at[0]], "copies": copies[at[0]], "data": _pack(_key_steps(keys[at]), counts[at])}
+                {"shard": first[at[0]], "copies": copies[at[0]], "data": _pack_counts(bigrams[:, at], counts[at])}
                 for _, at in _by_route(copies * layout.shards + first)
             )
 
     return _gathered(trigrams.mapInArrow(count, _PARCEL), "shard").mapInArrow(merge, _COUNTS)
 
 
-def _totals(
-    parcels: DataFrame, tally: Callable[[dict], tuple[np.ndarray, np.ndarray]]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Fetch the sums of what ``tally`` counts in each parcel. Its keys must be bounded by the vocabulary."""
+def _unigram_counts(bigrams: DataFrame) -> DataFrame:
+    """For each ``model`` and word ``id``, the number ``n`` of different words that precede it."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            unigrams, counts = _merged(map(_continuations, batch.to_pylist()))
+            yield pa.record_batch([*unigrams.astype(np.int64), counts], names=["model", "id", "n"])
+
+    return bigrams.mapInArrow(count, "model long, id long, n long").groupBy("model", "id").agg(F.sum("n").alias("n"))
+
 
-    def tallies(batches: Batches) -> Batches:
-        for keys, counts in map(tally, _rows(batches)):
-            yield pa.record_batch({"key": keys, "n": counts})
+def _entries(vocabulary: Vocabulary, unigrams: DataFrame) -> DataFrame:
+    """The ``key`` of each word, with the fields of an ``_ENTRY``."""
+    counts = (F.sum(F.when(F.col("model") % 2 == half, F.col("n"))).alias(f"count{half}") for half in (0, 1))
+    by_word = unigrams.groupBy(F.shiftright("model", 1).alias("language"), "id").agg(*counts)
+    return vocabulary.words.join(by_word, ["language", "id"], "left").select("key", *_ENTRY.names).fillna(0)
 
-    totals = parcels.mapInArrow(tallies, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    return smoothing.summed(totals["key"].to_numpy(), totals["n"].to_numpy())
 
+def _unigram_sums(unigrams: DataFrame, sizes: np.ndarray) -> Unigrams:
+    words, totals = np.zeros((len(sizes), 5), np.int64), np.zeros(len(sizes), np.int64)
+    by_count = unigrams.groupBy("model", F.least("n", F.lit(5))).agg(F.count("*"), F.sum("n"))
+    for model, count, n_words, total in by_count.collect():
+        words[model, count - 1] = n_words
+        totals[model] += total
+    return Unigrams(words, totals, sizes)
 
-def _discounts(counts: DataFrame, order: int, models: int) -> np.ndarray:
-    def tally(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
-        steps, parcel_counts = _unpack(parcel["data"])
-        rare = smoothing.counts_of_counts(_keys_from(steps), parcel_counts, order, models)
-        return np.arange(rare.size), rare.ravel()
 
-    return smoothing.discounts(_totals(counts, tally)[1].reshape(models, 4))
+def _shape_counts(unigrams: DataFrame, models: int) -> np.ndarray:
+    counts = np.zeros((models, FIRST_WORD), np.int64)
+    for row in unigrams.where(F.col("id") < FIRST_WORD).collect():
+        counts[row.model, row.id] = row.n
+    return counts
+
+
+def _discounts(counts: DataFrame, models: int) -> np.ndarray:
+    def tally(batches: Batches) -> Batches:
+        for parcel in _rows(batches):
+            rare = smoothing.counts_of_counts(*_unpack_counts(parcel), models)
+            yield pa.record_batch({"cell": np.arange(rare.size), "n": rare.ravel()})
+
+    totals = np.zeros(4 * models, np.int64)
+    for cell, total in counts.mapInArrow(tally, "cell long, n long").groupBy("cell").sum("n").collect():
+        totals[cell] = total
+    return smoothing.discounts(totals.reshape(models, 4))
 
 
 def _questions(layout: _Layout, batches: Batches) -> Batches:
-    """For each batch of documents and each shard: the trigrams to be rated there, and whose they are."""
-    for batch in batches:
-        keys, text = layout.trigrams(batch)
-        by_key = np.argsort(keys)
-        keys, text, doc_ids = keys[by_key], text[by_key], batch["doc_id"].to_numpy()
+    """For each block and shard: the trigrams to be rated there, their unigram counts, and whose they are."""
+    for block in _rows(batches):
+        doc_ids, trigrams, counts, text = _decoded(block)
+        order = np.argsort(smoothing.sort_keys(trigrams))
         parcels = []
-        for shard, at in _by_route(layout.shard_of(keys)):
-            asks = np.bincount(text[at], minlength=len(batch)) > 0
-            data = _pack(_key_steps(keys[at]), np.cumsum(asks)[text[at]] - 1, _steps(doc_ids[asks]))
-            parcels.append({"shard": shard, "data": data, "sender": int(doc_ids[0])})
+        for shard, places in _by_route(layout.shard_of(trigrams)[order]):
+            at = order[places]
+            asks = np.bincount(text[at], minlength=len(doc_ids)) > 0
+            steps = _ngram_steps(trigrams.take(at, axis=1))
+            data = _pack(*steps, counts[at], np.cumsum(asks)[text[at]] - 1, _steps(doc_ids[asks]))
+            parcels.append({"shard": shard, "data": data, "sender": block["block"]})
         yield from _batch(parcels)
 
 
-def _reply(layout: _Layout, levels: dict[int, Level], question: dict) -> dict:
+def _reply(unigrams: Unigrams, shape_counts: np.ndarray, levels: dict[int, Level], question: dict) -> dict:
     """For each document of a question: its language, its words in this shard, and their negative log probability."""
-    key_steps, text, doc_steps = _unpack(question["data"])
-    trigrams = _keys_from(key_steps)
-    ngrams = {3: trigrams, 2: shortened(trigrams), 1: shortened(shortened(trigrams))}
-    probabilities = 1 / layout.vocabulary.sizes[_language_of(trigrams)]
+    *steps, counts, text, doc_steps = _unpack(question["data"])
+    trigrams = _ngrams_from(steps)
+    models, ids = trigrams[0], trigrams[-1]
+    is_shape = ids < FIRST_WORD
+    counts[is_shape] = shape_counts[models[is_shape], ids[is_shape]]
+    ngrams = {3: trigrams, 2: shortened(trigrams)}
+    probabilities = unigrams.probabilities(models, counts)
     for order in sorted(levels):
         probabilities = levels[order].interpolate(ngrams[order], probabilities)
-    probabilities[trigrams & FIELD < FIRST_WORD] /= _WORDS_PER_SHAPE
+    probabilities[is_shape] /= _WORDS_PER_SHAPE
     units = np.rint(-np.log(probabilities) * _UNITS_PER_NAT)
 
     languages = np.zeros(len(doc_steps), np.int64)
-    languages[text] = _language_of(trigrams)
+    languages[text] = models // 2
     data = _pack(doc_steps, languages, np.bincount(text), np.bincount(text, units))
     return {"sender": question["sender"], "data": data}
 
 
-def _replies(layout: _Layout, unigrams: Level, discounts: dict[int, np.ndarray], batches: Batches) -> Batches:
+def _replies(
+    unigrams: Unigrams, shape_counts: np.ndarray, discounts: dict[int, np.ndarray], batches: Batches
+) -> Batches:
     """The join itself. Each shard's counts come first, and its questions are then answered one by one."""
     for _, shard in groupby(_rows(batches), itemgetter("shard", "server")):
-        levels = {1: unigrams}
+        levels = {}
         for order, parcels in groupby(shard, itemgetter("order")):
             if order == _QUESTIONS:
-                yield from (pa.RecordBatch.from_pylist([_reply(layout, levels, parcel)]) for parcel in parcels)
+                for parcel in parcels:
+                    yield from _batch([_reply(unigrams, shape_counts, levels, parcel)])
             else:
-                levels[order] = Level(*_merged_counts(parcels), order, discounts[order])
+                levels[order] = Level(*_merged(map(_unpack_counts, parcels)), discounts[order])
 
 
 def _added_up(replies: Batches) -> Batches:
-    """The shards' replies to a batch of documents, as a row per document instead of one per document and shard."""
+    """The shards' replies to a block of documents, as a row per document instead of one per document and shard."""
     for batch in replies:
         unpacked = ((np.cumsum(steps), *rest) for steps, *rest in map(_unpack, batch["data"].to_pylist()))
         names = ["doc_id", "language", "n_words", "cost"]
@@ -272,36 +369,47 @@ def _added_up(replies: Batches) -> Batches:
 class TrigramModels:
     """Interpolated modified Kneser-Ney models for the languages of ``trusted`` (``doc_id``, ``text``, ``lang``).
 
-    A null ``lang`` is a language of its own, and rows without an id or text are not used. ``vocabulary_size`` is
-    shared by all languages. A shard holds the counts of ``shard_bytes`` of text, which changes no result. The counts
+    A null ``lang`` is a language of its own, and rows without an id or text are not used. Every word that occurs twice
+    in a language is modelled. A shard holds the counts of ``shard_bytes`` of text, which changes no result. The counts
     are kept in tables that ``store`` writes.
     """
 
-    def __init__(self, trusted: DataFrame, store: Store, vocabulary_size: int = 60_000, shard_bytes: int = 12 * 2**20):
+    def __init__(self, trusted: DataFrame, store: Store, shard_bytes: int = 12 * 2**20):
         limit_batches(trusted.sparkSession)
-        self._store = store
-        self.vocabulary = Vocabulary.of(trusted, vocabulary_size, store)
-        self._layout = layout = _Layout(self.vocabulary, text_bytes(trusted) // shard_bytes + 1)
-        trigrams = store(_trigram_counts(layout.with_model(trusted, other_half=False), layout))
+        size = text_bytes(trusted)
+        self._store, self._shard_bytes = store, shard_bytes
+        self._layout = layout = _Layout(size // shard_bytes + 1)
+        self.vocabulary = vocabulary = Vocabulary.of(trusted, layout.shards, store)
+        uncounted = vocabulary.words.select("key", "id", F.lit(0).alias("count0"), F.lit(0).alias("count1"))
+        with interim_tables(trusted.sparkSession) as briefly:
+            blocks = briefly(_encoded(self._with_model(trusted, other_half=False), size, uncounted, shard_bytes))
+            trigrams = store(_trigram_counts(blocks, layout))
         bigrams = store(_bigram_counts(trigrams, layout))
+        unigrams = store(_unigram_counts(bigrams))
+        models = 2 * len(vocabulary.languages)
         self._counts = trigrams.withColumn("order", F.lit(3)).unionByName(bigrams.withColumn("order", F.lit(2)))
-        self._discounts = {3: _discounts(trigrams, 3, layout.models), 2: _discounts(bigrams, 2, layout.models)}
-        keys, counts = _totals(bigrams, _continuations)
-        rare = smoothing.counts_of_counts(keys, counts, 1, layout.models)
-        self._unigrams = Level(keys, counts, 1, smoothing.discounts(rare))
+        self._discounts = {3: _discounts(trigrams, models), 2: _discounts(bigrams, models)}
+        self._entries = store(_entries(vocabulary, unigrams))
+        self._unigrams = _unigram_sums(unigrams, np.repeat(vocabulary.sizes, 2))
+        self._shape_counts = _shape_counts(unigrams, models)
+
+    def _with_model(self, docs: DataFrame, other_half: bool) -> DataFrame:
+        half = F.pmod(F.xxhash64("text"), F.lit(2))
+        model = 2 * language_number(self.vocabulary.languages) + (1 - half if other_half else half)
+        return docs.select(F.col("doc_id").cast("long"), "text", model).toDF("doc_id", "text", "model").dropna()
 
-    def _servers(self, docs: DataFrame) -> DataFrame:
-        """How many tasks each shard needs, so that none gets over twice an even share of the trigrams of ``docs``."""
+    def _servers(self, blocks: DataFrame) -> DataFrame:
+        """How many tasks each shard needs, so that none gets over twice an even share of the blocks' trigrams."""
         layout = self._layout
 
         def loads(batches: Batches) -> Batches:
-            for batch in batches:
-                shards, counts = np.unique(layout.shard_of(layout.trigrams(batch)[0]), return_counts=True)
+            for block in _rows(batches):
+                shards, counts = np.unique(layout.shard_of(_decoded(block)[1]), return_counts=True)
                 yield pa.record_batch({"shard": shards, "load": counts})
 
-        by_shard = docs.mapInArrow(loads, "shard long, load long").groupBy("shard").agg(F.sum("load").alias("load"))
+        by_shard = blocks.mapInArrow(loads, "shard long, load long").groupBy("shard").agg(F.sum("load").alias("load"))
         by_shard = self._store(by_shard)
-        tasks = max(layout.shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
+        tasks = max(layout.shards, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
         share = (by_shard.agg(F.sum("load")).first()[0] or 1) / tasks
         return broadcast_if_small(by_shard.select("shard", F.ceil(F.col("load") / (2 * share)).alias("servers")))
 
@@ -310,20 +418,29 @@ class TrigramModels:
 
         These have an id, words, and a language that has models. Rows that share id and language are scored as one.
         """
+        size = text_bytes(docs)
+        passes = min(_PASSES, max(1, size // (_MIN_SHARDS_PER_PASS * self._shard_bytes)))
+        scores = []
+        for turn in range(passes):
+            part = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(passes)) == turn)
+            part = self._with_model(part, other_half=True)
+            with interim_tables(docs.sparkSession) as briefly:
+                blocks = briefly(_encoded(part, size // passes, self._entries, self._shard_bytes))
+                scores.append(self._store(self._scores(blocks)))
+        return reduce(DataFrame.unionByName, scores)
+
+    def _scores(self, blocks: DataFrame) -> DataFrame:
         layout = self._layout
-        docs = layout.with_model(docs, other_half=True)
-        servers = self._servers(docs)
+        servers = self._servers(blocks)
         counts = self._counts.withColumn("copy", each_below("copies"))
         counts = counts.withColumn("shard", (F.col("shard") + F.col("copy")) % layout.shards).drop("copies", "copy")
         counts = counts.join(servers, "shard").withColumn("server", each_below("servers"))
-        questions = docs.mapInArrow(partial(_questions, layout), f"{_PARCEL}, sender long")
-        # A task that is run again may batch its rows differently, so servers go by task and not by batch.
-        questions = questions.withColumn("server", F.spark_partition_id()).join(servers, "shard")
-        questions = questions.withColumns({"server": F.pmod("server", "servers"), "order": F.lit(_QUESTIONS)})
+        questions = blocks.mapInArrow(partial(_questions, layout), f"{_PARCEL}, sender long").join(servers, "shard")
+        questions = questions.withColumns({"server": F.pmod("sender", "servers"), "order": F.lit(_QUESTIONS)})
 
         joined = counts.unionByName(questions, allowMissingColumns=True).repartition("shard", "server")
         joined = joined.sortWithinPartitions("shard", "server", F.desc("order"))
-        answer = partial(_replies, layout, self._unigrams, self._discounts)
+        answer = partial(_replies, self._unigrams, self._shape_counts, self._discounts)
         replies = _gathered(joined.mapInArrow(answer, "sender long, data binary"), "sender")
         answers = replies.mapInArrow(_added_up, "doc_id long, language long, n_words long, cost long")
         totals = answers.groupBy("doc_id", "language").agg(*(F.sum(name).alias(name) for name in ("n_words", "cost")))

@@ -24,12 +24,11 @@ class QualitySettings:
 
     Far outliers are left out of it, so that junk which is trusted by mistake does not set it while it makes up under a
     tenth of these texts. Other documents have no say, so any share of them can be rejected. A language with fewer than
-    ``min_trusted`` distinct trusted texts is not filtered. The two sizes are those of ``TrigramModels``.
+    ``min_trusted`` distinct trusted texts is not filtered. ``shard_bytes`` is that of ``TrigramModels``.
     """
 
     trusted_quantile: float = 0.999
     min_trusted: int = 10
-    vocabulary_size: int = 60_000
     shard_bytes: int = 12 * 2**20
 
 
@@ -65,7 +64,7 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings
     with interim_tables(docs.sparkSession) as store:
         trusted = broadcast_if_small(store(trusted_ids.select("doc_id").distinct()))
         training = docs.join(trusted, "doc_id", "semi")
-        models = TrigramModels(training, store, settings.vocabulary_size, settings.shard_bytes)
+        models = TrigramModels(training, store, settings.shard_bytes)
         scores = store(models.perplexities(docs))
         judged = scores.withColumn("top_bin", _top_bin(scores, training, settings))
         threshold = F.exp(F.col("top_bin") / _BINS_PER_NAT + _FORGIVEN_NATS / F.col("n_words")).alias("threshold")

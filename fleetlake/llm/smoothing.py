@@ -1,6 +1,6 @@
 """The arithmetic of interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1999).
 
-An n-gram is one integer of 16-bit fields. For the words ``u v w`` under one of several models, these are:
+N-grams are the columns of an array with a row per field. For the words ``u v w`` under one of the models, these are:
 
     trigram  model v u w        bigram  model v w        unigram  model w
 
@@ -11,33 +11,46 @@ import numpy as np
 
 from fleetlake.llm.arrays import find_sorted, starts_run
 
-FIELD = 0xFFFF
-
 # For counts of 1, 2, and 3 or more, where there is too little text to estimate discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def trigram_keys(model: np.ndarray, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Pack trigrams."""
-    return model << 48 | v << 32 | u << 16 | w
+def stacked(*fields: np.ndarray) -> np.ndarray:
+    """N-grams from their fields, in 32 bits each where that is enough."""
+    wide = any(field.max(initial=0) >= 2**31 for field in fields)
+    return np.stack(fields, dtype=np.int64 if wide else np.int32)
 
 
-def shortened(keys: np.ndarray) -> np.ndarray:
+def shortened(ngrams: np.ndarray) -> np.ndarray:
     """Trigrams or bigrams without their first word."""
-    return keys >> 32 << 16 | keys & FIELD
+    return np.delete(ngrams, -2, axis=0)
+
+
+def sort_keys(ngrams: np.ndarray) -> np.ndarray:
+    """Integers that compare like the n-grams. Leading fields give way to their rank when the next would not fit."""
+    keys = np.zeros(ngrams.shape[1], np.int64)
+    for field in ngrams:
+        width = int(field.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * width >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= width
+        keys += field
+    return keys
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the total count of each."""
-    order = np.argsort(keys, kind="stable")
+def summed(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and the total count of each. Without ``counts``, each counts once."""
+    keys = sort_keys(ngrams)
+    order = np.argsort(keys)
     firsts = np.flatnonzero(starts_run(keys[order]))
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    totals = np.diff(firsts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], firsts)
+    return ngrams.take(order[firsts], axis=1), totals
 
 
-def counts_of_counts(keys: np.ndarray, counts: np.ndarray, order: int, models: int) -> np.ndarray:
+def counts_of_counts(ngrams: np.ndarray, counts: np.ndarray, models: int) -> np.ndarray:
     """For each model, how many of its n-grams have a count of 1, 2, 3 and 4."""
     rare = counts <= 4
-    return np.bincount((keys[rare] >> 16 * order) * 4 + counts[rare] - 1, minlength=4 * models).reshape(models, 4)
+    return np.bincount(ngrams[0][rare] * 4 + counts[rare] - 1, minlength=4 * models).reshape(models, 4)
 
 
 def discounts(rare: np.ndarray) -> np.ndarray:
@@ -50,25 +63,53 @@ def discounts(rare: np.ndarray) -> np.ndarray:
     return np.where(usable, estimates, _FALLBACK_DISCOUNTS)
 
 
+class Unigrams:
+    """The lowest order. It holds sums by model only, and is told the count of each word that it rates.
+
+    ``words`` has, for each model, how many words have a count of 1, 2, 3, 4, and 5 or more. ``totals`` are the sums of
+    the counts, and ``sizes`` those of the vocabularies.
+    """
+
+    def __init__(self, words: np.ndarray, totals: np.ndarray, sizes: np.ndarray) -> None:
+        self._taken = np.pad(discounts(words[:, :4]), ((0, 0), (1, 0)))
+        self._totals = np.maximum(totals, 1)
+        passed_on = (self._taken[:, [1, 2, 3, 3, 3]] * words).sum(axis=1) / self._totals
+        self._unseen = np.where(totals > 0, passed_on, 1) / sizes
+
+    def probabilities(self, models: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of words that their models have seen after ``counts`` different words."""
+        return (counts - self._taken[models, np.minimum(counts, 3)]) / self._totals[models] + self._unseen[models]
+
+
 class Level:
-    """The sorted n-grams of one order, complete for each context among them.
+    """The sorted n-grams of one order as a trie, complete for each context among them.
 
-    Trigrams come with their counts. Shorter n-grams come with the number of different words seen before them.
+    Trigrams come with their counts. Bigrams come with the number of different words seen before them.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int, model_discounts: np.ndarray) -> None:
-        is_first = starts_run(keys >> 16)
-        firsts = np.flatnonzero(is_first)
+    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, model_discounts: np.ndarray) -> None:
+        self._layers = []
+        nodes = ngrams[0].astype(np.int64)
+        for field in ngrams[1:]:
+            # The last value within the width stands for all words beyond those that occur.
+            contexts, width = nodes, np.int64(field.max(initial=0)) + 2
+            edges = contexts * width + field
+            is_new = starts_run(edges)
+            self._layers.append((edges[is_new], width))
+            nodes = np.cumsum(is_new) - 1
+        firsts = np.flatnonzero(starts_run(contexts))
         totals = np.add.reduceat(counts, firsts)
-        taken = model_discounts[keys >> 16 * order, np.minimum(counts, 3) - 1]
-        self._keys, self._kept = keys, (counts - taken) / totals[np.cumsum(is_first) - 1]
-        self._contexts, self._passed_on = keys[firsts] >> 16, np.add.reduceat(taken, firsts) / totals
+        taken = model_discounts[ngrams[0], np.minimum(counts, 3) - 1]
+        self._kept, self._passed_on = (counts - taken) / totals[contexts], np.add.reduceat(taken, firsts) / totals
 
-    def interpolate(self, keys: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
+    def interpolate(self, ngrams: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
         """The probabilities of n-grams, given those of the next lower order. An unseen context passes them on."""
+        seen, nodes = np.arange(len(lower_order)), ngrams[0].astype(np.int64)
+        for field, (edges, width) in zip(ngrams[1:], self._layers):
+            known, contexts = seen, nodes
+            found, nodes = find_sorted(edges, contexts * width + np.minimum(field[known], width - 1))
+            seen = known[found]
         probabilities = lower_order.copy()
-        known, places = find_sorted(self._contexts, keys >> 16)
-        probabilities[known] *= self._passed_on[places]
-        seen, places = find_sorted(self._keys, keys)
-        probabilities[seen] += self._kept[places]
+        probabilities[known] *= self._passed_on[contexts]
+        probabilities[seen] += self._kept[nodes]
         return probabilities

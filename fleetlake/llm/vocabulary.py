@@ -1,15 +1,19 @@
-"""The closed vocabularies of the language models: a 16-bit id for every word of every language."""
+"""The vocabularies of the language models: a table with an id for every repeated word of every language.
+
+Words are keyed by 64-bit hashes. The table stays on the cluster and grows with the text. Ids only make n-grams small.
+"""
 
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import mix, spread
+from fleetlake.llm.arrays import mix
 from fleetlake.llm.frames import Store, or_empty
 from fleetlake.llm.words import Words
 
@@ -23,48 +27,70 @@ _KIND_OF_BYTE = bytes(
 # is that of any word which repeats the two before it: spam that stutters a common word would otherwise look likely.
 _STUTTER = 1 + 2 ** len(_KINDS)
 FIRST_WORD = _STUTTER + 1
-_MAX_WORD_CHARS = 64
 _MAX_LANGUAGES = 2**14
 
 
+def word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
+    """The key of each word, given the number of each text's language."""
+    return words.hashes() ^ np.repeat(mix(languages), words.counts)
+
+
+def with_shapes(words: Words, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The ``ids`` of words, with a shape for those that stutter and for unknown ones, which come as 0."""
+    kinds = np.frombuffer(words.data.translate(_KIND_OF_BYTE), np.uint8)
+    ids = np.where(ids > 0, ids, 1 + np.bitwise_or.reduceat(kinds, words.starts))
+    third = 2 + np.flatnonzero((keys[2:] == keys[1:-1]) & (keys[2:] == keys[:-2]))
+    ids[third[words.text_of(third) == words.text_of(third - 2)]] = _STUTTER
+    return ids
+
+
+def language_number(languages: list[str]) -> Column:
+    """The place of a row's ``lang`` among the languages, or null if it is none of them."""
+    place = F.array_position(F.lit(languages).cast("array<string>"), or_empty("lang"))
+    return (F.nullif(place, F.lit(0)) - 1).cast("int")
+
+
+def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    for batch in batches:
+        words, languages = Words(batch["text"]), batch["language"].to_numpy()
+        places, keys = pd.factorize(word_keys(words, languages))
+        language = np.zeros(len(keys), np.int32)
+        language[places] = np.repeat(languages, words.counts)
+        yield pa.record_batch({"language": language, "key": keys.view(np.int64), "n": np.bincount(places)})
+
+
+def _numbered(counts: DataFrame, shards: int) -> DataFrame:
+    """Number each language's words without gaps, roughly by falling frequency, in groups that fit a task."""
+    group = ["language", "tier", "shard"]
+    words = counts.withColumns({"tier": -F.floor(4 * F.log2("n")), "shard": F.pmod("key", F.lit(shards))})
+    earlier = F.sum("count").over(Window.partitionBy("language").orderBy("tier", "shard")) - F.col("count")
+    offsets = words.groupBy(*group).count().select(*group, earlier.alias("earlier"))
+    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("n"), "key")) - 1
+    return words.join(offsets, group).select("key", "language", (FIRST_WORD + rank).alias("id"))
+
+
+@dataclass(frozen=True)
 class Vocabulary:
-    """Words as white space separates them, with their case and punctuation, which tell junk from prose."""
+    """Words as white space separates them, with their case and punctuation, which tell junk from prose.
 
-    def __init__(self, words_by_language: Mapping[str, Sequence[str]]) -> None:
-        if len(words_by_language) > _MAX_LANGUAGES:
-            raise ValueError(f"there are more than {_MAX_LANGUAGES} languages; does lang hold something else?")
-        self.languages = sorted(words_by_language)
-        word_lists = [words_by_language[language][: 2**16 - FIRST_WORD] for language in self.languages]
-        self.sizes = FIRST_WORD + np.array([len(words) for words in word_lists], np.int64)
-        language, rank = spread(self.sizes - FIRST_WORD)
-        self._ids = FIRST_WORD + rank
-        self._keys = pd.Index(Words(pa.array(map(" ".join, word_lists), pa.string())).hashes() ^ mix(language))
+    ``words`` has their ``key``, ``language`` number and ``id``, and ``sizes`` the number of ids of each language.
+    """
+
+    languages: list[str]
+    sizes: np.ndarray
+    words: DataFrame
 
     @classmethod
-    def of(cls, docs: DataFrame, size: int, store: Store) -> "Vocabulary":
-        """The ``size`` most frequent pairs of ``lang`` and word, among those that occur at least twice."""
-        words = docs.select(or_empty("lang").alias("lang"), F.explode(F.split("text", r"\s+")).alias("word"))
-        counts = words.groupBy("lang", "word").count()
-        usable = counts.where((F.col("count") > 1) & F.length("word").between(1, _MAX_WORD_CHARS))
-        by_frequency = (F.desc("count"), "lang", "word")
-        frequent = store(usable.where(F.is_valid_utf8("word")).orderBy(*by_frequency).limit(size))
-        words_by_language: dict[str, list[str]] = {}
-        for row in frequent.coalesce(1).sortWithinPartitions(*by_frequency).collect():
-            words_by_language.setdefault(row.lang, []).append(row.word)
-        return cls(words_by_language)
-
-    def language_number(self) -> Column:
-        """The place of a row's ``lang`` among the languages, or null if it has no vocabulary."""
-        place = F.array_position(F.lit(self.languages).cast("array<string>"), or_empty("lang"))
-        return (F.nullif(place, F.lit(0)) - 1).cast("int")
-
-    def ids(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """The id of each word, given the number of each text's language."""
-        kinds = np.frombuffer(words.data.translate(_KIND_OF_BYTE), np.uint8)
-        shapes = np.bitwise_or.reduceat(kinds, words.starts)
-        hashes = words.hashes()
-        places = self._keys.get_indexer(hashes ^ np.repeat(mix(languages), words.counts))
-        ids = np.where(places >= 0, self._ids[places], 1 + shapes)
-        third = 2 + np.flatnonzero((hashes[2:] == hashes[1:-1]) & (hashes[2:] == hashes[:-2]))
-        ids[third[words.text_of(third) == words.text_of(third - 2)]] = _STUTTER
-        return ids
+    def of(cls, docs: DataFrame, shards: int, store: Store) -> "Vocabulary":
+        """All pairs of ``lang`` and word that occur at least twice. The others show how likely unknown words are."""
+        found = docs.select(or_empty("lang").alias("lang")).distinct().where(F.is_valid_utf8("lang"))
+        languages = sorted(row.lang for row in found.take(_MAX_LANGUAGES + 1))
+        if len(languages) > _MAX_LANGUAGES:
+            raise ValueError(f"there are more than {_MAX_LANGUAGES} languages; does lang hold something else?")
+        texts = docs.select("text", language_number(languages)).toDF("text", "language").dropna()
+        counts = texts.mapInArrow(_word_counts, "language int, key long, n long")
+        repeated = store(counts.groupBy("language", "key").agg(F.sum("n").alias("n")).where("n > 1"))
+        sizes = np.full(len(languages), FIRST_WORD, np.int64)
+        for language, count in repeated.groupBy("language").count().collect():
+            sizes[language] += count
+        return cls(languages, sizes, store(_numbered(repeated, shards)))

@@ -1,9 +1,9 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +12,8 @@ from fleetlake.llm.frames import stored
 from fleetlake.llm.kneser_ney import TrigramModels
 from fleetlake.llm.quality import drop_low_quality, judge_quality
 from fleetlake.llm.vocabulary import FIRST_WORD
-from fleetlake.llm.words import Words
 from tests.llm.brute_force import runs
-from tests.llm.corpus import WORDS, assert_same, odd_documents, prose, table, tuples, with_clashing
+from tests.llm.corpus import WORDS, assert_same, numbered, odd_documents, prose, table, tuples, with_clashing
 
 DOCUMENTS = "doc_id long, text string, lang string"
 
@@ -50,6 +49,17 @@ class TextbookModel:
         return math.exp(-sum(logs) / len(logs))
 
 
+def textbook_ids(text, known):
+    """Each word's id in ``known``, or that of its shape."""
+    kinds = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", ",;:", string.punctuation)
+    words, ids = text.split(), []
+    for place, word in enumerate(words):
+        shape = 1 + sum({next((2**bit for bit, kind in enumerate(kinds) if c in kind), 0) for c in word})
+        stutters = place >= 2 and words[place - 2] == words[place - 1] == word
+        ids.append(FIRST_WORD - 1 if stutters else known.get(word, shape))
+    return ids
+
+
 def shouted(seed):
     """Junk that is made up for the tests."""
     return " ".join(f"{word.upper()}!!" for word in prose(seed, 60).split())
@@ -67,28 +77,47 @@ def test_perplexities_equal_the_textbook_formula_however_counts_are_sharded(spar
     ] + [(n, flat_prose(n), None) for n in range(60, 80)]
     rows += [(n, prose(n, 30), "en") for n in range(100, 110)] + [(110, shouted(0), "en"), (111, "ba " * 20_000, "en")]
     docs = table(spark, rows, DOCUMENTS)
-    models = TrigramModels(docs.where("doc_id < 100"), stored, vocabulary_size=500, shard_bytes=shard_bytes)
+    models = TrigramModels(docs.where("doc_id < 100"), stored, shard_bytes=shard_bytes)
 
-    vocabulary = models.vocabulary
     half = dict(tuples(docs, "doc_id", F.pmod(F.xxhash64("text"), F.lit(2))))
-    language = {n: vocabulary.languages.index(lang or "") for n, _, lang in rows}
-    ids = {n: vocabulary.ids(Words(pa.array([text])), np.array([language[n]])).tolist() for n, text, _ in rows}
+    language, known = {n: lang for n, _, lang in rows}, defaultdict(dict)
+    counts = Counter((lang, word) for n, text, lang in rows if n < 100 for word in text.split())
+    for lang, word in (pair for pair, count in counts.items() if count > 1):
+        known[lang][word] = FIRST_WORD + len(known[lang])
+    ids = {n: textbook_ids(text, known[lang]) for n, text, lang in rows}
     textbook = {
         (lang, part): TextbookModel([ids[n] for n in range(80) if (language[n], half[n]) == (lang, part)], size)
-        for lang, size in enumerate(vocabulary.sizes)
+        for lang, size in ((lang, FIRST_WORD + len(words)) for lang, words in known.items())
         for part in (0, 1)
     }
     expected = {n: textbook[language[n], 1 - half[n]].perplexity(ids[n]) for n in ids}
     assert dict(tuples(models.perplexities(docs), "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-3)
 
 
+def test_every_repeated_word_is_modelled_however_many_a_larger_language_has(spark):
+    rows = [(n, f"{numbered(f'w{n // 8}x', 1000)} end{n}", "en") for n in range(8 * 70)]
+    rows += [(1000 + n, f"{numbered(f'z{n // 2}x', 20)} end{n}", "zu") for n in range(20)]
+    models = TrigramModels(table(spark, rows, DOCUMENTS), stored)
+    assert models.vocabulary.sizes.tolist() == [FIRST_WORD + 70_000, FIRST_WORD + 200]
+
+    probes = [(n, numbered(f"w{n}x", 1000), "en") for n in range(71)] + [(100, numbered("z0x", 20), "zu")]
+    scores = dict(tuples(models.perplexities(table(spark, probes, DOCUMENTS)), "doc_id", "perplexity"))
+    assert 100 in scores and scores[70] > 10 * max(scores[n] for n in range(70))
+
+
+def test_ngrams_too_wide_for_one_integer_are_counted_exactly():
+    trigrams = np.random.default_rng(0).choice([0, 1, 2**16, 2**31, 2**33], (4, 2000))
+    distinct, counts = smoothing.summed(smoothing.stacked(*trigrams))
+    assert list(zip(zip(*distinct), counts)) == sorted(Counter(zip(*trigrams)).items())
+
+
 def test_probabilities_after_any_context_sum_to_one():
-    keys, counts = np.unique(
-        np.random.default_rng(0).zipf(1.5, (4000, 2)).clip(max=99) @ [2**16, 1], return_counts=True
-    )
-    level = smoothing.Level(keys, counts, 2, smoothing.discounts(smoothing.counts_of_counts(keys, counts, 2, 1)))
+    pairs = np.random.default_rng(0).zipf(1.5, (4000, 2)).clip(max=99)
+    bigrams, counts = smoothing.summed(smoothing.stacked(np.zeros(4000, int), *pairs.T))
+    level = smoothing.Level(bigrams, counts, smoothing.discounts(smoothing.counts_of_counts(bigrams, counts, 1)))
     for context in (0, 1, 7, 99):
-        assert level.interpolate(context << 16 | np.arange(100), np.full(100, 0.01)).sum() == pytest.approx(1)
+        after = smoothing.stacked(np.zeros(100, int), np.full(100, context), np.arange(100))
+        assert level.interpolate(after, np.full(100, 0.01)).sum() == pytest.approx(1)
 
 
 @pytest.fixture(scope="module")
