@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm import smoothing
-from fleetlake.llm.arrays import GOLDEN, mix, scaled, spread, starts_run
+from fleetlake.llm.arrays import GOLDEN, mix, scaled, starts_run
 from fleetlake.llm.frames import Store, each_below, interim_tables, limit_batches, text_bytes
 from fleetlake.llm.parcels import BLOCK_BYTES, PARCEL, answers, contents, in_blocks, reply, send
 from fleetlake.llm.smoothing import Level, Unigrams, shortened, stacked, summed
@@ -57,24 +57,36 @@ _PASSES = 3
 _MIN_SHARDS_PER_PASS = 4
 
 
+def _width(column: np.ndarray) -> int:
+    return 8 if column.min(initial=0) < 0 else (int(column.max(initial=0)).bit_length() + 7) // 8
+
+
+def _integers(width: int) -> str:
+    return "<i4" if width < 4 else "<i8"
+
+
+def _planes(column: np.ndarray, width: int) -> np.ndarray:
+    return column.view(np.uint8).reshape(-1, column.itemsize).T[:width]
+
+
 def _pack(*columns: np.ndarray) -> bytes:
     """Integer columns, compressed by byte plane. Each plane that is in use gets its own entropy code."""
-    columns = [column.astype("<i8") for column in columns]
-    widths = [(int(column.view("<u8").max(initial=0)).bit_length() + 7) // 8 for column in columns]
+    widths = list(map(_width, columns))
     packer = zstandard.ZstdCompressor(level=1).compressobj()
     pieces = [packer.compress(np.array([len(columns), *map(len, columns), *widths], "<i8").tobytes())]
     for column, width in zip(columns, widths):
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            pieces += packer.compress(plane.tobytes()), packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for plane in _planes(np.ascontiguousarray(column, _integers(width)), width):
+            pieces += packer.compress(plane.copy()), packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*pieces, packer.flush()])
 
 
 def _unpack(data: bytes) -> list[np.ndarray]:
+    """The packed columns, in 32 bits where their values are small."""
     raw = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(data), np.uint8)
     start, columns = 8 + 16 * int(raw[:8].view("<i8")[0]), []
     for length, width in raw[8:start].view("<i8").reshape(2, -1).T.tolist():
-        column = np.zeros(length, "<i8")
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
+        column = np.zeros(length, _integers(width))
+        for plane in _planes(column, width):
             plane[:] = raw[start : start + length]
             start += length
         columns.append(column)
@@ -95,12 +107,19 @@ def _ngram_steps(ngrams: np.ndarray) -> np.ndarray:
 
 
 def _ngrams_from(steps: Sequence[np.ndarray]) -> np.ndarray:
-    fields, changed = [], False
-    for step in steps:
-        sums = np.cumsum(step)
-        fields.append(sums - np.maximum.accumulate((sums - step) * changed))
-        changed = changed | (step > 0)
-    return stacked(*fields)
+    """Undo ``_ngram_steps`` in one array. Where an earlier field changes, a step also takes back the run before it."""
+    ngrams, changed = stacked(*steps), np.zeros(len(steps[0]), bool)
+    changed[:1] = True
+    for row, step in enumerate(steps):
+        firsts = np.flatnonzero(changed)
+        lasts = np.add.reduceat(step, firsts, dtype=np.int64)
+        if lasts.max(initial=0) >= 2**31:
+            ngrams = ngrams.astype(np.int64, copy=False)
+        field = ngrams[row]
+        field[firsts[1:]] -= lasts[:-1]
+        np.cumsum(field, dtype=field.dtype, out=field)
+        changed |= step > 0
+    return ngrams
 
 
 def _hashed(ngrams: np.ndarray) -> np.ndarray:
@@ -202,9 +221,10 @@ def _encoded(docs: DataFrame, size: int, entries: DataFrame, shard_bytes: int) -
 def _decoded(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A block's document ids, and for each word the trigram that ends in it, its unigram count and its document."""
     doc_ids, models, lengths, ids, counts = _unpack(block["data"])
-    text, place = spread(lengths)
-    u, v = (np.where(place >= back, np.roll(ids, back), 0) for back in (2, 1))
-    return doc_ids, stacked(models[text], v, u, ids), counts, text
+    text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    follows = ~starts_run(text)
+    v = np.roll(ids, 1) * follows
+    return doc_ids, stacked(np.repeat(models, lengths), v, np.roll(v, 1) * follows, ids), counts, text
 
 
 @dataclass(frozen=True)
@@ -361,7 +381,7 @@ def _added_up(replies: Batches) -> Batches:
     for batch in replies:
         unpacked = ((np.cumsum(steps), *rest) for steps, *rest in map(_unpack, batch["data"].to_pylist()))
         names = ["doc_id", "language", "n_words", "cost"]
-        shares = pa.table(list(map(np.concatenate, zip(*unpacked))), names)
+        shares = pa.table([np.concatenate(column, dtype=np.int64) for column in zip(*unpacked)], names)
         totals = shares.group_by(names[:2], use_threads=False).aggregate([(name, "sum") for name in names[2:]])
         yield from totals.rename_columns(names).to_batches()
 

@@ -43,7 +43,8 @@ def summed(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     keys = sort_keys(ngrams)
     order = np.argsort(keys)
     firsts = np.flatnonzero(starts_run(keys[order]))
-    totals = np.diff(firsts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], firsts)
+    del keys
+    totals = np.diff(firsts, append=len(order)) if counts is None else np.add.reduceat(counts[order], firsts)
     return ngrams.take(order[firsts], axis=1), totals
 
 
@@ -81,6 +82,14 @@ class Unigrams:
         return (counts - self._taken[models, np.minimum(counts, 3)]) / self._totals[models] + self._unseen[models]
 
 
+def _edges(nodes: np.ndarray, field: np.ndarray) -> tuple[np.ndarray, np.int64]:
+    """A number for each pair of node and word, and how many each node has. Its last is for all words beyond these."""
+    width = np.int64(field.max(initial=0)) + 2
+    edges = np.multiply(nodes, width, dtype=np.int64)
+    edges += field
+    return edges, width
+
+
 class Level:
     """The sorted n-grams of one order as a trie, complete for each context among them.
 
@@ -89,18 +98,25 @@ class Level:
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray, model_discounts: np.ndarray) -> None:
         self._layers = []
-        nodes = ngrams[0].astype(np.int64)
-        for field in ngrams[1:]:
-            # The last value within the width stands for all words beyond those that occur.
-            contexts, width = nodes, np.int64(field.max(initial=0)) + 2
-            edges = contexts * width + field
+        self._counts, self._discounts = counts, model_discounts
+        firsts = self._add_layers(ngrams)
+        self._totals = np.add.reduceat(counts, firsts, dtype=np.int64)
+        self._passed_on = np.add.reduceat(self._taken(ngrams[0], counts), firsts) / self._totals
+
+    def _add_layers(self, ngrams: np.ndarray) -> np.ndarray:
+        """Build the trie, and return where the n-grams of each context begin."""
+        nodes = ngrams[0]
+        for field in ngrams[1:-1]:
+            edges, width = _edges(nodes, field)
             is_new = starts_run(edges)
             self._layers.append((edges[is_new], width))
-            nodes = np.cumsum(is_new) - 1
-        firsts = np.flatnonzero(starts_run(contexts))
-        totals = np.add.reduceat(counts, firsts)
-        taken = model_discounts[ngrams[0], np.minimum(counts, 3) - 1]
-        self._kept, self._passed_on = (counts - taken) / totals[contexts], np.add.reduceat(taken, firsts) / totals
+            nodes = np.cumsum(is_new, out=edges)
+            nodes -= 1
+        self._layers.append(_edges(nodes, ngrams[-1]))
+        return np.flatnonzero(is_new)
+
+    def _taken(self, models: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return self._discounts[models, np.minimum(counts, 3) - 1]
 
     def interpolate(self, ngrams: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
         """The probabilities of n-grams, given those of the next lower order. An unseen context passes them on."""
@@ -111,5 +127,6 @@ class Level:
             seen = known[found]
         probabilities = lower_order.copy()
         probabilities[known] *= self._passed_on[contexts]
-        probabilities[seen] += self._kept[nodes]
+        counts = self._counts[nodes]
+        probabilities[seen] += (counts - self._taken(ngrams[0][seen], counts)) / self._totals[contexts[found]]
         return probabilities

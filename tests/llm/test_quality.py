@@ -1,13 +1,14 @@
 import math
 import random
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.llm import smoothing
+from fleetlake.llm import kneser_ney, smoothing
 from fleetlake.llm.frames import stored
 from fleetlake.llm.kneser_ney import TrigramModels
 from fleetlake.llm.quality import drop_low_quality, judge_quality
@@ -111,6 +112,27 @@ def test_ngrams_too_wide_for_one_integer_are_counted_exactly():
     assert list(zip(zip(*distinct), counts)) == sorted(Counter(zip(*trigrams)).items())
 
 
+@pytest.mark.parametrize("ids", [[0, 1, 2**24 - 1], [0, 2**30, 2**31 - 1], [2**30, 2**31, 3 * 2**30], [0, 2**40]])
+def test_packed_counts_come_back_exactly_at_any_width(ids):
+    trigrams, counts = smoothing.summed(smoothing.stacked(*np.random.default_rng(0).choice(ids, (4, 2000))))
+    unpacked = kneser_ney._unpack_counts({"data": kneser_ney._pack_counts(trigrams, counts)})
+    assert np.array_equal(unpacked[0], trigrams) and np.array_equal(unpacked[1], counts)
+
+
+def test_loading_a_shard_takes_little_more_memory_than_its_trie():
+    chance = np.random.default_rng(0)
+    words = chance.zipf(1.2, (3, 300_000)) % 500_000
+    trigrams, counts = smoothing.summed(smoothing.stacked(chance.integers(0, 2, 300_000), *words))
+    parcel = {"data": kneser_ney._pack_counts(trigrams, counts)}
+    tracemalloc.start()
+    try:
+        smoothing.Level(*kneser_ney._unpack_counts(parcel), np.full((2, 3), 0.5))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 70 * len(counts)
+
+
 def test_probabilities_after_any_context_sum_to_one():
     pairs = np.random.default_rng(0).zipf(1.5, (4000, 2)).clip(max=99)
     bigrams, counts = smoothing.summed(smoothing.stacked(np.zeros(4000, int), *pairs.T))
