@@ -1,10 +1,11 @@
 """Trigram language models whose counts are sharded over the cluster, and perplexity by joining text with them.
 
-Every trigram of the training text is counted; nothing is pruned or sampled. Only a few numbers per language, such
+Every trigram of the training text is counted; nothing is pruned or sampled. Only tables of bounded size, such
 as the discounts, reach the submitting machine.
 
 The vocabulary and the unigram counts are sharded by word hash. A block of documents looks its distinct words up
-there, and passes each word's count on with the trigram that ends in it.
+there, and passes each word's count on with the trigram that ends in it. The commonest words end most trigrams, so
+every task gets a small table of their counts instead.
 
 A trigram ``u v w`` is predicted from the counts after ``u v`` and after ``v``, so shards go by ``v``, and one join
 brings a trigram to all it needs. A frequent ``v`` is spread over several shards by ``u``, each with a copy of the
@@ -48,9 +49,12 @@ _WORDS_PER_SHAPE = 10**5
 # Log probabilities are summed as integers, so that no result depends on how the work was divided.
 _UNITS_PER_NAT = 2**10
 _MERGE_EVERY = 2**21
+# So many unigram counts, of all models together, are copied to every task. The number changes no result.
+_COMMON_COUNTS = 2**16
 # Parcels of counts are labelled with their order, and sort before those with this label.
 _QUESTIONS = 0
-# What a block learns about a word: its id, and its unigram count in the model of each half. All are 0 if it is unknown.
+# What a block learns about a word: its id, and its unigram count in the model of each half. All are 0 if it is unknown,
+# and the counts are 0 if every task has them already.
 _ENTRY = np.dtype([("id", "<i8"), ("count0", "<i8"), ("count1", "<i8")])
 # A large corpus is scored in up to this many passes, each of which frees its shuffle files before the next begins.
 _PASSES = 3
@@ -229,7 +233,7 @@ def _decoded(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
 @dataclass(frozen=True)
 class _Layout:
-    """Knows the shards of trigrams."""
+    """Knows the shards in which trigrams and bigrams are counted."""
 
     shards: int
 
@@ -238,9 +242,13 @@ class _Layout:
         rank = np.maximum(ngrams[1].astype(np.int64) - FIRST_WORD + 1, 1)
         return scaled(_hashed(ngrams[:2]), self.shards), (self.shards - 1) // rank + 1
 
-    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        first, count = self.span(trigrams)
-        return (first + scaled(_hashed(trigrams[:3]), count)) % self.shards
+    def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
+        shards = scaled(_hashed(ngrams[:2]), self.shards)
+        at = np.flatnonzero(ngrams[1] < FIRST_WORD + self.shards)
+        frequent = ngrams[:3].take(at, axis=1)
+        first, count = self.span(frequent)
+        shards[at] = (first + scaled(_hashed(frequent), count)) % self.shards
+        return shards
 
 
 def _trigram_counts(blocks: DataFrame, layout: _Layout) -> DataFrame:
@@ -267,7 +275,7 @@ def _bigram_counts(trigrams: DataFrame, layout: _Layout) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         for bigrams, counts in map(_continuations, _rows(batches)):
-            yield from _count_parcels(bigrams, counts, scaled(_hashed(bigrams), layout.shards))
+            yield from _count_parcels(bigrams, counts, layout.shard_of(bigrams))
 
     def merge(batches: Batches) -> Batches:
         for _, parcels in groupby(_rows(batches), itemgetter("shard")):
@@ -293,7 +301,7 @@ def _unigram_counts(bigrams: DataFrame) -> DataFrame:
 
 
 def _entries(vocabulary: Vocabulary, unigrams: DataFrame) -> DataFrame:
-    """The ``key`` of each word, with the fields of an ``_ENTRY``."""
+    """The ``key`` of each word, with the fields of an ``_ENTRY``. Words that ``unigrams`` lacks get counts of 0."""
     counts = (F.sum(F.when(F.col("model") % 2 == half, F.col("n"))).alias(f"count{half}") for half in (0, 1))
     by_word = unigrams.groupBy(F.shiftright("model", 1).alias("language"), "id").agg(*counts)
     return vocabulary.words.join(by_word, ["language", "id"], "left").select("key", *_ENTRY.names).fillna(0)
@@ -308,17 +316,19 @@ def _unigram_sums(unigrams: DataFrame, sizes: np.ndarray) -> Unigrams:
     return Unigrams(words, totals, sizes)
 
 
-def _shape_counts(unigrams: DataFrame, models: int) -> np.ndarray:
-    counts = np.zeros((models, FIRST_WORD), np.int64)
-    for row in unigrams.where(F.col("id") < FIRST_WORD).collect():
-        counts[row.model, row.id] = row.n
+def _common_counts(unigrams: DataFrame, models: int, ids: int) -> np.ndarray:
+    """For each model, the counts of its first ``ids``: the shapes and the commonest words."""
+    common = unigrams.where(F.col("id") < ids).toArrow()
+    counts = np.zeros((models, ids), np.int64)
+    counts[common["model"].to_numpy(), common["id"].to_numpy()] = common["n"].to_numpy()
     return counts
 
 
 def _discounts(counts: DataFrame, models: int) -> np.ndarray:
     def tally(batches: Batches) -> Batches:
         for parcel in _rows(batches):
-            rare = smoothing.counts_of_counts(*_unpack_counts(parcel), models)
+            model_steps, *_, n = _unpack(parcel["data"])
+            rare = smoothing.counts_of_counts(_ngrams_from([model_steps]), n, models)
             yield pa.record_batch({"cell": np.arange(rare.size), "n": rare.ravel()})
 
     totals = np.zeros(4 * models, np.int64)
@@ -331,29 +341,28 @@ def _questions(layout: _Layout, batches: Batches) -> Batches:
     """For each block and shard: the trigrams to be rated there, their unigram counts, and whose they are."""
     for block in _rows(batches):
         doc_ids, trigrams, counts, text = _decoded(block)
-        order = np.argsort(smoothing.sort_keys(trigrams))
         parcels = []
-        for shard, places in _by_route(layout.shard_of(trigrams)[order]):
-            at = order[places]
-            asks = np.bincount(text[at], minlength=len(doc_ids)) > 0
-            steps = _ngram_steps(trigrams.take(at, axis=1))
-            data = _pack(*steps, counts[at], np.cumsum(asks)[text[at]] - 1, _steps(doc_ids[asks]))
+        for shard, at in _by_route(layout.shard_of(trigrams)):
+            asked, asker = trigrams.take(at, axis=1), text[at]
+            order, is_first = np.argsort(smoothing.sort_keys(asked)), starts_run(asker)
+            steps = _ngram_steps(asked.take(order, axis=1))
+            data = _pack(*steps, counts[at][order], np.cumsum(is_first)[order] - 1, _steps(doc_ids[asker[is_first]]))
             parcels.append({"shard": shard, "data": data, "sender": block["block"]})
         yield from _batch(parcels)
 
 
-def _reply(unigrams: Unigrams, shape_counts: np.ndarray, levels: dict[int, Level], question: dict) -> dict:
+def _reply(unigrams: Unigrams, common_counts: np.ndarray, levels: dict[int, Level], question: dict) -> dict:
     """For each document of a question: its language, its words in this shard, and their negative log probability."""
     *steps, counts, text, doc_steps = _unpack(question["data"])
     trigrams = _ngrams_from(steps)
     models, ids = trigrams[0], trigrams[-1]
-    is_shape = ids < FIRST_WORD
-    counts[is_shape] = shape_counts[models[is_shape], ids[is_shape]]
+    is_common = ids < common_counts.shape[1]
+    counts = np.where(is_common, common_counts[models, ids * is_common], counts)
     ngrams = {3: trigrams, 2: shortened(trigrams)}
     probabilities = unigrams.probabilities(models, counts)
     for order in sorted(levels):
         probabilities = levels[order].interpolate(ngrams[order], probabilities)
-    probabilities[is_shape] /= _WORDS_PER_SHAPE
+    probabilities[ids < FIRST_WORD] /= _WORDS_PER_SHAPE
     units = np.rint(-np.log(probabilities) * _UNITS_PER_NAT)
 
     languages = np.zeros(len(doc_steps), np.int64)
@@ -363,7 +372,7 @@ def _reply(unigrams: Unigrams, shape_counts: np.ndarray, levels: dict[int, Level
 
 
 def _replies(
-    unigrams: Unigrams, shape_counts: np.ndarray, discounts: dict[int, np.ndarray], batches: Batches
+    unigrams: Unigrams, common_counts: np.ndarray, discounts: dict[int, np.ndarray], batches: Batches
 ) -> Batches:
     """The join itself. Each shard's counts come first, and its questions are then answered one by one."""
     for _, shard in groupby(_rows(batches), itemgetter("shard", "server")):
@@ -371,7 +380,7 @@ def _replies(
         for order, parcels in groupby(shard, itemgetter("order")):
             if order == _QUESTIONS:
                 for parcel in parcels:
-                    yield from _batch([_reply(unigrams, shape_counts, levels, parcel)])
+                    yield from _batch([_reply(unigrams, common_counts, levels, parcel)])
             else:
                 levels[order] = Level(*_merged(map(_unpack_counts, parcels)), discounts[order])
 
@@ -409,9 +418,10 @@ class TrigramModels:
         models = 2 * len(vocabulary.languages)
         self._counts = trigrams.withColumn("order", F.lit(3)).unionByName(bigrams.withColumn("order", F.lit(2)))
         self._discounts = {3: _discounts(trigrams, models), 2: _discounts(bigrams, models)}
-        self._entries = store(_entries(vocabulary, unigrams))
+        common_ids = max(FIRST_WORD, _COMMON_COUNTS // max(models, 1))
+        self._entries = store(_entries(vocabulary, unigrams.where(F.col("id") >= common_ids)))
         self._unigrams = _unigram_sums(unigrams, np.repeat(vocabulary.sizes, 2))
-        self._shape_counts = _shape_counts(unigrams, models)
+        self._common_counts = _common_counts(unigrams, models, common_ids)
 
     def _with_model(self, docs: DataFrame, other_half: bool) -> DataFrame:
         half = F.pmod(F.xxhash64("text"), F.lit(2))
@@ -424,8 +434,8 @@ class TrigramModels:
 
         def loads(batches: Batches) -> Batches:
             for block in _rows(batches):
-                shards, counts = np.unique(layout.shard_of(_decoded(block)[1]), return_counts=True)
-                yield pa.record_batch({"shard": shards, "load": counts})
+                counts = np.bincount(layout.shard_of(_decoded(block)[1]))
+                yield pa.record_batch({"shard": np.flatnonzero(counts), "load": counts[counts > 0]})
 
         by_shard = blocks.mapInArrow(loads, "shard long, load long").groupBy("shard").agg(F.sum("load").alias("load"))
         by_shard = self._store(by_shard)
@@ -460,7 +470,7 @@ class TrigramModels:
 
         joined = counts.unionByName(questions, allowMissingColumns=True).repartition("shard", "server")
         joined = joined.sortWithinPartitions("shard", "server", F.desc("order"))
-        answer = partial(_replies, self._unigrams, self._shape_counts, self._discounts)
+        answer = partial(_replies, self._unigrams, self._common_counts, self._discounts)
         replies = _gathered(joined.mapInArrow(answer, "sender long, data binary"), "sender")
         answers = replies.mapInArrow(_added_up, "doc_id long, language long, n_words long, cost long")
         totals = answers.groupBy("doc_id", "language").agg(*(F.sum(name).alias(name) for name in ("n_words", "cost")))

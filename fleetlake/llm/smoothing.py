@@ -9,7 +9,7 @@ Dropping the last field gives the context, and sorting brings together all that
 
 import numpy as np
 
-from fleetlake.llm.arrays import find_sorted, starts_run
+from fleetlake.llm.arrays import starts_run
 
 # For counts of 1, 2, and 3 or more, where there is too little text to estimate discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -41,7 +41,8 @@ def sort_keys(ngrams: np.ndarray) -> np.ndarray:
 def summed(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in order, and the total count of each. Without ``counts``, each counts once."""
     keys = sort_keys(ngrams)
-    order = np.argsort(keys)
+    # Counted n-grams come as sorted runs, which a stable sort only has to merge.
+    order = np.argsort(keys, kind=None if counts is None else "stable")
     firsts = np.flatnonzero(starts_run(keys[order]))
     del keys
     totals = np.diff(firsts, append=len(order)) if counts is None else np.add.reduceat(counts[order], firsts)
@@ -90,6 +91,14 @@ def _edges(nodes: np.ndarray, field: np.ndarray) -> tuple[np.ndarray, np.int64]:
     return edges, width
 
 
+def _found_by_run(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of those ``keys`` that a sorted table holds, and their places in it. A run is sought only once."""
+    is_new = starts_run(keys)
+    places = np.minimum(np.searchsorted(table, keys[is_new]), len(table) - 1)[np.cumsum(is_new) - 1]
+    found = np.flatnonzero(table[places] == keys) if len(table) else places[:0]
+    return found, places[found]
+
+
 class Level:
     """The sorted n-grams of one order as a trie, complete for each context among them.
 
@@ -123,7 +132,7 @@ class Level:
         seen, nodes = np.arange(len(lower_order)), ngrams[0].astype(np.int64)
         for field, (edges, width) in zip(ngrams[1:], self._layers):
             known, contexts = seen, nodes
-            found, nodes = find_sorted(edges, contexts * width + np.minimum(field[known], width - 1))
+            found, nodes = _found_by_run(edges, contexts * width + np.minimum(field[known], width - 1))
             seen = known[found]
         probabilities = lower_order.copy()
         probabilities[known] *= self._passed_on[contexts]

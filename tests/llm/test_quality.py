@@ -106,6 +106,23 @@ def test_every_repeated_word_is_modelled_however_many_a_larger_language_has(spar
     assert 100 in scores and scores[70] > 10 * max(scores[n] for n in range(70))
 
 
+def test_counts_of_common_words_do_not_travel_with_the_text_and_no_score_depends_on_that(spark, monkeypatch):
+    docs = table(spark, [(n, prose(n, 120), "en") for n in range(60)], DOCUMENTS)
+    carried, score = [], TrigramModels._scores
+
+    def noting_counts(models, blocks):
+        carried.append(sum(np.count_nonzero(kneser_ney._decoded(block)[2]) for block in blocks.collect()))
+        return score(models, blocks)
+
+    monkeypatch.setattr(TrigramModels, "_scores", noting_counts)
+    expected = tuples(TrigramModels(docs, stored).perplexities(docs))
+    assert carried == [0]
+
+    monkeypatch.setattr(kneser_ney, "_COMMON_COUNTS", 2 * (FIRST_WORD + 10))
+    assert_same(tuples(TrigramModels(docs, stored).perplexities(docs)), expected)
+    assert carried[1] > 0
+
+
 def test_ngrams_too_wide_for_one_integer_are_counted_exactly():
     trigrams = np.random.default_rng(0).choice([0, 1, 2**16, 2**31, 2**33], (4, 2000))
     distinct, counts = smoothing.summed(smoothing.stacked(*trigrams))
