@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fleetlake.functions import ColumnOrName, as_column
-from fleetlake.operators.joins import join_groups
+from fleetlake.operators.joins import KeyFilter, join_groups
 
 MAX_BROADCAST_KEY_BYTES = 16 * 2**20
 
@@ -15,9 +15,9 @@ MAX_BROADCAST_KEY_BYTES = 16 * 2**20
 class Arrivals:
     """The ``days`` that some rows fall on and the size of their ``keys``, measured in one pass.
 
-    A stored day is usually far larger than what arrives. If the keys are few, they are broadcast to pick out the
-    stored rows that matter, and the others need never be shuffled. Keys of days that are not among the ``stored_days``,
-    if these are known, can match nothing and do not count.
+    A stored day is usually far larger than what arrives. The keys, or a ``KeyFilter`` if they are many, are broadcast
+    to pick out the stored rows that matter, and the others need never be shuffled. Keys of days that are not among the
+    ``stored_days``, if these are known, can match nothing and do not count.
     """
 
     def __init__(
@@ -31,16 +31,17 @@ class Arrivals:
         self.days: list[str] = sorted(sizes)
         self._keys = keys
         self.shared_days = [name for name in self.days if stored_days is None or name in stored_days]
-        few = sum(sizes[name] for name in self.shared_days) <= MAX_BROADCAST_KEY_BYTES
-        on_shared_days = rows.where(as_column(day).cast("string").isin(self.shared_days))
-        self._few_keys = F.broadcast(on_shared_days.select(*keys)) if few else None
+        self._few = sum(sizes[name] for name in self.shared_days) <= MAX_BROADCAST_KEY_BYTES
+        self._arriving = rows.where(as_column(day).cast("string").isin(self.shared_days)).select(*keys)
 
     def contested(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that may share a key with an arriving one; all of them, if many keys arrive."""
-        return stored if self._few_keys is None else join_groups(stored, self._few_keys, self._keys, "left_semi")
+        """The stored rows that may share a key with an arriving one; some others too, if many keys arrive."""
+        if self._few:
+            return join_groups(stored, F.broadcast(self._arriving), self._keys, "left_semi")
+        return KeyFilter(self._arriving, self._keys).passing(stored)
 
     def uncontested(self, stored: DataFrame) -> DataFrame:
         """The stored rows that ``contested`` leaves out."""
-        if self._few_keys is None:
-            return stored.limit(0)
-        return join_groups(stored, self._few_keys, self._keys, "left_anti")
+        if self._few:
+            return join_groups(stored, F.broadcast(self._arriving), self._keys, "left_anti")
+        return KeyFilter(self._arriving, self._keys).failing(stored)

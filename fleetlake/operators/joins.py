@@ -1,12 +1,17 @@
 """Joins that need more care than ``DataFrame.join`` takes by itself."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# A key filter has at most 2**20 words of 64 bits, and each key sets a few bits in one of them.
+_FILTER_ADDRESS_BITS = 20
+_FILTER_BITS_PER_KEY = 4
+
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a lookup table, and have it broadcast if it is small; a larger one is joined by shuffle.
@@ -27,3 +32,34 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     renamed = {name: f"_right_{name}" for name in keys}
     same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+class KeyFilter:
+    """A Bloom filter of the ``keys`` of some rows, which narrows another table without shuffling it.
+
+    It is a table of bounded size, so it can be broadcast however many keys there are. It never misses a key, and null
+    matches null. Of the other keys it lets a few through, about one in 200 at four million keys, and more beyond that.
+    Keys are compared in the types of the table that is narrowed.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        hashed = F.xxhash64(*keys)
+        places = (F.shiftright(hashed, 6 * draw).bitwiseAND(63).cast("int") for draw in range(_FILTER_BITS_PER_KEY))
+        one = F.lit(1).cast("long")
+        self._word = F.shiftrightunsigned(hashed, 64 - _FILTER_ADDRESS_BITS)
+        self._bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+        self._keys = rows.select(*keys)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = self._keys.select([F.col(name).try_cast(rows.schema[name].dataType) for name in self._keys.columns])
+        words = keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_bits"))
+        all_set = F.col("_bits").bitwiseAND(self._bits) == self._bits
+        return rows.join(F.broadcast(words), (self._word == F.col("_word")) & all_set, how)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys. Rows with equal keys share their fate."""
+        return self._joined(rows, "left_semi")
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return self._joined(rows, "left_anti")

@@ -67,6 +67,16 @@ def test_merging_in_pieces_in_any_order_and_twice_equals_a_rebuild(lake, bronze,
     assert_same_tables(snapshot(lake), snapshot(rebuilt))
 
 
+def test_keys_too_many_to_broadcast_still_spare_the_stored_rows_that_they_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(arrivals, "MAX_BROADCAST_KEY_BYTES", 0)
+    stored = spark.range(20_000).selectExpr("id", "nullif(string(id % 7), '0') AS name", "'2025-03-17' AS day")
+    arriving = stored.where("id % 10 = 0").withColumn("id", F.col("id").cast("int"))
+    batch = arrivals.Arrivals(arriving, "day", ["name", "id"])
+    contested, uncontested = values_of(batch.contested(stored), "id"), values_of(batch.uncontested(stored), "id")
+    assert set(contested) >= set(range(0, 20_000, 10)) and len(contested) < 2_020
+    assert sorted(contested + uncontested) == list(range(20_000))
+
+
 def test_a_merge_rewrites_only_the_days_that_it_touches(spark, lake):
     silver.overwrite_silver(lake.silver, silver_of(spark, [position(), position(time=at(days=1), ingested=at(5))]))
     before = data_files(lake.silver)
