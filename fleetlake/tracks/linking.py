@@ -7,7 +7,7 @@ reports, so no task holds an id's hour or line, and the result does not depend o
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT_RULES
@@ -25,6 +25,7 @@ _DRIFT_M_PER_S = 8.0
 
 # A link between reports that name different lines costs as much as one that misses so many times farther.
 _OTHER_LINE_FACTOR = 10.0
+_LEAST_COST_ACROSS_LINES = _NOISE_M / 2 * _MIN_INTERVAL_S * _OTHER_LINE_FACTOR
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -48,20 +49,37 @@ def _in_motion(reports: DataFrame) -> DataFrame:
     )
 
 
+def _on_squares_swept(rows: DataFrame, side: str, seconds: int, margin_m: Column, square_m: int) -> DataFrame:
+    """Repeat each report for the squares within ``margin_m`` of its way over ``seconds``, at most one square off."""
+    report = F.col(side)
+    for axis in "xy":
+        way = report[f"v{axis}"] * seconds
+        below, above = (F.least(F.greatest(metres, F.lit(0)) + margin_m, F.lit(square_m)) for metres in (-way, way))
+        squares = F.sequence(F.floor((report[axis] - below) / square_m), F.floor((report[axis] + above) / square_m))
+        rows = rows.select("*", F.posexplode(squares).alias(f"{side}_place_{axis}", axis))
+    return rows
+
+
 def _candidates(ends: DataFrame, starts: DataFrame, max_gap_s: int) -> DataFrame:
     """The plausible links from an ``earlier`` report of ``ends`` to a ``later`` one of ``starts``, with their ``cost``.
 
-    A link costs the more, the farther dead reckoning misses and the longer its gap is.
+    A link costs the more, the farther dead reckoning misses and the longer its gap is. It can only fit if the way ahead
+    of the earlier report comes close to the way behind the later one, so each is sent to the squares along that way.
     """
     reach = math.ceil(max_gap_s * DEFAULT_RULES.max_speed / 3.6)
-    sought = {"second": (_MIN_INTERVAL_S, max_gap_s), "x": (-reach, reach), "y": (-reach, reach)}
     ends = ends.select("id_veiculo", F.struct("*").alias("a"))
     starts = starts.select("id_veiculo", F.struct("*").alias("b"))
     a, b = F.col("a"), F.col("b")
-    for axis, (low, size) in sought.items():
-        cells = F.sequence(F.floor((a[axis] + low) / size), F.floor(a[axis] / size) + 1)
-        ends = ends.withColumn(axis, F.explode(cells))
-        starts = starts.withColumn(axis, F.floor(b[axis] / size))
+    margin = F.lit((_NOISE_M + max_gap_s * _DRIFT_M_PER_S) // 2 + 1)
+    any_way = F.when(a["headed"] == 0, a["speed"] * max_gap_s).otherwise(0)
+    slots = F.sequence(F.floor((a["second"] + _MIN_INTERVAL_S) / max_gap_s), F.floor(a["second"] / max_gap_s) + 1)
+    own_slot = F.floor(b["second"] / max_gap_s)
+    ends = _on_squares_swept(ends, "a", max_gap_s, margin + any_way, 2 * reach).withColumn("slot", F.explode(slots))
+    starts = _on_squares_swept(starts, "b", -max_gap_s, margin, 2 * reach).withColumn("slot", own_slot)
+    pairs = ends.join(starts, ["id_veiculo", "slot", "x", "y"])
+    for axis in "xy":
+        on_first_common_square = F.least(f"a_place_{axis}", f"b_place_{axis}") == 0
+        pairs = pairs.where(on_first_common_square & (F.abs(F.floor(a[axis] / reach) - F.floor(b[axis] / reach)) <= 1))
 
     gap, headings = b["second"] - a["second"], a["headed"] + b["headed"]
     off = (b[axis] - a[axis] - gap * (a[f"v{axis}"] + b[f"v{axis}"]) / F.greatest(headings, F.lit(1)) for axis in "xy")
@@ -69,11 +87,9 @@ def _candidates(ends: DataFrame, starts: DataFrame, max_gap_s: int) -> DataFrame
     fits = miss <= _NOISE_M + gap * (_DRIFT_M_PER_S + F.when(headings == 0, a["speed"]).otherwise(0))
     cost = (miss + _NOISE_M / 2) * gap * F.when(a["id_linha"] != b["id_linha"], _OTHER_LINE_FACTOR).otherwise(1)
     # Ties are broken by the reports' own values, in an order that is unrelated to time so that many fall per pass.
-    tie = F.xxhash64(*(side[axis] for side in (a, b) for axis in sought))
-    return (
-        ends.join(starts, ["id_veiculo", *sought])
-        .where(gap.between(_MIN_INTERVAL_S, max_gap_s) & fits)
-        .select(a["report"].alias("earlier"), b["report"].alias("later"), cost.alias("cost"), tie.alias("tie"))
+    tie = F.xxhash64(*(side[axis] for side in (a, b) for axis in ("second", "x", "y")))
+    return pairs.where(gap.between(_MIN_INTERVAL_S, max_gap_s) & fits).select(
+        a["report"].alias("earlier"), b["report"].alias("later"), cost.alias("cost"), tie.alias("tie")
     )
 
 
@@ -97,17 +113,34 @@ def _cheapest_first(candidates: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, taken)
 
 
+def _still_loose(reports: DataFrame, links: DataFrame) -> DataFrame:
+    """The reports that are still the end or the start of a chain once the ``links`` are made."""
+    used = links.selectExpr("stack(2, earlier, true, later, false) AS (report, continued)")
+    used = used.groupBy("report").agg(F.max("continued").alias("continued"), (~F.min("continued")).alias("preceded"))
+    still = {
+        "is_end": F.col("is_end") & ~F.coalesce("continued", F.lit(False)),
+        "is_start": F.col("is_start") & ~F.coalesce("preceded", F.lit(False)),
+    }
+    return _stored(reports.join(used, "report", "left").withColumns(still).where("is_end OR is_start")[reports.columns])
+
+
 def links_between(reports: DataFrame) -> DataFrame:
     """Pairs of ``report`` numbers of which the ``later`` continues the ``earlier``.
 
     Regular intervals are linked first, and the loose ends that are left then bridge lost signals.
+
+    Most reports are settled by links cheaper than any between two lines. A greedy choice takes these first anyway, so
+    the dearer candidates, whose number grows with the square of the traffic, are only listed for the rest.
     """
-    moving = _in_motion(reports)
-    regular = _cheapest_first(_candidates(moving, moving, _MAX_INTERVAL_S))
-    ends, starts = (
-        moving.join(regular.select(F.col(end).alias("report")), "report", "left_anti") for end in ("earlier", "later")
-    )
-    return regular.unionByName(_cheapest_first(_candidates(ends, starts, MAX_STEP_S)))
+
+    def linked(rows: DataFrame, max_gap_s: int, wanted: Column = F.lit(True)) -> DataFrame:
+        return _cheapest_first(_candidates(rows.where("is_end"), rows.where("is_start"), max_gap_s).where(wanted))
+
+    loose = _in_motion(reports).withColumns({"is_end": F.lit(True), "is_start": F.lit(True)})
+    cheap = linked(loose, _MAX_INTERVAL_S, F.col("cost") < _LEAST_COST_ACROSS_LINES)
+    loose = _still_loose(loose, cheap)
+    dear = linked(loose, _MAX_INTERVAL_S)
+    return cheap.unionByName(dear).unionByName(linked(_still_loose(loose, dear), MAX_STEP_S))
 
 
 def chain_starts(links: DataFrame) -> DataFrame:

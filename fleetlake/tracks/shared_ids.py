@@ -30,9 +30,10 @@ def shared_ids(silver: DataFrame, min_share: float = 0.02) -> DataFrame:
     seconds = silver.groupBy(*POSITION_KEY).agg(
         F.min(F.struct(*_SPOT)).alias("one"), F.max(F.struct(*_SPOT)).alias("other")
     )
-    steps = with_daily_step(seconds.select(*POSITION_KEY, "one.*", "other"))
+    seconds = seconds.select(*POSITION_KEY, "one.*", "other")
+    steps = with_daily_step(seconds.withColumn("in_two_places", metres_to("other") > _SAME_PLACE_M).drop("other"))
     too_fast = speed_kmh(F.col("step_m"), F.col("step_s")) > DEFAULT_RULES.max_speed
-    is_leap = F.when(metres_to("other") > _SAME_PLACE_M, True).when(F.col("step_s") <= MAX_STEP_S, too_fast)
+    is_leap = F.when(F.col("in_two_places"), True).when(F.col("step_s") <= MAX_STEP_S, too_fast)
     around = Window.partitionBy("id_veiculo", "data_posicao").orderBy("timestamp_posicao").rowsBetween(-4, 4)
     steps = steps.withColumn("leap", is_leap.cast("int")).withColumn("sustained", F.sum("leap").over(around) >= 5)
     shares = steps.groupBy("id_veiculo").agg(F.avg(F.col("leap") * F.col("sustained").cast("int")).alias("share"))

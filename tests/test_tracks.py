@@ -1,7 +1,9 @@
 """Thinning tracks, and telling apart the buses behind a shared id."""
 
 import math
+import random
 from collections import Counter
+from itertools import permutations
 from operator import itemgetter
 
 import pytest
@@ -10,12 +12,13 @@ from pyspark.sql import functions as F
 from fleetlake.operators.dedup import keep_latest, latest_positions
 from fleetlake.schemas import POSITION_KEY
 from fleetlake.sources.inputs import read_silver
+from fleetlake.tracks import linking
 from fleetlake.tracks.reshape import simplify
 from fleetlake.tracks.shared_ids import separate_tracks, shared_ids, split_shared_ids
 from tests.awkward_tables import awkward_tables
 from tests.compare import assert_same_rows
 from tests.driving import shuttle
-from tests.samples import NAN, at, grouped, metres_from_path, place_of, position, rows_of, silver_of, spot
+from tests.samples import NAN, at, grouped, metres_from_path, place_of, position, rows_of, silver_of, spot, values_of
 
 
 def kept_by_recursion(places, first, last, tolerance):
@@ -86,6 +89,44 @@ def test_many_buses_on_one_line_get_the_same_tracks_however_the_work_is_divided(
     assert sorted(Counter(results[0]["track_id"].to_pylist()).values()) == [40] * 20
 
 
+def numbered_reports(spark, rows):
+    return silver_of(spark, rows).withColumn("report", F.xxhash64("timestamp_posicao", "latitude", "longitude"))
+
+
+def test_buses_of_many_lines_on_one_road_are_linked_without_weighing_all_their_pairs(spark, monkeypatch):
+    buses = [shuttle("factory", [0, 6000], at(bus), 10, id_linha=f"L{bus}") for bus in range(30)]
+    weighed, choose = [], linking._cheapest_first
+
+    def counting(candidates):
+        weighed.append(candidates.count())
+        return choose(candidates)
+
+    monkeypatch.setattr(linking, "_cheapest_first", counting)
+    assert linking.links_between(numbered_reports(spark, sum(buses, []))).count() == 30 * 9
+    assert sum(weighed) < 2 * 30 * 10
+
+
+@pytest.mark.parametrize("max_gap_s", [70, 300])
+def test_every_link_that_fits_is_a_candidate_once(spark, max_gap_s):
+    chance = random.Random(3)
+    rows = [
+        position(time=at(chance.randrange(400)), **spot(chance.uniform(0, 5000), chance.uniform(0, 5000)))
+        | {"velocidade": chance.choice([0.0, 30.0, 100.0, 400.0]), "direcao": chance.choice([None, 45.0, 180.0, 260.0])}
+        for _ in range(500)
+    ]
+    moving = linking._in_motion(numbered_reports(spark, rows))
+    reach = math.ceil(max_gap_s * 100 / 3.6)
+
+    def fits(a, b):
+        gap, headings = b["second"] - a["second"], a["headed"] + b["headed"]
+        off = (b[axis] - a[axis] - gap * (a[f"v{axis}"] + b[f"v{axis}"]) / max(headings, 1) for axis in "xy")
+        near = all(abs(a[axis] // reach - b[axis] // reach) <= 1 for axis in "xy")
+        return near and 15 <= gap <= max_gap_s and math.hypot(*off) <= 60 + gap * (8 + a["speed"] * (headings == 0))
+
+    expected = [(a["report"], b["report"]) for a, b in permutations(rows_of(moving), 2) if fits(a, b)]
+    assert values_of(linking._candidates(moving, moving, max_gap_s), "earlier", "later") == sorted(expected)
+
+
 def test_halted_buses_in_one_zone_and_a_sparse_shared_id_keep_every_fix(spark):
     halted = [
         position("halted", at(30 * step), at(30 * step + east), **spot(east + 10, 500), velocidade=0.0)
