@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT_RULES, ServiceBox
 from fleetlake.functions.clock import seconds_between, utc_date
+from fleetlake.operators.joins import KeyFilter
 from fleetlake.operators.sequences import nearest_in_time
 from fleetlake.service.stops import beside_stops, located_stops, observable_stops
 from fleetlake.sources.workspace import checkpointed
@@ -22,6 +23,8 @@ def call_delays(timetable: DataFrame, bus_stops: DataFrame, silver: DataFrame, s
     calls = timetable.where(F.col("planned_at").isNotNull())
     timing_stops = checkpointed(located_stops(bus_stops).join(calls.select("stop_id").distinct(), "stop_id"))
     seen = beside_stops(silver, timing_stops).withColumnRenamed("timestamp_posicao", "at")
+    # A bus passes the timing stops of many other lines, and the more so the larger the network is.
+    seen = KeyFilter(calls, keys).passing(seen)
     observed = nearest_in_time(calls.withColumnRenamed("planned_at", "at"), seen, keys, search_s)
     delay = seconds_between("at", "nearest_at").alias("delay_s")
     delays = observed.select(*keys, F.col("at").alias("planned_at"), delay)

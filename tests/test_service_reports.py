@@ -46,6 +46,21 @@ def test_a_call_is_observed_within_150_metres_and_half_an_hour(spark, bus_stops)
     assert delays == {"near": 5, "far": None, "1800": 1800, "1801": None, "tie": -9}
 
 
+def test_only_sightings_at_a_vehicles_own_stops_are_sorted_against_its_calls(spark, bus_stops, monkeypatch):
+    sorted_in, nearest_in_time = [], punctuality.nearest_in_time
+
+    def noting(asked, seen, *rest):
+        sorted_in.extend(values_of(seen, "id_veiculo", "stop_id"))
+        return nearest_in_time(asked, seen, *rest)
+
+    monkeypatch.setattr(punctuality, "nearest_in_time", noting)
+    calls = frame(spark, trip(1, "a", {0: 0}) + trip(2, "b", {1: 90}), TIMETABLE)
+    silver = silver_of(spark, [row for bus in ("a", "b", "unrostered") for row in visits(bus, {0: 5, 1: 100})])
+    delays = punctuality.call_delays(calls, bus_stops, silver)
+    assert values_of(delays, "id_veiculo", "delay_s") == [("a", 5), ("b", 10)]
+    assert sorted_in == [("a", 0), ("b", 1)]
+
+
 def test_on_time_is_from_one_minute_early_to_five_minutes_late(spark, bus_stops):
     calls = frame(spark, trip(1, "bus", {0: 0, 1: 1000, 2: 2000, 3: 3000, UNKNOWN: 4000}), TIMETABLE)
     silver = silver_of(spark, visits("bus", {0: -61, 1: 940, 2: 2300, 3: 3301}))
