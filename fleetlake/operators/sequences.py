@@ -149,8 +149,11 @@ def stretches(
             }
         )
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # An inner part that joins no neighbour is final. Judging it now keeps the grouping from holding every row.
+        is_final = ~F.col("_first") & (F.col("_starts") == 1) & (F.lead("_starts", 1, 0).over(in_order) == 1)
         return (
-            marked.withColumn("_number", F.sum("_starts").over(so_far))
+            marked.withColumns({"_number": F.sum("_starts").over(so_far), "_final": is_final})
+            .where(~F.col("_final") | keep)
             .groupBy(*_VEHICLE, LANE, "_number", *same)
             .agg(
                 F.min("started_at").alias("started_at"),

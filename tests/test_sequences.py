@@ -78,6 +78,17 @@ def test_stretches(positions, tracks, max_gap_s):
     assert values_of(found, "id_veiculo", "started_at", "ended_at", "size") == expected
 
 
+def test_unwanted_rows_that_stand_alone_never_reach_the_grouping(spark):
+    lines = ["first", "alone", "a", "a", "alone", "a", "a", "a", "alone", "last"]
+    rows = silver_of(spark, [position(time=at(second), id_linha=line) for second, line in enumerate(lines)])
+    refusing = sequences.Measure(
+        F.col("id_linha"), lambda part: F.max(F.when(part == "alone", F.raise_error("grouped")).otherwise(part))
+    )
+    measures = {"size": sequences.total(F.lit(1)), "line": refusing}
+    found = sequences.stretches(rows, measures, ["id_linha"], keep=F.col("size") > 1)
+    assert values_of(found, "started_at", "size", "line") == [(at(2), 2, "a"), (at(5), 3, "a")]
+
+
 def test_nearest_in_time_prefers_the_earlier_of_two(spark):
     chance = random.Random(2)
     asked, seen = ([at(14 * 3600 + 50 * chance.randrange(-60, 60)) for _ in range(size)] for size in (80, 20))
