@@ -1,5 +1,7 @@
 """Small numpy and Arrow helpers for working on a whole batch of documents at once."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -60,6 +62,18 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def in_slices(column: pa.Array, slice_bytes: int) -> list[pa.Array]:
+    """A text column cut between its values, into one or more slices of about ``slice_bytes``."""
+    firsts = 1 + np.flatnonzero(np.diff(raw_bytes(column)[1][:-1] // slice_bytes))
+    return [column[start:end] for start, end in pairwise([0, *firsts.tolist(), len(column)])]
+
+
+def release_free_memory() -> None:
+    """Give back what Arrow and numpy keep for reuse. Neither can use the other's, and workers outlive their tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def raw_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column, end to end, and the bounds of its values."""
     if not len(column):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from fleetlake.llm.arrays import binary_array, bounds_of, packed_ids, raw_bytes, struct_array
+from fleetlake.llm.arrays import binary_array, bounds_of, in_slices, packed_ids, raw_bytes, struct_array
 from fleetlake.llm.frames import batch_udf, with_fields
 from fleetlake.llm.piece_cache import PieceCache, cut_into_pieces, kept_by_worker
 from fleetlake.llm.token_automaton import TokenAutomaton
@@ -17,6 +17,8 @@ from fleetlake.llm.token_automaton import TokenAutomaton
 # Tokenizer files spell a byte as its Latin-1 character, if that is visible, and number the others from 256.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _TO_LATIN_1 = {256 + number: byte for number, byte in enumerate(_INVISIBLE_BYTES)}
+# A round trip holds some twenty times its text in arrays, on top of the worker's cache.
+_ROUND_TRIP_BYTES = 2**20
 
 
 def _bytes_of(spelled: str) -> bytes:
@@ -112,10 +114,13 @@ def encode_and_decode(
     """
     encoder = kept_by_worker(docs.sparkSession, lambda: PieceCache(tokenizer.encode_each))
 
-    def both_ways(texts: pa.Array) -> pa.StructArray:
+    def round_trip(texts: pa.Array) -> pa.StructArray:
         ids = encoder(texts)
         token_ids = packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy().astype(int)) if as_bytes else ids
         return struct_array(token_ids=token_ids, **{into: _spelled(tokenizer.labels, ids)})
 
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        return pa.concat_arrays([round_trip(part) for part in in_slices(texts, _ROUND_TRIP_BYTES)])
+
     fields = f"token_ids {'binary' if as_bytes else 'array<int>'}, `{into}` string"
     return with_fields(docs, batch_udf(docs.sparkSession, both_ways, fields)("text"))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm import smoothing
-from fleetlake.llm.arrays import GOLDEN, mix, scaled, starts_run
+from fleetlake.llm.arrays import GOLDEN, mix, release_free_memory, scaled, starts_run
 from fleetlake.llm.frames import Store, each_below, interim_tables, limit_batches, text_bytes
 from fleetlake.llm.parcels import BLOCK_BYTES, PARCEL, answers, contents, in_blocks, reply, send
 from fleetlake.llm.smoothing import Level, Unigrams, shortened, stacked, summed
@@ -146,6 +146,14 @@ def _rows(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _by_shard(batches: Batches, *also: str) -> Iterator[tuple[int, Iterator[dict]]]:
+    """The rows of each shard in turn. A shard's counts are the most that a worker holds, so room is made for them."""
+    for (shard, *_), rows in groupby(_rows(batches), lambda row: [row[name] for name in ("shard", *also)]):
+        release_free_memory()
+        yield shard, rows
+    release_free_memory()
+
+
 def _batch(rows: Iterable[dict]) -> Batches:
     rows = list(rows)
     return [pa.RecordBatch.from_pylist(rows)] if rows else []
@@ -258,7 +266,7 @@ def _trigram_counts(blocks: DataFrame, layout: _Layout) -> DataFrame:
             yield from _count_parcels(trigrams, counts, layout.shard_of(trigrams))
 
     def merge(batches: Batches) -> Batches:
-        for shard, parcels in groupby(_rows(batches), itemgetter("shard")):
+        for shard, parcels in _by_shard(batches):
             data = _pack_counts(*_merged(map(_unpack_counts, parcels)))
             yield from _batch([{"shard": shard, "copies": 1, "data": data}])
 
@@ -278,7 +286,7 @@ def _bigram_counts(trigrams: DataFrame, layout: _Layout) -> DataFrame:
             yield from _count_parcels(bigrams, counts, layout.shard_of(bigrams))
 
     def merge(batches: Batches) -> Batches:
-        for _, parcels in groupby(_rows(batches), itemgetter("shard")):
+        for _, parcels in _by_shard(batches):
             bigrams, counts = _merged(map(_unpack_counts, parcels))
             first, copies = layout.span(bigrams)
             yield from _batch(
@@ -375,7 +383,7 @@ def _replies(
     unigrams: Unigrams, common_counts: np.ndarray, discounts: dict[int, np.ndarray], batches: Batches
 ) -> Batches:
     """The join itself. Each shard's counts come first, and its questions are then answered one by one."""
-    for _, shard in groupby(_rows(batches), itemgetter("shard", "server")):
+    for _, shard in _by_shard(batches, "server"):
         levels = {}
         for order, parcels in groupby(shard, itemgetter("order")):
             if order == _QUESTIONS:
@@ -383,6 +391,7 @@ def _replies(
                     yield from _batch([_reply(unigrams, common_counts, levels, parcel)])
             else:
                 levels[order] = Level(*_merged(map(_unpack_counts, parcels)), discounts[order])
+        levels.clear()
 
 
 def _added_up(replies: Batches) -> Batches:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from fleetlake.llm.arrays import binary_array, bounds_of, list_array, raw_bytes
+from fleetlake.llm.arrays import binary_array, bounds_of, list_array, raw_bytes, release_free_memory
 
 PieceEncoder = Callable[[list[str]], Sequence[Sequence[int]]]
 TextEncoder = Callable[[pa.Array], pa.ListArray]
@@ -103,6 +103,7 @@ def kept_by_worker(spark: SparkSession, make_encoder: Callable[[], TextEncoder])
 
     def encode(texts: pa.Array) -> pa.ListArray:
         if "encoder" not in shelf.value:
+            release_free_memory()
             shelf.value["encoder"] = make_encoder()
         return shelf.value["encoder"](texts)
 

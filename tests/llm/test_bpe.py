@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetlake.llm import bpe
+from fleetlake.llm.arrays import in_slices
 from fleetlake.llm.inputs import tokenizer_path
 from fleetlake.llm.piece_cache import PieceCache
 from fleetlake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -113,3 +114,17 @@ def test_other_kinds_of_tokenizer_and_unordered_merges_are_refused():
         bpe.ByteLevelBpe(json.loads(Path(tokenizer_path(WORD_TOKENIZER)).read_text(encoding="utf-8")))
     with pytest.raises(ValueError, match="out of order"):
         TokenAutomaton(SINGLE_BYTES | {b"ab": 256, b"abc": 257}, [(b"ab", b"c"), (b"a", b"b")])
+
+
+def test_a_batch_is_cut_into_slices_between_its_texts():
+    texts = pa.array(["skipped", "abc", None, "de", "a long text", "", "f"])[1:]
+    assert [part.to_pylist() for part in in_slices(texts, 4)] == [["abc", None, "de"], ["a long text"], ["", "f"]]
+    assert [part.to_pylist() for part in in_slices(texts[:0], 4)] == [[]]
+
+
+def test_a_round_trip_in_slices_gives_the_ids_of_the_library(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "_ROUND_TRIP_BYTES", 50)
+    texts = [*jumbled_texts()[:300], None, ""]
+    result = bpe.encode_and_decode(table(spark, enumerate(texts)).coalesce(1), tokenizer).orderBy("doc_id").collect()
+    assert [row.token_ids for row in result] == library_ids(BYTE_TOKENIZER, texts)
+    assert [row.decoded for row in result] == [text or "" for text in texts]
